@@ -9,7 +9,7 @@ from drainsift.operators import quantiles, records
 from drainsift.operators.cohort import Cohort
 from drainsift.plans import mining
 from drainsift.queries import sql_parts as sql
-from drainsift.queries.inputs import Tables
+from drainsift.queries.inputs import APP, Tables
 from drainsift.sources.schemas import FLAT_SAMPLE
 from drainsift.workspace import scratch_path
 
@@ -172,3 +172,25 @@ EXCLUDE_FEATURES_SQL = sql.statement(
     """SELECT id AS rate_id, string_agg(item, ',' ORDER BY place) AS items FROM items
     WHERE split_part(item, '=', 1) NOT IN ('cpu', 'wifiSpeed', 'mobileNetType') GROUP BY id""",
 )
+
+
+def saved_cuts_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's share in the app's archived rates and in new ones under the same cuts, to see when to refit them."""
+    tables = Tables(spark, data_dir)
+    return mining.saved_cuts_drift(spark, tables.rates_path, tables.samples_path, scratch_path(spark, "drift"), APP)
+
+
+SAVED_CUTS_DRIFT_SQL = sql.statement(
+    sql.FLAT,
+    sql.SAMPLE_RATES,
+    sql.flat("derived", "fresh"),
+    sql.baskets(
+        f"""SELECT 0 AS cohort, 'old ' || rate_id AS id, true AS fitted, {sql.FLAT_COLUMNS}
+        FROM flat WHERE {sql.RUNS_APP}
+        UNION ALL SELECT 0, 'new ' || rate_id, false, {sql.FLAT_COLUMNS} FROM fresh WHERE {sql.RUNS_APP}"""
+    ),
+    """SELECT item, count(*) FILTER (fitted) AS old_baskets, count(*) FILTER (NOT fitted) AS new_baskets,
+        old_baskets / (SELECT nullif(count(*), 0) FROM baskets WHERE fitted) AS old_share,
+        new_baskets / (SELECT nullif(count(*), 0) FROM baskets WHERE NOT fitted) AS new_share
+    FROM (SELECT fitted, unnest(items) AS item FROM baskets) GROUP BY item""",
+)
