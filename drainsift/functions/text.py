@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BLANKS = "".join(chr(code) for code in range(0x21))
-_NUMBER = r"\A[\x00-\x20]*+[+-]?(?:NaN|Infinity|(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)[\x00-\x20]*+\z"
+_NUMBER = r"[\x00-\x20]*+[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN|Infinity)[\x00-\x20]*+"
 
 
 def trimmed(text: Column) -> Column:
@@ -12,12 +12,18 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(_BLANKS))
 
 
-def parse_number(text: Column) -> Column:
-    """The signed decimal, ``NaN`` or ``Infinity`` that ``text`` spells between outer blanks, else null.
+def are_numbers(*texts: Column) -> Column:
+    """Whether each text spells a signed decimal, ``NaN`` or ``Infinity`` between outer blanks. Costs one match.
 
-    A plain cast is too lenient: it also takes ``inf``, ``nan``, ``1d`` and hexadecimal forms.
+    A cast alone is too lenient: it also takes ``inf``, ``nan``, ``1d`` and hexadecimal forms.
     """
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    together = F.concat_ws(";", *[F.coalesce(text, F.lit("")) for text in texts])
+    return together.rlike(r"\A" + ";".join([_NUMBER] * len(texts)) + r"\z")
+
+
+def parse_number(text: Column) -> Column:
+    """The number that ``text`` spells by :func:`are_numbers`, else null."""
+    return F.when(are_numbers(text), text.try_cast("double"))
 
 
 def joined(names: Column | str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from drainsift.functions.readings import app_set
 from drainsift.operators.components import both_ways, connected_components
-from drainsift.operators.lookup import lookup
+from drainsift.operators.lookup import LookupTable, lookup
 from drainsift.workspace import checkpoint
 
 # A name looks for partners only in lists of at most this many times the mean length of its lists.
@@ -25,11 +25,12 @@ def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
     lists = rates.select("rate_id", app_set(F.col("apps")).alias("apps"))
     sightings = lists.selectExpr("rate_id", "size(apps) AS length", "apps", "explode(apps) AS app")
     longest = (_LONG_LIST_FACTOR * F.avg("length")).alias("longest")
-    names = sightings.groupBy("app").agg(F.count("*").alias("n"), longest).where(F.col("n") >= min_records)
+    counts = sightings.groupBy("app").agg(F.count("*").alias("n"), longest)
+    names = LookupTable(counts.where(F.col("n") >= min_records), ["app"], "n")
 
     # With a record's names in order of frequency, each name's band is the stretch that directly follows it.
     neighbours = (
-        lookup(sightings.drop("apps"), names, ["app"], "n")
+        names.join(sightings.drop("apps"))
         .selectExpr(
             "*",
             "collect_list(struct(n AS partner_n, app AS partner)) OVER "
@@ -40,16 +41,12 @@ def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
         .where("partner_n > n OR partner > app")
     )
     pair = ["app", "n", "longest", "partner", "partner_n"]
-    candidates = checkpoint(
-        neighbours.groupBy(*pair)
-        .agg(F.count("*").alias("shared"))
-        .where(f"3 * (shared + ceil(n / {_LONG_LIST_FACTOR})) >= n + partner_n")
-    )
-    skipped = lookup(sightings.drop("rate_id"), candidates, ["app"], "n").where(
-        "length > longest AND array_contains(apps, partner)"
-    )
+    seen = neighbours.groupBy(*pair).agg(F.count("*").alias("shared"))
+    candidates = LookupTable(seen.where(f"3 * (shared + n div {_LONG_LIST_FACTOR}) >= n + partner_n"), ["app"], "n")
+    skipped = names.join(sightings).where("length > longest").select("app", "apps")
+    also_shared = candidates.join(skipped).where("array_contains(apps, partner)")
     return (
-        candidates.unionByName(skipped.select(*pair, F.lit(1).alias("shared")))
+        candidates.rows.unionByName(also_shared.select(*pair, F.lit(1).alias("shared")))
         .groupBy(*pair)
         .agg(F.sum("shared").alias("shared"))
         .where(f"shared >= {min_records} AND 3 * shared >= n + partner_n")

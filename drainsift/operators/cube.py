@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from drainsift.functions import literals
 from drainsift.functions.features import Feature, NumericFeature
-from drainsift.session import shuffle_partitions
+from drainsift.session import spread
 
 _FEATURES_PER_STEP = 3
 _CODE_BITS = 20
@@ -100,7 +100,7 @@ def pruned_cube(
         prefix += step.keys
         if step is steps[0] and step is not steps[-1]:
             # All later steps refine this prefix, so they run in these partitions without another shuffle.
-            cells = cells.repartition(shuffle_partitions(cells.sparkSession), *prefix)
+            cells = spread(cells, *prefix)
         bounds = deciding if step is steps[-1] else [f"sum({c}) OVER (PARTITION BY {', '.join(prefix)})" for c in deciding]
         cells = cells.withColumn("_best", F.expr(f"greatest({', '.join(bounds)}, 0)")).where(F.col("_best") >= least)
 

@@ -1,4 +1,4 @@
-"""Many-to-one joins that tolerate hot keys."""
+"""Many-to-one joins that tolerate hot keys and broadcast only what they have measured."""
 
 from collections.abc import Sequence
 
@@ -6,50 +6,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from drainsift.session import broadcast_bytes, fair_share
+from drainsift.session import broadcast_bytes
 from drainsift.workspace import checkpoint
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """An estimate of a row's size in memory: a word per field or element, plus the length of its texts."""
-    size = F.lit(8 * len(schema) + 8).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-        if isinstance(field.dataType, (ArrayType, MapType)):
-            size += F.coalesce(8 * F.size(field.name), F.lit(0))
-    return size
+class LookupTable:
+    """A table with few rows per key, prepared for joins from far more rows.
 
+    Column ``demand`` tells about how many rows ask for a key, and is the same in all rows of that key. A table that
+    fits the broadcast limit is broadcast whole. Of a larger one, the keys in most demand are broadcast up to that
+    limit, and only the rows that ask for other keys are shuffled. Hot keys thus never meet in a task, and where demand
+    is as uneven as it is for apps, nearly all rows stay where they are.
+    """
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure ``table``, which should be cheap to read again, and mark it for broadcast if the session allows."""
-    size = table.agg(F.sum(_row_bytes(table.schema))).first()[0] or 0
-    return F.broadcast(table) if size <= broadcast_bytes(table.sparkSession) else table
+    def __init__(self, table: DataFrame, on: Sequence[str], demand: str):
+        self.rows, self._on = checkpoint(table), list(on)
+        self._level = F.expr(f"floor(4 * log2(greatest({demand}, 1)))")
+        room = broadcast_bytes(table.sparkSession)
+        self._highest_shuffled, self._any_broadcast = None, False
+        for level, size in sorted(self.rows.groupBy(self._level).agg(_bytes(table)).collect(), reverse=True):
+            room -= size
+            if room < 0:
+                self._highest_shuffled = level
+                break
+            self._any_broadcast = True
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An ``inner``, ``left`` or ``left_semi`` join from ``rows``, which are read twice if the table is split."""
+        if self._highest_shuffled is None:
+            return rows.join(F.broadcast(self.rows), self._on, how)
+        if not self._any_broadcast:
+            return rows.join(self.rows, self._on, how)
+        head = F.broadcast(self.rows.where(self._level > self._highest_shuffled))
+        tail = self.rows.where(self._level <= self._highest_shuffled)
+        found = rows.join(head, self._on, "inner" if how == "left" else how)
+        return found.union(rows.join(head, self._on, "left_anti").join(tail, self._on, how))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], demand: str, how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has few rows per key.
+    """Join ``rows`` to a :class:`LookupTable` that is needed only once."""
+    return LookupTable(table, on, demand).join(rows, how)
 
-    Column ``demand`` of the table tells about how many rows ask for each key. A table that proves small is broadcast.
-    Otherwise both sides are shuffled, and every key in more than a fair share of the rows is spread over as many
-    salts as it has shares. The number of such keys is bounded by the number of tasks, so their list is broadcast.
-    """
-    spark, on = rows.sparkSession, list(on)
-    table = checkpoint(table)
-    size, total, highest = table.agg(F.sum(_row_bytes(table.schema)), F.sum(demand), F.max(demand)).first()
-    if (size or 0) <= broadcast_bytes(spark):
-        return rows.join(F.broadcast(table), on, how)
-    share = fair_share(spark, total or 0)
-    if (highest or 0) <= share:
-        return rows.join(table, on, how)
-
-    hot_keys = table.where(F.col(demand) > share).groupBy(*on).agg(F.ceil(F.max(demand) / share).alias("_salts"))
-    salts = F.coalesce("_salts", F.lit(1)).cast("int")
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), on, "left").withColumn("_salt", salt).drop("_salts")
-
-    # Equal rows hash alike, so the partition number is mixed in; a task that is run again salts as before.
-    spread = F.pmod(F.xxhash64(F.spark_partition_id()), salts).cast("int")
-    every = F.explode(F.sequence(F.lit(0), salts - 1))
-    return salted(rows, spread).join(salted(table, every), [*on, "_salt"], how).drop("_salt")
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark ``table`` for broadcast if :func:`is_broadcastable` says so."""
+    return F.broadcast(table) if is_broadcastable(table) else table
+
+
+def is_broadcastable(table: DataFrame) -> bool:
+    """Measure ``table``, which should be cheap to read again, against the broadcast limit."""
+    return (table.agg(_bytes(table)).first()[0] or 0) <= broadcast_bytes(table.sparkSession)
+
+
+def _bytes(table: DataFrame) -> Column:
+    """The size of rows in memory: a word per row, field and element, plus the length of all texts."""
+    sizes = [f"{8 * len(table.schema) + 8}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
+            sizes.append(f"coalesce(octet_length(string({field.name})), 0)")
+        if isinstance(field.dataType, (ArrayType, MapType)):
+            sizes.append(f"8 * greatest(size({field.name}), 0)")
+    return F.expr(f"sum({' + '.join(sizes)})")

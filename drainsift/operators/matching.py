@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from drainsift.functions import literals
 from drainsift.functions.features import FeatureSet
+from drainsift.operators.baskets import count_baskets
 from drainsift.operators.lookup import broadcast_if_small, lookup
 from drainsift.operators.rules import ranked
+from drainsift.session import spread
 
 
 class RuleMatcher:
@@ -42,12 +44,11 @@ class RuleMatcher:
         shapes = literals.array((f"{shape}L" for shape in self._shapes), "BIGINT")
         hit = self.features.target.item().eqNullSafe(F.col("consequent"))
         return (
-            baskets.groupBy(*self.features.label_columns)
-            .agg(F.sum("baskets").alias("baskets"))
+            spread(count_baskets(baskets, self.features, weight="baskets").select("*", self._basket()), "basket")
             .selectExpr("*", f"explode({shapes}) AS shape")
             .selectExpr("*", f"{literals.array(kept, 'STRING')} AS pattern")
             .join(self._patterns, ["shape", "pattern"])
-            .select(self._basket(), "baskets", "place", hit.alias("hit"))
+            .select("basket", "baskets", "place", hit.alias("hit"))
         )
 
     def measure(self, baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -58,9 +59,8 @@ class RuleMatcher:
         matches = self.matches(baskets)
         if by:
             rules = F.collect_list(F.struct("place", "hit")).alias("rules")
-            answers = matches.groupBy("basket", F.col("baskets").alias("demand")).agg(rules)
-            asking = baskets.select(*by, self._basket(), "baskets")
-            matches = lookup(asking, answers, ["basket"], "demand").select(*by, "baskets", F.inline("rules"))
+            answered = self._answered(baskets, baskets, matches.groupBy("basket").agg(rules))
+            matches = answered.select(*by, "baskets", F.inline("rules"))
         hits = F.when(F.col("hit"), F.col("baskets")).otherwise(0)
         return matches.groupBy("place", *by).agg(F.sum("baskets").alias("matched"), F.sum(hits).alias("hits"))
 
@@ -72,12 +72,17 @@ class RuleMatcher:
         matches = self.matches(baskets)
         best = (
             (matches.where("hit") if hits_only else matches)
-            .groupBy("basket", F.col("baskets").alias("demand"))
+            .groupBy("basket")
             .agg(F.count("*").alias("rule_count"), F.min("place").alias("place"))
             .join(self.rules, "place")
         )
-        answered = lookup(labelled.select("*", self._basket()), best, ["basket"], "demand", "left")
-        return answered.fillna(0, ["rule_count"]).drop("basket", "demand", "place")
+        return self._answered(labelled, baskets, best).fillna(0, ["rule_count"]).drop("place")
+
+    def _answered(self, labelled: DataFrame, baskets: DataFrame, answers: DataFrame) -> DataFrame:
+        """Look up each row's basket. Baskets without an answer are listed too, since they can be as hot as any."""
+        demand = baskets.groupBy(self._basket()).agg(F.sum("baskets").alias("demand"))
+        table = demand.join(answers, "basket", "left")
+        return lookup(labelled.select("*", self._basket()), table, ["basket"], "demand", "left").drop("basket", "demand")
 
     def _basket(self) -> Column:
         """All labels as one join key; unlike null columns, null elements of arrays compare equal."""

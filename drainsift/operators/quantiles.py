@@ -21,7 +21,8 @@ from drainsift.workspace import as_constant, checkpoint
 
 DEFAULT_RANK_ERROR = 0.0001
 
-_LEADING_BITS = 12
+# The precision of the first buckets. Many groups get coarser ones, so that their counts still combine within a task.
+_LEADING_BITS, _LEADING_BITS_PER_GROUP = 10, 7
 _SUBDIVISIONS = 4096
 
 
@@ -42,7 +43,8 @@ def exact_cuts(
     if fits_one_task(records):
         ranges = _first_ranges(values, keys, features, bucket="value")
     else:
-        ranges = _narrowed(values, by, _first_ranges(values, keys, features, _leading_bits("value")))
+        bucket = _leading_bits("value", _LEADING_BITS_PER_GROUP if by else _LEADING_BITS)
+        ranges = _narrowed(values, by, _first_ranges(values, keys, features, bucket))
     return ranges.selectExpr(*keys, "cut_no", "n_values", "low AS cut")
 
 
@@ -83,13 +85,13 @@ def cuts_as_columns(cuts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     return cuts.groupBy(*by).agg(F.max("n_values").alias("n_values"), *columns)
 
 
-def _leading_bits(value: str) -> str:
+def _leading_bits(value: str, bits: int) -> str:
     """A bucket key that keeps the order of all doubles, whatever their magnitude: the value's leading bits.
 
     This is Veltkamp's splitting. Scaling down first prevents overflow, and an infinity is its own bucket.
     """
     scaled = f"({value} * {literals.number(2.0**-64)})"
-    spread = f"({scaled} * {literals.number(2.0 ** (53 - _LEADING_BITS) + 1)})"
+    spread = f"({scaled} * {literals.number(2.0 ** (53 - bits) + 1)})"
     return f"nanvl({spread} - ({spread} - {scaled}), {value})"
 
 

@@ -13,6 +13,15 @@ from drainsift.functions.features import FeatureSet, NumericFeature
 from drainsift.operators.cube import pruned_cube
 from drainsift.operators.itemsets import Thresholds, one_item_shorter, with_totals
 from drainsift.operators.ranking import number_rows
+from drainsift.workspace import checkpoint
+
+_RULE = ["antecedents", "consequent"]
+
+# Subsets of an antecedent, as bit masks over its items. The strict ones include the empty set; the proper ones do not.
+_ALL_ITEMS = "(shiftleft(1L, size(antecedents)) - 1)"
+_STRICT_SUBSETS = f"sequence(0, {_ALL_ITEMS} - 1)"
+_PROPER_SUBSETS = f"if(size(antecedents) > 1, sequence(1, {_ALL_ITEMS} - 1), NULL)"
+_ONE_ITEM_LESS = f"transform(antecedents, (item, place) -> {_ALL_ITEMS} - shiftleft(1L, place))"
 
 
 def outcome_counts(target: NumericFeature) -> dict[str, Column]:
@@ -90,24 +99,22 @@ def with_cover(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A rule covers another if both have the same consequent and exactly the same confidence, and its antecedent is a
     strict subset. Each rule looks up its own subsets by equality, so rules with one confidence are never all paired.
     """
-    same = [*by, "consequent", "confidence"]
     order = F.struct(F.size("simpler").alias("size"), F.array_join("simpler", ",").alias("text"))
-    covers = (
-        _simpler_versions(rules.select(*same, "antecedents"))
-        .join(rules.select(*same, F.col("antecedents").alias("simpler")), [*same, "simpler"], "left_semi")
-        .groupBy(*by, "consequent", "antecedents")
-        .agg(F.min(order)["text"].alias("covered_by"))
-    )
-    return rules.join(covers, [*by, "antecedents", "consequent"], "left")
+    covers = _covered(rules, by, _PROPER_SUBSETS).groupBy(*by, *_RULE).agg(F.min(order)["text"].alias("covered_by"))
+    return rules.join(covers, [*by, *_RULE], "left")
 
 
 def prune(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rules that no other covers.
+    """The rules that no other covers. ``rules`` is read several times.
 
     A cover has the same confidence, no less support and only items of the rule it covers. So pruning first and then
     raising a threshold or leaving out a feature gives the same rules as the other way round.
     """
-    return with_cover(rules, by).where(F.col("covered_by").isNull()).drop("covered_by")
+    if by:
+        # Many cohorts give millions of rules. Most redundant ones have a cover that is just one item shorter, so only
+        # the rest try all their subsets. None loses its last cover that way, as a shortest cover is never redundant.
+        rules = checkpoint(rules.join(_covered(rules, by, _ONE_ITEM_LESS), [*by, *_RULE], "left_anti"))
+    return rules.join(_covered(rules, by, _PROPER_SUBSETS), [*by, *_RULE], "left_anti")
 
 
 def productive(rules: DataFrame, frequent_rules: DataFrame, base_rates: DataFrame) -> DataFrame:
@@ -120,7 +127,7 @@ def productive(rules: DataFrame, frequent_rules: DataFrame, base_rates: DataFram
         base_rates.withColumn("simpler", F.array().cast("array<string>"))
     )
     return (
-        _simpler_versions(rules, include_empty=True)
+        _simpler_versions(rules, _STRICT_SUBSETS)
         .join(simpler.withColumnRenamed("confidence", "simpler_confidence"), ["simpler", "consequent"])
         .groupBy(*rules.columns)
         .agg(F.max("simpler_confidence").alias("best_simpler"))
@@ -138,10 +145,18 @@ def ranked(rules: DataFrame) -> DataFrame:
     return number_rows(rules, report_order(), "place")
 
 
-def _simpler_versions(rules: DataFrame, include_empty: bool = False) -> DataFrame:
-    """One row per rule and strict subset of its antecedent, which is named ``simpler``."""
-    last = F.expr("shiftleft(1L, size(antecedents)) - 2")
-    first = F.lit(0 if include_empty else 1)
-    chosen = F.filter("antecedents", lambda _, index: F.bit_get("_chosen", index) == 1)
-    subsets = rules.withColumn("_chosen", F.explode(F.when(first <= last, F.sequence(first, last))))
-    return subsets.withColumn("simpler", chosen).drop("_chosen")
+def _simpler_versions(rules: DataFrame, subsets: str) -> DataFrame:
+    """One row per rule and each of the given ``subsets`` of its antecedent, which is named ``simpler``."""
+    chosen = rules.selectExpr("*", f"explode({subsets}) AS _chosen")
+    simpler = "filter(antecedents, (item, place) -> bit_get(_chosen, place) = 1) AS simpler"
+    return chosen.selectExpr("* EXCEPT (_chosen)", simpler)
+
+
+def _covered(rules: DataFrame, by: Sequence[str], subsets: str) -> DataFrame:
+    """One row per rule and ``simpler`` antecedent among its ``subsets`` that covers it."""
+    same = [*by, "consequent", "confidence"]
+    # A hash as the first key lets a sort decide nearly every comparison without looking at the items.
+    digest = f"xxhash64({', '.join(same)}, simpler) AS _digest"
+    wanted = _simpler_versions(rules.select(*same, "antecedents"), subsets).selectExpr("*", digest)
+    offered = rules.selectExpr(*same, "antecedents AS simpler").selectExpr("*", digest)
+    return wanted.join(offered, ["_digest", *same, "simpler"], "left_semi")

@@ -8,8 +8,8 @@ from drainsift.functions.readings import app_set
 from drainsift.functions.times import day_of
 from drainsift.operators.cohort import Cohort
 from drainsift.operators.itemsets import Thresholds
-from drainsift.operators.lookup import lookup
-from drainsift.workspace import as_constant, checkpoint
+from drainsift.operators.lookup import LookupTable, broadcast_if_small
+from drainsift.workspace import checkpoint
 
 _DAY = ["uuid", "day"]
 
@@ -31,8 +31,9 @@ def start_sequences(cohort: Cohort, thresholds: Thresholds = Thresholds(min_bask
         F.when(cohort.features.target.item() == HIGH_DRAIN, F.col("end_time")).alias("high_time"),
         F.array_except(app_set(F.col("s2.apps")), app_set(F.col("s1.apps"))).alias("started"),
     )
-    days = checkpoint(records.groupBy(*_DAY).agg(F.max("high_time").alias("last_high"), F.count("*").alias("demand")))
-    is_frequent = F.col("device_days") >= thresholds.least_count(F.lit(days.count()))
+    last_high = F.max("high_time").alias("last_high")
+    days = LookupTable(records.groupBy(*_DAY).agg(last_high, F.count("*").alias("demand")), _DAY, "demand")
+    is_frequent = F.col("device_days") >= thresholds.least_count(F.lit(days.rows.count()))
 
     def frequent(contained: DataFrame) -> DataFrame:
         counts = [F.count("*").alias("device_days"), F.count_if("high").alias("high_days")]
@@ -45,7 +46,7 @@ def start_sequences(cohort: Cohort, thresholds: Thresholds = Thresholds(min_bask
 
     starts = records.select(*_DAY, "end_time", F.explode("started").alias("app"))
     spans = checkpoint(
-        lookup(starts, days, _DAY, "demand")
+        days.join(starts)
         .groupBy(*_DAY, "app")
         .agg(
             F.min("end_time").alias("first"),
@@ -54,24 +55,22 @@ def start_sequences(cohort: Cohort, thresholds: Thresholds = Thresholds(min_bask
             F.count("*").alias("starts"),
         )
     )
-    # Frequent names are at most a day's mean number of names over the minimum support, whatever the number of days.
-    singles = as_constant(frequent(spans.selectExpr("array(app) AS apps", "last_in_time IS NOT NULL AS high")))
-    names = F.broadcast(singles.selectExpr("apps[0] AS app"))
+    singles = checkpoint(frequent(spans.selectExpr("array(app) AS apps", "last_in_time IS NOT NULL AS high")))
+    names = broadcast_if_small(singles.selectExpr("apps[0] AS app"))
+    # Frequent names are at most a day's mean number of names over the minimum support, which bounds every outline.
     outline = F.collect_list(F.struct("app", "first", "last", "last_in_time")).alias("outline")
-    outlines = checkpoint(spans.join(names, "app").groupBy(*_DAY).agg(outline, F.sum("starts").alias("demand")))
+    outlined = spans.join(names, "app").groupBy(*_DAY).agg(outline, F.sum("starts").alias("demand"))
+    outlines = LookupTable(outlined, _DAY, "demand")
 
-    openers = outlines.selectExpr("outline", "inline(outline)")
-    pairs = checkpoint(extended(openers.selectExpr("array(app) AS apps", "first AS reached", "outline")))
+    openers = outlines.rows.selectExpr("outline", "inline(outline)")
+    opened = openers.selectExpr("array(app) AS apps", "first AS reached", "outline")
+    pairs = LookupTable(extended(opened), ["apps"], "device_days")
 
     middles = (
-        lookup(starts.join(names, "app"), outlines, _DAY, "demand")
+        outlines.join(starts.join(names, "app"))
         .selectExpr(*_DAY, "end_time", "app AS middle", "inline(outline)")
         .where("first < end_time")
         .selectExpr(*_DAY, "array(app, middle) AS apps", "end_time")
     )
-    earliest = (
-        lookup(middles, pairs, ["apps"], "device_days", "left_semi")
-        .groupBy(*_DAY, "apps")
-        .agg(F.min("end_time").alias("reached"))
-    )
-    return singles.unionByName(pairs).unionByName(extended(earliest.join(outlines, _DAY)))
+    earliest = pairs.join(middles, "left_semi").groupBy(*_DAY, "apps").agg(F.min("end_time").alias("reached"))
+    return singles.unionByName(pairs.rows).unionByName(extended(earliest.join(outlines.rows, _DAY)))

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drainsift.functions import literals
 from drainsift.functions.search import with_count_below
 from drainsift.session import fair_share
 from drainsift.workspace import as_constant
 
-_DRAWS_PER_SEGMENT = 32
+_DRAWS_PER_SEGMENT = 20
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ class Segments:
     def _openings(self, rows: DataFrame, latest: set[str], totals: set[str]) -> DataFrame:
         """One row per segment of a busy device with the state before it. Having no position, it sorts first."""
         closing = (
-            rows.where(F.col("uuid").isin(*self.devices))
+            rows.where(f"uuid IN ({', '.join(map(literals.text, self.devices))})")
             .groupBy("uuid", "segment")
             .agg(
                 *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col("position"))).alias(name) for name in latest],

@@ -35,4 +35,4 @@ def export_flat_samples(spark: SparkSession, rates: str, output: str, app: str,
     flat.where(fits).select(delimited.format_line(separator)).write.text(f"{output}/lines")
     write_records(flat.where(~fits).select("rate_id", *delimited.FIELDS).hint("rebalance"), f"{output}/set_aside")
     written = spark.read.text(f"{output}/lines").toDF("line_text")
-    return delimited.parse_lines(written, separator).select(*delimited.FIELDS)
+    return delimited.good_lines(delimited.parse_lines(written, separator))

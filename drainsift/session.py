@@ -1,19 +1,25 @@
-"""Session start-up and the settings that size the library's shuffles and broadcasts."""
+"""Session start-up and the settings that size the library's tasks and broadcasts."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.drainsift.taskRows"
-DEFAULT_TASK_ROWS = 100_000
+BROADCAST_BYTES_SETTING = "spark.drainsift.broadcastBytes"
 
-_STORED_ROW_BYTES = 256
+_DEFAULT_TASK_ROWS = 100_000
+_DEFAULT_BROADCAST_BYTES = 32 << 20
+_STORED_ROW_BYTES = 64
+_SHARES_PER_TASK = 8
 
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A mining job or a batch of a stream needs more generated classes than the default cache holds, and with isolated
+    # artifacts every copy of the session would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -33,28 +39,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """The size of a group below which splitting it over several tasks costs more than it saves."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that one join may broadcast of a table whose size depends on the data."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def fair_share(spark: SparkSession, rows: int) -> int:
     """The most of ``rows`` rows that one key may send to one task.
 
-    A quarter of an average task lets hashed shares even out, and bounds their number by four times the task count.
+    It is a fraction of an average task, so hashed shares even out, and their number follows the tasks, not the rows.
     """
-    return max(task_rows(spark), -(-rows // (4 * shuffle_partitions(spark))))
+    return max(task_rows(spark), -(-rows // (_SHARES_PER_TASK * shuffle_partitions(spark))))
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The session's broadcast limit in bytes; negative when broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores. For rows that are about to multiply, which Spark would pack by size."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def fits_one_task(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate, the one it bases broadcasts on, shows ``frame`` to be too small to split.
+    """Whether all that ``frame`` reads is too little to split, judged by file sizes and so without running a job.
 
-    Costs no job. A plan of unknown size counts as large.
+    The sizes are taken before filters and projections, whose effect Spark only guesses. Unknown sizes count as large.
     """
-    estimate = frame._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(str(estimate)) <= task_rows(frame.sparkSession) * _STORED_ROW_BYTES
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    return size <= task_rows(frame.sparkSession) * _STORED_ROW_BYTES

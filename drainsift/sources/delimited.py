@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from drainsift.functions.text import parse_number, trimmed
+from drainsift.functions.text import are_numbers, trimmed
 from drainsift.sources import schemas
 from drainsift.sources.records import read_records
 
@@ -45,23 +45,26 @@ def read_lines(spark: SparkSession, path: str, source_format: str = "text") -> D
 
 
 def parse_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
-    """Add the ten typed fields and ``fault``: ``blank``, ``short`` or ``bad_number``, and null for a good line."""
+    """Add each line's ``fields`` and its ``fault``: ``blank``, ``short`` or ``bad_number``, or null if it is good."""
     if not separator:
         raise ValueError("the separator must not be empty")
+    split = F.split(trimmed(F.coalesce("line_text", F.lit(""))), re.escape(separator), len(FIELDS) + 1)
+    fault = (
+        F.when(F.expr("fields = array('')"), "blank")
+        .when(F.size("fields") < len(FIELDS), "short")
+        .when(~are_numbers(*[F.expr(f"get(fields, {FIELDS.index(name)})") for name in _NUMBERS]), "bad_number")
+    )
     # The fields come out of a generator so that later filters are not rewritten to split the line again and again.
-    split = F.explode(F.array(F.split(trimmed(F.col("line_text")), re.escape(separator), len(FIELDS) + 1)))
-    fields = {name: F.get("fields", place) for place, name in enumerate(FIELDS)}
-    typed = [(parse_number(field) if name in _NUMBERS else field).alias(name) for name, field in fields.items()]
-    fault = f"""CASE WHEN fields IS NULL OR fields = array('') THEN 'blank'
-                     WHEN size(fields) < {len(FIELDS)} THEN 'short'
-                     WHEN {" OR ".join(f"{name} IS NULL" for name in _NUMBERS)} THEN 'bad_number' END AS fault"""
-    parsed = lines.withColumn("fields", split).select("*", F.inline(F.array(F.struct(*typed))))
-    return parsed.selectExpr("* EXCEPT (fields)", fault)
+    return lines.withColumn("fields", F.explode(F.array(split))).withColumn("fault", fault)
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
-    """The flat samples among parsed lines, with ``line_id`` and ``file_name``."""
-    return parsed.where(F.col("fault").isNull()).select("line_id", "file_name", *FIELDS)
+    """The flat samples among parsed lines, after the columns that tell where they stand."""
+    typed = [
+        f"try_cast(get(fields, {place}) AS {field.dataType.simpleString()}) AS {field.name}"
+        for place, field in enumerate(schemas.FLAT_SAMPLE)
+    ]
+    return parsed.where("fault IS NULL").selectExpr("* EXCEPT (line_text, fields, fault)", *typed)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
