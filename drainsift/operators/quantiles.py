@@ -33,6 +33,7 @@ def exact_cuts(
 
     The ``by`` columns must not be null. A record counts ``weight`` times if that column is named.
     """
+    _require_cuts(features)
     keys = [*by, "feature"]
     readings = [f"{feature.binned_value_sql()} AS `{feature.name}`" for feature in features]
     values = (
@@ -55,6 +56,7 @@ def approximate_cuts(
     rank_error: float = DEFAULT_RANK_ERROR,
 ) -> DataFrame:
     """Like :func:`exact_cuts` in a single pass, with each cut's rank off by at most ``rank_error`` of the values."""
+    _require_cuts(features)
     if not 0 < rank_error < 1:
         raise ValueError(f"the rank error must lie strictly between 0 and 1: {rank_error}")
     accuracy = min(int(1 / rank_error) + 1, 2**31 - 1)
@@ -85,6 +87,11 @@ def cuts_as_columns(cuts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     return cuts.groupBy(*by).agg(F.max("n_values").alias("n_values"), *columns)
 
 
+def _require_cuts(features: Sequence[NumericFeature]) -> None:
+    if any(feature.bins < 2 for feature in features):
+        raise ValueError("cuts need at least two bins")
+
+
 def _leading_bits(value: str, bits: int) -> str:
     """A bucket key that keeps the order of all doubles, whatever their magnitude: the value's leading bits.
 
