@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drainsift.functions import literals
 from drainsift.functions.features import CPU, DISTANCE, NETWORK, SCREEN
 from drainsift.operators.cohort import Cohort
 from drainsift.workspace import checkpoint
@@ -35,13 +36,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> tuple[Dat
     """The profiles with a ``cluster_no`` from k-means, and the centres in the order of their numbers.
 
     k-means can stop at a poor local optimum. It is started afresh as long as it leaves a cluster unused or most of the
-    spread unexplained, and the best start wins.
+    spread unexplained, and the best start wins. Too few distinct profiles get a cluster each.
     """
     points = checkpoint(profiles.withColumn("features", array_to_vector(F.array(*SHARES))))
     spread = sum(F.var_pop(share) for share in SHARES) * F.count("*")
     distinct, total_spread = points.agg(F.count_distinct(*SHARES), spread).first()
-    if not distinct:
-        return profiles.withColumn("cluster_no", F.lit(0)), []
+    if distinct <= clusters:
+        centres = sorted(points.select(*SHARES).distinct().collect())
+        known = literals.array((literals.array(map(literals.number, centre), "DOUBLE") for centre in centres), "ARRAY<DOUBLE>")
+        number = F.array_position(F.expr(known), F.array(*SHARES)).cast("int") - 1
+        return points.drop("features").withColumn("cluster_no", number), [centre.asDict() for centre in centres]
 
     starts = []
     for start in range(_MOST_STARTS):

@@ -1,11 +1,12 @@
 """The drain to expect under given device conditions and running apps."""
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainsift.functions.features import RATE, STANDARD_FEATURES, FeatureSet, TextFeature, items_of
@@ -13,6 +14,7 @@ from drainsift.functions.readings import app_set
 from drainsift.operators.baskets import Cuts
 from drainsift.operators.cohort import Cohort
 from drainsift.sources.documents import load_cuts, save_cuts
+from drainsift.sources.files import Files
 
 _CONDITION_BINS = 8
 _TERMS = 512
@@ -34,10 +36,12 @@ class DrainModel:
     Readings enter by their bin, so outliers do no harm and a missing reading or an unseen name simply adds no term.
     The commonest terms get a factor. Their number is fixed, so the fit solves the normal equations after a single pass
     where an iterative one would read all records dozens of times.
+
+    Without a single positive training rate there is no ``regression``, and the model expects no drain.
     """
 
     cuts: Cuts
-    regression: PipelineModel
+    regression: PipelineModel | None
 
     @classmethod
     def fit(cls, training: DataFrame) -> "DrainModel":
@@ -45,7 +49,8 @@ class DrainModel:
         cohort = Cohort(training, _FEATURES)
         examples = _with_terms(cohort).where(F.col("rate") > 0).select("terms", F.log("rate").alias("label"))
         if examples.isEmpty():
-            raise ValueError("there is no training record with a positive rate")
+            warnings.warn("no training record has a positive rate", stacklevel=2)
+            return cls(cohort.cuts, None)
         stages = [
             CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_TERMS, binary=True),
             LinearRegression(solver="normal", regParam=_RIDGE, standardization=False),
@@ -55,21 +60,31 @@ class DrainModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DrainModel":
         """The model saved at ``path``."""
-        return cls(load_cuts(spark, f"{path}/cuts.json"), PipelineModel.load(f"{path}/regression"))
+        fitted = Files(spark, path).exists(f"{path}/regression")
+        regression = PipelineModel.read().session(spark).load(f"{path}/regression") if fitted else None
+        return cls(load_cuts(spark, f"{path}/cuts.json"), regression)
+
+    @property
+    def median_rate(self) -> float:
+        """The median training rate: the constant prediction that the model has to beat."""
+        return self.cuts[RATE.name][1] if RATE.name in self.cuts else 0.0
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the cuts and the factors in a new folder."""
-        self.regression.save(f"{path}/regression")
+        if self.regression:
+            self.regression.save(f"{path}/regression")
         save_cuts(spark, f"{path}/cuts.json", self.cuts)
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``expected_rate``, its ``expected_quartile``, and the ``quartile`` of the record's own rate."""
 
-        def quartile(rate: str):
-            return sum(((F.col(rate) > cut).cast("int") for cut in self.cuts[RATE.name]), F.lit(1))
+        def quartile(rate: str) -> Column:
+            return sum(((F.col(rate) > cut).cast("int") for cut in self.cuts.get(RATE.name, ())), F.lit(1))
 
-        scored = self.regression.transform(_with_terms(Cohort(records, _FEATURES, self.cuts)))
-        expected = scored.select(*records.columns, F.least(F.exp("prediction"), F.lit(1.0)).alias("expected_rate"))
+        expected = records.withColumn("expected_rate", F.lit(0.0))
+        if self.regression:
+            scored = self.regression.transform(_with_terms(Cohort(records, _FEATURES, self.cuts)))
+            expected = scored.select(*records.columns, F.least(F.exp("prediction"), F.lit(1.0)).alias("expected_rate"))
         return expected.withColumns({"expected_quartile": quartile("expected_rate"), "quartile": quartile("rate")})
 
 

@@ -17,15 +17,17 @@ def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
 
     This is an exact similarity join by filter and verification; pairs are never formed across a whole list.
 
+    * Equal lists are handled once, with their number as a weight.
     * A partner is at most twice as common, so a name meets only the names in its own band of frequency.
     * A name skips its unusually long lists, which make up less than a quarter of its records. A partner shares half of
       its records, so it still shows in at least a quarter of them. Few names can, and only those become candidates.
     * The candidates alone are then counted in the skipped lists.
     """
-    lists = rates.select("rate_id", app_set(F.col("apps")).alias("apps"))
-    sightings = lists.selectExpr("rate_id", "size(apps) AS length", "apps", "explode(apps) AS app")
-    longest = (_LONG_LIST_FACTOR * F.avg("length")).alias("longest")
-    counts = sightings.groupBy("app").agg(F.count("*").alias("n"), longest)
+    lists = rates.groupBy(F.sort_array(app_set(F.col("apps"))).alias("apps")).agg(F.count("*").alias("records"))
+    lists = checkpoint(lists.withColumn("list_id", F.monotonically_increasing_id()))
+    sightings = lists.selectExpr("*", "size(apps) AS length", "explode(apps) AS app")
+    longest = F.expr(f"{_LONG_LIST_FACTOR} * sum(records * length) / sum(records) AS longest")
+    counts = sightings.groupBy("app").agg(F.sum("records").alias("n"), longest)
     names = LookupTable(counts.where(F.col("n") >= min_records), ["app"], "n")
 
     # With a record's names in order of frequency, each name's band is the stretch that directly follows it.
@@ -34,19 +36,19 @@ def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
         .selectExpr(
             "*",
             "collect_list(struct(n AS partner_n, app AS partner)) OVER "
-            "(PARTITION BY rate_id ORDER BY log2(n) RANGE BETWEEN CURRENT ROW AND 1.000001D FOLLOWING) AS band",
+            "(PARTITION BY list_id ORDER BY log2(n) RANGE BETWEEN CURRENT ROW AND 1.000001D FOLLOWING) AS band",
         )
         .where("length <= longest")
-        .selectExpr("app", "n", "longest", "inline(band)")
+        .selectExpr("app", "n", "longest", "records", "inline(band)")
         .where("partner_n > n OR partner > app")
     )
     pair = ["app", "n", "longest", "partner", "partner_n"]
-    seen = neighbours.groupBy(*pair).agg(F.count("*").alias("shared"))
+    seen = neighbours.groupBy(*pair).agg(F.sum("records").alias("shared"))
     candidates = LookupTable(seen.where(f"3 * (shared + n div {_LONG_LIST_FACTOR}) >= n + partner_n"), ["app"], "n")
-    skipped = names.join(sightings).where("length > longest").select("app", "apps")
+    skipped = names.join(sightings).where("length > longest").select("app", "apps", "records")
     also_shared = candidates.join(skipped).where("array_contains(apps, partner)")
     return (
-        candidates.rows.unionByName(also_shared.select(*pair, F.lit(1).alias("shared")))
+        candidates.rows.unionByName(also_shared.select(*pair, F.col("records").alias("shared")))
         .groupBy(*pair)
         .agg(F.sum("shared").alias("shared"))
         .where(f"shared >= {min_records} AND 3 * shared >= n + partner_n")

@@ -9,9 +9,9 @@ from drainsift.functions import literals
 from drainsift.operators import rules
 from drainsift.operators.cohort import Cohort
 from drainsift.operators.itemsets import Thresholds
-from drainsift.operators.lookup import lookup
+from drainsift.operators.lookup import is_broadcastable, lookup
 from drainsift.operators.records import per_app
-from drainsift.workspace import as_constant, checkpoint
+from drainsift.workspace import checkpoint
 
 
 def frequent_sets(
@@ -20,7 +20,7 @@ def frequent_sets(
     """The sets of up to ``largest`` apps for which one of the ``deciding`` counts is frequent.
 
     ``counts`` tells what a record adds to each count and must include ``baskets``. The result has the sorted ``items``,
-    the counts, the ``total`` of records, and the share of records ``expected`` if the apps were independent.
+    the counts and the ``total`` of records.
 
     Lists are cut down to their frequent names and counted by distinct list. Sets then grow by one name per pass, and
     only from sets that proved frequent, so a long list costs no more than the frequent sets in it.
@@ -28,35 +28,33 @@ def frequent_sets(
     total = records.count()
     sums = [F.sum(count).alias(count) for count in counts]
     is_frequent = F.greatest(*deciding, F.lit(0)) >= thresholds.least_count(F.lit(total))
-    counted = records.withColumns(dict(counts))
+    counted = records.withColumns(dict(counts)).select("rate_id", "apps", *counts)
 
-    # No more names can be frequent than the mean length of a list over the minimum support, whatever the row count.
-    names = as_constant(per_app(counted, *counts).groupBy("app").agg(*sums).where(is_frequent))
-    shares = {row.app: row.baskets / total for row in names.collect()}
-    known = ", ".join([*map(literals.text, shares), literals.text(None)])
-    lists = counted.selectExpr(f"sort_array(array_distinct(filter(apps, app -> app IN ({known})))) AS rest", *counts)
-    growing = checkpoint(lists.where(F.size("rest") > 1).groupBy("rest").agg(*sums))
-    growing = _extended(growing.withColumn("items", F.array().cast("array<string>")))
+    names = checkpoint(per_app(counted, *counts).groupBy("app").agg(*sums).where(is_frequent))
+    lists = checkpoint(_with_only(counted, names).where(F.size("apps") > 1).groupBy("apps").agg(*sums))
+    growing = _extended(lists.selectExpr("CAST(array() AS ARRAY<STRING>) AS items", "apps AS rest", *counts))
 
     found = level = names.select(F.array("app").alias("items"), *counts)
     for size in range(2, largest + 1):
         if size > 2:
-            prefixes = level.select("items", F.col("baskets").alias("demand"))
-            growing = lookup(growing, prefixes, ["items"], "demand", "left_semi")
+            growing = lookup(growing, level.select("items", "baskets"), ["items"], "baskets", "left_semi")
         growing = _extended(growing)
         level = checkpoint(growing.groupBy("items").agg(*sums).where(is_frequent))
         found = found.unionByName(level)
-
-    entries = [f"{literals.text(name)}, {literals.number(share)}" for name, share in shares.items()]
-    share_of = f"CAST(map({', '.join(entries)}) AS MAP<STRING, DOUBLE>)"
-    expected = f"aggregate(items, 1D, (product, app) -> product * {share_of}[app]) AS expected"
-    return found.selectExpr("*", f"{total}L AS total", expected)
+    return found.selectExpr("*", f"{total}L AS total")
 
 
 def running_together(rates: DataFrame, thresholds: Thresholds = Thresholds(), largest: int = 3) -> DataFrame:
     """The frequent sets of two or more ``apps``, with their ``records`` and their ``lift`` over independence."""
-    sets = frequent_sets(rates, {"baskets": F.lit(1)}, ["baskets"], thresholds, largest).where(F.size("items") > 1)
-    return sets.selectExpr("items AS apps", "baskets AS records", "baskets / total / expected AS lift")
+    sets = frequent_sets(rates, {"baskets": F.lit(1)}, ["baskets"], thresholds, largest)
+    sets = sets.selectExpr("items AS apps", "baskets AS records", "baskets / total AS share", "explode(items) AS app")
+    alone = sets.where(F.size("apps") == 1).selectExpr("app", "share AS own_share")
+    return (
+        sets.where(F.size("apps") > 1)
+        .join(alone, "app")
+        .groupBy("apps", "records")
+        .agg((F.max("share") / F.product("own_share")).alias("lift"))
+    )
 
 
 def drain_rules(cohort: Cohort, thresholds: Thresholds = Thresholds(), largest: int = 3) -> DataFrame:
@@ -68,6 +66,20 @@ def drain_rules(cohort: Cohort, thresholds: Thresholds = Thresholds(), largest:
     return rules.prune(rules.rules_from_outcomes(sets, target, thresholds))
 
 
+def _with_only(records: DataFrame, names: DataFrame) -> DataFrame:
+    """Cut each record's ``apps`` down to the sorted set of those among the frequent ``names``.
+
+    No more names can be frequent than the mean length of a list over the minimum support, so they nearly always fit in
+    the filter itself. If they do not, the lists are taken apart, joined and put together again.
+    """
+    if is_broadcastable(names):
+        known = ", ".join([*[literals.text(row.app) for row in names.collect()], literals.text(None)])
+        return records.withColumn("apps", F.expr(f"sort_array(array_distinct(filter(apps, app -> app IN ({known}))))"))
+    others = records.drop("apps").columns
+    kept = lookup(per_app(records, *others), names, ["app"], "baskets", "left_semi")
+    return kept.groupBy(*others).agg(F.sort_array(F.collect_list("app")).alias("apps"))
+
+
 def _extended(growing: DataFrame) -> DataFrame:
     """Move each name of ``rest`` in turn to ``items``; the names after it remain."""
     return growing.selectExpr("*", "posexplode(rest) AS (taken, app)").selectExpr(

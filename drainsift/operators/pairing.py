@@ -10,7 +10,7 @@ from drainsift.functions.times import day_of, duration
 from drainsift.operators.records import android_only
 from drainsift.operators.registrations import AFTER_REGISTRATIONS, registration_points
 from drainsift.operators.timeline import Segments, position
-from drainsift.session import shuffle_partitions, task_rows
+from drainsift.session import spread, task_rows
 
 SESSION_GAP = datetime.timedelta(hours=2)
 
@@ -130,8 +130,7 @@ def _looking_back(points: DataFrame, latest: dict[str, str]) -> DataFrame:
 
 def _repeated(rows: DataFrame, times: Column) -> DataFrame:
     """Each row ``times`` times, with the repeats of one row shared among many tasks."""
-    spark = rows.sparkSession
-    chunk = task_rows(spark)
+    chunk = task_rows(rows.sparkSession)
     chunks = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), times, F.lit(chunk))))
     numbers = F.sequence("_from", F.least(F.col("_from") + (chunk - 1), times))
-    return chunks.repartition(shuffle_partitions(spark), "_from").withColumn("_from", F.explode(numbers)).drop("_from")
+    return spread(chunks, "_from").withColumn("_from", F.explode(numbers)).drop("_from")

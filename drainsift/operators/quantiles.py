@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from drainsift.functions import literals
 from drainsift.functions.features import NumericFeature
 from drainsift.operators.lookup import lookup
-from drainsift.session import fits_one_task, task_rows
+from drainsift.session import cluster_tasks, fits_one_task, task_rows
 from drainsift.workspace import as_constant, checkpoint
 
 DEFAULT_RANK_ERROR = 0.0001
@@ -33,20 +33,7 @@ def exact_cuts(
 
     The ``by`` columns must not be null. A record counts ``weight`` times if that column is named.
     """
-    _require_cuts(features)
-    keys = [*by, "feature"]
-    readings = [f"{feature.binned_value_sql()} AS `{feature.name}`" for feature in features]
-    values = (
-        records.selectExpr(*by, f"CAST({weight or 1} AS BIGINT) AS _weight", *readings)
-        .unpivot([*by, "_weight"], None, "feature", "value")
-        .where("value IS NOT NULL")
-    )
-    if fits_one_task(records):
-        ranges = _first_ranges(values, keys, features, bucket="value")
-    else:
-        bucket = _leading_bits("value", _LEADING_BITS_PER_GROUP if by else _LEADING_BITS)
-        ranges = _narrowed(values, by, _first_ranges(values, keys, features, bucket))
-    return ranges.selectExpr(*keys, "cut_no", "n_values", "low AS cut")
+    return _bucketed_cuts(records, features, by, weight, rank_error=0.0)
 
 
 def approximate_cuts(
@@ -55,25 +42,14 @@ def approximate_cuts(
     by: Sequence[str] = (),
     rank_error: float = DEFAULT_RANK_ERROR,
 ) -> DataFrame:
-    """Like :func:`exact_cuts` in a single pass, with each cut's rank off by at most ``rank_error`` of the values."""
-    _require_cuts(features)
+    """Like :func:`exact_cuts`, but each cut's rank may be off by ``rank_error`` of the values.
+
+    A whole table takes a single pass through Spark's quantile sketch. With a sketch per group Spark would sort all
+    records and merge a hot group's sketches in one task, so groups use buckets and stop narrowing early instead.
+    """
     if not 0 < rank_error < 1:
         raise ValueError(f"the rank error must lie strictly between 0 and 1: {rank_error}")
-    accuracy = min(int(1 / rank_error) + 1, 2**31 - 1)
-
-    def summary(feature: NumericFeature) -> str:
-        value = feature.binned_value_sql()
-        shares = literals.array((literals.number(cut / feature.bins) for cut in range(1, feature.bins)), "DOUBLE")
-        cuts = f"percentile_approx({value}, {shares}, {accuracy})"
-        return f"struct('{feature.name}' AS feature, count({value}) AS n_values, {cuts} AS cuts)"
-
-    return (
-        records.groupBy(*by)
-        .agg(F.expr(f"array({', '.join(map(summary, features))}) AS summaries"))
-        .selectExpr(*by, "inline(summaries)")
-        .selectExpr("*", "posexplode(cuts) AS (place, cut)")
-        .selectExpr(*by, "feature", "place + 1 AS cut_no", "n_values", "cut")
-    )
+    return _bucketed_cuts(records, features, by, None, rank_error) if by else _sketched_cuts(records, features, rank_error)
 
 
 def exact_medians(records: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
@@ -92,6 +68,45 @@ def _require_cuts(features: Sequence[NumericFeature]) -> None:
         raise ValueError("cuts need at least two bins")
 
 
+def _sketched_cuts(records: DataFrame, features: Sequence[NumericFeature], rank_error: float) -> DataFrame:
+    _require_cuts(features)
+    accuracy = min(int(1 / rank_error) + 1, 2**31 - 1)
+
+    def summary(feature: NumericFeature) -> str:
+        value = feature.binned_value_sql()
+        shares = literals.array((literals.number(cut / feature.bins) for cut in range(1, feature.bins)), "DOUBLE")
+        cuts = f"percentile_approx({value}, {shares}, {accuracy})"
+        return f"struct('{feature.name}' AS feature, count({value}) AS n_values, {cuts} AS cuts)"
+
+    # One task merges all partial sketches, so their number has to follow the cluster and not the input files.
+    return (
+        records.coalesce(cluster_tasks(records.sparkSession))
+        .agg(F.expr(f"array({', '.join(map(summary, features))}) AS summaries"))
+        .selectExpr("inline(summaries)")
+        .selectExpr("*", "posexplode(cuts) AS (place, cut)")
+        .selectExpr("feature", "place + 1 AS cut_no", "n_values", "cut")
+    )
+
+
+def _bucketed_cuts(
+    records: DataFrame, features: Sequence[NumericFeature], by: Sequence[str], weight: str | None, rank_error: float
+) -> DataFrame:
+    _require_cuts(features)
+    keys = [*by, "feature"]
+    readings = [f"{feature.binned_value_sql()} AS `{feature.name}`" for feature in features]
+    values = (
+        records.selectExpr(*by, f"CAST({weight or 1} AS BIGINT) AS _weight", *readings)
+        .unpivot([*by, "_weight"], None, "feature", "value")
+        .where("value IS NOT NULL")
+    )
+    if fits_one_task(records):
+        ranges = _first_ranges(values, keys, features, bucket="value")
+    else:
+        bucket = _leading_bits("value", _LEADING_BITS_PER_GROUP if by else _LEADING_BITS)
+        ranges = _narrowed(values, by, _first_ranges(values, keys, features, bucket), rank_error)
+    return ranges.selectExpr(*keys, "cut_no", "n_values", "low AS cut")
+
+
 def _leading_bits(value: str, bits: int) -> str:
     """A bucket key that keeps the order of all doubles, whatever their magnitude: the value's leading bits.
 
@@ -130,22 +145,23 @@ def _first_ranges(values: DataFrame, keys: Sequence[str], features: Sequence[Num
     return _holding_rank(buckets, keys, "(cut_no * n_values + bins - 1) div bins")
 
 
-def _narrowed(values: DataFrame, by: Sequence[str], ranges: DataFrame) -> DataFrame:
-    """Narrow each range down to one value. The records are read once more; further steps use what that pass kept."""
+def _narrowed(values: DataFrame, by: Sequence[str], ranges: DataFrame, rank_error: float) -> DataFrame:
+    """Narrow each range to one value or to the allowed error. The records are read once more at most."""
     keys = [*by, "feature"]
     target = [*keys, "cut_no"]
     limit = task_rows(values.sparkSession)
     bucket = f"if(size <= {limit}, value, floor((value - low) / (high - low) * {_SUBDIVISIONS}))"
+    is_open = F.expr(f"low < high AND size > {literals.number(rank_error)} * n_values")
     # Without groups there is one range per feature and cut; with groups their number grows with the data.
     settle = checkpoint if by else as_constant
 
     ranges, on, demand = settle(ranges), keys, "n_values"
-    while not (wanted := ranges.where("low < high")).isEmpty():
+    while not (wanted := ranges.where(is_open)).isEmpty():
         near = lookup(values, wanted, on, demand) if by else values.join(F.broadcast(wanted), on)
         inside = near.where("value >= low AND value <= high")
         if not wanted.where(f"size > {limit}").isEmpty():
             inside = checkpoint(inside)
             values, on, demand = inside.select(*target, "value", "_weight"), target, "size"
         narrower = _holding_rank(_buckets(inside, [*target, "n_values", "rank"], bucket), keys, "rank")
-        ranges = settle(ranges.where("low = high").unionByName(narrower))
+        ranges = settle(ranges.where(~is_open).unionByName(narrower))
     return ranges

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainsift.functions.times import midnight, week_of
+from drainsift.operators.lookup import is_broadcastable
 from drainsift.operators.pairing import rates_of_pairs, registered_pairs
 from drainsift.operators.records import android_only
+from drainsift.session import fits_one_task
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.records import read_registrations, read_samples
 from drainsift.workspace import checkpoint
@@ -25,7 +27,7 @@ class IncrementalRates:
     def __init__(self, spark: SparkSession, path: str, registrations: DataFrame):
         self.rates = BatchTable(spark, f"{path}/rates", "end_week")
         self._samples = BatchTable(spark, f"{path}/samples", "sample_week")
-        self._week_ends = BatchTable(spark, f"{path}/week_ends")
+        self._week_ends = BatchTable(spark, f"{path}/week_ends", "sample_week")
         self._registrations = registrations
 
     def apply(self, batch: str, uploads: DataFrame) -> None:
@@ -38,10 +40,13 @@ class IncrementalRates:
     def _catch_up(self) -> None:
         """Bring the rates up to the stored samples, which are one batch ahead at most, also after a stop."""
         for batch in self._samples.batches[len(self.rates.batches) :]:
-            context = self._samples.read(self._samples.partitions_of_batch(batch))
+            arrived, weeks = self._samples.read_batch(batch), self._samples.partitions_of_batch(batch)
+            context, end_candidates = self._samples.read(weeks), arrived
             if self._week_ends.batches:
-                context = context.unionByName(self._week_ends.read())
-            self._week_ends.append(batch, _week_ends(self._samples.read_batch(batch)))
+                elsewhere = self._week_ends.read(self._week_ends.partitions - weeks)
+                context = _narrowed_to_devices(context.unionByName(elsewhere), arrived)
+                end_candidates = arrived.unionByName(self._week_ends.read(weeks))
+            self._week_ends.append(batch, _week_ends(end_candidates), dropping=weeks)
             self._upsert(batch, self._changed_pairs(batch, context))
 
     def _changed_pairs(self, batch: str, context: DataFrame) -> DataFrame:
@@ -88,6 +93,16 @@ def incremental_rates(spark: SparkSession, samples: str, registrations: str, out
     return table.rates.read()
 
 
+def _narrowed_to_devices(context: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Spare a small batch the shuffle of all other devices' samples. A large one concerns most devices anyway."""
+    if fits_one_task(context):
+        return context
+    devices = arrived.select("uuid").distinct()
+    if not is_broadcastable(devices):
+        return context
+    return context.join(F.broadcast(devices), "uuid", "left_semi").select(*context.columns)
+
+
 def _week_ends(samples: DataFrame) -> DataFrame:
     """Each device's first and last sample of each week."""
     sample, order = F.struct("*"), F.struct("sample_time", "sample_id")

@@ -64,7 +64,7 @@ def drain_rate_regression(spark: SparkSession, rates: str, output: str, trained_
     scores = model.score(later).selectExpr("rate_id", "rate", "expected_rate AS predicted")
     scores = write_records(scores, f"{output}/scores")
 
-    predictions = {"model": F.col("predicted"), "constant": F.lit(model.cuts[RATE.name][1])}
+    predictions = {"model": F.col("predicted"), "constant": F.lit(model.median_rate)}
     errors = scores.select(*[F.abs(value - F.col("rate")).alias(name) for name, value in predictions.items()])
     medians = fit_cuts(errors, [NumericFeature(name, name, bins=2) for name in predictions])
     figures = {"median_absolute_error": {name: median for name, (median,) in medians.items()}}

@@ -29,7 +29,8 @@ def app_drain_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SIDES_SQL = """count(*) FILTER (own) AS records, count(*) FILTER (NOT own) AS rest,
     avg(rate) FILTER (own) AS mean_own, avg(rate) FILTER (NOT own) AS mean_rest,
-    1.96 * sqrt(var_samp(rate) FILTER (own) / records + var_samp(rate) FILTER (NOT own) / rest) AS margin"""
+    1.96 * sqrt(var_samp(rate) FILTER (own) / records + var_samp(rate) FILTER (NOT own) / rest) AS margin,
+    mean_own - mean_rest > margin AND min(rate) < max(rate) AS higher"""
 
 APP_DRAIN_CONTRAST_SQL = sql.statement(
     sql.SIGHTINGS,
@@ -40,7 +41,7 @@ APP_DRAIN_CONTRAST_SQL = sql.statement(
             FROM (SELECT rate, apps, unnest((FROM common)) AS app FROM flat WHERE rate BETWEEN 0 AND 1))
         GROUP BY app)""",
     """SELECT app, records, mean_own AS mean_with, mean_rest AS mean_without, margin,
-        mean_own - mean_rest > margin AS drains_more
+        higher AS drains_more
     FROM sides WHERE records >= 30 AND rest >= 30""",
 )
 
@@ -59,7 +60,7 @@ DEVICE_APP_ANOMALIES_SQL = sql.statement(
             FROM usable JOIN (SELECT uuid AS device, app FROM usable GROUP BY ALL HAVING count(*) >= 10) USING (app))
         GROUP BY device, app)""",
     """SELECT device AS uuid, app, records, mean_own AS mean_device, mean_rest AS mean_others, margin
-    FROM sides WHERE rest >= 10 AND mean_own - mean_rest > margin""",
+    FROM sides WHERE rest >= 10 AND higher""",
 )
 
 
@@ -84,18 +85,20 @@ def feature_information(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEATURE_INFORMATION_SQL = sql.statement(
     sql.APP_BASKETS,
+    """features AS (
+        SELECT ['cpu', 'distance', 'temp', 'voltage', 'screen', 'mobileNetType', 'netType', 'wifiStrength', 'wifiSpeed'])""",
     """cells AS (
         SELECT feature, [item FOR item IN conditions IF starts_with(item, feature || '=')][1] AS item, rate_item,
             count(*) AS held
-        FROM (SELECT rate_item, conditions, unnest([
-                'cpu', 'distance', 'temp', 'voltage', 'screen', 'mobileNetType', 'netType', 'wifiStrength', 'wifiSpeed'
-            ]) AS feature FROM baskets WHERE rate_item IS NOT NULL)
+        FROM (SELECT rate_item, conditions, unnest((FROM features)) AS feature FROM baskets WHERE rate_item IS NOT NULL)
         GROUP BY ALL)""",
+    """margins AS (
+        SELECT *, sum(held) OVER (PARTITION BY feature) AS n, sum(held) OVER (PARTITION BY feature, item) AS with_item,
+            sum(held) OVER (PARTITION BY feature, rate_item) AS with_rate
+        FROM cells)""",
     """SELECT feature, coalesce(sum(held) FILTER (item IS NOT NULL), 0)::BIGINT AS labelled,
         greatest(0, sum(held / n * log2(held * n / (with_item * with_rate)))) AS bits
-    FROM (SELECT *, sum(held) OVER (PARTITION BY feature) AS n, sum(held) OVER (PARTITION BY feature, item) AS with_item,
-            sum(held) OVER (PARTITION BY feature, rate_item) AS with_rate FROM cells)
-    GROUP BY feature""",
+    FROM (SELECT unnest((FROM features)) AS feature) LEFT JOIN margins USING (feature) GROUP BY feature""",
 )
 
 

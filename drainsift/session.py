@@ -32,9 +32,9 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**_RECOMMENDED, **(settings or {})}).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that share a shuffled stage."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def cluster_tasks(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its shuffle partitions, or its cores if those are more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -52,12 +52,14 @@ def fair_share(spark: SparkSession, rows: int) -> int:
 
     It is a fraction of an average task, so hashed shares even out, and their number follows the tasks, not the rows.
     """
-    return max(task_rows(spark), -(-rows // (_SHARES_PER_TASK * shuffle_partitions(spark))))
+    return max(task_rows(spark), -(-rows // (_SHARES_PER_TASK * cluster_tasks(spark))))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores. For rows that are about to multiply, which Spark would pack by size."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = frame.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if fits_one_task(frame) else cluster_tasks(spark)
+    return frame.repartition(tasks, *keys)
 
 
 def fits_one_task(frame: DataFrame) -> bool:

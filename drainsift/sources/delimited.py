@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from drainsift.functions.text import are_numbers, trimmed
+from drainsift.operators.lookup import lookup
 from drainsift.sources import schemas
 from drainsift.sources.records import read_records
 
@@ -24,24 +25,12 @@ class BadLineError(ValueError):
 
 
 def read_lines(spark: SparkSession, path: str, source_format: str = "text") -> DataFrame:
-    """Columns ``line_id``, ``file_name`` and ``line_text``, from ``text`` files or a ``parquet`` table of lines.
-
-    In text files a line's id is the byte offset of its file split plus its position within the split. Ids thus rise
-    within a file without a sort, and in a file of one split they are the line numbers.
-    """
+    """Columns ``line_id``, ``file_name`` and ``line_text``, from ``text`` files or a ``parquet`` table of lines."""
     if source_format == "parquet":
         return read_records(spark, path, schemas.TEXT_LINE)
     if source_format != "text":
         raise ValueError(f"lines come as 'text' or 'parquet', not as {source_format!r}")
-    return (
-        spark.read.text(path)
-        .selectExpr("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS seen", "value")
-        .selectExpr(
-            "file_block_start + row_number() OVER (PARTITION BY file_path, file_block_start ORDER BY seen) AS line_id",
-            "file_path AS file_name",
-            "value AS line_text",
-        )
-    )
+    return _numbered_lines(spark, path)
 
 
 def parse_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
@@ -98,3 +87,17 @@ def format_line(separator: str) -> Column:
     """A flat sample as a line. The format has no null, so numbers become ``NaN`` and texts ``null``."""
     absent = {name: "NaN" if name in _NUMBERS else "null" for name in FIELDS}
     return F.concat_ws(separator, *[F.coalesce(F.col(name).cast("string"), F.lit(absent[name])) for name in FIELDS])
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files with each line's number in its file. A first pass counts the lines per split; no text is shuffled."""
+    split = ["file_path", "file_block_start"]
+    lines = spark.read.text(path).selectExpr(
+        *[f"_metadata.{name}" for name in split], "monotonically_increasing_id() AS seen", "value"
+    )
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("seen").alias("last_seen"))
+    shifts = sizes.selectExpr(
+        *split, "lines", "sum(lines) OVER (PARTITION BY file_path ORDER BY file_block_start) - last_seen AS shift"
+    )
+    numbered = lookup(lines, shifts, split, "lines")
+    return numbered.selectExpr("seen + shift AS line_id", "file_path AS file_name", "value AS line_text")

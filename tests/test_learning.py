@@ -76,6 +76,12 @@ def test_odd_records_get_a_prediction(strained, awkward_dir, tmp_path):
     assert {row.predicted for row in scores} <= {1, 2, 3, 4}
 
 
+def test_without_training_records_no_drain_is_expected(spark, tables, tmp_path):
+    with pytest.warns(UserWarning, match="no training record"):
+        scores = models.drain_rate_regression(spark, tables.rates_path, str(tmp_path), "1999-01-01")
+    assert {row.predicted for row in scores.collect()} == {0.0}
+
+
 def test_the_rule_classifier_reports_coverage_and_accuracy(spark, tables, tmp_path):
     scores = models.rule_classifier_holdout(spark, tables.rates_path, str(tmp_path), APP, TRAINING_CUTOFF).collect()
     covered = [row for row in scores if row.predicted]

@@ -70,11 +70,12 @@ def test_a_single_bin_is_refused(spark):
         exact_cuts(spark.range(3), [NumericFeature("x", "id", bins=1)])
 
 
+@pytest.mark.parametrize("by", [[], ["shape"]])
 @pytest.mark.parametrize("rank_error", [0.01, 0.0001])
-def test_approximate_cuts_keep_their_bound_across_partitions(spark, rank_error):
+def test_approximate_cuts_keep_their_bound_across_partitions(strained, rank_error, by):
     size = 300_007
-    records = spark.range(size, numPartitions=13).selectExpr(f"id * 7919 % {size} AS x")
-    found = approximate_cuts(records, [NumericFeature("x", "x", bins=10)], rank_error=rank_error).collect()
+    records = strained.range(size, numPartitions=13).selectExpr(f"id * 7919 % {size} AS x", "'even' AS shape")
+    found = approximate_cuts(records, [NumericFeature("x", "x", bins=10)], by, rank_error).collect()
     assert sorted((row.cut_no, row.n_values) for row in found) == [(no, size) for no in range(1, 10)]
     for row in found:
         assert_within_rank_error(range(size), row.cut, row.cut_no, 10, rank_error)

@@ -54,12 +54,12 @@ def test_bad_lines_are_quarantined_with_their_place_or_fail_a_strict_load(spark,
     assert not (tmp_path / "strict").exists()
 
 
-def test_line_ids_rise_across_the_splits_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("".join(f"{n}\n\n\n" for n in range(700)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 257)
     lines = sorted(delimited.read_lines(session, str(tmp_path)).collect())
-    assert len({line.line_id for line in lines}) == 2100
+    assert [line.line_id for line in lines] == list(range(1, 2101))
     assert [line.line_text for line in lines] == [text for n in range(700) for text in (str(n), "", "")]
 
 
