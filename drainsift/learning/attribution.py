@@ -61,9 +61,8 @@ def _fit_in_table(usable: DataFrame, apps: DataFrame, penalty: float, total_squa
     A term is an app's name in an array; the empty array is the intercept, which is in every record and not penalised.
     """
     known = lookup(per_app(usable, "rate_id", "label"), apps, ["app"], "records", "left_semi")
-    entries = checkpoint(
-        known.selectExpr("rate_id", "label", "array(app) AS term").union(usable.selectExpr("rate_id", "label", "array()"))
-    )
+    intercepts = usable.selectExpr("rate_id", "label", "array()")
+    entries = checkpoint(known.selectExpr("rate_id", "label", "array(app) AS term").union(intercepts))
     unknowns = checkpoint(
         entries.groupBy("term")
         .agg(F.count("*").alias("records"), F.sum("label").alias("residual"))

@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drainsift.functions import literals
 from drainsift.functions.features import CPU, DISTANCE, NETWORK, SCREEN
 from drainsift.operators.cohort import Cohort
 from drainsift.workspace import checkpoint
@@ -43,8 +42,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> tuple[Dat
     distinct, total_spread = points.agg(F.count_distinct(*SHARES), spread).first()
     if distinct <= clusters:
         centres = sorted(points.select(*SHARES).distinct().collect())
-        known = literals.array((literals.array(map(literals.number, centre), "DOUBLE") for centre in centres), "ARRAY<DOUBLE>")
-        number = F.array_position(F.expr(known), F.array(*SHARES)).cast("int") - 1
+        known = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
+        number = F.array_position(known, F.array(*SHARES)).cast("int") - 1
         return points.drop("features").withColumn("cluster_no", number), [centre.asDict() for centre in centres]
 
     starts = []

@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 
 from drainsift.functions.features import STANDARD_FEATURES, FeatureSet
 from drainsift.functions.statistics import uniform_hash
-from drainsift.operators import baskets, itemsets, rules
-from drainsift.operators.itemsets import Thresholds
+from drainsift.operators.baskets import (
+    Cuts,
+    bins_by_legend,
+    count_baskets,
+    cuts_side_by_side,
+    fit_cuts,
+    with_cuts,
+    with_group_cuts,
+    with_labels,
+)
+from drainsift.operators.itemsets import Thresholds, frequent_itemsets
 from drainsift.operators.quantiles import exact_cuts
 from drainsift.operators.records import flatten, running
+from drainsift.operators.rules import prune, target_rules
 from drainsift.workspace import checkpoint
 
 
@@ -26,7 +36,7 @@ class Cohort:
         self,
         records: DataFrame,
         features: FeatureSet = STANDARD_FEATURES,
-        cuts: baskets.Cuts | None = None,
+        cuts: Cuts | None = None,
         rank_error: float | None = None,
     ):
         self.records = records
@@ -40,21 +50,21 @@ class Cohort:
         return cls(flatten(running(rates, app)), features, **options)
 
     @functools.cached_property
-    def cuts(self) -> baskets.Cuts:
+    def cuts(self) -> Cuts:
         """The cuts of each binned feature that has values."""
         if self._given_cuts is not None:
             return self._given_cuts
-        return baskets.fit_cuts(self.records, self.features.binned, self._rank_error)
+        return fit_cuts(self.records, self.features.binned, self._rank_error)
 
     @functools.cached_property
     def labelled(self) -> DataFrame:
         """The records with a label column for each feature."""
-        return baskets.with_labels(baskets.with_cuts(self.records, self.features, self.cuts), self.features)
+        return with_labels(with_cuts(self.records, self.features, self.cuts), self.features)
 
     @functools.cached_property
     def baskets(self) -> DataFrame:
         """The distinct baskets with their counts."""
-        return checkpoint(baskets.count_baskets(self.labelled, self.features))
+        return checkpoint(count_baskets(self.labelled, self.features))
 
     def labelled_alike(self, records: DataFrame) -> "Cohort":
         """Other records under this cohort's cuts, so that items mean the same in both."""
@@ -62,30 +72,30 @@ class Cohort:
 
     def bins(self) -> DataFrame:
         """One row whose ``bins`` map each published feature to its bin edges."""
-        one_row = baskets.with_cuts(self.records.sparkSession.sql("VALUES (0)"), self.features, self.cuts)
-        return one_row.select(baskets.bins_by_legend(self.features).alias("bins"))
+        one_row = with_cuts(self.records.sparkSession.sql("VALUES (0)"), self.features, self.cuts)
+        return one_row.select(bins_by_legend(self.features).alias("bins"))
 
     def itemsets(self, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """The frequent sets of items, with or without the target."""
-        return checkpoint(itemsets.frequent_itemsets(self.baskets, self.features, thresholds))
+        return checkpoint(frequent_itemsets(self.baskets, self.features, thresholds))
 
     def qualifying_rules(self, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """The rules that predict the target and meet the thresholds, redundant ones included."""
-        return checkpoint(rules.target_rules(self.baskets, self.features, thresholds))
+        return checkpoint(target_rules(self.baskets, self.features, thresholds))
 
     def rules(self, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """The qualifying rules that are not redundant."""
-        return rules.prune(self.qualifying_rules(thresholds))
+        return prune(self.qualifying_rules(thresholds))
 
     def rules_by(self, name: str, group: Column, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """The pruned rules of each non-null ``group`` of records on its own, under the whole cohort's cuts."""
-        qualifying = rules.target_rules(self.baskets_by(name, group), self.features, thresholds, [name])
-        return rules.prune(checkpoint(qualifying), [name])
+        qualifying = target_rules(self.baskets_by(name, group), self.features, thresholds, [name])
+        return prune(checkpoint(qualifying), [name])
 
     def baskets_by(self, name: str, group: Column) -> DataFrame:
         """The counted baskets of each non-null ``group`` of records, which becomes column ``name``."""
         grouped = self.labelled.withColumn(name, group).where(F.col(name).isNotNull())
-        return checkpoint(baskets.count_baskets(grouped, self.features, [name]))
+        return checkpoint(count_baskets(grouped, self.features, [name]))
 
     def sample(self, size: int, seed: int, id_column: str = "rate_id") -> "Cohort":
         """A uniform sample of about ``size`` records under this cohort's cuts; the same for any partitioning."""
@@ -108,14 +118,14 @@ class Cohorts:
     def cuts(self) -> DataFrame:
         """One row per cohort that has values, with a column of cuts for each binned feature."""
         cuts = exact_cuts(self.records, self.features.binned, self.by, self._weight)
-        return checkpoint(baskets.cuts_side_by_side(cuts, self.features, self.by))
+        return checkpoint(cuts_side_by_side(cuts, self.features, self.by))
 
     @functools.cached_property
     def baskets(self) -> DataFrame:
         """Each cohort's distinct baskets with their counts."""
-        labelled = baskets.with_labels(baskets.with_group_cuts(self.records, self.cuts, self.by), self.features)
-        return checkpoint(baskets.count_baskets(labelled, self.features, self.by, self._weight))
+        labelled = with_labels(with_group_cuts(self.records, self.cuts, self.by), self.features)
+        return checkpoint(count_baskets(labelled, self.features, self.by, self._weight))
 
     def rules(self, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """Each cohort's qualifying rules that are not redundant."""
-        return rules.prune(checkpoint(rules.target_rules(self.baskets, self.features, thresholds, self.by)), self.by)
+        return prune(checkpoint(target_rules(self.baskets, self.features, thresholds, self.by)), self.by)

@@ -101,7 +101,8 @@ def pruned_cube(
         if step is steps[0] and step is not steps[-1]:
             # All later steps refine this prefix, so they run in these partitions without another shuffle.
             cells = spread(cells, *prefix)
-        bounds = deciding if step is steps[-1] else [f"sum({c}) OVER (PARTITION BY {', '.join(prefix)})" for c in deciding]
+        prefix_totals = [f"sum({count}) OVER (PARTITION BY {', '.join(prefix)})" for count in deciding]
+        bounds = deciding if step is steps[-1] else prefix_totals
         cells = cells.withColumn("_best", F.expr(f"greatest({', '.join(bounds)}, 0)")).where(F.col("_best") >= least)
 
     items = literals.present(item for step in steps for item in step.items())

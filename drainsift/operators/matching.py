@@ -82,7 +82,8 @@ class RuleMatcher:
         """Look up each row's basket. Baskets without an answer are listed too, since they can be as hot as any."""
         demand = baskets.groupBy(self._basket()).agg(F.sum("baskets").alias("demand"))
         table = demand.join(answers, "basket", "left")
-        return lookup(labelled.select("*", self._basket()), table, ["basket"], "demand", "left").drop("basket", "demand")
+        answered = lookup(labelled.select("*", self._basket()), table, ["basket"], "demand", "left")
+        return answered.drop("basket", "demand")
 
     def _basket(self) -> Column:
         """All labels as one join key; unlike null columns, null elements of arrays compare equal."""

@@ -33,7 +33,7 @@ def pair_samples(samples: DataFrame) -> DataFrame:
 
 
 def rates_of_pairs(pairs: DataFrame) -> DataFrame:
-    """The pairs that measure drain, with their ``rate`` and the ``apps`` of both samples; ``pair_id`` is ``rate_id``."""
+    """The pairs that measure drain, with their ``rate`` and the ``apps`` of both samples, under the same id."""
     first, second = F.col("s1"), F.col("s2")
     return pairs.where(yields_rate(first, second)).select(
         F.col("pair_id").alias("rate_id"),

@@ -49,7 +49,9 @@ def approximate_cuts(
     """
     if not 0 < rank_error < 1:
         raise ValueError(f"the rank error must lie strictly between 0 and 1: {rank_error}")
-    return _bucketed_cuts(records, features, by, None, rank_error) if by else _sketched_cuts(records, features, rank_error)
+    if by:
+        return _bucketed_cuts(records, features, by, None, rank_error)
+    return _sketched_cuts(records, features, rank_error)
 
 
 def exact_medians(records: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
@@ -118,7 +120,7 @@ def _leading_bits(value: str, bits: int) -> str:
 
 
 def _buckets(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    """Each bucket's ``size``, its extremes ``low`` and ``high``, and the group's values ``before`` it and ``in_all``."""
+    """Each bucket's ``size``, ``low`` and ``high``, and how many values its group has ``before`` it and ``in_all``."""
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
         values.groupBy(*keys, F.expr(f"{bucket} AS bucket"))

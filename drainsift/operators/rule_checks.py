@@ -35,7 +35,8 @@ def drift(cohort: Cohort, cutoff: str, thresholds: Thresholds = Thresholds()) ->
     baskets = cohort.baskets_by("later", F.col("end_time") > midnight(cutoff))
     status = F.when(F.bool_and(later), "new").when(F.bool_or(later), "kept").otherwise("gone")
     qualifying = rules.target_rules(baskets, cohort.features, thresholds, ["later"])
-    statuses = checkpoint(qualifying.groupBy(*_RULE).agg(status.alias("status"), F.max("confidence").alias("confidence")))
+    highest = F.max("confidence").alias("confidence")
+    statuses = checkpoint(qualifying.groupBy(*_RULE).agg(status.alias("status"), highest))
 
     matcher = RuleMatcher(statuses, cohort.features)
     confidence = F.col("hits") / F.col("matched")

@@ -69,7 +69,7 @@ def target_rules(baskets: DataFrame, features: FeatureSet, thresholds: Threshold
 def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """All rules with one consequent among frequent itemsets, with ``support`` and ``lift``."""
     antecedents = itemsets.select(F.col("items").alias("rest"), F.col("baskets").alias("matched"))
-    singles = itemsets.where(F.size("items") == 1).select(F.get("items", 0).alias("item"), F.col("baskets").alias("own"))
+    singles = itemsets.where(F.size("items") == 1).selectExpr("get(items, 0) AS item", "baskets AS own")
     confidence = F.col("baskets") / F.col("matched")
     return (
         one_item_shorter(itemsets)
@@ -108,13 +108,13 @@ def prune(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rules that no other covers. ``rules`` is read several times.
 
     A cover has the same confidence, no less support and only items of the rule it covers. So pruning first and then
-    raising a threshold or leaving out a feature gives the same rules as the other way round.
+    raising a threshold or leaving out a feature gives the same rules as pruning last.
     """
     if by:
         # Many cohorts give millions of rules. Most redundant ones have a cover that is just one item shorter, so only
         # the rest try all their subsets. None loses its last cover that way, as a shortest cover is never redundant.
-        rules = checkpoint(rules.join(_covered(rules, by, _ONE_ITEM_LESS), [*by, *_RULE], "left_anti"))
-    return rules.join(_covered(rules, by, _PROPER_SUBSETS), [*by, *_RULE], "left_anti")
+        rules = checkpoint(_uncovered(rules, by, _ONE_ITEM_LESS))
+    return _uncovered(rules, by, _PROPER_SUBSETS)
 
 
 def productive(rules: DataFrame, frequent_rules: DataFrame, base_rates: DataFrame) -> DataFrame:
@@ -155,8 +155,15 @@ def _simpler_versions(rules: DataFrame, subsets: str) -> DataFrame:
 def _covered(rules: DataFrame, by: Sequence[str], subsets: str) -> DataFrame:
     """One row per rule and ``simpler`` antecedent among its ``subsets`` that covers it."""
     same = [*by, "consequent", "confidence"]
-    # A hash as the first key lets a sort decide nearly every comparison without looking at the items.
-    digest = f"xxhash64({', '.join(same)}, simpler) AS _digest"
-    wanted = _simpler_versions(rules.select(*same, "antecedents"), subsets).selectExpr("*", digest)
-    offered = rules.selectExpr(*same, "antecedents AS simpler").selectExpr("*", digest)
-    return wanted.join(offered, ["_digest", *same, "simpler"], "left_semi")
+    wanted = _simpler_versions(rules.selectExpr(*same, "antecedents"), subsets)
+    return _filter_by(wanted, rules.selectExpr(*same, "antecedents AS simpler"), [*same, "simpler"], "left_semi")
+
+
+def _uncovered(rules: DataFrame, by: Sequence[str], subsets: str) -> DataFrame:
+    return _filter_by(rules, _covered(rules, by, subsets), [*by, *_RULE], "left_anti")
+
+
+def _filter_by(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A semi or anti join. A hash as the first key lets its sort decide comparisons without looking at the items."""
+    digest = f"xxhash64({', '.join(keys)}) AS _digest"
+    return rows.selectExpr("*", digest).join(others.selectExpr("*", digest), ["_digest", *keys], how).drop("_digest")

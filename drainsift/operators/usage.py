@@ -1,5 +1,8 @@
 """How widely apps are used. An app counts once per record, however often the record's list repeats it."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ def popular_apps(rates: DataFrame, min_share: float) -> DataFrame:
     A first pass counts names in a fixed number of hash buckets. A popular app's bucket is popular too, so the second
     pass counts the names of those few buckets only. That rules out errors in either direction.
     """
-    least = min_share * rates.count()
+    least = math.ceil(Fraction(str(min_share)) * rates.count())
     names = per_app(rates).withColumn("bucket", F.pmod(F.xxhash64("app"), F.lit(_SCREENING_BUCKETS)))
     full = names.groupBy("bucket").count().where(F.col("count") >= least)
     counts = names.join(F.broadcast(full), "bucket", "left_semi").groupBy("app").agg(F.count("*").alias("records"))

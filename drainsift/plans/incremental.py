@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drainsift.functions.times import midnight, week_of
+from drainsift.functions.times import day_of, midnight, week_of
 from drainsift.operators.lookup import is_broadcastable
 from drainsift.operators.pairing import rates_of_pairs, registered_pairs
 from drainsift.operators.records import android_only
@@ -25,8 +25,8 @@ class IncrementalRates:
     """
 
     def __init__(self, spark: SparkSession, path: str, registrations: DataFrame):
-        self.rates = BatchTable(spark, f"{path}/rates", "end_week")
-        self._samples = BatchTable(spark, f"{path}/samples", "sample_week")
+        self.rates = BatchTable(spark, f"{path}/rates", "end_day")
+        self._samples = BatchTable(spark, f"{path}/samples", "sample_week", spread_by="sample_id")
         self._week_ends = BatchTable(spark, f"{path}/week_ends", "sample_week")
         self._registrations = registrations
 
@@ -61,7 +61,7 @@ class IncrementalRates:
                     "s1": first.dropFields(*bookkeeping),
                     "s2": second.dropFields(*bookkeeping),
                     "batch_week": week_of(F.greatest(first["received_at"], second["received_at"])),
-                    "end_week": week_of(second["sample_time"]),
+                    "end_day": day_of(second["sample_time"]),
                 }
             )
         )
@@ -97,7 +97,7 @@ def _narrowed_to_devices(context: DataFrame, arrived: DataFrame) -> DataFrame:
     """Spare a small batch the shuffle of all other devices' samples. A large one concerns most devices anyway."""
     if fits_one_task(context):
         return context
-    devices = arrived.select("uuid").distinct()
+    devices = checkpoint(arrived.select("uuid").distinct())
     if not is_broadcastable(devices):
         return context
     return context.join(F.broadcast(devices), "uuid", "left_semi").select(*context.columns)

@@ -1,4 +1,4 @@
-"""Jobs that fit a model on earlier records, save it, and judge it on later ones."""
+"""Jobs that fit a model on earlier records, save it, and evaluate it on later ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

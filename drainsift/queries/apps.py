@@ -21,7 +21,7 @@ APP_COUNTS_SQL = sql.statement(sql.SIGHTINGS, "SELECT app, count(*) AS records F
 
 
 def sink_app_counts_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app counts after a round trip through a JSON object."""
+    """The app counts as read back from a JSON object."""
     path = scratch_path(spark, "counts") + "/counts.json"
     reports.write_counts_json(app_counts(spark, data_dir), path)
     return reports.read_counts_json(spark, path)
@@ -47,7 +47,7 @@ SORT_APP_COUNTS_SQL = f"SELECT *, row_number() OVER (ORDER BY app DESC) AS place
 
 
 def sink_app_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app counts after a round trip through tab-separated lines."""
+    """The app counts as read back from tab-separated lines."""
     path = scratch_path(spark, "counts") + "/counts.tsv"
     reports.write_counts_tsv(app_counts(spark, data_dir).orderBy(F.desc("app")), path)
     return reports.read_counts_tsv(spark, path)

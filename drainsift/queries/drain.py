@@ -86,7 +86,8 @@ def feature_information(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_INFORMATION_SQL = sql.statement(
     sql.APP_BASKETS,
     """features AS (
-        SELECT ['cpu', 'distance', 'temp', 'voltage', 'screen', 'mobileNetType', 'netType', 'wifiStrength', 'wifiSpeed'])""",
+        SELECT ['cpu', 'distance', 'temp', 'voltage', 'screen', 'mobileNetType', 'netType', 'wifiStrength', 'wifiSpeed']
+    )""",
     """cells AS (
         SELECT feature, [item FOR item IN conditions IF starts_with(item, feature || '=')][1] AS item, rate_item,
             count(*) AS held

@@ -57,7 +57,8 @@ def label_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).flat().select("rate_id", label.alias("screen_label"), value.alias("screen"))
 
 
-LABEL_SENTINEL_SQL = f"SELECT rate_id, if(screen_auto, 'auto', NULL) AS screen_label, screen FROM ({CLEAN_READINGS_SQL})"
+LABEL_SENTINEL_SQL = f"""
+    SELECT rate_id, if(screen_auto, 'auto', NULL) AS screen_label, screen FROM ({CLEAN_READINGS_SQL})"""
 
 
 def label_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ def mine_app_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _placed_rows(_report(spark, data_dir))
 
 
-MINE_APP_RULES_SQL = sql.statement(sql.APP_RULES, f"SELECT antecedents, consequent, confidence, {_PLACE_SQL} FROM rules")
+MINE_APP_RULES_SQL = sql.statement(
+    sql.APP_RULES, f"SELECT antecedents, consequent, confidence, {_PLACE_SQL} FROM rules"
+)
 
 
 def sink_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +189,8 @@ def resolve_mining_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _RESOLVED = f"""resolved AS (
     SELECT request_id, application_name AS app,
-        coalesce({sql.number("min_support")}, 0.01) AS support, coalesce({sql.number("min_confidence")}, 0.5) AS certainty,
+        coalesce({sql.number("min_support")}, 0.01) AS support,
+        coalesce({sql.number("min_confidence")}, 0.5) AS certainty,
         CASE WHEN app IS NULL THEN 'missing_app'
             WHEN support BETWEEN 0 AND 1 AND certainty BETWEEN 0 AND 1 THEN 'accepted'
             ELSE 'bad_threshold' END AS status,

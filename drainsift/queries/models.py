@@ -1,4 +1,4 @@
-"""Queries that fit a model. Their results are judged by accuracy, so they have no SQL definition."""
+"""Queries that fit a model. Many results are equally right, so they have no SQL definition."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -22,9 +22,8 @@ _PAIR_COLUMNS = [
     "s2.battery_level AS second_level",
 ]
 _ARCHIVE_COLUMNS = ["rate_id", "s2.uuid AS uuid", "s2.sample_time AS end_time", "rate", "model", "os_version"]
-_RATE_COLUMNS_SQL = (
-    "s2.uuid AS uuid, s2.sample_time AS end_time, rate, coalesce(array_to_string(apps, ','), '') AS apps, model, os_version"
-)
+_RATE_COLUMNS_SQL = """s2.uuid AS uuid, s2.sample_time AS end_time, rate,
+    coalesce(array_to_string(apps, ','), '') AS apps, model, os_version"""
 
 
 def pair_rate_rows(rates: DataFrame) -> DataFrame:

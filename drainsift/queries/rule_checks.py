@@ -42,7 +42,8 @@ def rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 RULE_DRIFT_SQL = sql.statement(
     sql.APP_BASKETS,
     f"""periods AS (
-        SELECT end_time > '{RECENT_CUTOFF}' AS cohort, rate_item, conditions FROM baskets WHERE end_time IS NOT NULL)""",
+        SELECT end_time > '{RECENT_CUTOFF}' AS cohort, rate_item, conditions
+        FROM baskets WHERE end_time IS NOT NULL)""",
     sql.mining("FROM periods"),
     """statuses AS (
         SELECT antecedents, members, consequent, if(count(*) = 2, 'kept', if(bool_or(cohort), 'new', 'gone')) AS status

@@ -43,7 +43,9 @@ RUNS_APP = f"list_contains(apps, '{APP}')"
 SIGHTINGS = f"{FLAT}, sightings AS (SELECT unnest(apps) AS app, * EXCLUDE (s1, s2, apps) FROM flat)"
 
 MOVED = "CASE WHEN isnan(distance) THEN NULL WHEN distance >= 100 THEN 'yes' WHEN distance < 100 THEN 'no' END"
-MOBILE_NETWORK = "if(coalesce(mobile_network, 'null') IN ('null', '0', '16', '18', '19', '30'), 'unknown', mobile_network)"
+MOBILE_NETWORK = (
+    "if(coalesce(mobile_network, 'null') IN ('null', '0', '16', '18', '19', '30'), 'unknown', mobile_network)"
+)
 NETWORK = "if(coalesce(network, 'null') = 'null', 'unknown', network)"
 
 
@@ -146,7 +148,8 @@ def derived(source: str, name: str = "derived") -> str:
     """The rates of the pairs in ``source``, with their registrations."""
     return f"""{name} AS (
         SELECT pair_id AS rate_id, s1, s2,
-            (s1.battery_level - s2.battery_level) / ((epoch_us(s2.sample_time) - epoch_us(s1.sample_time)) / 1e6) AS rate,
+            (s1.battery_level - s2.battery_level)
+                / ((epoch_us(s2.sample_time) - epoch_us(s1.sample_time)) / 1e6) AS rate,
             list_sort(list_distinct(coalesce(s1.apps, []) || coalesce(s2.apps, []))) AS apps, model, os_version
         FROM {source} LEFT JOIN registrations known ON known.uuid = s2.uuid AND reg_time <= s2.sample_time
         WHERE s1.battery_state = 'discharging' AND s2.battery_state = 'discharging' AND s2.sample_time > s1.sample_time

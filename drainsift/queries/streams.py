@@ -26,7 +26,8 @@ STREAM_SAMPLE_INGEST_SQL = sql.statement(
 def stream_samples_to_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates derived from the stream of samples."""
     tables, output = Tables(spark, data_dir), scratch_path(spark, "rates")
-    return sample_rate_rows(rates.stream_samples_to_rates(spark, tables.samples_path, tables.registrations_path, output))
+    stored = rates.stream_samples_to_rates(spark, tables.samples_path, tables.registrations_path, output)
+    return sample_rate_rows(stored)
 
 
 STREAM_SAMPLES_TO_RATES_SQL = SAMPLES_TO_RATES_SQL

@@ -57,13 +57,11 @@ def fair_share(spark: SparkSession, rows: int) -> int:
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores. For rows that are about to multiply, which Spark would pack by size."""
-    spark = frame.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if fits_one_task(frame) else cluster_tasks(spark)
-    return frame.repartition(tasks, *keys)
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def fits_one_task(frame: DataFrame) -> bool:
-    """Whether all that ``frame`` reads is too little to split, judged by file sizes and so without running a job.
+    """Whether all that ``frame`` reads is too little to split, going by file sizes and so without running a job.
 
     The sizes are taken before filters and projections, whose effect Spark only guesses. Unknown sizes count as large.
     """

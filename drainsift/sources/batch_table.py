@@ -21,13 +21,17 @@ from drainsift.sources.files import Files
 from drainsift.workspace import checkpoint
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITERS_PER_PARTITION = 8
 
 
 class BatchTable:
-    """The table at ``path``. A new one is divided by ``partition_by``, a date or integer column, if that is given."""
+    """The table at ``path``. A new one is divided by ``partition_by``, a date or integer column, if that is given.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        self._spark, self.path, self._files = spark, path, Files(spark, path)
+    Where a batch falls mostly into one partition, ``spread_by`` names a column by which several tasks share its rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, spread_by: str | None = None):
+        self._spark, self.path, self._files, self._spread_by = spark, path, Files(spark, path), spread_by
         entries = self._files.find(f"{path}/_log", "*.json")
         self.batches = [entry.removesuffix(".json").split("-", 1)[1] for entry in entries]
         self._state = {"partition_by": partition_by, "schema": None, "folders": {}}
@@ -116,12 +120,19 @@ class BatchTable:
         level = "*=*/" if self._state["partition_by"] else ""
         return self._files.find(f"{self.path}/data", f"{level}write_id={write_id}")
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each partition files of a good size and splits one that is much larger than the others."""
+        column = self._state["partition_by"]
+        if not column:
+            return rows
+        writer = F.expr(f"pmod(xxhash64({self._spread_by or column}), {_WRITERS_PER_PARTITION})")
+        return rows.withColumn("_writer", writer).hint("rebalance", column, "_writer").drop("_writer")
+
     def _commit(self, batch: str, rows: DataFrame, dropped: set[str]) -> None:
         columns = [column for column in [self._state["partition_by"]] if column]
         write_id = f"w{uuid.uuid4().hex}"
-        # Rebalancing gives each partition files of a good size and splits one that is much larger than the others.
-        sized = (rows.hint("rebalance", *columns) if columns else rows).withColumn("write_id", F.lit(write_id))
-        sized.write.partitionBy(*columns, "write_id").mode("append").parquet(f"{self.path}/data")
+        writer = self._balanced(rows).withColumn("write_id", F.lit(write_id)).write.partitionBy(*columns, "write_id")
+        writer.mode("append").parquet(f"{self.path}/data")
 
         written = self._find_written(write_id)
         folders = {value: list(own) for value, own in self._state["folders"].items() if value not in dropped}

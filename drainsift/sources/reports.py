@@ -10,6 +10,7 @@ from drainsift.sources.files import Files
 
 _RULE = "antecedents array<string>, consequents array<string>, confidence double"
 _RULES_TAIL = "]}"
+_WITHOUT_COMMA = "trim(LEADING ',' FROM value)"
 
 
 def rule_fields() -> list[Column]:
@@ -39,7 +40,7 @@ def write_rule_reports(headers: DataFrame, rules: DataFrame, key: str, folder: s
 
 def read_report_rules(spark: SparkSession, path: str) -> DataFrame:
     """The rules of a written report, or of a folder of them, each with its ``file_name``."""
-    lines = spark.read.text(path).select("_metadata.file_name", F.ltrim("value", F.lit(",")).alias("line"))
+    lines = spark.read.text(path).select("_metadata.file_name", F.expr(_WITHOUT_COMMA).alias("line"))
     rules = lines.where(F.col("line").startswith('{"antecedents"'))
     return rules.select("file_name", F.inline(F.array(F.from_json("line", _RULE)))).select(
         "file_name", "antecedents", F.get("consequents", 0).alias("consequent"), "confidence"
@@ -56,8 +57,9 @@ def write_counts_json(counts: DataFrame, path: str) -> None:
 def read_counts_json(spark: SparkSession, path: str) -> DataFrame:
     """The members of an object from :func:`write_counts_json`."""
     members = spark.read.text(path).where(~F.col("value").isin("{", "}"))
-    alone = F.concat(F.lit("{"), F.ltrim("value", F.lit(",")), F.lit("}"))
-    return members.select(F.explode(F.from_json(alone, "map<string,bigint>")).alias("app", "records"))
+    counts = _name_and_count(members.select(F.expr(_WITHOUT_COMMA).alias("value")), ":")
+    # A name is decoded as a value, because the JSON parser limits the length of keys.
+    return counts.selectExpr("from_json(concat('[', app, ']'), 'array<string>')[0] AS app", "records")
 
 
 def write_counts_tsv(ordered_counts: DataFrame, path: str) -> None:
@@ -68,9 +70,13 @@ def write_counts_tsv(ordered_counts: DataFrame, path: str) -> None:
 
 def read_counts_tsv(spark: SparkSession, path: str) -> DataFrame:
     """The lines of :func:`write_counts_tsv`. The count follows the last tab; a name with a line feed cannot be read."""
-    count = F.substring_index("value", "\t", -1)
+    return _name_and_count(spark.read.text(path, lineSep="\n"), "\t")
+
+
+def _name_and_count(lines: DataFrame, separator: str) -> DataFrame:
+    count = F.substring_index("value", separator, -1)
     app = F.left("value", F.length("value") - F.length(count) - 1)
-    return spark.read.text(path, lineSep="\n").select(app.alias("app"), count.try_cast("long").alias("records"))
+    return lines.select(app.alias("app"), count.try_cast("long").alias("records"))
 
 
 def _rules_head(columns: list[str]) -> Column:

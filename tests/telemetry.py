@@ -172,6 +172,8 @@ def awkward_tables() -> dict[str, list]:
         for reg_id in range(200)
     ]
     repeated = rate(0, 0.002, ["app.chat", "app.mail"], "rig", at(86400 * -40), cpu=10.0, network="wifi")
+    thirsty = [rate(0, 0.9 + n / 1000, ["app.maps"], "thirsty", at(-n)) for n in range(12)]
+    rates = [stored_rate() for _ in range(700)] + [repeated] * 300 + thirsty
     requests = [
         ("app.chat", None, None, None),
         ("app.chat", " 5E-2 ", ".9", " cpu, temp,temperature,screen "),
@@ -186,7 +188,7 @@ def awkward_tables() -> dict[str, list]:
         "device_samples": chance.sample(samples, len(samples)),
         "registrations": registrations + [registration(500, "rig", at(1200), "crowd")] * 100,
         "sample_pairs": [{"pair_id": n, **pair(-80, range(30))} for n in range(200)],
-        "drain_rates": [{**row, "rate_id": n} for n, row in enumerate([stored_rate() for _ in range(700)] + [repeated] * 300)],
+        "drain_rates": [{**row, "rate_id": n} for n, row in enumerate(rates)],
         "reading_lines": [(n, f"file-{n % 3}", line()) for n in range(500)] + [(500, "good", "1;" * 9 + "1")],
         "mining_requests": [(n, START, *request) for n, request in enumerate(requests)],
     }

@@ -82,7 +82,8 @@ def test_a_feature_without_cuts_labels_everything_q1(cohort):
 def test_exclusion_lists(excluded, lost_items, lost_edges):
     remaining = STANDARD_FEATURES.excluding(excluded)
     assert {f.name for f in STANDARD_FEATURES.all} - {f.name for f in remaining.all} == lost_items
-    assert {f.legend.key for f in STANDARD_FEATURES.published} - {f.legend.key for f in remaining.published} == lost_edges
+    shown = {feature.legend.key for feature in remaining.published}
+    assert {feature.legend.key for feature in STANDARD_FEATURES.published} - shown == lost_edges
 
 
 def test_custom_features_take_any_text(spark):

@@ -50,7 +50,7 @@ def test_the_recent_slice_is_stable_and_never_overwritten(spark, tables, tmp_pat
 
 
 def test_count_reports_keep_names_and_replace_only_their_own_file(spark, tmp_path):
-    names = [*ODD_NAMES, "two\nlines", ",", "}"]
+    names = [*ODD_NAMES, "two\nlines", ",", "}", "x" * 60_000]
     old = write(tmp_path / "old.parquet", [rate(0, 0.1, ["gone"])], schemas.RATE)
     new = write(tmp_path / "new.parquet", [rate(0, 0.1, names * 2), rate(1, None, ["", None])], schemas.RATE)
     for source in (old, new):
@@ -141,8 +141,8 @@ def test_merging_prefers_trusted_origins_and_can_be_repeated(spark, tmp_path):
         return archive.merge_rates(spark, frames, str(tmp_path)).select("origin", "rate_id").collect()
 
     merged(archive=[rate(9, None, time=at(0)), rate(8, 0.1, uuid=None)], samples=[rate(1, 0.1, time=at(WEEK))])
+    pairs = [rate(number, 0.1, time=end) for number, end in [(2, at(0)), (4, at(WEEK)), (3, at(WEEK)), (5, None)]]
     for _ in range(2):
-        pairs = [rate(2, 0.1, time=at(0)), rate(4, 0.1, time=at(WEEK)), rate(3, 0.1, time=at(WEEK)), rate(5, 0, time=None)]
         assert_same_rows(merged(pairs=pairs), [("archive", 9), ("pairs", 3)])
     quarantine = BatchTable(spark, str(tmp_path / "quarantine")).read().select("origin", "rate_id")
     assert_same_rows(quarantine.collect(), [("archive", 8), ("pairs", 5)])

@@ -35,9 +35,13 @@ def mutual_information(pairs) -> float:
     return entropy(pair[0] for pair in pairs) + entropy(pair[1] for pair in pairs) - entropy(pairs)
 
 
+def bits_under(cuts, pairs) -> float:
+    return mutual_information([(sum(cut < value for cut in cuts), label) for value, label in pairs])
+
+
 def earlier_and_later(data_dir, usable):
-    rows = connect(data_dir).sql(f"SELECT rate_id, rate, s2.sample_time > '{TRAINING_CUTOFF}' FROM drain_rates WHERE {usable}")
-    rows = rows.fetchall()
+    select = f"SELECT rate_id, rate, s2.sample_time > '{TRAINING_CUTOFF}' FROM drain_rates WHERE {usable}"
+    rows = connect(data_dir).sql(select).fetchall()
     return sorted(value for _, value, later in rows if later is False), {n: value for n, value, later in rows if later}
 
 
@@ -45,7 +49,8 @@ def test_the_classifier_beats_the_commonest_quartile(spark, medium_dir, tables,
     scores = models.drain_quartile_classifier(spark, tables.rates_path, str(tmp_path), TRAINING_CUTOFF).collect()
     earlier, later = earlier_and_later(medium_dir, "rate BETWEEN 0 AND 1")
     cuts = [earlier[math.ceil(cut * len(earlier) / 4) - 1] for cut in (1, 2, 3)]
-    assert_same_rows([row[:2] for row in scores], [(n, 1 + sum(cut < value for cut in cuts)) for n, value in later.items()])
+    quartiles = [(rate_id, 1 + sum(cut < value for cut in cuts)) for rate_id, value in later.items()]
+    assert_same_rows([row[:2] for row in scores], quartiles)
 
     accuracy = np.mean([row.predicted == row.actual for row in scores])
     assert accuracy >= max(collections.Counter(row.actual for row in scores).values()) / len(scores) + 0.1
@@ -120,7 +125,8 @@ def test_app_weights_with_twins_and_an_app_that_always_runs(spark, most_in_vecto
 
 def test_clusters_are_tight_and_their_centres_saved(spark, medium_dir, tables, tmp_path):
     devices = models.device_usage_clusters(spark, tables.rates_path, str(tmp_path)).collect()
-    shares = [f"avg(list_contains(items, '{item}')::INT)" for item in ("cpu=q4", "screen=q4", "netType=mobile", "distance=yes")]
+    items = ["cpu=q4", "screen=q4", "netType=mobile", "distance=yes"]
+    shares = [f"avg(list_contains(items, '{item}')::INT)" for item in items]
     select = f"SELECT uuid, {', '.join(shares)} FROM baskets WHERE uuid IS NOT NULL GROUP BY uuid HAVING count(*) >= 10"
     expected = connect(medium_dir).sql(sql_parts.statement(sql_parts.FLEET_BASKETS, select)).fetchall()
     assert_same_rows([row[:5] for row in devices], expected)
@@ -146,7 +152,7 @@ def test_the_best_split_equals_trying_all():
     for counts in np.random.default_rng(0).integers(1, 9, size=(5, 8, 3)):
         pairs = [(bar, label) for (bar, label), count in np.ndenumerate(counts) for _ in range(count)]
         splits = [ends for size in range(4) for ends in itertools.combinations(range(7), size)]
-        bits = {ends: mutual_information([(sum(e < bar for e in ends), label) for bar, label in pairs]) for ends in splits}
+        bits = {ends: bits_under(ends, pairs) for ends in splits}
         ends, found = best_split(counts.astype(float), 3)
         assert found == pytest.approx(max(bits.values())) == bits[tuple(ends)]
     assert best_split(np.array([[3.0, 4.0]]), 3) == ([], 0.0)
@@ -162,7 +168,7 @@ def test_supervised_cuts_come_close_to_the_best(tables):
         cuts = [cut for cut in (row.cut1, row.cut2, row.cut3) if cut is not None]
         values, counts = sorted({value for value, _ in pairs}), collections.Counter(map(tuple, pairs))
         assert row.n_values == len(pairs) and cuts == sorted(set(cuts) & set(values))
-        assert row.bits == pytest.approx(mutual_information([(sum(c < v for c in cuts), label) for v, label in pairs]))
+        assert row.bits == pytest.approx(bits_under(cuts, pairs))
         every_value = np.array([[counts[value, label] for label in RATE.labels] for value in values], dtype=float)
         assert row.bits >= best_split(every_value, 3)[1] - 0.003
 

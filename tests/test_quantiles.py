@@ -91,7 +91,8 @@ def test_approximate_cuts_keep_their_bound_across_partitions(strained, rank_erro
 def test_approximate_queries_keep_their_bound(strained, awkward_dir, query, records):
     select = "SELECT cohort, feature, bins, list(reading ORDER BY reading) FROM binned GROUP BY ALL"
     groups = connect(awkward_dir).sql(sql_parts.statement(sql_parts.SIGHTINGS, sql_parts.baskets(records), select))
-    found = {(row.asDict().get("app", 0), row.feature, row.cut_no): row for row in query(strained, awkward_dir).collect()}
+    rows = query(strained, awkward_dir).collect()
+    found = {(row.asDict().get("app", 0), row.feature, row.cut_no): row for row in rows}
     for cohort, feature, bins, ordered in groups.fetchall():
         for cut_no in range(1, bins):
             row = found.pop((cohort, feature, cut_no))

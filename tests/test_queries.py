@@ -12,7 +12,7 @@ DEFINED = [name for name in QUERIES if sql_definition(name)]
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, strained, small_dir, awkward_dir):
-    """The pending Spark and DuckDB results of the selected cases. Small jobs leave cores idle, so several run at once."""
+    """The pending results of the selected cases. Small jobs leave cores idle, so several run at once."""
     settings = {"supplied": (spark, small_dir), "awkward": (strained, awkward_dir)}
     databases = {tables: connect(folder) for tables, (_, folder) in settings.items()}
 

@@ -54,7 +54,8 @@ def test_a_case_worked_out_by_hand(spark):
 
 def test_the_least_count_is_computed_in_doubles(spark):
     baskets = frame(spark, [(None, "q1", None, 7), (None, "q2", None, 8), (None, None, None, 85)], BASKETS)
-    assert [row["items"] for row in frequent_itemsets(baskets, FEW_FEATURES, Thresholds(0.07)).collect()] == [["cpu=q2"]]
+    found = frequent_itemsets(baskets, FEW_FEATURES, Thresholds(0.07)).collect()
+    assert [row["items"] for row in found] == [["cpu=q2"]]
 
 
 def test_without_conditions_there_are_no_rules(cohort):
@@ -70,7 +71,8 @@ def test_thresholds_must_be_shares(share):
 
 @pytest.mark.parametrize("by", [[], ["cohort"]])
 def test_any_subset_with_equal_confidence_makes_a_rule_redundant(spark, by):
-    given = [("a", "x", 0.5), ("ab", "x", 0.6), ("abc", "x", 0.5), ("abd", "x", 0.6), ("ae", "x", 0.4), ("ac", "y", 0.5)]
+    given = [("a", "x", 0.5), ("ab", "x", 0.6), ("abc", "x", 0.5), ("abd", "x", 0.6)]
+    given += [("ae", "x", 0.4), ("ac", "y", 0.5)]
     rows = [(0, list(items), consequent, confidence) for items, consequent, confidence in given]
     table = frame(spark, rows, "cohort int, antecedents array<string>, consequent string, confidence double")
     kept = checkpoint(rules.prune(table, by))
@@ -83,7 +85,8 @@ def test_itemsets_and_rules_equal_those_of_fp_growth(cohort):
     model = FPGrowth(minSupport=0.01, minConfidence=0.5).fit(baskets)
     itemsets = cohort.itemsets()
     assert_same_rows(
-        itemsets.select("items", "baskets").collect(), model.freqItemsets.selectExpr("sort_array(items)", "freq").collect()
+        itemsets.select("items", "baskets").collect(),
+        model.freqItemsets.selectExpr("sort_array(items)", "freq").collect(),
     )
     assert_same_rows(
         rules.association_rules(itemsets, 0.5).select("antecedents", "consequent", "confidence", "lift").collect(),
@@ -115,7 +118,8 @@ def test_a_sample_previews_the_rules_and_depends_on_the_seed_only(spark):
     truth, sampled = figures(whole, Thresholds(0, 0)), whole.sample(100_000, seed=1)
     preview = figures(sampled)
     assert sampled.records.count() == pytest.approx(100_000, rel=0.02)
-    assert set() < {rule for rule, (support, confidence) in truth.items() if support >= 0.02 and confidence >= 0.6} <= set(preview)
+    clear = {rule for rule, (support, confidence) in truth.items() if support >= 0.02 and confidence >= 0.6}
+    assert clear and clear <= set(preview)
     for rule, (support, confidence) in preview.items():
         assert abs(support - truth[rule][0]) < 0.01 and abs(confidence - truth[rule][1]) < 0.1
     assert figures(whole.labelled_alike(records.repartition(5)).sample(100_000, seed=1)) == preview
@@ -142,7 +146,8 @@ def test_the_cover_equals_a_greedy_loop_over_all_baskets(cohort):
 def test_stability_equals_mining_each_resample_on_its_own(cohort):
     resamples, whole = 3, Cohort(cohort.records, FEW_FEATURES)
     drawn = checkpoint(rule_checks.resampled_devices(whole.records, resamples, seed=4))
-    assert drawn.select("resample", "uuid", "draws").distinct().count() == drawn.select("resample", "uuid").distinct().count()
+    devices = drawn.select("resample", "uuid", "draws").distinct()
+    assert devices.count() == devices.drop("draws").distinct().count()
 
     confidences = collections.defaultdict(list)
     for resample in range(1, resamples + 1):

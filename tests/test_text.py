@@ -15,6 +15,7 @@ GOOD = "0.5;1;2;3;4;5;lte;wifi;-6;7"
 
 
 def test_faults(spark):
+    not_numbers = ["rate", "inf", "nan", "0,5", '"1"', "1d", "1e", ".", "1 2"]
     faults = {
         GOOD: None,
         f"\t {GOOD}\r": None,
@@ -25,7 +26,7 @@ def test_faults(spark):
         GOOD.rsplit(";", 1)[0]: "short",
         GOOD.replace(";", ","): "short",
         GOOD[:-1]: "bad_number",
-        **{GOOD.replace("0.5", odd): "bad_number" for odd in ["rate", "inf", "nan", "0,5", '"1"', "1d", "1e", ".", "1 2"]},
+        **{GOOD.replace("0.5", odd): "bad_number" for odd in not_numbers},
     }
     parsed = delimited.parse_lines(frame(spark, [(line,) for line in faults], "line_text string"), ";")
     assert {row.line_text: row.fault for row in parsed.collect()} == faults

@@ -47,7 +47,8 @@ def test_no_segment_holds_much_more_than_its_share(strained, time, tie):
 
 
 def test_a_session_runs_across_any_number_of_segments(strained):
-    samples = [sample(n, "rig", at(60 * n), 100 - n / 10, "charging" if n == 700 else "discharging") for n in range(900)]
+    samples = [sample(n, "rig", at(60 * n), 100 - n / 10) for n in range(900)]
+    samples[700]["battery_state"] = "charging"
     sessions = discharge_sessions(frame(strained, samples, schemas.SAMPLE)).orderBy("first_id").collect()
     assert [(session.first_id, session.samples) for session in sessions] == [(0, 700), (701, 199)]
     assert [session.rate for session in sessions] == pytest.approx([0.1 / 60] * 2)
@@ -98,7 +99,8 @@ def test_filters_at_their_bounds(spark):
     assert [row.sample_id for row in android_only(samples).collect()] == [1, 3]
 
     rows = [rate(n, value, time=at(1)) for n, value in enumerate([0.0, INF, -0.1, NAN, None])]
-    rates = frame(spark, [*rows, rate(5, 0.1, ["app.chat.lite"], time=START), rate(6, 0.1, None, time=None)], schemas.RATE)
+    rows += [rate(5, 0.1, ["app.chat.lite"], time=START), rate(6, 0.1, None, time=None)]
+    rates = frame(spark, rows, schemas.RATE)
     assert [row.rate_id for row in recent(rates, "2016-08-22").collect()] == [0, 1]
     assert [row.rate_id for row in running(rates, "app.chat").collect()] == [0, 1, 2, 3, 4]
     with pytest.raises(ValueError):
