@@ -192,6 +192,18 @@ class FeatureSet:
         """The columns that make up a basket."""
         return [feature.label_column for feature in self.all]
 
+    def with_plain_columns(self) -> "FeatureSet":
+        """The same features, each reading a top-level column of its own; see :meth:`plain_columns`."""
+
+        def plain(feature):
+            return replace(feature, column=f"reading_{feature.name}")
+
+        return FeatureSet(plain(self.target), tuple(map(plain, self.conditions)), tuple(map(plain, self.unmined)))
+
+    def plain_columns(self) -> list[str]:
+        """The projection that keeps just the readings, under the names that :meth:`with_plain_columns` expects."""
+        return [f"{feature.column} AS reading_{feature.name}" for feature in (*self.all, *self.unmined)]
+
     def extended(self, extra: Iterable[Feature]) -> "FeatureSet":
         """These features and further conditions."""
         return replace(self, conditions=(*self.conditions, *extra))

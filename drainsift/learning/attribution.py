@@ -12,8 +12,9 @@ from drainsift.operators.usage import app_counts
 from drainsift.workspace import checkpoint
 
 _MOST_APPS_IN_VECTOR = 1 << 18
-_MOST_APPS_IN_ONE_PASS = 2048
-_TOLERANCE = 1e-9
+_MOST_APPS_IN_ONE_PASS = 1024
+_LOSS_TOLERANCE = 1e-6
+_RESIDUAL_TOLERANCE = 1e-9
 _MAX_ITERATIONS = 1000
 
 
@@ -48,7 +49,7 @@ def _fit_in_vector(usable: DataFrame, apps: DataFrame, regularisation: float) ->
         solver="normal" if len(known) <= _MOST_APPS_IN_ONE_PASS else "l-bfgs",
         regParam=regularisation,
         standardization=False,
-        tol=_TOLERANCE,
+        tol=_LOSS_TOLERANCE,
         maxIter=_MAX_ITERATIONS,
     ).fit(vectorizer.transform(usable))
     weights = apps.sparkSession.createDataFrame(known.append_column("weight", [model.coefficients.toArray()]))
@@ -72,7 +73,7 @@ def _fit_in_table(usable: DataFrame, apps: DataFrame, penalty: float, total_squa
     previous = float("inf")
     for _ in range(_MAX_ITERATIONS):
         remaining = unknowns.agg(F.sum(F.col("residual") * scaled)).first()[0]
-        if remaining <= _TOLERANCE * total_squares:
+        if remaining <= _RESIDUAL_TOLERANCE * total_squares:
             intercept = unknowns.where(F.size("term") == 0).first().weight
             weights = unknowns.select(F.explode("term").alias("app"), "records", "weight")
             return weights.withColumn("intercept", F.lit(intercept))

@@ -22,6 +22,7 @@ from drainsift.operators.itemsets import Thresholds, frequent_itemsets
 from drainsift.operators.quantiles import exact_cuts
 from drainsift.operators.records import flatten, running
 from drainsift.operators.rules import prune, target_rules
+from drainsift.session import fits_one_task
 from drainsift.workspace import checkpoint
 
 
@@ -41,7 +42,7 @@ class Cohort:
     ):
         self.records = records
         self.features = features
-        self._given_cuts = cuts
+        self._cuts = cuts
         self._rank_error = rank_error
 
     @classmethod
@@ -49,12 +50,12 @@ class Cohort:
         """The rates during which ``app`` ran. Its labels are relative to it: ``rate=q4`` is high for this app."""
         return cls(flatten(running(rates, app)), features, **options)
 
-    @functools.cached_property
+    @property
     def cuts(self) -> Cuts:
         """The cuts of each binned feature that has values."""
-        if self._given_cuts is not None:
-            return self._given_cuts
-        return fit_cuts(self.records, self.features.binned, self._rank_error)
+        if self._cuts is None:
+            self._cuts = fit_cuts(self.records, self.features.binned, self._rank_error)
+        return self._cuts
 
     @functools.cached_property
     def labelled(self) -> DataFrame:
@@ -64,7 +65,16 @@ class Cohort:
     @functools.cached_property
     def baskets(self) -> DataFrame:
         """The distinct baskets with their counts."""
-        return checkpoint(count_baskets(self.labelled, self.features))
+        if self._cuts is not None or fits_one_task(self.records):
+            return checkpoint(count_baskets(self.labelled, self.features))
+        # Fitting and labelling take three passes. With the cohort's readings cached, only one scans the archive.
+        features = self.features.with_plain_columns()
+        readings = self.records.selectExpr(*self.features.plain_columns()).persist()
+        try:
+            self._cuts = fit_cuts(readings, features.binned, self._rank_error)
+            return Cohort(readings, features, self._cuts).baskets
+        finally:
+            readings.unpersist()
 
     def labelled_alike(self, records: DataFrame) -> "Cohort":
         """Other records under this cohort's cuts, so that items mean the same in both."""

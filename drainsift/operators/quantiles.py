@@ -59,6 +59,14 @@ def exact_medians(records: DataFrame, column: str, by: Sequence[str], name: str)
     return exact_cuts(records, [NumericFeature("median", column, bins=2)], by).selectExpr(*by, f"cut AS {name}")
 
 
+def profile(records: DataFrame, features: Sequence[NumericFeature], bins: int = 4) -> DataFrame:
+    """One row per feature, even one without values, with its exact cuts for a common number of ``bins``."""
+    names = literals.array((literals.text(feature.name) for feature in features), "STRING")
+    every_feature = records.sparkSession.sql(f"SELECT explode({names}) AS feature, 0L AS n_values")
+    cuts = exact_cuts(records, [feature.with_bins(bins) for feature in features])
+    return cuts_as_columns(cuts.unionByName(every_feature, allowMissingColumns=True), ["feature"], bins)
+
+
 def cuts_as_columns(cuts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """One row per group of cuts, with ``n_values`` and the columns ``cut1``, ``cut2`` and so on."""
     columns = [F.expr(f"max(if(cut_no = {number}, cut, NULL)) AS cut{number}") for number in range(1, bins)]

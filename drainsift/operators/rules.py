@@ -61,6 +61,8 @@ def target_rules(baskets: DataFrame, features: FeatureSet, thresholds: Threshold
     """
     outcomes = outcome_counts(features.target)
     cells = with_totals(baskets, by).withColumns(outcomes)
+    if by:
+        cells = cells.where(F.col("total") >= thresholds.min_baskets)
     least = thresholds.least_count(F.col("total"))
     itemsets = pruned_cube(cells, features.conditions, [*by, "total"], ["baskets", *outcomes], list(outcomes), least)
     return rules_from_outcomes(itemsets, features.target, thresholds, by)

@@ -8,14 +8,14 @@ from drainsift.sources import schemas
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.files import Files
 from drainsift.sources.records import read_rates, read_records
-from drainsift.sources.reports import read_report_rules, write_rule_reports
+from drainsift.sources.reports import complete_reports, read_report_rules, write_rule_reports
 from drainsift.workspace import checkpoint
 
 
 def answer_mining_requests(spark: SparkSession, requests: str, rates: str, output: str) -> DataFrame:
     """Write reports/<request_id>.json for each accepted request, and list the others in the table "rejected".
 
-    A report appears whole or not at all, so a second run answers just the requests that still have none.
+    A second run answers just the requests that have no complete report yet.
     """
     records, reports = read_rates(spark, rates), f"{output}/reports"
     resolved = checkpoint(resolve(read_records(spark, requests, schemas.MINING_REQUEST), records))
@@ -24,7 +24,7 @@ def answer_mining_requests(spark: SparkSession, requests: str, rates: str, outpu
 
     Files(spark, reports).make_folder(reports)
     request_id = F.substring_index("file_name", ".", 1).try_cast("long").alias("request_id")
-    answered = spark.read.format("binaryFile").load(reports).select("_metadata.file_name").select(request_id)
+    answered = complete_reports(spark, reports).select(request_id)
     pending = checkpoint(resolved.where(F.col("status") == "accepted").join(answered, "request_id", "left_anti"))
     if not pending.isEmpty():
         write_rule_reports(*answer(pending, records), "request_id", reports)

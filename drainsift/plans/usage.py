@@ -7,6 +7,7 @@ from drainsift.sources.records import read_rates
 from drainsift.sources.reports import read_counts_json, write_counts_json, write_counts_tsv
 
 COUNTS_FILE = "app_counts.json"
+STATS_FILE = "app_stats.tsv"
 
 
 def app_counts_report(spark: SparkSession, rates: str, output: str) -> DataFrame:
@@ -17,7 +18,7 @@ def app_counts_report(spark: SparkSession, rates: str, output: str) -> DataFrame
 
 
 def app_stats_report(spark: SparkSession, rates: str, output: str) -> DataFrame:
-    """Write the output file as tab-separated names and counts by descending name, replacing an earlier one."""
+    """Write app_stats.tsv, names and counts by descending name, into the output folder, replacing an earlier one."""
     counts = by_descending_name(app_counts(read_rates(spark, rates)))
-    write_counts_tsv(counts, output)
+    write_counts_tsv(counts, f"{output}/{STATS_FILE}")
     return counts

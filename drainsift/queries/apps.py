@@ -58,8 +58,7 @@ SINK_APP_COUNTS_TSV_SQL = APP_COUNTS_SQL
 
 def app_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the published tab-separated report of app counts, with their places."""
-    path = scratch_path(spark, "counts") + "/app_stats.tsv"
-    return jobs.app_stats_report(spark, Tables(spark, data_dir).rates_path, path)
+    return jobs.app_stats_report(spark, Tables(spark, data_dir).rates_path, scratch_path(spark, "counts"))
 
 
 APP_STATS_REPORT_SQL = SORT_APP_COUNTS_SQL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drainsift.functions import features, literals
+from drainsift.functions import features
 from drainsift.functions.features import STANDARD_FEATURES, items_of
 from drainsift.operators import quantiles, records
 from drainsift.operators.cohort import Cohort
@@ -101,21 +101,7 @@ def approx_cuts_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_profile(spark: SparkSession, data_dir: str, bins: int = 4) -> DataFrame:
     """One row per numeric feature, even one without values, with its exact cuts for a common number of bins."""
-    numeric = [feature.with_bins(bins) for feature in STANDARD_FEATURES.numeric]
-    names = literals.array((literals.text(feature.name) for feature in numeric), "STRING")
-    every_feature = spark.sql(f"SELECT explode({names}) AS feature, 0L AS n_values")
-    cuts = quantiles.exact_cuts(Tables(spark, data_dir).flat(), numeric)
-    return quantiles.cuts_as_columns(cuts.unionByName(every_feature, allowMissingColumns=True), ["feature"], bins)
-
-
-QUANTILE_PROFILE_SQL = sql.statement(
-    sql.FLAT,
-    sql.baskets(sql.cohort(), voltage_bins=4),
-    """SELECT feature, coalesce(max(n_values), 0) AS n_values, max(cut) FILTER (cut_no = 1) AS cut1,
-        max(cut) FILTER (cut_no = 2) AS cut2, max(cut) FILTER (cut_no = 3) AS cut3
-    FROM unnest(['rate', 'cpu', 'distance', 'temp', 'voltage', 'screen', 'wifiStrength', 'wifiSpeed']) names(feature)
-    LEFT JOIN cuts USING (feature) GROUP BY feature""",
-)
+    return quantiles.profile(Tables(spark, data_dir).flat(), STANDARD_FEATURES.numeric, bins)
 
 
 def bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def write_rule_reports(headers: DataFrame, rules: DataFrame, key: str, folder: s
     Files(headers.sparkSession, folder).write_documents(folder, lines, ".json")
 
 
+def complete_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each report in a folder that was written to its last line."""
+    return spark.read.text(folder).where(F.col("value") == _RULES_TAIL).select("_metadata.file_name")
+
+
 def read_report_rules(spark: SparkSession, path: str) -> DataFrame:
     """The rules of a written report, or of a folder of them, each with its ``file_name``."""
     lines = spark.read.text(path).select("_metadata.file_name", F.expr(_WITHOUT_COMMA).alias("line"))

@@ -55,12 +55,12 @@ def test_count_reports_keep_names_and_replace_only_their_own_file(spark, tmp_pat
     new = write(tmp_path / "new.parquet", [rate(0, 0.1, names * 2), rate(1, None, ["", None])], schemas.RATE)
     for source in (old, new):
         members = usage.app_counts_report(spark, source, str(tmp_path))
-        usage.app_stats_report(spark, source, str(tmp_path / "stats.tsv"))
+        usage.app_stats_report(spark, source, str(tmp_path))
 
     counts = {name: 1 if name else 2 for name in names}
     assert strict_json(tmp_path / "app_counts.json") == dict(members.collect()) == counts
     lines = [f"{name}\t{counts[name]}\n" for name in sorted(names, reverse=True)]
-    assert (tmp_path / "stats.tsv").read_text() == "".join(lines)
+    assert (tmp_path / "app_stats.tsv").read_text() == "".join(lines)
     assert (tmp_path / "old.parquet").exists()
 
 
@@ -96,6 +96,8 @@ def test_requests_get_the_reports_of_single_runs_and_are_answered_once(spark, ta
     pq.write_table(pq.read_table(tables.requests_path).slice(0, 2), tmp_path / "early.parquet")
     requests.answer_mining_requests(spark, str(tmp_path / "early.parquet"), tables.rates_path, str(tmp_path))
     early = written()
+    # Cut short on purpose, as a copy that was interrupted would be.
+    (tmp_path / "reports/2.json").write_text('{"applicationName":"app.mail","rules":[\n')
     answers, complete = work_off(), written()
     assert len(early) == 2 and early.items() < complete.items()
     assert sorted(complete) == [f"{n}.json" for n in range(5)]
@@ -107,6 +109,7 @@ def test_requests_get_the_reports_of_single_runs_and_are_answered_once(spark, ta
     for number, parameters in {1: (APP, 0.05, 0.9, " cpu, temp,temperature,screen "), 4: ("app.never", 1, 1)}.items():
         mining.mine_app_rules(spark, tables.rates_path, str(tmp_path / "single"), *parameters)
         assert strict_json(tmp_path / f"reports/{number}.json") == strict_json(tmp_path / "single/report.json")
+    assert strict_json(tmp_path / "reports/2.json")["rules"]
     assert strict_json(tmp_path / "reports/4.json")["rules"] == []
 
 
