@@ -39,7 +39,7 @@ class IncrementalRates:
 
     def _catch_up(self) -> None:
         """Bring the rates up to the stored samples, which are one batch ahead at most, also after a stop."""
-        for batch in self._samples.batches[len(self.rates.batches) :]:
+        for batch in set(self._samples.batches) - set(self.rates.batches):
             arrived, weeks = self._samples.read_batch(batch), self._samples.partitions_of_batch(batch)
             context, end_candidates = self._samples.read(weeks), arrived
             if self._week_ends.batches:

@@ -6,7 +6,7 @@ every write goes to new folders, and a small log entry, written last, says which
     data/<partition column>=<value>/write_id=<unique>/part-*.parquet
     _log/<number>-<batch>.json
 
-One writer at a time is assumed; of two that race, the second fails on the log entry.
+There must be one writer at a time. A writer that finds the log changed behind its back fails.
 """
 
 import json
@@ -94,6 +94,11 @@ class BatchTable:
             rows = rows.unionByName(self.read(touched))
         self._commit(batch, combine(rows), touched)
 
+    def compact(self, partitions: Iterable[str]) -> None:
+        """Rewrite partitions that many small batches have fragmented. Their rows stay the same."""
+        partitions = set(partitions)
+        self._commit(f"compaction-{len(self.batches)}", self.read(partitions), partitions)
+
     def unused_folders(self) -> list[str]:
         """Folders that earlier runs superseded or left unfinished. No read needs them; retention may remove them."""
         unused = set(self._find_written("*")) - self._folders(self.partitions)

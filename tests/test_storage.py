@@ -46,6 +46,15 @@ def test_a_merge_leaves_other_partitions_alone(spark, tmp_path):
     assert table.read([str(MONDAY)]).inputFiles() == before
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "day")
+    for number in range(3):
+        table.append(f"batch-{number}", days(spark, (MONDAY, number)))
+    table.compact(table.partitions)
+    assert len(table.read().inputFiles()) == 1
+    assert_same_rows(table.read().collect(), [(MONDAY, number) for number in range(3)])
+
+
 def test_an_unfinished_write_is_invisible(spark, tmp_path):
     BatchTable(spark, str(tmp_path)).append("one", days(spark, (MONDAY, 1)))
     with stopping_before("two.json"), pytest.raises(Stop):
