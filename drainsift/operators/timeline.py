@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from drainsift.functions import literals
 from drainsift.functions.search import with_count_below
-from drainsift.session import fair_share
+from drainsift.session import fair_share, fits_one_task
 from drainsift.workspace import as_constant
 
 _DRAWS_PER_SEGMENT = 20
@@ -37,6 +37,8 @@ class Segments:
     @classmethod
     def plan(cls, rows: DataFrame) -> "Segments":
         """Choose boundaries from the columns ``uuid`` and ``position`` of ``rows``."""
+        if fits_one_task(rows):
+            return cls()
         points = rows.select("uuid", "position")
         total = points.count()
         share = fair_share(rows.sparkSession, total)
