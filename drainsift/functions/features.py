@@ -245,4 +245,6 @@ STANDARD_FEATURES = FeatureSet(
     RATE, (CPU, DISTANCE, TEMPERATURE, VOLTAGE, SCREEN, MOBILE_NETWORK, NETWORK, WIFI_STRENGTH, WIFI_SPEED)
 )
 
+RATE_ONLY = FeatureSet(RATE, ())
+
 LOW_DRAIN, HIGH_DRAIN = "rate=q1", "rate=q4"

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drainsift.functions.features import CPU, DISTANCE, NETWORK, SCREEN
+from drainsift.functions.features import CPU, DISTANCE, NETWORK, RATE_ONLY, SCREEN
 from drainsift.operators.cohort import Cohort
 from drainsift.workspace import checkpoint
 
@@ -21,8 +21,9 @@ _MOST_STARTS = 10
 _GOOD_SPREAD = 0.6
 
 
-def usage_profiles(cohort: Cohort, min_baskets: int = 10) -> DataFrame:
-    """Each device with enough baskets, as a point of :data:`SHARES`."""
+def usage_profiles(flat: DataFrame, min_baskets: int = 10) -> DataFrame:
+    """Each device with enough baskets, as a point of :data:`SHARES` under the cuts of all ``flat`` records."""
+    cohort = Cohort(flat, RATE_ONLY.extended(feature for feature, _ in SHARES.values()))
     shares = [
         F.avg(F.col(feature.label_column).eqNullSafe(label).cast("int")).alias(name)
         for name, (feature, label) in SHARES.items()

@@ -15,7 +15,7 @@ _LONG_LIST_FACTOR = 4
 def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
     """The pairs ``app`` and ``partner`` that share ``min_records`` records and half of all the records of either.
 
-    This is an exact similarity join by filter and verification; pairs are never formed across a whole list.
+    This is an exact similarity join by filter and verification, which spares it counting all pairs of each list.
 
     * Equal lists are handled once, with their number as a weight.
     * A partner is at most twice as common, so a name meets only the names in its own band of frequency.
@@ -30,17 +30,16 @@ def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
     counts = sightings.groupBy("app").agg(F.sum("records").alias("n"), longest)
     names = LookupTable(counts.where(F.col("n") >= min_records), ["app"], "n")
 
-    # With a record's names in order of frequency, each name's band is the stretch that directly follows it.
+    members = F.sort_array(F.collect_list(F.struct("n", "app", "longest"))).alias("members")
     neighbours = (
         names.join(sightings.drop("apps"))
-        .selectExpr(
-            "*",
-            "collect_list(struct(n AS partner_n, app AS partner)) OVER "
-            "(PARTITION BY list_id ORDER BY log2(n) RANGE BETWEEN CURRENT ROW AND 1.000001D FOLLOWING) AS band",
-        )
-        .where("length <= longest")
-        .selectExpr("app", "n", "longest", "records", "inline(band)")
-        .where("partner_n > n OR partner > app")
+        .groupBy("list_id", "records", "length")
+        .agg(members)
+        .selectExpr("*", "posexplode(members) AS (place, member)")
+        .where("length <= member.longest")
+        .selectExpr("member.*", "records", "explode(slice(members, place + 2, size(members))) AS commoner")
+        .where("commoner.n <= 2 * n")
+        .selectExpr("*", "commoner.app AS partner", "commoner.n AS partner_n")
     )
     pair = ["app", "n", "longest", "partner", "partner_n"]
     seen = neighbours.groupBy(*pair).agg(F.sum("records").alias("shared"))

@@ -23,7 +23,7 @@ def frequent_sets(
     the counts and the ``total`` of records.
 
     Lists are cut down to their frequent names and counted by distinct list. Sets then grow by one name per pass, and
-    only from sets that proved frequent, so a long list costs no more than the frequent sets in it.
+    only from sets that proved frequent, so rare names add no combinations however long a list is.
     """
     total = records.count()
     sums = [F.sum(count).alias(count) for count in counts]

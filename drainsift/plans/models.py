@@ -74,7 +74,7 @@ def drain_rate_regression(spark: SparkSession, rates: str, output: str, trained_
 
 def device_usage_clusters(spark: SparkSession, rates: str, output: str, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Group devices into types of usage; store the "devices" with their type, and the types in centres.json."""
-    profiles = usage_profiles(Cohort(flatten(read_rates(spark, rates))))
+    profiles = usage_profiles(flatten(read_rates(spark, rates)))
     devices, centres = cluster_profiles(profiles, clusters, seed)
     write_json(spark, f"{output}/centres.json", centres)
     return write_records(devices, f"{output}/devices")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drainsift.functions.features import RATE_ONLY
 from drainsift.functions.text import joined
 from drainsift.operators import app_groups, app_sets, sequences, usage
 from drainsift.plans import usage as jobs
@@ -124,7 +125,7 @@ FREQUENT_APP_SETS_SQL = sql.statement(
 
 def app_drain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apps and combinations of apps that predict the fleet-wide drain quartile."""
-    found = app_sets.drain_rules(Tables(spark, data_dir).fleet())
+    found = app_sets.drain_rules(Tables(spark, data_dir).fleet(features=RATE_ONLY))
     return found.select(joined("antecedents").alias("apps"), "consequent", F.expr("baskets AS records"), "confidence")
 
 
@@ -158,7 +159,8 @@ APP_PROCESS_GROUPS_SQL = sql.statement(
 
 def high_drain_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common orders in which apps are started during a day, and how often high drain follows."""
-    return sequences.start_sequences(Tables(spark, data_dir).fleet()).withColumn("apps", F.array_join("apps", " > "))
+    found = sequences.start_sequences(Tables(spark, data_dir).fleet(features=RATE_ONLY))
+    return found.withColumn("apps", F.array_join("apps", " > "))
 
 
 HIGH_DRAIN_SEQUENCES_SQL = sql.statement(

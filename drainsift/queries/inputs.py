@@ -40,9 +40,9 @@ class Tables:
         """The rate archive with its readings as plain columns."""
         return flatten(self.rates())
 
-    def fleet(self) -> Cohort:
+    def fleet(self, **options) -> Cohort:
         """The whole archive as one cohort."""
-        return Cohort(self.flat())
+        return Cohort(self.flat(), **options)
 
     def app(self, **options) -> Cohort:
         """The cohort of :data:`APP`."""

@@ -42,15 +42,18 @@ def stream_rule_alerts(
         mined = Cohort.of_app(read_rates(spark, archive), app, cuts=cuts).rules(Thresholds(min_support, min_confidence))
         rules.replace("mined", mined.where(F.col("consequent") == HIGH_DRAIN).hint("rebalance"))
     matcher = RuleMatcher(rules.read(), STANDARD_FEATURES)
+    identity = ["sample_id", "uuid", "sample_time", "received_day"]
 
-    def alert(batch: str, uploads: DataFrame) -> None:
-        watched = Cohort(flatten_samples(running(android_only(uploads), app)), cuts=cuts)
-        matched = matcher.with_best_rule(watched.labelled, watched.baskets).where(F.col("rule_count") > 0)
-        received_day = day_of(F.col("received_at")).alias("received_day")
-        columns = ["sample_id", "uuid", "sample_time", "rule_count", "antecedents", "confidence", received_day]
-        alerts.append_unseen(batch, matched.select(*columns), "sample_id")
+    def watched(uploads: DataFrame) -> DataFrame:
+        dated = running(android_only(uploads), app).withColumn("received_day", day_of(F.col("received_at")))
+        return Cohort(flatten_samples(dated), cuts=cuts).labelled.select(*identity, *matcher.features.label_columns)
 
-    return run_stream(spark, samples, schemas.UPLOAD, alert, alerts, pace)
+    def alert(batch: str, labelled: DataFrame) -> None:
+        baskets = checkpoint(count_baskets(labelled, matcher.features))
+        matched = matcher.with_best_rule(labelled, baskets).where(F.col("rule_count") > 0)
+        alerts.append_unseen(batch, matched.select(*identity, "rule_count", "antecedents", "confidence"), "sample_id")
+
+    return run_stream(spark, samples, schemas.UPLOAD, alert, alerts, pace, watched)
 
 
 def stream_rule_refresh(
@@ -73,12 +76,15 @@ def stream_rule_refresh(
     cuts = _frozen_cuts(spark, output, lambda: Cohort.of_app(read_rates(spark, rates).where(early), app))
     baskets, rules = BatchTable(spark, f"{output}/baskets"), BatchTable(spark, f"{output}/rules")
 
-    def refresh(batch: str, arrived: DataFrame) -> None:
-        counted = count_baskets(Cohort.of_app(arrived, app, cuts=cuts).labelled, features)
+    def labels(records: DataFrame) -> DataFrame:
+        return Cohort.of_app(records, app, cuts=cuts).labelled.select(*features.label_columns)
+
+    def refresh(batch: str, labelled: DataFrame) -> None:
+        counted = count_baskets(labelled, features)
         baskets.merge(batch, counted, lambda both: count_baskets(both, features, weight="baskets"))
         rules.replace(batch, prune(checkpoint(target_rules(baskets.read(), features, thresholds))).hint("rebalance"))
 
-    return run_stream(spark, rates, schemas.RATE, refresh, rules, pace)
+    return run_stream(spark, rates, schemas.RATE, refresh, rules, pace, labels)
 
 
 def _frozen_cuts(spark: SparkSession, output: str, fitted_on: Callable[[], Cohort]) -> Cuts:

@@ -35,11 +35,16 @@ def run_stream(
     apply: Callable[[str, DataFrame], None],
     result: BatchTable,
     pace: Pace,
+    narrow: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
-    """Call ``apply`` with the name and rows of each batch of ``source``, then return the ``result`` table's rows."""
+    """Call ``apply`` with the name and rows of each batch of ``source``, then return the ``result`` table's rows.
+
+    Nothing that ``apply`` does reaches the scan, so filters and projections belong in ``narrow``, which runs before.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream_records(spark, source, schema, pace.files_per_batch)
+        .transform(narrow)
         .writeStream.foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))
         .option("checkpointLocation", f"{result.path}/_stream")
         .trigger(**trigger)
@@ -50,5 +55,5 @@ def run_stream(
     finally:
         query.stop()
     if not result.batches:
-        apply("empty", spark.read.schema(schema).parquet())
+        apply("empty", narrow(spark.read.schema(schema).parquet()))
     return result.read()

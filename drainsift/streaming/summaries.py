@@ -1,5 +1,7 @@
 """Streams that keep summary tables. Each batch is aggregated on its own and then merged into the stored rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,11 @@ def stream_app_counts(
         )
         return merged.withColumn("app_bucket", bucket_of(F.col("app"), buckets))
 
-    def count(batch: str, arrived: DataFrame) -> None:
+    def sightings(records: DataFrame) -> DataFrame:
         seen = F.col("s2.sample_time")
-        sightings = per_app(arrived, F.lit(1).alias("records"), seen.alias("first_seen"), seen.alias("last_seen"))
-        table.merge(batch, combine(sightings), combine)
+        return per_app(records, F.lit(1).alias("records"), seen.alias("first_seen"), seen.alias("last_seen"))
 
-    return run_stream(spark, rates, schemas.RATE, count, table, pace)
+    return run_stream(spark, rates, schemas.RATE, _merging(table, combine), table, pace, sightings)
 
 
 def stream_hourly_drain(spark: SparkSession, rates: str, output: str, pace: Pace = Pace()) -> DataFrame:
@@ -48,18 +49,17 @@ def stream_hourly_drain(spark: SparkSession, rates: str, output: str, pace: Pace
             {"mean_rate": F.col("rate_sum") / F.col("records"), "week_start": week_of(F.col("hour_start"))}
         )
 
-    def summarise(batch: str, arrived: DataFrame) -> None:
-        usable = flatten(arrived).where(is_plausible(F.col("rate")) & F.col("end_time").isNotNull())
-        hours = usable.select(
+    def drains(records: DataFrame) -> DataFrame:
+        usable = flatten(records).where(is_plausible(F.col("rate")) & F.col("end_time").isNotNull())
+        return usable.select(
             hour_of(F.col("end_time")).alias("hour_start"),
             NETWORK.label().alias("network"),
             F.lit(1).alias("records"),
             F.col("rate").alias("rate_sum"),
             F.col("rate").alias("max_rate"),
         )
-        table.merge(batch, combine(hours), combine)
 
-    return run_stream(spark, rates, schemas.RATE, summarise, table, pace)
+    return run_stream(spark, rates, schemas.RATE, _merging(table, combine), table, pace, drains)
 
 
 def stream_current_registrations(
@@ -71,7 +71,11 @@ def stream_current_registrations(
     def combine(devices: DataFrame) -> DataFrame:
         return latest_per_device(devices).withColumn("device_bucket", bucket_of(F.col("uuid"), buckets))
 
-    def register(batch: str, arrived: DataFrame) -> None:
-        table.merge(batch, combine(placeable(arrived).withColumn("first_reg_time", F.col("reg_time"))), combine)
+    def candidates(records: DataFrame) -> DataFrame:
+        return placeable(records).withColumn("first_reg_time", F.col("reg_time"))
+
+    return run_stream(spark, registrations, schemas.REGISTRATION, _merging(table, combine), table, pace, candidates)
+
 
-    return run_stream(spark, registrations, schemas.REGISTRATION, register, table, pace)
+def _merging(table: BatchTable, combine: Callable[[DataFrame], DataFrame]) -> Callable[[str, DataFrame], None]:
+    return lambda batch, rows: table.merge(batch, combine(rows), combine)

@@ -1,10 +1,11 @@
-"""Lookups, numbering and connected components."""
+"""Lookups, numbering, links and connected components."""
 
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from drainsift.operators.app_groups import linked_names
 from drainsift.operators.components import connected_components
 from drainsift.operators.lookup import lookup
 from drainsift.operators.ranking import number_rows
@@ -53,3 +54,10 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     edges = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star[1:]], *zip(ring, ring[1:] + ring[:1])]
     found = connected_components(frame(spark, edges + edges[:5], "a int, b int")).collect()
     assert_same_rows(found, [(node, min(group)) for group in (chain, star, ring) for node in group])
+
+
+def test_a_huge_list_counts_for_links_without_being_paired_up(spark):
+    names = [f"name {number}" for number in range(12_000)]
+    lists = [[name] for name in names for _ in range(5)] + [names + ["a", "b", "c"]] + [["a", "b"]] * 4 + [["c"]] * 4
+    rates = frame(spark, [(apps,) for apps in lists], "apps array<string>")
+    assert_same_rows(linked_names(rates).collect(), [("a", "b")])

@@ -1,6 +1,8 @@
 """Streams give the rows of their SQL definition whatever the batches, also when stopped and resumed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,3 +88,24 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
     assert summaries.stream_app_counts(spark, *paths).count() == 0
     write(tmp_path / "source/late.parquet", [rate(0, 0.1)], schemas.RATE)
     assert summaries.stream_app_counts(spark, *paths).first().records == 1
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    session, source = spark.newSession(), tmp_path / "source"
+    write(source / "first.parquet", [rate(0, 0.1)], schemas.RATE)
+    write(tmp_path / "second.parquet", [rate(1, 0.1)], schemas.RATE)
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        job = pool.submit(summaries.stream_app_counts, session, str(source), str(tmp_path / "counts"), pace=pace)
+        while not session.streams.active and not job.done():
+            time.sleep(0.1)
+        (stream,) = session.streams.active
+        try:
+            stream.processAllAvailable()
+            (source / "second.parquet").hardlink_to(tmp_path / "second.parquet")
+            stream.processAllAvailable()
+            # The first call may have been answered by a listing that began before the file appeared.
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert job.result().first().records == 2
