@@ -7,7 +7,7 @@ from drainsift.functions.features import HIGH_DRAIN, items_of
 from drainsift.functions.statistics import information
 from drainsift.operators.cohort import Cohorts
 from drainsift.operators.lookup import lookup
-from drainsift.operators.records import flatten, per_app
+from drainsift.operators.records import app_cohorts
 from drainsift.operators.usage import app_counts
 from drainsift.workspace import checkpoint
 
@@ -26,7 +26,7 @@ def diagnosis_trees(rates: DataFrame, min_share: float = 0.01, depth: int = 3, m
     All trees grow together, one level per pass over the counted baskets.
     """
     wide = app_counts(rates).where(F.col("records") >= max(min_share * rates.count(), 2 * min_leaf))
-    apps = Cohorts(lookup(per_app(flatten(rates), "*"), wide, ["app"], "records", "left_semi"), ["app"])
+    apps = Cohorts(lookup(app_cohorts(rates), wide, ["app"], "records", "left_semi"), ["app"])
     outcome = apps.features.target.item()
     baskets = apps.baskets.where(outcome.isNotNull()).select(
         "app",

@@ -9,6 +9,7 @@ plan, and its cost depends on the distinct baskets only.
 """
 
 import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -88,8 +89,9 @@ def pruned_cube(
 
     A set is kept if one of its ``deciding`` counts reaches ``least``, an expression over the ``by`` columns.
     """
-    # Free text goes first. What remains within a prefix is then bounded by the combinations of a few bins.
-    ordered = sorted(features, key=lambda feature: len(feature.labels) if isinstance(feature, NumericFeature) else 0)
+    # Features with more labels go first, as they prune most. So free text leads, and what remains within a prefix is
+    # bounded by the combinations of a few bins.
+    ordered = sorted(features, key=lambda f: len(f.labels) if isinstance(f, NumericFeature) else math.inf, reverse=True)
     steps = [_Step(f"_code{no}", batch) for no, batch in enumerate(itertools.batched(ordered, _FEATURES_PER_STEP))]
     keys = [F.col(key) for key in itertools.chain(by, *[step.keys for step in steps])]
     sums = [F.expr(f"sum({count}) AS {count}") for count in counts]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from drainsift.functions import features
 from drainsift.functions.readings import READING_PATHS, app_set, is_android, is_non_negative
 from drainsift.functions.times import midnight
+from drainsift.session import fanned_out
 
 
 def android_only(samples: DataFrame) -> DataFrame:
@@ -45,6 +46,11 @@ def per_app(records: DataFrame, *columns: Column | str) -> DataFrame:
     return records.select(*columns, F.explode(app_set(F.col("apps"))).alias("app"))
 
 
+def app_cohorts(rates: DataFrame) -> DataFrame:
+    """Each rate as a flat record, once for every ``app`` that it lists."""
+    return per_app(fanned_out(flatten(rates)), "*")
+
+
 def or_unknown(name: str) -> Column:
     """Column ``name`` with null replaced by ``unknown``."""
     return F.coalesce(name, F.lit("unknown")).alias(name)

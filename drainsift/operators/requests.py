@@ -9,7 +9,7 @@ from drainsift.operators.baskets import bins_by_legend
 from drainsift.operators.cohort import Cohorts
 from drainsift.operators.itemsets import Thresholds
 from drainsift.operators.lookup import lookup
-from drainsift.operators.records import flatten, per_app
+from drainsift.operators.records import app_cohorts
 from drainsift.operators.rules import qualifies, report_order
 from drainsift.operators.usage import app_counts
 
@@ -50,7 +50,7 @@ def answer(accepted: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]
     wanted = accepted.groupBy("app", "cohort_size").agg(
         F.min("min_support").alias("app_support"), F.min("min_confidence").alias("app_confidence")
     )
-    records = lookup(per_app(flatten(rates), "*"), wanted, ["app"], "cohort_size")
+    records = lookup(app_cohorts(rates), wanted, ["app"], "cohort_size")
     apps = Cohorts(records, ["app", "app_support", "app_confidence"])
 
     def is_left_out(item: Column) -> Column:

@@ -16,6 +16,7 @@ from drainsift.operators.baskets import count_baskets
 from drainsift.operators.cohort import Cohort, Cohorts
 from drainsift.operators.itemsets import Thresholds, with_totals
 from drainsift.operators.matching import RuleMatcher
+from drainsift.session import fanned_out
 from drainsift.workspace import checkpoint
 
 _RULE = ["antecedents", "consequent"]
@@ -192,7 +193,8 @@ def resampled_devices(flat: DataFrame, resamples: int, seed: int) -> DataFrame:
     cumulative = itertools.accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12))
     cases = " ".join(f"WHEN _chance < {literals.number(share)} THEN {draws}" for draws, share in enumerate(cumulative))
     return (
-        flat.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        fanned_out(flat)
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("_chance", uniform_hash(seed, "resample", "uuid"))
         .selectExpr("* EXCEPT (_chance)", f"CASE {cases} ELSE 12 END AS draws")
         .where(F.col("draws") > 0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from drainsift.functions import literals
 from drainsift.functions.search import with_count_below
-from drainsift.session import fair_share, fits_one_task
+from drainsift.session import fair_share, fits_one_task, task_rows
 from drainsift.workspace import as_constant
 
 _DRAWS_PER_SEGMENT = 20
@@ -41,9 +41,9 @@ class Segments:
             return cls()
         points = rows.select("uuid", "position")
         total = points.count()
-        share = fair_share(rows.sparkSession, total)
-        if total <= share:
+        if total <= task_rows(rows.sparkSession):
             return cls()
+        share = fair_share(rows.sparkSession, total)
         stride = min(_DRAWS_PER_SEGMENT, share)
         # The sample has a fixed number of draws per task, so even a device with all of them fits one window.
         drawn = F.sum("count").over(Window.partitionBy("uuid").orderBy("position"))

@@ -11,7 +11,7 @@ from drainsift.operators.cohort import Cohort, Cohorts
 from drainsift.operators.itemsets import Thresholds
 from drainsift.operators.pairing import pair_samples, rates_of_pairs
 from drainsift.operators.quantiles import DEFAULT_RANK_ERROR, approximate_cuts
-from drainsift.operators.records import flatten, per_app, recent
+from drainsift.operators.records import app_cohorts, recent
 from drainsift.operators.rules import ranked
 from drainsift.operators.usage import app_counts
 from drainsift.plans.rates import android_samples, derive_from_samples
@@ -113,7 +113,7 @@ def mine_rules_per_app(
 ) -> DataFrame:
     """Mine every app under its own cuts in one run, and store "rules" and "bins" for lookup by app."""
     records = read_rates(spark, rates)
-    apps = Cohorts(per_app(flatten(records), "*"), ["app"])
+    apps = Cohorts(app_cohorts(records), ["app"])
     every_app = app_counts(records).join(apps.cuts, "app", "left")
     write_by_app(every_app.select("app", bins_by_legend(apps.features).alias("bins")), f"{output}/bins", buckets)
     rules = apps.rules(Thresholds(min_support, min_confidence, min_baskets))
@@ -124,7 +124,7 @@ def approx_cuts_per_app(
     spark: SparkSession, rates: str, output: str, rank_error: float = DEFAULT_RANK_ERROR, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Fit every app's cuts in one pass, within a relative rank error, and store them for lookup by app."""
-    records = per_app(flatten(read_rates(spark, rates)), "*")
+    records = app_cohorts(read_rates(spark, rates))
     return write_by_app(approximate_cuts(records, STANDARD_FEATURES.binned, ["app"], rank_error), output, buckets)
 
 

@@ -1,5 +1,6 @@
 """Session start-up and the settings that size the library's tasks and broadcasts."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ def cluster_tasks(spark: SparkSession) -> int:
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The size of a group below which splitting it over several tasks costs more than it saves."""
+    """The number of rows that is no burden for a single task."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
@@ -52,7 +53,7 @@ def fair_share(spark: SparkSession, rows: int) -> int:
 
     It is a fraction of an average task, so hashed shares even out, and their number follows the tasks, not the rows.
     """
-    return max(task_rows(spark), -(-rows // (_SHARES_PER_TASK * cluster_tasks(spark))))
+    return math.ceil(max(task_rows(spark), rows / cluster_tasks(spark)) / _SHARES_PER_TASK)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -60,6 +61,11 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def fanned_out(frame: DataFrame) -> DataFrame:
+    """Share an input that one task would read among all cores, before work that multiplies its rows."""
+    return spread(frame) if fits_one_task(frame) else frame
+
+
 def fits_one_task(frame: DataFrame) -> bool:
     """Whether all that ``frame`` reads is too little to split, going by file sizes and so without running a job.
 
