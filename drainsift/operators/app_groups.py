@@ -11,6 +11,8 @@ from drainsift.workspace import checkpoint
 # A name looks for partners only in lists of at most this many times the mean length of its lists.
 _LONG_LIST_FACTOR = 4
 
+_PAIR = ["app", "n", "partner", "partner_n"]
+
 
 def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
     """The pairs ``app`` and ``partner`` that share ``min_records`` records and half of all the records of either.
@@ -23,34 +25,19 @@ def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
       its records, so it still shows in at least a quarter of them. Few names can, and only those become candidates.
     * The candidates alone are then counted in the skipped lists.
     """
-    lists = rates.groupBy(F.sort_array(app_set(F.col("apps"))).alias("apps")).agg(F.count("*").alias("records"))
-    lists = checkpoint(lists.withColumn("list_id", F.monotonically_increasing_id()))
-    sightings = lists.selectExpr("*", "size(apps) AS length", "explode(apps) AS app")
-    longest = F.expr(f"{_LONG_LIST_FACTOR} * sum(records * length) / sum(records) AS longest")
-    counts = sightings.groupBy("app").agg(F.sum("records").alias("n"), longest)
-    names = LookupTable(counts.where(F.col("n") >= min_records), ["app"], "n")
-
-    members = F.sort_array(F.collect_list(F.struct("n", "app", "longest"))).alias("members")
-    neighbours = (
-        names.join(sightings.drop("apps"))
-        .groupBy("list_id", "records", "length")
-        .agg(members)
-        .selectExpr("*", "posexplode(members) AS (place, member)")
-        .where("length <= member.longest")
-        .selectExpr("member.*", "records", "explode(slice(members, place + 2, size(members))) AS commoner")
-        .where("commoner.n <= 2 * n")
-        .selectExpr("*", "commoner.app AS partner", "commoner.n AS partner_n")
+    lists = _distinct_lists(rates, min_records)
+    candidates = LookupTable(_candidates(lists), ["app"], "n")
+    in_long_lists = lists.where("length > array_min(members.longest)").selectExpr(
+        "list_id", "records", "length", "inline(members)"
     )
-    pair = ["app", "n", "longest", "partner", "partner_n"]
-    seen = neighbours.groupBy(*pair).agg(F.sum("records").alias("shared"))
-    candidates = LookupTable(seen.where(f"3 * (shared + n div {_LONG_LIST_FACTOR}) >= n + partner_n"), ["app"], "n")
-    skipped = names.join(sightings).where("length > longest").select("app", "apps", "records")
-    also_shared = candidates.join(skipped).where("array_contains(apps, partner)")
+    skipped = in_long_lists.where("length > longest").select("app", "list_id", "records")
+    present = in_long_lists.selectExpr("list_id", "app AS partner")
+    also_shared = candidates.join(skipped).join(present, ["list_id", "partner"], "left_semi")
     return (
-        candidates.rows.unionByName(also_shared.select(*pair, F.col("records").alias("shared")))
-        .groupBy(*pair)
+        candidates.rows.unionByName(also_shared.select(*_PAIR, F.col("records").alias("shared")))
+        .groupBy(*_PAIR)
         .agg(F.sum("shared").alias("shared"))
-        .where(f"shared >= {min_records} AND 3 * shared >= n + partner_n")
+        .where(f"shared >= {min_records} AND {_is_half_of_union('shared')}")
         .select("app", "partner")
     )
 
@@ -63,3 +50,35 @@ def process_groups(rates: DataFrame, min_records: int = 5) -> DataFrame:
     degrees = both_ways(links).groupBy(F.col("node").alias("app")).agg(F.count("*").alias("links"))
     sized = lookup(members, sizes, ["group_name"], "group_size")
     return sized.join(degrees, "app").select("app", "group_name", "group_size", "links")
+
+
+def _distinct_lists(rates: DataFrame, min_records: int) -> DataFrame:
+    """Each distinct list with its ``records``, its ``length``, and its common enough ``members`` from the rarest up.
+
+    A member tells the ``app``, the number ``n`` of its records, and the ``longest`` list that it does not skip.
+    """
+    lists = rates.groupBy(F.sort_array(app_set(F.col("apps"))).alias("apps")).agg(F.count("*").alias("records"))
+    lists = checkpoint(lists.withColumn("list_id", F.monotonically_increasing_id()))
+    sightings = lists.selectExpr("list_id", "records", "size(apps) AS length", "explode(apps) AS app")
+    longest = F.expr(f"{_LONG_LIST_FACTOR} * sum(records * length) / sum(records) AS longest")
+    names = sightings.groupBy("app").agg(F.sum("records").alias("n"), longest).where(F.col("n") >= min_records)
+    members = F.sort_array(F.collect_list(F.struct("n", "app", "longest"))).alias("members")
+    return checkpoint(lookup(sightings, names, ["app"], "n").groupBy("list_id", "records", "length").agg(members))
+
+
+def _candidates(lists: DataFrame) -> DataFrame:
+    """The pairs that would be linked if they also shared every record that the rarer name skips."""
+    return (
+        lists.selectExpr("*", "posexplode(members) AS (place, member)")
+        .where("length <= member.longest")
+        .selectExpr("member.*", "records", "explode(slice(members, place + 2, size(members))) AS commoner")
+        .where("commoner.n <= 2 * n")
+        .selectExpr("*", "commoner.app AS partner", "commoner.n AS partner_n")
+        .groupBy(*_PAIR)
+        .agg(F.sum("records").alias("shared"))
+        .where(_is_half_of_union(f"shared + n div {_LONG_LIST_FACTOR}"))
+    )
+
+
+def _is_half_of_union(shared: str) -> str:
+    return f"2 * ({shared}) >= n + partner_n - ({shared})"
