@@ -50,7 +50,7 @@ class Files:
         with self._staging(posixpath.dirname(path)) as folder:
             with contextlib.closing(self._system.create(self._path(f"{folder}/draft"))) as stream:
                 stream.write(text.encode())
-            self._move(f"{folder}/draft", path, "NONE")
+            self._move(f"{folder}/draft", path, replace=False)
 
     def write_document(self, path: str, lines: DataFrame, head: str = "", separator: str = "", tail: str = "") -> None:
         """Write the one text column of ``lines``, in its order, as a single file that replaces an earlier one.
@@ -70,7 +70,7 @@ class Files:
                         surplus -= len(stream.readNBytes(surplus))
                         self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, document, _BUFFER_BYTES)
                 document.write(tail.encode())
-            self._move(f"{folder}/draft", path, "OVERWRITE")
+            self._move(f"{folder}/draft", path, replace=True)
 
     def write_documents(self, folder: str, lines: DataFrame, suffix: str) -> None:
         """Write one file per ``document`` number from its ``line`` texts by ``line_no``. Each file appears whole."""
@@ -80,7 +80,7 @@ class Files:
             writer.text(staging, compression="none")
             for part in self.find(staging, "document=*/part-*"):
                 number = posixpath.dirname(part).removeprefix("document=")
-                self._move(f"{staging}/{part}", f"{folder}/{number}{suffix}", "OVERWRITE")
+                self._move(f"{staging}/{part}", f"{folder}/{number}{suffix}", replace=True)
 
     def discard(self, own_folder: str) -> None:
         """Remove a uniquely named folder that the caller created in this run."""
@@ -95,12 +95,20 @@ class Files:
         finally:
             self.discard(folder)
 
-    def _move(self, source: str, target: str, mode: str) -> None:
-        hadoop = self._jvm.org.apache.hadoop.fs
-        modes = self._gateway.new_array(hadoop.Options.Rename, 1)
-        modes[0] = hadoop.Options.Rename.valueOf(mode)
-        source, target = (self._system.makeQualified(self._path(path)) for path in (source, target))
-        hadoop.FileContext.getFileContext(target.toUri(), self._settings).rename(source, target, modes)
+    def _move(self, source: str, target: str, replace: bool) -> None:
+        source_path, target_path = (self._system.makeQualified(self._path(path)) for path in (source, target))
+        if not self._system.exists(target_path):
+            if not self._system.rename(source_path, target_path):
+                raise OSError(f"could not move {source} to {target}")
+        elif replace:
+            # Only this second Hadoop interface can swap a file in one step. It refuses to replace a folder by a file.
+            hadoop = self._jvm.org.apache.hadoop.fs
+            overwrite = self._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(target_path.toUri(), self._settings)
+            context.rename(source_path, target_path, overwrite)
+        else:
+            raise FileExistsError(target)
 
 
 def escape_glob(path: str) -> str:

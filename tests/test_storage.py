@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from drainsift.sources.app_store import read_by_app, write_by_app
@@ -114,9 +115,20 @@ def test_a_document_joins_its_parts_in_order(spark, tmp_path):
     assert not list(tmp_path.glob("_staging*"))
 
 
+def test_a_document_never_replaces_a_folder(spark, tmp_path):
+    kept = tmp_path / "report/kept.txt"
+    kept.parent.mkdir()
+    kept.touch()
+    with pytest.raises(Py4JJavaError):
+        Files(spark, str(tmp_path)).write_document(str(kept.parent), spark.sql("SELECT 'line'"))
+    assert kept.exists()
+
+
 def test_cuts_survive_saving(spark, tmp_path):
     cuts = {"rate": [-INF, 0.1 + 0.2, INF], "cpu": []}
     save_cuts(spark, str(tmp_path / "cuts.json"), cuts)
+    with pytest.raises(FileExistsError):
+        save_cuts(spark, str(tmp_path / "cuts.json"), {})
     assert load_cuts(spark, str(tmp_path / "cuts.json")) == cuts
 
 
