@@ -7,7 +7,23 @@ import pytest
 from drainsift.queries.catalog import QUERIES, sql_definition
 from tests.comparison import assert_same_table, connect
 
-DEFINED = [name for name in QUERIES if sql_definition(name)]
+# These are checked against brute force or held-out records elsewhere. Every other query must have a definition.
+WITHOUT_SQL = {
+    "app_drain_attribution",
+    "approx_app_devices",
+    "approx_cuts_per_app",
+    "approx_quantile_cuts",
+    "device_usage_clusters",
+    "drain_diagnosis_trees",
+    "drain_quartile_classifier",
+    "drain_rate_regression",
+    "mine_app_rules_approx",
+    "rule_cover",
+    "rule_stability",
+    "sampled_rule_preview",
+    "supervised_cuts",
+}
+DEFINED = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
 @pytest.fixture(scope="module")
