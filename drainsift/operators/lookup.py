@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from drainsift.session import broadcast_bytes
+from drainsift.session import broadcast_bytes, fits_one_task
 from drainsift.workspace import checkpoint
 
 
@@ -48,6 +48,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], demand: str, ho
     return LookupTable(table, on, demand).join(rows, how)
 
 
+def narrowed_to(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The ``tables`` without the rows that match none of the ``keys``, if those are few enough to broadcast.
+
+    This only saves work: it spares a small batch the shuffle of all other devices' rows, while a large batch concerns
+    most of them anyway and gets the tables whole.
+    """
+    if not all(map(fits_one_task, tables)):
+        keys = checkpoint(keys.distinct())
+        if is_broadcastable(keys):
+            return [table.join(F.broadcast(keys), keys.columns, "left_semi").select(*table.columns) for table in tables]
+    return list(tables)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast if :func:`is_broadcastable` says so."""
     return F.broadcast(table) if is_broadcastable(table) else table

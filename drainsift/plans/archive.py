@@ -11,7 +11,7 @@ from drainsift.plans.rates import derive_from_pairs, derive_from_samples
 from drainsift.sources import schemas
 from drainsift.sources.app_store import DEFAULT_BUCKETS, write_by_app
 from drainsift.sources.batch_table import BatchTable
-from drainsift.sources.records import read_pairs, read_rates, read_samples
+from drainsift.sources.records import read_rates, read_samples
 from drainsift.workspace import checkpoint
 
 # Where a rate can come from, the most trusted origin first.
@@ -55,7 +55,7 @@ def merge_rate_archive(
     """
     # The derived rates are computed once, although the merge and the quarantine both read them.
     candidates = {
-        "pairs": checkpoint(derive_from_pairs(read_pairs(spark, pairs), registrations)),
+        "pairs": checkpoint(derive_from_pairs(spark, pairs, registrations)),
         "samples": checkpoint(derive_from_samples(spark, samples, registrations)),
     }
     if not BatchTable(spark, f"{output}/rates").batches:

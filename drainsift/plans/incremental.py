@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainsift.functions.times import day_of, midnight, week_of
-from drainsift.operators.lookup import is_broadcastable
+from drainsift.operators.lookup import narrowed_to
 from drainsift.operators.pairing import rates_of_pairs, registered_pairs
 from drainsift.operators.records import android_only
-from drainsift.session import fits_one_task
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.records import read_registrations, read_samples
 from drainsift.workspace import checkpoint
@@ -43,28 +42,11 @@ class IncrementalRates:
             arrived, weeks = self._samples.read_batch(batch), self._samples.partitions_of_batch(batch)
             context, end_candidates = self._samples.read(weeks), arrived
             if self._week_ends.batches:
-                elsewhere = self._week_ends.read(self._week_ends.partitions - weeks)
-                context = _narrowed_to_devices(context.unionByName(elsewhere), arrived)
+                context = context.unionByName(self._week_ends.read(self._week_ends.partitions - weeks))
                 end_candidates = arrived.unionByName(self._week_ends.read(weeks))
             self._week_ends.append(batch, _week_ends(end_candidates), dropping=weeks)
-            self._upsert(batch, self._changed_pairs(batch, context))
-
-    def _changed_pairs(self, batch: str, context: DataFrame) -> DataFrame:
-        """The pairs with a sample of the batch. Other pairs of the context may span samples that it lacks."""
-        first, second = F.col("s1"), F.col("s2")
-        bookkeeping = ["received_at", "batch", "sample_week"]
-        return checkpoint(
-            registered_pairs(context, self._registrations)
-            .where((first["batch"] == batch) | (second["batch"] == batch))
-            .withColumns(
-                {
-                    "s1": first.dropFields(*bookkeeping),
-                    "s2": second.dropFields(*bookkeeping),
-                    "batch_week": week_of(F.greatest(first["received_at"], second["received_at"])),
-                    "end_day": day_of(second["sample_time"]),
-                }
-            )
-        )
+            context, registrations = narrowed_to(arrived.select("uuid"), context, self._registrations)
+            self._upsert(batch, _changed_pairs(batch, context, registrations))
 
     def _upsert(self, batch: str, pairs: DataFrame) -> None:
         """Withdraw the rates that end where a changed pair ends, and add the rates of those pairs."""
@@ -93,14 +75,22 @@ def incremental_rates(spark: SparkSession, samples: str, registrations: str, out
     return table.rates.read()
 
 
-def _narrowed_to_devices(context: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Spare a small batch the shuffle of all other devices' samples. A large one concerns most devices anyway."""
-    if fits_one_task(context):
-        return context
-    devices = checkpoint(arrived.select("uuid").distinct())
-    if not is_broadcastable(devices):
-        return context
-    return context.join(F.broadcast(devices), "uuid", "left_semi").select(*context.columns)
+def _changed_pairs(batch: str, context: DataFrame, registrations: DataFrame) -> DataFrame:
+    """The pairs with a sample of the batch. Other pairs of the context may span samples that it lacks."""
+    first, second = F.col("s1"), F.col("s2")
+    bookkeeping = ["received_at", "batch", "sample_week"]
+    return checkpoint(
+        registered_pairs(context, registrations)
+        .where((first["batch"] == batch) | (second["batch"] == batch))
+        .withColumns(
+            {
+                "s1": first.dropFields(*bookkeeping),
+                "s2": second.dropFields(*bookkeeping),
+                "batch_week": week_of(F.greatest(first["received_at"], second["received_at"])),
+                "end_day": day_of(second["sample_time"]),
+            }
+        )
+    )
 
 
 def _week_ends(samples: DataFrame) -> DataFrame:

@@ -19,9 +19,10 @@ def derive_from_samples(spark: SparkSession, samples: str, registrations: str) -
     return rates_of_pairs(registered_pairs(android_samples(spark, samples), read_registrations(spark, registrations)))
 
 
-def derive_from_pairs(pairs: DataFrame, registrations: str) -> DataFrame:
-    """The rates of ``pairs``, not yet stored."""
-    return attach_registration(rates_of_pairs(pairs), read_registrations(pairs.sparkSession, registrations), "rate_id")
+def derive_from_pairs(spark: SparkSession, pairs: str, registrations: str) -> DataFrame:
+    """The rates of the pairs at a path, not yet stored."""
+    rates = rates_of_pairs(read_pairs(spark, pairs))
+    return attach_registration(rates, read_registrations(spark, registrations), "rate_id")
 
 
 def samples_to_pairs(spark: SparkSession, samples: str, output: str) -> DataFrame:
@@ -31,7 +32,7 @@ def samples_to_pairs(spark: SparkSession, samples: str, output: str) -> DataFram
 
 def pairs_to_rates(spark: SparkSession, pairs: str, registrations: str, output: str) -> DataFrame:
     """Store the drain rates of stored pairs, each with the registration in force at its end."""
-    return write_records(derive_from_pairs(read_pairs(spark, pairs), registrations), output)
+    return write_records(derive_from_pairs(spark, pairs, registrations), output)
 
 
 def samples_to_rates(spark: SparkSession, samples: str, registrations: str, output: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from drainsift.functions.readings import is_non_negative
 from drainsift.functions.times import day_of, duration
+from drainsift.operators.lookup import narrowed_to
+from drainsift.operators.pairing import rates_of_pairs
 from drainsift.operators.records import android_only, recent
+from drainsift.operators.registrations import attach_registration
 from drainsift.plans.incremental import IncrementalRates
-from drainsift.plans.rates import derive_from_pairs
 from drainsift.sources import schemas
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.records import read_registrations
@@ -45,9 +47,10 @@ def stream_pairs_to_rates(
     table = BatchTable(spark, output)
 
     def convert(batch: str, arrived: DataFrame) -> None:
-        table.append(batch, derive_from_pairs(arrived, registrations))
+        (relevant,) = narrowed_to(arrived.select("s2.uuid"), read_registrations(spark, registrations))
+        table.append(batch, attach_registration(arrived, relevant, "rate_id"))
 
-    return run_stream(spark, pairs, schemas.PAIR, convert, table, pace)
+    return run_stream(spark, pairs, schemas.PAIR, convert, table, pace, rates_of_pairs)
 
 
 def stream_recent_rates(spark: SparkSession, rates: str, output: str, days: int = 61, pace: Pace = Pace()) -> DataFrame:
