@@ -2,17 +2,23 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainsift.llm import sentence_pieces
+from drainsift.llm.decontamination import mark_leaks
 from drainsift.llm.html_extraction import extract_main_text, fit_weights
+from drainsift.llm.line_dedup import remove_repeated_lines
+from drainsift.llm.near_dedup import near_duplicate_classes
 from drainsift.llm.sharding import assign_shards
+from drainsift.llm.substring_dedup import remove_repeated_passages
 from drainsift.llm.token_counts import count_tokens
+from drainsift.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from drainsift.llm.vector_search import quantised, top_inner_products
 
 SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
+TOXIC_FROM = 0.7
 CONTEXT_TOKENS = 2048
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -28,6 +34,33 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """Whether a document is in the third whose labels no model may learn from. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of those of the documents that are labelled and not held out."""
+    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier line, exactly or nearly."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains passages of the benchmark, how many, and of how many items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return mark_leaks(docs.select("doc_id", "text"), benchmark).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "size(leaks) AS n_passages",
+        "size(array_distinct(leaks.item_id)) AS n_items",
+        "array_min(leaks.edits) AS fewest_edits",
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length, with weights learned from the pages that mark their article."""
     pages = read_table(spark, data_dir, "pages")
@@ -48,6 +81,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score and verdict of every document, and whether it was held out of training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document under merge dropout, each checked by decoding."""
     return sentence_pieces.encode(read_table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL))
@@ -76,7 +117,23 @@ QUALIFY rank <= 5
 """
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, what goes if 50-byte strings of earlier documents are removed, and a digest of what stays."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), length=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds the context length."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies: five-word shingles, weighted by their counts, from a similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
