@@ -84,10 +84,12 @@ def pruned_cube(
     counts: Sequence[str],
     deciding: Sequence[str],
     least: Column,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Sum the ``counts`` of ``cells`` for every non-empty set of their items, which is returned as sorted ``items``.
 
-    A set is kept if one of its ``deciding`` counts reaches ``least``, an expression over the ``by`` columns.
+    A set is kept if one of its ``deciding`` counts reaches ``least``, an expression over the ``by`` columns. The
+    sets are grown in so many ``partitions``, by default the shuffle partitions or the cores, whichever are more.
     """
     # Features with more labels go first, as they prune most. So free text leads, and what remains within a prefix is
     # bounded by the combinations of a few bins.
@@ -102,7 +104,7 @@ def pruned_cube(
         prefix += step.keys
         if step is steps[0] and step is not steps[-1]:
             # All later steps refine this prefix, so they run in these partitions without another shuffle.
-            cells = spread(cells, *prefix)
+            cells = spread(cells, *prefix, partitions=partitions)
         prefix_totals = [f"sum({count}) OVER (PARTITION BY {', '.join(prefix)})" for count in deciding]
         bounds = deciding if step is steps[-1] else prefix_totals
         cells = cells.withColumn("_best", F.expr(f"greatest({', '.join(bounds)}, 0)")).where(F.col("_best") >= least)

@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from drainsift.session import broadcast_bytes, fits_one_task
+from drainsift.session import broadcast_bytes, cluster_tasks, fits_one_task, task_rows
 from drainsift.workspace import checkpoint
 
+_HOT_KEYS_PER_TASK = 8
+
 
 class LookupTable:
     """A table with few rows per key, prepared for joins from far more rows.
 
     Column ``demand`` tells about how many rows ask for a key, and is the same in all rows of that key. A table that
     fits the broadcast limit is broadcast whole. Of a larger one, the keys in most demand are broadcast up to that
-    limit, and only the rows that ask for other keys are shuffled. Hot keys thus never meet in a task, and where demand
-    is as uneven as it is for apps, nearly all rows stay where they are.
+    limit, and only the rows that ask for other keys are shuffled. Where demand is as uneven as it is for apps, nearly
+    all rows thus stay where they are. The hot keys among the shuffled rows, in the table or not, are salted.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], demand: str):
@@ -32,15 +34,37 @@ class LookupTable:
             self._any_broadcast = True
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An ``inner``, ``left`` or ``left_semi`` join from ``rows``, which are read twice if the table is split."""
+        """An ``inner``, ``left`` or ``left_semi`` join from ``rows``, which are read thrice if the table is split."""
         if self._highest_shuffled is None:
             return rows.join(F.broadcast(self.rows), self._on, how)
         if not self._any_broadcast:
-            return rows.join(self.rows, self._on, how)
+            return _salted_join(rows, self.rows, self._on, how)
         head = F.broadcast(self.rows.where(self._level > self._highest_shuffled))
         tail = self.rows.where(self._level <= self._highest_shuffled)
         found = rows.join(head, self._on, "inner" if how == "left" else how)
-        return found.union(rows.join(head, self._on, "left_anti").join(tail, self._on, how))
+        return found.union(_salted_join(rows.join(head, self._on, "left_anti"), tail, self._on, how))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    """A shuffle join that first counts the keys of ``rows`` and deals the rows of the commonest out over many tasks.
+
+    A fixed number of keys per task is enough: any other key has a small part of one task's rows.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*on)
+    share, tasks = max(task_rows(spark) // _HOT_KEYS_PER_TASK, 1), cluster_tasks(spark)
+    counts = rows.groupBy(key.alias("_key")).count().where(F.col("count") > share)
+    hottest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS_PER_TASK * tasks)
+    hot = hottest.selectExpr("_key", f"least(ceil(count / {share}), {_HOT_KEYS_PER_TASK * tasks}) AS _salts").toArrow()
+    if not len(hot):
+        return rows.join(table, on, how)
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        counted = frame.withColumn("_key", key).join(F.broadcast(spark.createDataFrame(hot)), "_key", "left")
+        return counted.fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_key", "_salts")
+
+    # Rows may be equal, so only their numbers can part them. Stored once, they keep those numbers when tasks are redone.
+    dealt = checkpoint(salted(rows, F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_salts")))
+    return dealt.join(salted(table, F.expr("explode(sequence(0, _salts - 1))")), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], demand: str, how: str = "inner") -> DataFrame:

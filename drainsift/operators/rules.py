@@ -53,7 +53,13 @@ def qualifies(thresholds: Thresholds) -> Column:
     return frequent & (F.col("confidence") >= thresholds.min_confidence)
 
 
-def target_rules(baskets: DataFrame, features: FeatureSet, thresholds: Thresholds, by: Sequence[str] = ()) -> DataFrame:
+def target_rules(
+    baskets: DataFrame,
+    features: FeatureSet,
+    thresholds: Thresholds,
+    by: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
     """Each cohort's qualifying rules that predict the target from conditions, with the cohort's ``total``.
 
     The target is counted, not mined: every set of conditions carries one count per target label. That gives a rule's
@@ -63,8 +69,8 @@ def target_rules(baskets: DataFrame, features: FeatureSet, thresholds: Threshold
     cells = with_totals(baskets, by).withColumns(outcomes)
     if by:
         cells = cells.where(F.col("total") >= thresholds.min_baskets)
-    least = thresholds.least_count(F.col("total"))
-    itemsets = pruned_cube(cells, features.conditions, [*by, "total"], ["baskets", *outcomes], list(outcomes), least)
+    least, counts = thresholds.least_count(F.col("total")), ["baskets", *outcomes]
+    itemsets = pruned_cube(cells, features.conditions, [*by, "total"], counts, list(outcomes), least, partitions)
     return rules_from_outcomes(itemsets, features.target, thresholds, by)
 
 

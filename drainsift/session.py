@@ -56,14 +56,14 @@ def fair_share(spark: SparkSession, rows: int) -> int:
     return math.ceil(max(task_rows(spark), rows / cluster_tasks(spark)) / _SHARES_PER_TASK)
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores. For rows that are about to multiply, which Spark would pack by size."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+def spread(frame: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Partition by ``keys`` for all tasks. For rows that are about to multiply, which Spark would pack by size."""
+    return frame.repartition(partitions or cluster_tasks(frame.sparkSession), *keys)
 
 
 def fanned_out(frame: DataFrame) -> DataFrame:
     """Share an input that one task would read among all cores, before work that multiplies its rows."""
-    return spread(frame) if fits_one_task(frame) else frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if fits_one_task(frame) else frame
 
 
 def fits_one_task(frame: DataFrame) -> bool:
