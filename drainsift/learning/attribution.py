@@ -1,99 +1,21 @@
 """Each app's own effect on drain, apart from that of the apps that run beside it."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drainsift.functions.readings import app_set
-from drainsift.operators.lookup import lookup
-from drainsift.operators.records import per_app
-from drainsift.operators.usage import app_counts
-from drainsift.workspace import checkpoint
-
-_MOST_APPS_IN_VECTOR = 1 << 18
-_MOST_APPS_IN_ONE_PASS = 1024
-_LOSS_TOLERANCE = 1e-6
-_RESIDUAL_TOLERANCE = 1e-9
-_MAX_ITERATIONS = 1000
+from drainsift.learning.ridge import BLOCK_TERMS, fit_ridge
 
 
 def app_weights(
-    rates: DataFrame, min_records: int = 20, penalty: float = 10.0, most_in_vector: int = _MOST_APPS_IN_VECTOR
+    rates: DataFrame, min_records: int = 20, penalty: float = 10.0, block_terms: int = BLOCK_TERMS
 ) -> DataFrame:
     """Ridge regression of the log rate on the apps with ``min_records``: ``records``, ``weight`` and ``intercept``.
 
     The loss is the sum of squared errors plus ``penalty`` times the sum of squared weights, and ``exp(weight)`` is the
-    factor by which an app multiplies the drain. Spark ML holds all weights in one vector that every task receives, so
-    with more than ``most_in_vector`` apps the weights stay in a table instead.
+    factor by which an app multiplies the drain.
     """
-    usable = rates.where("rate > 0 AND rate <= 1").select(
-        "rate_id", app_set(F.col("apps")).alias("apps"), F.log("rate").alias("label")
-    )
-    apps = checkpoint(app_counts(usable).where(F.col("records") >= min_records))
-    size, mean, spread = usable.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    app_count = apps.count()
-    if not app_count or not spread:
-        return apps.withColumns({"weight": F.lit(0.0), "intercept": F.lit(mean).cast("double")})
-    if app_count <= most_in_vector:
-        # Spark ML averages the squared errors and divides its parameter by the label's standard deviation.
-        return _fit_in_vector(usable, apps, penalty * spread / size)
-    fitted = _fit_in_table(usable.withColumn("label", F.col("label") - mean), apps, penalty, size * spread**2)
-    return fitted.withColumn("intercept", F.col("intercept") + mean)
-
-
-def _fit_in_vector(usable: DataFrame, apps: DataFrame, regularisation: float) -> DataFrame:
-    known = apps.toArrow()
-    vectorizer = CountVectorizerModel.from_vocabulary(known["app"].to_pylist(), "apps", "features")
-    model = LinearRegression(
-        solver="normal" if len(known) <= _MOST_APPS_IN_ONE_PASS else "l-bfgs",
-        regParam=regularisation,
-        standardization=False,
-        tol=_LOSS_TOLERANCE,
-        maxIter=_MAX_ITERATIONS,
-    ).fit(vectorizer.transform(usable))
-    weights = apps.sparkSession.createDataFrame(known.append_column("weight", [model.coefficients.toArray()]))
-    return weights.withColumn("intercept", F.lit(model.intercept))
-
-
-def _fit_in_table(usable: DataFrame, apps: DataFrame, penalty: float, total_squares: float) -> DataFrame:
-    """Conjugate gradients on the normal equations, scaled by their diagonal, with one row per unknown.
-
-    A term is an app's name in an array; the empty array is the intercept, which is in every record and not penalised.
-    """
-    known = lookup(per_app(usable, "rate_id", "label"), apps, ["app"], "records", "left_semi")
-    intercepts = usable.selectExpr("rate_id", "label", "array()")
-    entries = checkpoint(known.selectExpr("rate_id", "label", "array(app) AS term").union(intercepts))
-    unknowns = checkpoint(
-        entries.groupBy("term")
-        .agg(F.count("*").alias("records"), F.sum("label").alias("residual"))
-        .withColumns({"penalty": F.size("term") * penalty, "weight": F.lit(0.0), "direction": F.lit(0.0)})
-    )
-    scaled = F.col("residual") / (F.col("records") + F.col("penalty"))
-    previous = float("inf")
-    for _ in range(_MAX_ITERATIONS):
-        remaining = unknowns.agg(F.sum(F.col("residual") * scaled)).first()[0]
-        if remaining <= _RESIDUAL_TOLERANCE * total_squares:
-            intercept = unknowns.where(F.size("term") == 0).first().weight
-            weights = unknowns.select(F.explode("term").alias("app"), "records", "weight")
-            return weights.withColumn("intercept", F.lit(intercept))
-        turned = unknowns.withColumn("direction", scaled + F.col("direction") * (remaining / previous))
-        pushed = checkpoint(_with_product(entries, turned))
-        step = remaining / pushed.agg(F.sum(F.col("direction") * F.col("product"))).first()[0]
-        moves = {
-            "weight": F.col("weight") + F.col("direction") * step,
-            "residual": F.col("residual") - F.col("product") * step,
-        }
-        unknowns, previous = pushed.withColumns(moves).drop("product"), remaining
-    raise RuntimeError(f"the weights did not settle within {_MAX_ITERATIONS} iterations")
-
-
-def _with_product(entries: DataFrame, unknowns: DataFrame) -> DataFrame:
-    """Add ``product``: the matrix of the normal equations times the ``direction`` of the unknowns."""
-    products = (
-        lookup(entries, unknowns.select("term", "records", "direction"), ["term"], "records")
-        .select("term", F.sum("direction").over(Window.partitionBy("rate_id")).alias("fitted"))
-        .groupBy("term")
-        .agg(F.sum("fitted").alias("product"))
-    )
-    return unknowns.join(products, "term").withColumn("product", F.expr("product + penalty * direction"))
+    usable = rates.where("rate > 0 AND rate <= 1")
+    examples = usable.select(app_set(F.col("apps")).alias("terms"), F.log("rate").alias("label"))
+    fit = fit_ridge(examples, penalty, min_records, block_terms)
+    return fit.weights.withColumnRenamed("term", "app").withColumn("intercept", F.lit(fit.intercept))

@@ -3,22 +3,19 @@
 import warnings
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainsift.functions.features import RATE, STANDARD_FEATURES, FeatureSet, TextFeature, items_of
 from drainsift.functions.readings import app_set
+from drainsift.learning.ridge import RidgeFit, fit_ridge
 from drainsift.operators.baskets import Cuts
 from drainsift.operators.cohort import Cohort
-from drainsift.sources.documents import load_cuts, save_cuts
+from drainsift.sources.documents import load_cuts, read_json, save_cuts, write_json
 from drainsift.sources.files import Files
 
 _CONDITION_BINS = 8
-_TERMS = 512
-_RIDGE = 0.002
+_PENALTY = 10.0
 
 _FEATURES = FeatureSet(
     RATE,
@@ -34,34 +31,30 @@ class DrainModel:
     """A log-linear model: every condition, app, device model and system version multiplies the drain by a factor.
 
     Readings enter by their bin, so outliers do no harm and a missing reading or an unseen name simply adds no term.
-    The commonest terms get a factor. Their number is fixed, so the fit solves the normal equations after a single pass
-    where an iterative one would read all records dozens of times.
+    Every term of the training records gets a factor, which is the nearer to 1 the fewer records speak for it.
 
     Without a single positive training rate there is no ``regression``, and the model expects no drain.
     """
 
     cuts: Cuts
-    regression: PipelineModel | None
+    regression: RidgeFit | None
 
     @classmethod
     def fit(cls, training: DataFrame) -> "DrainModel":
         """Fit the cuts on all flat ``training`` records, and the factors on those with a positive rate."""
         cohort = Cohort(training, _FEATURES)
-        examples = _with_terms(cohort).where(F.col("rate") > 0).select("terms", F.log("rate").alias("label"))
+        examples = cohort.labelled.where(F.col("rate") > 0).select(_terms().alias("terms"), F.log("rate").alias("label"))
         if examples.isEmpty():
             warnings.warn("no training record has a positive rate", stacklevel=2)
             return cls(cohort.cuts, None)
-        stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_TERMS, binary=True),
-            LinearRegression(solver="normal", regParam=_RIDGE, standardization=False),
-        ]
-        return cls(cohort.cuts, Pipeline(stages=stages).fit(examples))
+        return cls(cohort.cuts, fit_ridge(examples, _PENALTY))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DrainModel":
         """The model saved at ``path``."""
-        fitted = Files(spark, path).exists(f"{path}/regression")
-        regression = PipelineModel.read().session(spark).load(f"{path}/regression") if fitted else None
+        regression = None
+        if Files(spark, path).exists(f"{path}/intercept.json"):
+            regression = RidgeFit(spark.read.parquet(f"{path}/weights"), read_json(spark, f"{path}/intercept.json"))
         return cls(load_cuts(spark, f"{path}/cuts.json"), regression)
 
     @property
@@ -72,7 +65,8 @@ class DrainModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the cuts and the factors in a new folder."""
         if self.regression:
-            self.regression.save(f"{path}/regression")
+            self.regression.weights.write.parquet(f"{path}/weights")
+            write_json(spark, f"{path}/intercept.json", self.regression.intercept)
         save_cuts(spark, f"{path}/cuts.json", self.cuts)
 
     def score(self, records: DataFrame) -> DataFrame:
@@ -83,11 +77,11 @@ class DrainModel:
 
         expected = records.withColumn("expected_rate", F.lit(0.0))
         if self.regression:
-            scored = self.regression.transform(_with_terms(Cohort(records, _FEATURES, self.cuts)))
-            expected = scored.select(*records.columns, F.least(F.exp("prediction"), F.lit(1.0)).alias("expected_rate"))
+            scored = self.regression.with_fitted(Cohort(records, _FEATURES, self.cuts).labelled, _terms(), "log_rate")
+            expected = scored.select(*records.columns, F.least(F.exp("log_rate"), F.lit(1.0)).alias("expected_rate"))
         return expected.withColumns({"expected_quartile": quartile("expected_rate"), "quartile": quartile("rate")})
 
 
-def _with_terms(cohort: Cohort) -> DataFrame:
+def _terms() -> Column:
     apps = F.transform(app_set(F.col("apps")), lambda app: F.concat(F.lit("app="), app))
-    return cohort.labelled.withColumn("terms", F.concat(items_of(cohort.features.conditions), apps))
+    return F.concat(items_of(_FEATURES.conditions), apps)

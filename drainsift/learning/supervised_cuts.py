@@ -1,89 +1,139 @@
 """Bin cuts chosen to tell the most about the target, rather than to fill the bins evenly."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drainsift.functions import literals
 from drainsift.functions.features import NumericFeature
 from drainsift.functions.search import with_count_below
 from drainsift.operators.baskets import fit_cuts
 from drainsift.operators.cohort import Cohort
 from drainsift.operators.quantiles import DEFAULT_RANK_ERROR
 from drainsift.operators.rules import outcome_counts
+from drainsift.workspace import checkpoint
+
+_FIRST_BARS = 512
+_PARTS = 4
+
+
+class _Histogram(NamedTuple):
+    """One feature's bars in ascending order: the lowest and highest value of each, and its count of each label."""
 
-_GRID = 512
+    lows: np.ndarray
+    highs: np.ndarray
+    counts: np.ndarray
 
 
-def informative_cuts(cohort: Cohort, most_cuts: int = 3) -> DataFrame:
+def informative_cuts(cohort: Cohort, most_cuts: int = 3, share: float = 0.95, slack_bits: float = 0.005) -> DataFrame:
     """Per binned condition: ``n_values``, the cuts ``cut1``, ``cut2`` and so on, and the ``bits`` that they yield.
 
-    Spark reduces the records to a histogram of fixed size: the target's counts at each of some hundred quantiles and
-    between them. The best cuts over that histogram are then found exactly. As every bar between two quantiles holds a
-    tiny share of the records, they are as good as the best cuts overall to within thousandths of a bit.
+    The bits are proved to reach ``share`` of the most that any cuts give, or to come within ``slack_bits`` of it. Spark
+    reduces the records to a histogram, which gives the best cuts between its bars and a bound on all cuts inside them.
+    Bars that could hide too much are subdivided and counted again. A bar can only hide about as many bits as its share
+    of the records, so the number of bars depends on ``slack_bits`` and not on the data.
     """
     target = cohort.features.target
     features = [feature for feature in cohort.features.conditions if feature in cohort.features.binned]
     outcomes = outcome_counts(target)
-    records = cohort.labelled.where(F.col(target.label_column).isNotNull()).withColumn("baskets", F.lit(1))
-    bars = _histogram(records.withColumns(outcomes), features, list(outcomes)).collect()
-
-    rows = []
-    for feature in features:
-        own = sorted(bar for bar in bars if bar.feature == feature.name)
-        counts = np.array([[bar[outcome] for outcome in outcomes] for bar in own], dtype=float)
-        ends, bits = best_split(counts, most_cuts) if own else ([], 0.0)
-        cuts = {f"cut{number}": own[end].highest for number, end in enumerate(ends, 1)}
-        rows.append({"feature": feature.name, "n_values": int(counts.sum()), **cuts, "bits": bits})
+    labelled = cohort.labelled.where(F.col(target.label_column).isNotNull()).withColumn("baskets", F.lit(1))
+    readings = [f"{feature.binned_value_sql()} AS `{feature.name}`" for feature in features]
+    records = checkpoint(labelled.withColumns(outcomes).selectExpr(*outcomes, *readings))
+
+    even = fit_cuts(records, [NumericFeature(f.name, f.name, bins=_FIRST_BARS) for f in features], DEFAULT_RANK_ERROR)
+    grids = {name: np.unique(cuts) for name, cuts in even.items()}
+    rows = {feature.name: {"feature": feature.name, "n_values": 0, "bits": 0.0} for feature in features}
+    while grids:
+        for name, bars in _histograms(records, grids, list(outcomes)).items():
+            ends, bits = best_split(bars.counts, most_cuts)
+            doubtful = _doubtful_bars(bars, most_cuts, max(bits / share, bits + slack_bits))
+            if len(doubtful):
+                grids[name] = np.union1d(grids[name], _inner_edges(bars.lows[doubtful], bars.highs[doubtful]))
+            else:
+                del grids[name]
+                cuts = {f"cut{number}": bars.highs[end] for number, end in enumerate(ends, 1)}
+                rows[name] |= {"n_values": int(bars.counts.sum()), **cuts, "bits": bits}
     numbers = [(name, pa.float64()) for name in [*[f"cut{number + 1}" for number in range(most_cuts)], "bits"]]
     schema = pa.schema([("feature", pa.string()), ("n_values", pa.int64()), *numbers])
-    return records.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
+    return records.sparkSession.createDataFrame(pa.Table.from_pylist(list(rows.values()), schema))
 
 
 def best_split(counts: np.ndarray, most_cuts: int) -> tuple[list[int], float]:
-    """After which bars to cut a histogram of class counts for the most mutual information, and its bits.
+    """After which bars to cut a histogram of class counts for the most mutual information, and its bits."""
+    least, starts = _least_costs(counts, most_cuts, np.zeros(len(counts), bool))
+    gains = (least[0, -1] - least[:, -1]) / counts.sum()
+    used = int(np.argmax(gains >= gains.max() - 1e-12))
+    borders = [len(counts)]
+    for cuts in range(used, 0, -1):
+        borders.append(int(starts[cuts, borders[-1]]))
+    return [border - 1 for border in reversed(borders[1:])], float(gains[used])
+
+
+def _least_costs(counts: np.ndarray, most_cuts: int, droppable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By number of cuts and of leading bars: the fewest bits that tell their labels, and where the last bin starts.
 
-    A dynamic programme: the best way to split the first bars with one more cut extends a best way with one cut less.
+    A dynamic programme: a best split with one more cut extends a best split with one cut less. A cut may take the place
+    of a ``droppable`` bar, whose records then cost nothing.
     """
 
     def weighted_log(numbers: np.ndarray) -> np.ndarray:
         return numbers * np.log2(np.maximum(numbers, 1))
 
-    running = np.vstack([np.zeros(counts.shape[1]), counts.cumsum(axis=0)])
-    spans = running[None, :, :] - running[:, None, :]
-    cost = weighted_log(spans.sum(axis=2)) - weighted_log(spans).sum(axis=2)
-    cost[np.tril_indices(len(running))] = np.inf
+    running = np.vstack([np.zeros(counts.shape[1]), counts.cumsum(axis=0)]).T.copy()
+    least, starts = np.zeros((most_cuts + 1, len(counts) + 1)), np.zeros((most_cuts + 1, len(counts) + 1), int)
+    before_bin = np.zeros_like(least)
+    before_bin[0, 1:] = np.inf
+    for end in range(1, len(counts) + 1):
+        spans = running[:, end, None] - running[:, : end + 1]
+        before_bin[1:, end] = least[:-1, end - 1] if droppable[end - 1] else np.inf
+        costs = before_bin[:, : end + 1] + (weighted_log(spans.sum(axis=0)) - weighted_log(spans).sum(axis=0))
+        least[:, end], starts[:, end] = costs.min(axis=1), costs.argmin(axis=1)
+        before_bin[1:, end] = np.minimum(before_bin[1:, end], least[:-1, end])
+    return least, starts
 
-    least, starts = [cost[0]], []
-    for _ in range(most_cuts):
-        extended = least[-1][:, None] + cost
-        starts.append(extended.argmin(axis=0))
-        least.append(extended.min(axis=0))
-    gains = [(cost[0, -1] - whole[-1]) / counts.sum() for whole in least]
-    used = next(cuts for cuts, gain in enumerate(gains) if gain >= max(gains) - 1e-12)
 
-    borders = [len(counts)]
-    for start in reversed(starts[:used]):
-        borders.append(int(start[borders[-1]]))
-    return [border - 1 for border in reversed(borders[1:])], float(gains[used])
+def _doubtful_bars(bars: _Histogram, most_cuts: int, enough_bits: float) -> np.ndarray:
+    """The larger ones among the bars inside which a cut might be part of a split with more than ``enough_bits``.
 
-
-def _histogram(records: DataFrame, features: list[NumericFeature], counts: list[str]) -> DataFrame:
-    """Per ``feature`` and ascending ``bar``: the summed ``counts`` and the ``highest`` value."""
-    grids = fit_cuts(records, [feature.with_bins(_GRID) for feature in features], DEFAULT_RANK_ERROR)
-    cases = [
-        f"WHEN '{f.name}' THEN {literals.array(map(literals.number, sorted(set(grids.get(f.name, ())))), 'DOUBLE')}"
-        for f in features
-    ]
-    values = (
-        records.selectExpr(*counts, *[f"{feature.binned_value_sql()} AS `{feature.name}`" for feature in features])
-        .unpivot(counts, None, "feature", "value")
-        .where("value IS NOT NULL")
-        .selectExpr("*", f"CASE feature {' '.join(cases)} END AS grid")
-    )
-    return (
-        with_count_below(values, "below", F.col("grid"), F.col("value"), _GRID)
-        .groupBy("feature", F.expr("2 * below + int(get(grid, below) <=> value) AS bar"))
-        .agg(F.max("value").alias("highest"), *[F.sum(count).alias(count) for count in counts])
+    Leaving out records never makes labels dearer to tell, so a split that drops each cut bar bounds all cuts inside it.
+    """
+    mixed, sizes = bars.lows < bars.highs, bars.counts.sum(axis=1)
+    before, _ = _least_costs(bars.counts, most_cuts - 1, mixed)
+    after, _ = _least_costs(bars.counts[::-1], most_cuts - 1, mixed[::-1])
+    through = (before[:, :-1] + after[::-1, -2::-1]).min(axis=0)
+    doubtful = mixed & ((before[0, -1] - through) / sizes.sum() > enough_bits)
+    return np.flatnonzero(doubtful & (sizes * _PARTS > sizes[doubtful].max(initial=0)))
+
+
+def _inner_edges(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Edges that divide each range evenly by value, and one that halves its doubles, which ends any long tail soon."""
+
+    def in_order(bits: np.ndarray) -> np.ndarray:
+        return np.where(bits < 0, np.iinfo(np.int64).min - bits, bits)
+
+    first, last = in_order(lows.view(np.int64)), in_order(highs.view(np.int64))
+    middle = in_order((first >> 1) + (last >> 1) + (first & last & 1)).view(np.float64)
+    steps = np.arange(1, _PARTS)[:, None] / _PARTS
+    return np.append(middle, np.nan_to_num(lows) * (1 - steps) + np.nan_to_num(highs) * steps)
+
+
+def _histograms(records: DataFrame, grids: dict[str, np.ndarray], counts: list[str]) -> dict[str, _Histogram]:
+    """The bars that are not empty between each feature's right-closed edges, in one pass."""
+    cases = [f"WHEN '{name}' THEN CAST(split('{_spelled(grid)}', ' ') AS ARRAY<DOUBLE>)" for name, grid in grids.items()]
+    values = records.unpivot(counts, list(grids), "feature", "value").where("value IS NOT NULL")
+    values = values.selectExpr("*", f"CASE feature {' '.join(cases)} END AS grid")
+    bars = (
+        with_count_below(values, "bar", F.col("grid"), F.col("value"), max(map(len, grids.values())))
+        .groupBy("feature", "bar")
+        .agg(F.min("value"), F.max("value"), *map(F.sum, counts))
+        .collect()
     )
+    tables = {name: np.array([bar[2:] for bar in sorted(bars) if bar.feature == name], float) for name in grids}
+    return {name: _Histogram(table[:, 0], table[:, 1], table[:, 2:]) for name, table in tables.items()}
+
+
+def _spelled(grid: np.ndarray) -> str:
+    """Thousands of numbers as one text, which Spark parses far faster than as many literals."""
+    return " ".join(map(repr, grid.tolist()))

@@ -47,7 +47,7 @@ def rule_classifier_holdout(
 def drain_quartile_classifier(spark: SparkSession, rates: str, output: str, trained_until: str) -> DataFrame:
     """Fit and save a "model" of the drain quartile; store later records' "scores" and their evaluation.json."""
     earlier, later = _split(read_rates(spark, rates).where(is_plausible(F.col("rate"))), trained_until)
-    scored = _fitted_and_reloaded(earlier, f"{output}/model").score(later)
+    scored = _fitted_and_reloaded(earlier, f"{output}/model").score(later.drop("s1", "s2"))
     scores = scored.selectExpr("rate_id", "quartile AS actual", "expected_quartile AS predicted")
     scores = write_records(scores, f"{output}/scores")
     write_json(spark, f"{output}/{EVALUATION_FILE}", _classification_figures(scores))
@@ -61,7 +61,7 @@ def drain_rate_regression(spark: SparkSession, rates: str, output: str, trained_
     """
     earlier, later = _split(read_rates(spark, rates).where("rate > 0 AND rate <= 1"), trained_until)
     model = _fitted_and_reloaded(earlier, f"{output}/model")
-    scores = model.score(later).selectExpr("rate_id", "rate", "expected_rate AS predicted")
+    scores = model.score(later.drop("s1", "s2")).selectExpr("rate_id", "rate", "expected_rate AS predicted")
     scores = write_records(scores, f"{output}/scores")
 
     predictions = {"model": F.col("predicted"), "constant": F.lit(model.median_rate)}

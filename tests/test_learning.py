@@ -8,11 +8,15 @@ import math
 import numpy as np
 import pytest
 
-from drainsift.functions.features import CPU, HIGH_DRAIN, RATE, items_of
+from drainsift.functions.features import CPU, HIGH_DRAIN, RATE, FeatureSet, NumericFeature, items_of
+from drainsift.learning import ridge
 from drainsift.learning.attribution import app_weights
 from drainsift.learning.clusters import SHARES, cluster_profiles
 from drainsift.learning.diagnosis_trees import diagnosis_trees
+from drainsift.learning.drain_model import DrainModel
 from drainsift.learning.supervised_cuts import best_split, informative_cuts
+from drainsift.operators.cohort import Cohort
+from drainsift.operators.records import flatten
 from drainsift.operators.usage import estimated_devices
 from drainsift.plans import models
 from drainsift.queries import sql_parts
@@ -116,11 +120,41 @@ def test_app_weights_minimise_the_loss(tables):
     assert_least_ridge_loss(tables.rates(), app_weights(tables.rates()).collect())
 
 
-@pytest.mark.parametrize("most_in_vector", [100, 0])
-def test_app_weights_with_twins_and_an_app_that_always_runs(spark, most_in_vector):
+@pytest.mark.parametrize("block_terms", [100, 3])
+def test_app_weights_with_twins_and_an_app_that_always_runs(spark, block_terms):
     lists = [["always", *["twin", "", None] * (n % 2), *["third"] * (n % 3 == 0), f"rare {n}"] for n in range(90)]
     rates = frame(spark, [rate(n, 0.001 * len(apps) + n / 1e5, apps) for n, apps in enumerate(lists)], schemas.RATE)
-    assert_least_ridge_loss(rates, app_weights(rates, most_in_vector=most_in_vector).collect())
+    assert_least_ridge_loss(rates, app_weights(rates, block_terms=block_terms).collect())
+
+
+def many_apps(spark):
+    """1,300 apps with effects of their own, in records that all have one id."""
+    return spark.range(12_000).selectExpr(
+        "0L AS rate_id",
+        "transform(sequence(1, 4), n -> string(pmod(xxhash64(id, n), if(n = 1, 10, 1300)))) AS apps",
+        "exp(aggregate(apps, -7D, (total, app) -> total + int(app) % 7 / 10) + id % 5 / 10) AS rate",
+    )
+
+
+def test_app_weights_of_over_a_thousand_apps(spark):
+    found = app_weights(many_apps(spark)).collect()
+    assert len(found) > 1024
+    assert_least_ridge_loss(many_apps(spark), found)
+
+
+def test_a_fit_that_has_not_settled_fails(spark, monkeypatch):
+    monkeypatch.setattr(ridge, "_STEPS_PER_BLOCK", 1)
+    monkeypatch.setattr(ridge, "_SWEEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        app_weights(many_apps(spark))
+
+
+def test_a_rare_draining_app_counts_beside_many_common_ones(spark):
+    rows = [rate(n, 0.001, [f"app {n % 600}"]) for n in range(30_000)] + [rate(0, 0.1, ["hog"])] * 40
+    model = DrainModel.fit(flatten(frame(spark, rows, schemas.RATE)))
+    asked = [rate(0, None, ["hog"]), rate(1, None, ["app 1"]), rate(2, None, ["unseen"])]
+    hog, *others = model.score(flatten(frame(spark, asked, schemas.RATE))).orderBy("rate_id").collect()
+    assert hog.expected_rate > 0.03 and [row.expected_rate for row in others] == pytest.approx([0.001] * 2, rel=0.05)
 
 
 def test_clusters_are_tight_and_their_centres_saved(spark, medium_dir, tables, tmp_path):
@@ -173,6 +207,29 @@ def test_supervised_cuts_come_close_to_the_best(tables):
         assert row.bits >= best_split(every_value, 3)[1] - 0.003
 
 
+def test_supervised_cuts_find_narrow_ranges_inside_the_first_bars(spark):
+    records = spark.range(51_200).selectExpr(
+        "id / 512 AS cpu", "if(id BETWEEN 150 AND 249 OR id >= 51150, 0.5D, 0.001D) AS rate"
+    )
+    (row,) = informative_cuts(Cohort(records, FeatureSet(RATE, (CPU,)))).collect()
+    pairs = [tuple(record) for record in records.collect()]
+    # Three cuts tell the labels apart entirely, so no split gives more than their entropy.
+    best = mutual_information([(label, label) for _, label in pairs])
+    assert bits_under([149 / 512, 249 / 512, 51149 / 512], pairs) == pytest.approx(best)
+    assert row.bits == pytest.approx(bits_under([row.cut1, row.cut2, row.cut3], pairs))
+    assert row.bits >= min(0.95 * best, best - 0.005)
+
+
+def test_supervised_cuts_without_slack_are_the_best_among_extreme_values(spark):
+    values = [-math.inf, -1e300, -5e-324, 0.0, 1.0, math.nextafter(1, 2), 1e300, math.inf]
+    pairs = [(value, float(number in (1, 2, 5))) for number, value in enumerate(values)]
+    pairs += [(2.0 + number, 0.0) for number in range(5000)]
+    features = FeatureSet(RATE, (NumericFeature("cpu", "cpu"),))
+    records = frame(spark, pairs, "cpu double, rate double")
+    (row,) = informative_cuts(Cohort(records, features), most_cuts=4, share=1, slack_bits=1e-9).collect()
+    assert row[2:6] == (-math.inf, -5e-324, 1.0, values[5])
+
+
 def test_trees_count_their_records_and_split_on_the_best_item(tables):
     nodes = diagnosis_trees(tables.rates(), min_share=0.2).collect()
     assert len({node.app for node in nodes}) > 2
