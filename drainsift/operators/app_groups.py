@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from drainsift.functions.readings import app_set
 from drainsift.operators.components import both_ways, connected_components
 from drainsift.operators.lookup import LookupTable, lookup
+from drainsift.session import spread
 from drainsift.workspace import checkpoint
 
 # A name looks for partners only in lists of at most this many times the mean length of its lists.
 _LONG_LIST_FACTOR = 4
+# So many names of a list look for their partners in one task.
+_NAMES_PER_SHARE = 64
 
 _PAIR = ["app", "n", "partner", "partner_n"]
 
 
-def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
+def linked_names(rates: DataFrame, min_records: int = 5, weight: str | None = None) -> DataFrame:
     """The pairs ``app`` and ``partner`` that share ``min_records`` records and half of all the records of either.
 
     This is an exact similarity join by filter and verification, which spares it counting all pairs of each list.
@@ -24,8 +27,10 @@ def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
     * A name skips its unusually long lists, which make up less than a quarter of its records. A partner shares half of
       its records, so it still shows in at least a quarter of them. Few names can, and only those become candidates.
     * The candidates alone are then counted in the skipped lists.
+
+    A row stands for ``weight`` records if that column is named.
     """
-    lists = _distinct_lists(rates, min_records)
+    lists = _with_members(_sightings(rates, weight), min_records)
     candidates = LookupTable(_candidates(lists), ["app"], "n")
     in_long_lists = lists.where("length > array_min(members.longest)").selectExpr(
         "list_id", "records", "length", "inline(members)"
@@ -43,23 +48,50 @@ def linked_names(rates: DataFrame, min_records: int = 5) -> DataFrame:
 
 
 def process_groups(rates: DataFrame, min_records: int = 5) -> DataFrame:
-    """Each linked ``app`` with its number of ``links``, and the name and size of the group that links connect it to."""
-    links = checkpoint(linked_names(rates, min_records))
-    members = connected_components(links).toDF("app", "group_name")
-    sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    degrees = both_ways(links).groupBy(F.col("node").alias("app")).agg(F.count("*").alias("links"))
-    sized = lookup(members, sizes, ["group_name"], "group_size")
-    return sized.join(degrees, "app").select("app", "group_name", "group_size", "links")
+    """Each linked ``app`` with its number of ``links``, and the name and size of the group that links connect it to.
+
+    Names that occur in exactly the same lists are twins: linked to each other, and to the same other names. Only the
+    first of them looks for partners, so the links among the thousands of processes of one bundle are never listed.
+    """
+    sightings = _sightings(rates)
+    names, twins = _twins(sightings, min_records)
+    firsts = lookup(sightings, twins.selectExpr("node AS app", "n"), ["app"], "n", "left_semi")
+    shortened = firsts.groupBy("list_id", "records").agg(F.collect_list("app").alias("apps"))
+    links = checkpoint(linked_names(shortened, min_records, "records"))
+
+    partners = lookup(both_ways(links), twins.selectExpr("node AS neighbour", "twins", "n"), ["neighbour"], "n")
+    linked = checkpoint(
+        twins.join(partners.groupBy("node").agg(F.sum("twins").alias("others")), "node", "left")
+        .join(connected_components(links), "node", "left")
+        .selectExpr("lists", "twins", "coalesce(component, node) AS group_name", "twins - 1 + nvl(others, 0) AS links")
+        .where("links > 0")
+    )
+    sizes = linked.groupBy("group_name").agg(F.sum("twins").alias("group_size"))
+    sized = lookup(linked, sizes, ["group_name"], "group_size")
+    return lookup(names, sized, ["lists"], "twins").select("app", "group_name", "group_size", "links")
+
 
+def _sightings(rates: DataFrame, weight: str | None = None) -> DataFrame:
+    """Each ``app`` of each distinct list, with that list's ``list_id``, ``records`` and ``length``."""
+    records = F.sum(weight) if weight else F.count("*")
+    lists = rates.groupBy(F.sort_array(app_set(F.col("apps"))).alias("apps")).agg(records.alias("records"))
+    lists = checkpoint(lists.withColumn("list_id", F.monotonically_increasing_id()))
+    return lists.selectExpr("list_id", "records", "size(apps) AS length", "explode(apps) AS app")
 
-def _distinct_lists(rates: DataFrame, min_records: int) -> DataFrame:
+
+def _twins(sightings: DataFrame, min_records: int) -> tuple[DataFrame, DataFrame]:
+    """Each common enough ``app`` with a 128-bit digest of its ``lists``, and per digest the first name and the count."""
+    digest = F.expr("concat_ws(' ', bit_xor(xxhash64(1, list_id)), bit_xor(xxhash64(2, list_id))) AS lists")
+    names = sightings.groupBy("app").agg(digest, F.sum("records").alias("n"))
+    names = checkpoint(names.where(F.col("n") >= min_records))
+    return names, checkpoint(names.groupBy("lists", "n").agg(F.min("app").alias("node"), F.count("*").alias("twins")))
+
+
+def _with_members(sightings: DataFrame, min_records: int) -> DataFrame:
     """Each distinct list with its ``records``, its ``length``, and its common enough ``members`` from the rarest up.
 
     A member tells the ``app``, the number ``n`` of its records, and the ``longest`` list that it does not skip.
     """
-    lists = rates.groupBy(F.sort_array(app_set(F.col("apps"))).alias("apps")).agg(F.count("*").alias("records"))
-    lists = checkpoint(lists.withColumn("list_id", F.monotonically_increasing_id()))
-    sightings = lists.selectExpr("list_id", "records", "size(apps) AS length", "explode(apps) AS app")
     longest = F.expr(f"{_LONG_LIST_FACTOR} * sum(records * length) / sum(records) AS longest")
     names = sightings.groupBy("app").agg(F.sum("records").alias("n"), longest).where(F.col("n") >= min_records)
     members = F.sort_array(F.collect_list(F.struct("n", "app", "longest"))).alias("members")
@@ -68,8 +100,15 @@ def _distinct_lists(rates: DataFrame, min_records: int) -> DataFrame:
 
 def _candidates(lists: DataFrame) -> DataFrame:
     """The pairs that would be linked if they also shared every record that the rarer name skips."""
+    own = f"slice(members, 1, {_NAMES_PER_SHARE})"
+    shares = (
+        lists.selectExpr("*", f"explode(sequence(1, size(members), {_NAMES_PER_SHARE})) AS start")
+        .withColumn("members", F.expr("slice(members, start, size(members))"))
+        .where(f"length <= array_max({own}.longest)")
+    )
     return (
-        lists.selectExpr("*", "posexplode(members) AS (place, member)")
+        spread(shares, "list_id", "start")
+        .selectExpr("*", f"posexplode({own}) AS (place, member)")
         .where("length <= member.longest")
         .selectExpr("member.*", "records", "explode(slice(members, place + 2, size(members))) AS commoner")
         .where("commoner.n <= 2 * n")

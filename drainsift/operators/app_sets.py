@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drainsift.functions import literals
+from drainsift.functions.readings import app_set
 from drainsift.operators import rules
 from drainsift.operators.cohort import Cohort
 from drainsift.operators.itemsets import Thresholds
-from drainsift.operators.lookup import is_broadcastable, lookup
-from drainsift.operators.records import per_app
+from drainsift.operators.lookup import lookup
 from drainsift.workspace import checkpoint
 
 
@@ -25,13 +24,17 @@ def frequent_sets(
     Lists are cut down to their frequent names and counted by distinct list. Sets then grow by one name per pass, and
     only from sets that proved frequent, so rare names add no combinations however long a list is.
     """
-    total = records.count()
     sums = [F.sum(count).alias(count) for count in counts]
+    whole = records.withColumns(dict(counts)).groupBy(F.sort_array(app_set(F.col("apps"))).alias("apps")).agg(*sums)
+    whole = checkpoint(whole.withColumn("list_id", F.monotonically_increasing_id()))
+    total = whole.agg(F.sum("baskets")).first()[0] or 0
     is_frequent = F.greatest(*deciding, F.lit(0)) >= thresholds.least_count(F.lit(total))
-    counted = records.withColumns(dict(counts)).select("rate_id", "apps", *counts)
 
-    names = checkpoint(per_app(counted, *counts).groupBy("app").agg(*sums).where(is_frequent))
-    lists = checkpoint(_with_only(counted, names).where(F.size("apps") > 1).groupBy("apps").agg(*sums))
+    sightings = whole.select("list_id", *counts, F.explode("apps").alias("app"))
+    names = checkpoint(sightings.groupBy("app").agg(*sums).where(is_frequent))
+    kept = lookup(sightings, names, ["app"], "baskets", "left_semi")
+    cut = kept.groupBy("list_id", *counts).agg(F.sort_array(F.collect_list("app")).alias("apps"))
+    lists = checkpoint(cut.where(F.size("apps") > 1).groupBy("apps").agg(*sums))
     growing = _extended(lists.selectExpr("CAST(array() AS ARRAY<STRING>) AS items", "apps AS rest", *counts))
 
     found = level = names.select(F.array("app").alias("items"), *counts)
@@ -66,20 +69,6 @@ def drain_rules(cohort: Cohort, thresholds: Thresholds = Thresholds(), largest:
     return rules.prune(rules.rules_from_outcomes(sets, target, thresholds))
 
 
-def _with_only(records: DataFrame, names: DataFrame) -> DataFrame:
-    """Cut each record's ``apps`` down to the sorted set of those among the frequent ``names``.
-
-    No more names can be frequent than the mean length of a list over the minimum support, so they nearly always fit in
-    the filter itself. If they do not, the lists are taken apart, joined and put together again.
-    """
-    if is_broadcastable(names):
-        known = ", ".join([*[literals.text(row.app) for row in names.collect()], literals.text(None)])
-        return records.withColumn("apps", F.expr(f"sort_array(array_distinct(filter(apps, app -> app IN ({known}))))"))
-    others = records.drop("apps").columns
-    kept = lookup(per_app(records, *others), names, ["app"], "baskets", "left_semi")
-    return kept.groupBy(*others).agg(F.sort_array(F.collect_list("app")).alias("apps"))
-
-
 def _extended(growing: DataFrame) -> DataFrame:
     """Move each name of ``rest`` in turn to ``items``; the names after it remain."""
     return growing.selectExpr("*", "posexplode(rest) AS (taken, app)").selectExpr(

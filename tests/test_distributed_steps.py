@@ -5,11 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from drainsift.operators.app_groups import linked_names
+from drainsift.operators.app_groups import linked_names, process_groups
+from drainsift.operators.app_sets import running_together
 from drainsift.operators.components import connected_components
 from drainsift.operators.lookup import lookup
 from drainsift.operators.ranking import number_rows
-from drainsift.session import BROADCAST_BYTES_SETTING
+from drainsift.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from tests.comparison import assert_same_rows
 from tests.telemetry import frame
 
@@ -17,6 +18,7 @@ from tests.telemetry import frame
 def session_with(spark, broadcast_bytes):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    session.conf.set(TASK_ROWS_SETTING, 500)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
@@ -40,6 +42,20 @@ def test_a_hot_key_stays_spread_when_the_table_is_too_large_to_broadcast(spark):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 700
 
 
+@pytest.mark.parametrize("broadcast_bytes, absent", [(500, "key = 0"), (0, "key = 0"), (0, "false")])
+def test_a_hot_key_stays_spread_when_it_is_absent_or_nothing_is_broadcast(spark, broadcast_bytes, absent):
+    rows, table = rows_and_table(session_with(spark, broadcast_bytes))
+    joined = lookup(rows.drop("id"), table.where(f"NOT {absent}"), ["key"], "demand", "left")
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1200
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_records_with_one_id_keep_their_own_app_sets(spark, broadcast_bytes):
+    rows = [(number, apps) for number in range(20) for apps in (["a", "b"], ["c", "d"])]
+    rates = frame(session_with(spark, broadcast_bytes), rows, "rate_id long, apps array<string>")
+    assert_same_rows(running_together(rates).collect(), [(["a", "b"], 20, 2.0), (["c", "d"], 20, 2.0)])
+
+
 def test_numbering_continues_across_partitions(spark):
     rows = session_with(spark, 0).range(1000, numPartitions=3)
     numbered = number_rows(rows, [F.desc("id")], "place")
@@ -61,3 +77,11 @@ def test_a_huge_list_counts_for_links_without_being_paired_up(spark):
     lists = [[name] for name in names for _ in range(5)] + [names + ["a", "b", "c"]] + [["a", "b"]] * 4 + [["c"]] * 4
     rates = frame(spark, [(apps,) for apps in lists], "apps array<string>")
     assert_same_rows(linked_names(rates).collect(), [("a", "b")])
+
+
+def test_names_that_always_run_together_are_linked_without_being_paired_up(spark):
+    names = [f"name {number:05d}" for number in range(12_000)]
+    lists = [names] * 5 + [["a", "b", "c"]] * 5 + [["c", "d"]] * 5 + [["e", "f"]] * 4 + [["g"]] * 9
+    groups = process_groups(frame(spark, [(apps,) for apps in lists], "apps array<string>"))
+    chain = [("a", "a", 4, 2), ("b", "a", 4, 2), ("c", "a", 4, 3), ("d", "a", 4, 1)]
+    assert_same_rows(groups.collect(), chain + [(name, names[0], 12_000, 11_999) for name in names])
