@@ -1,7 +1,8 @@
 """The mining steps put together, for one cohort of records or for many at once."""
 
+import contextlib
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,14 +68,12 @@ class Cohort:
         """The distinct baskets with their counts."""
         if self._cuts is not None or fits_one_task(self.records):
             return checkpoint(count_baskets(self.labelled, self.features))
-        # Fitting and labelling take three passes. With the cohort's readings cached, only one scans the archive.
-        features = self.features.with_plain_columns()
-        readings = self.records.selectExpr(*self.features.plain_columns()).persist()
-        try:
-            self._cuts = fit_cuts(readings, features.binned, self._rank_error)
-            return Cohort(readings, features, self._cuts).baskets
-        finally:
-            readings.unpersist()
+        with self._scanned_once() as cached:
+            return cached.baskets
+
+    def of_readings(self, readings: DataFrame) -> "Cohort":
+        """This cohort, read from a copy of its records that has the plain columns of its features."""
+        return Cohort(readings, self.features.with_plain_columns(), self._cuts, self._rank_error)
 
     def labelled_alike(self, records: DataFrame) -> "Cohort":
         """Other records under this cohort's cuts, so that items mean the same in both."""
@@ -89,13 +88,13 @@ class Cohort:
         """The frequent sets of items, with or without the target."""
         return checkpoint(frequent_itemsets(self.baskets, self.features, thresholds))
 
-    def qualifying_rules(self, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    def qualifying_rules(self, thresholds: Thresholds = Thresholds(), partitions: int | None = None) -> DataFrame:
         """The rules that predict the target and meet the thresholds, redundant ones included."""
-        return checkpoint(target_rules(self.baskets, self.features, thresholds))
+        return checkpoint(target_rules(self.baskets, self.features, thresholds, partitions=partitions))
 
-    def rules(self, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    def rules(self, thresholds: Thresholds = Thresholds(), partitions: int | None = None) -> DataFrame:
         """The qualifying rules that are not redundant."""
-        return prune(self.qualifying_rules(thresholds))
+        return prune(self.qualifying_rules(thresholds, partitions))
 
     def rules_by(self, name: str, group: Column, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """The pruned rules of each non-null ``group`` of records on its own, under the whole cohort's cuts."""
@@ -108,27 +107,48 @@ class Cohort:
         return checkpoint(count_baskets(grouped, self.features, [name]))
 
     def sample(self, size: int, seed: int, id_column: str = "rate_id") -> "Cohort":
-        """A uniform sample of about ``size`` records under this cohort's cuts; the same for any partitioning."""
-        share = size / max(self.records.count(), 1)
-        return self.labelled_alike(self.records.where(uniform_hash(seed, id_column) < share))
+        """The readings of about ``size`` uniformly drawn records under this cohort's cuts, for any partitioning."""
+        with self._scanned_once(id_column) as cached:
+            share = size / max(cached.records.count(), 1)
+            return cached.labelled_alike(checkpoint(cached.records.where(uniform_hash(seed, id_column) < share)))
+
+    @contextlib.contextmanager
+    def _scanned_once(self, *kept: str) -> Iterator["Cohort"]:
+        """This cohort, fitted, with only its readings and those cached, so that several passes share one scan."""
+        cached = self.of_readings(self.records.selectExpr(*kept, *self.features.plain_columns()).persist())
+        try:
+            self._cuts = cached.cuts
+            yield cached
+        finally:
+            cached.records.unpersist()
 
 
 class Cohorts:
-    """Many cohorts in one table, told apart by non-null ``by`` columns, each labelled with cuts of its own."""
+    """Many cohorts in one table, told apart by non-null ``by`` columns, each labelled with cuts of its own.
+
+    The cuts are fitted on the records unless ``cuts`` gives them, in the form of :func:`exact_cuts`.
+    """
 
     def __init__(
-        self, records: DataFrame, by: Sequence[str], features: FeatureSet = STANDARD_FEATURES, weight: str | None = None
+        self,
+        records: DataFrame,
+        by: Sequence[str],
+        features: FeatureSet = STANDARD_FEATURES,
+        weight: str | None = None,
+        cuts: DataFrame | None = None,
     ):
         self.records = records
         self.by = list(by)
         self.features = features
         self._weight = weight
+        self._cuts = cuts
 
     @functools.cached_property
     def cuts(self) -> DataFrame:
         """One row per cohort that has values, with a column of cuts for each binned feature."""
-        cuts = exact_cuts(self.records, self.features.binned, self.by, self._weight)
-        return checkpoint(cuts_side_by_side(cuts, self.features, self.by))
+        if self._cuts is None:
+            self._cuts = exact_cuts(self.records, self.features.binned, self.by, self._weight)
+        return checkpoint(cuts_side_by_side(self._cuts, self.features, self.by))
 
     @functools.cached_property
     def baskets(self) -> DataFrame:

@@ -54,6 +54,29 @@ def approximate_cuts(
     return _sketched_cuts(records, features, rank_error)
 
 
+def reweighted_cuts(records: DataFrame, features: Sequence[NumericFeature], weights: Sequence[str], name: str) -> DataFrame:
+    """:func:`exact_cuts` under each of the columns ``weights``, which column ``name`` numbers from 1.
+
+    The weights are summed side by side, so only the counts are repeated for each of them, not the records.
+    """
+    _require_cuts(features)
+    values, sums = _values(records, features, weights), [F.sum(weight).alias(weight) for weight in weights]
+    numbered = ", ".join(f"{number}, {weight}" for number, weight in enumerate(weights, 1))
+
+    def one_by_one(counts: DataFrame, *kept: str) -> DataFrame:
+        stacked = f"stack({len(weights)}, {numbered}) AS ({name}, _weight)"
+        return counts.selectExpr("feature", *kept, stacked).where("_weight > 0")
+
+    bucket = _leading_bits("value", _LEADING_BITS)
+    buckets = values.groupBy("feature", F.expr(bucket)).agg(F.expr("array(min(value), max(value)) AS ends"), *sums)
+    ends = one_by_one(buckets, "ends").selectExpr(name, "feature", "stack(2, ends[0], _weight, ends[1], 0L) AS (value, _weight)")
+    ranges = as_constant(_first_ranges(ends, [name, "feature"], features, bucket))
+    wanted = ranges.selectExpr("feature", f"{_leading_bits('low', _LEADING_BITS)} AS bucket")
+    inside = values.withColumn("bucket", F.expr(bucket)).join(F.broadcast(wanted), wanted.columns, "left_semi")
+    narrow = _narrowed(one_by_one(inside.groupBy("feature", "value").agg(*sums), "value"), [name], ranges, 0.0)
+    return narrow.selectExpr(name, "feature", "cut_no", "n_values", "low AS cut")
+
+
 def exact_medians(records: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
     """Columns ``by`` and ``name``: each group's value at rank ``ceil(n / 2)``, ignoring null and NaN."""
     return exact_cuts(records, [NumericFeature("median", column, bins=2)], by).selectExpr(*by, f"cut AS {name}")
@@ -102,14 +125,8 @@ def _bucketed_cuts(
     records: DataFrame, features: Sequence[NumericFeature], by: Sequence[str], weight: str | None, rank_error: float
 ) -> DataFrame:
     _require_cuts(features)
-    keys = [*by, "feature"]
-    readings = [f"{feature.binned_value_sql()} AS `{feature.name}`" for feature in features]
-    values = (
-        records.selectExpr(*by, f"CAST({weight or 1} AS BIGINT) AS _weight", *readings)
-        .unpivot([*by, "_weight"], None, "feature", "value")
-        .where("value IS NOT NULL")
-    )
-    if fits_one_task(records):
+    keys, values = [*by, "feature"], _values(records, features, [*by, f"CAST({weight or 1} AS BIGINT) AS _weight"])
+    if not rank_error and fits_one_task(records):
         ranges = _first_ranges(values, keys, features, bucket="value")
     else:
         bucket = _leading_bits("value", _LEADING_BITS_PER_GROUP if by else _LEADING_BITS)
@@ -117,6 +134,12 @@ def _bucketed_cuts(
     return ranges.selectExpr(*keys, "cut_no", "n_values", "low AS cut")
 
 
+def _values(records: DataFrame, features: Sequence[NumericFeature], kept: Sequence[str]) -> DataFrame:
+    """One row per record and ``feature`` with a ``value`` to bin, beside the ``kept`` expressions."""
+    readings = records.selectExpr(*kept, *[f"{feature.binned_value_sql()} AS `{feature.name}`" for feature in features])
+    return readings.unpivot(readings.columns[: len(kept)], None, "feature", "value").where("value IS NOT NULL")
+
+
 def _leading_bits(value: str, bits: int) -> str:
     """A bucket key that keeps the order of all doubles, whatever their magnitude: the value's leading bits.
 
@@ -156,7 +179,7 @@ def _first_ranges(values: DataFrame, keys: Sequence[str], features: Sequence[Num
 
 
 def _narrowed(values: DataFrame, by: Sequence[str], ranges: DataFrame, rank_error: float) -> DataFrame:
-    """Narrow each range to one value or to the allowed error. The records are read once more at most."""
+    """Narrow each range to one value or to the allowed error. Only the first round looks at all records."""
     keys = [*by, "feature"]
     target = [*keys, "cut_no"]
     limit = task_rows(values.sparkSession)
@@ -167,8 +190,9 @@ def _narrowed(values: DataFrame, by: Sequence[str], ranges: DataFrame, rank_erro
 
     ranges, on, demand = settle(ranges), keys, "n_values"
     while not (wanted := ranges.where(is_open)).isEmpty():
-        near = lookup(values, wanted, on, demand) if by else values.join(F.broadcast(wanted), on)
-        inside = near.where("value >= low AND value <= high")
+        # Settled ranges stay in the lookup table, so that the values of the large ones are dropped before any shuffle.
+        near = lookup(values, ranges, on, demand) if by else values.join(F.broadcast(wanted), on)
+        inside = near.where(is_open).where("value >= low AND value <= high")
         if not wanted.where(f"size > {limit}").isEmpty():
             inside = checkpoint(inside)
             values, on, demand = inside.select(*target, "value", "_weight"), target, "size"

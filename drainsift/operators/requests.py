@@ -1,6 +1,6 @@
 """Validating a queue of report requests and mining them all at once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drainsift.functions.features import STANDARD_FEATURES
@@ -9,13 +9,23 @@ from drainsift.operators.baskets import bins_by_legend
 from drainsift.operators.cohort import Cohorts
 from drainsift.operators.itemsets import Thresholds
 from drainsift.operators.lookup import lookup
-from drainsift.operators.records import app_cohorts
+from drainsift.operators.ranking import number_rows
+from drainsift.operators.records import app_cohorts, per_app
 from drainsift.operators.rules import qualifies, report_order
-from drainsift.operators.usage import app_counts
+from drainsift.sources.schemas import FLAT_SAMPLE
+from drainsift.workspace import checkpoint
 
 
 def resolve(requests: DataFrame, rates: DataFrame, defaults: Thresholds = Thresholds()) -> DataFrame:
-    """Each request with its ``status``, usable thresholds, ``left_out`` features and, if accepted, ``cohort_size``.
+    """The :func:`validated` requests, each with its ``cohort_size`` if it is accepted."""
+    resolved = validated(requests, defaults)
+    counts = _of_requested_apps(per_app(rates), resolved).groupBy("app").count()
+    size = F.when(F.col("status") == "accepted", F.coalesce("count", F.lit(0)))
+    return resolved.join(counts, "app", "left").select(*resolved.columns, size.alias("cohort_size"))
+
+
+def validated(requests: DataFrame, defaults: Thresholds = Thresholds()) -> DataFrame:
+    """Each request with its ``status``, usable thresholds and ``left_out`` features.
 
     An unreadable threshold takes its default, but a readable one outside 0..1 rejects the request.
     """
@@ -28,7 +38,7 @@ def resolve(requests: DataFrame, rates: DataFrame, defaults: Thresholds = Thresh
     )
     excluded = F.split(trimmed(F.coalesce("excluded_features", F.lit(""))), ",")
     conditions = F.lit([feature.name for feature in STANDARD_FEATURES.conditions])
-    resolved = requests.select(
+    return requests.select(
         "request_id",
         F.col("application_name").alias("app"),
         status.alias("status"),
@@ -37,21 +47,17 @@ def resolve(requests: DataFrame, rates: DataFrame, defaults: Thresholds = Thresh
         excluded.alias("excluded"),
         F.array_intersect(conditions, excluded).alias("left_out"),
     )
-    size = F.when(F.col("status") == "accepted", F.coalesce("records", F.lit(0)))
-    return resolved.join(app_counts(rates), "app", "left").select(*resolved.columns, size.alias("cohort_size"))
 
 
 def answer(accepted: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The report header of each accepted request, and its pruned rules with their ``place``.
 
-    Each app is mined once, at the lowest thresholds that any request asks of it and with all features. A request's
-    rules are a filter of those, so the queue costs the same passes over the rates as one request.
+    The rates are scanned once, for the readings of the requested apps. Each app is mined once, at the lowest thresholds
+    that any request asks of it and with all features, and a request's rules are a filter of those.
     """
-    wanted = accepted.groupBy("app", "cohort_size").agg(
-        F.min("min_support").alias("app_support"), F.min("min_confidence").alias("app_confidence")
-    )
-    records = lookup(app_cohorts(rates), wanted, ["app"], "cohort_size")
-    apps = Cohorts(records, ["app", "app_support", "app_confidence"])
+    lowest = [F.min("min_support").alias("app_support"), F.min("min_confidence").alias("app_confidence")]
+    records = _of_requested_apps(app_cohorts(rates).select("app", *FLAT_SAMPLE.names), accepted, *lowest)
+    apps = Cohorts(checkpoint(records), ["app", "app_support", "app_confidence"])
 
     def is_left_out(item: Column) -> Column:
         return F.array_contains("left_out", F.substring_index(item, "=", 1))
@@ -64,8 +70,11 @@ def answer(accepted: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]
         .join(accepted, "app")
         .where(qualifies(Thresholds(F.col("min_support"), F.col("min_confidence"))))
         .where(~F.exists("antecedents", is_left_out))
-        .withColumn("place", F.row_number().over(Window.partitionBy("request_id").orderBy(*report_order())))
+        .select("request_id", "antecedents", "consequent", "confidence")
     )
+    numbered = number_rows(checkpoint(rules), ["request_id", *report_order()], "place")
+    firsts = numbered.groupBy("request_id").agg(F.min("place").alias("first"), F.count("*").alias("rules"))
+    rules = lookup(numbered, firsts, ["request_id"], "rules").selectExpr(*rules.columns, "place - first + 1 AS place")
     headers = accepted.join(apps.cuts, "app", "left").select(
         "request_id",
         F.col("app").alias("applicationName"),
@@ -74,3 +83,9 @@ def answer(accepted: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]
         F.map_filter(bins_by_legend(apps.features), is_shown).alias("bins"),
     )
     return headers, rules
+
+
+def _of_requested_apps(sightings: DataFrame, requests: DataFrame, *figures: Column) -> DataFrame:
+    """The rows whose ``app`` is requested, with some aggregated ``figures`` of its requests."""
+    wanted = requests.groupBy("app").agg(F.count("*").alias("requests"), *figures)
+    return lookup(sightings, wanted, ["app"], "requests").drop("requests")

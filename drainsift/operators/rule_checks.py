@@ -5,7 +5,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drainsift.functions import literals
@@ -16,6 +16,7 @@ from drainsift.operators.baskets import count_baskets
 from drainsift.operators.cohort import Cohort, Cohorts
 from drainsift.operators.itemsets import Thresholds, with_totals
 from drainsift.operators.matching import RuleMatcher
+from drainsift.operators.quantiles import reweighted_cuts
 from drainsift.session import fanned_out
 from drainsift.workspace import checkpoint
 
@@ -162,10 +163,14 @@ def stability(cohort: Cohort, resamples: int, seed: int, thresholds: Thresholds
     """How often each rule returns when the devices are resampled and cuts, mining and pruning are all redone.
 
     This is a Poisson bootstrap over devices, since one device's records are not independent. All resamples are mined
-    in one run as weighted cohorts. The confidence figures cover the resamples in which the rule returned.
+    in one run as weighted cohorts, from one scan of the records. The confidence figures cover the resamples in which
+    the rule returned.
     """
+    features, draws = cohort.features.with_plain_columns(), _draws(resamples, seed)
+    readings = checkpoint(fanned_out(cohort.records.selectExpr("uuid", *cohort.features.plain_columns())))
+    cuts = reweighted_cuts(readings.withColumns(draws), features.binned, list(draws), "resample")
     returned = (
-        Cohorts(resampled_devices(cohort.records, resamples, seed), ["resample"], cohort.features, "draws")
+        Cohorts(resampled_devices(readings, resamples, seed), ["resample"], features, "draws", cuts)
         .rules(thresholds)
         .groupBy(*_RULE)
         .agg(
@@ -174,7 +179,7 @@ def stability(cohort: Cohort, resamples: int, seed: int, thresholds: Thresholds
             F.max("confidence").alias("highest_confidence"),
         )
     )
-    scored = cohort.rules(thresholds).join(returned, _RULE, "left").fillna(0, ["returned"])
+    scored = cohort.of_readings(readings).rules(thresholds).join(returned, _RULE, "left").fillna(0, ["returned"])
     return scored.selectExpr(
         *_RULE,
         "confidence",
@@ -188,14 +193,16 @@ def stability(cohort: Cohort, resamples: int, seed: int, thresholds: Thresholds
 
 def resampled_devices(flat: DataFrame, resamples: int, seed: int) -> DataFrame:
     """Each record once per ``resample`` that draws its device, with the Poisson-distributed number of ``draws``."""
+    draws = F.posexplode(F.array(*_draws(resamples, seed).values())).alias("resample", "draws")
+    return flat.select("*", draws).where("draws > 0").withColumn("resample", F.col("resample") + 1)
+
+
+def _draws(resamples: int, seed: int) -> dict[str, Column]:
+    """For each resample, how often it draws a record's device."""
     if resamples < 1:
         raise ValueError("at least one resample is needed")
-    cumulative = itertools.accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12))
-    cases = " ".join(f"WHEN _chance < {literals.number(share)} THEN {draws}" for draws, share in enumerate(cumulative))
-    return (
-        fanned_out(flat)
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("_chance", uniform_hash(seed, "resample", "uuid"))
-        .selectExpr("* EXCEPT (_chance)", f"CASE {cases} ELSE 12 END AS draws")
-        .where(F.col("draws") > 0)
-    )
+    cumulative = list(itertools.accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
+    chances = {f"_draws{number}": uniform_hash(seed, F.lit(number), "uuid") for number in range(1, resamples + 1)}
+    shares = F.expr(literals.array(map(literals.number, cumulative), "DOUBLE"))
+    ranks = {name: F.array_position(F.sort_array(F.array_append(shares, at)), at) for name, at in chances.items()}
+    return {name: rank - 1 for name, rank in ranks.items()}

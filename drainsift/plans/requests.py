@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drainsift.operators.requests import answer, resolve
+from drainsift.operators.requests import answer, validated
 from drainsift.sources import schemas
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.files import Files
@@ -18,7 +18,7 @@ def answer_mining_requests(spark: SparkSession, requests: str, rates: str, outpu
     A second run answers just the requests that have no complete report yet.
     """
     records, reports = read_rates(spark, rates), f"{output}/reports"
-    resolved = checkpoint(resolve(read_records(spark, requests, schemas.MINING_REQUEST), records))
+    resolved = checkpoint(validated(read_records(spark, requests, schemas.MINING_REQUEST)))
     rejected = resolved.where(F.col("status") != "accepted").select("request_id", F.col("status").alias("reason"))
     BatchTable(spark, f"{output}/rejected").replace("validated", rejected)
 

@@ -11,6 +11,9 @@ from drainsift.operators.rules import target_rules
 from drainsift.plans.rates import derive_from_samples
 from drainsift.queries.catalog import QUERIES
 from drainsift.queries.inputs import APP, Tables
+from drainsift.session import TASK_ROWS_SETTING
+from drainsift.sources import records
+from drainsift.sources.schemas import RATE
 
 
 @pytest.fixture
@@ -53,6 +56,35 @@ def test_the_cube_shuffles_only_in_its_first_step(spark, small_dir, plan_of):
     assert steps(plan).count("Exchange") == 2
 
 
+@pytest.mark.parametrize("partitions, expected", [(None, 2000), (10, 10)])
+def test_the_cube_follows_the_shuffle_partitions_or_its_parameter(spark, small_dir, plan_of, partitions, expected):
+    session = spark.newSession()
+    cohort = Tables(session, small_dir).app()
+    baskets = cohort.baskets
+    session.conf.set("spark.sql.shuffle.partitions", 2000)
+    plan = plan_of(target_rules(baskets, cohort.features, Thresholds(), partitions=partitions))
+    assert f", {expected}), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("name", ["answer_mining_requests", "rule_stability", "sampled_rule_preview"])
+def test_the_archive_is_scanned_once(spark, small_dir, monkeypatch, name):
+    session, seen, read = spark.newSession(), spark.sparkContext.accumulator(0), records.read_records
+    session.conf.set(TASK_ROWS_SETTING, 50)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def read_and_count(spark, path, schema):
+        rows = read(spark, path, schema)
+        return rows.mapInArrow(counting, schema) if schema == RATE else rows
+
+    size = Tables(session, small_dir).rates().count()
+    monkeypatch.setattr(records, "read_records", read_and_count)
+    assert QUERIES[name](session, small_dir).collect() and seen.value == size
+
+
 def test_top_apps_are_cut_before_their_shuffle(spark, small_dir, plan_of):
     assert steps(plan_of(QUERIES["top_apps_per_model"](spark, small_dir))).count("WindowGroupLimit") == 2
 

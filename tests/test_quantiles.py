@@ -99,3 +99,11 @@ def test_approximate_queries_keep_their_bound(strained, awkward_dir, query, reco
             assert row.n_values == len(ordered)
             assert_within_rank_error(ordered, row.cut, cut_no, bins, 0.0001)
     assert not found
+
+
+def test_approximate_cuts_do_not_depend_on_the_size_of_the_files(spark, strained):
+    def cuts(session):
+        values = session.range(30_000).selectExpr("id % 2 AS app", "1 + id / 7 AS x")
+        return sorted(approximate_cuts(values, [NumericFeature("x", "x")], ["app"], rank_error=0.05).collect())
+
+    assert cuts(spark) == cuts(strained)
