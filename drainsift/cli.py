@@ -15,7 +15,7 @@ from drainsift.streaming import rules as rule_streams
 from drainsift.streaming import summaries
 from drainsift.streaming.runner import Pace
 
-_CONVERTERS = {str: str, int: int, float: float, float | None: float}
+_CONVERTERS = {str: str, int: int, int | None: int, float: float, float | None: float}
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:

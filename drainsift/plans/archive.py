@@ -12,6 +12,7 @@ from drainsift.sources import schemas
 from drainsift.sources.app_store import DEFAULT_BUCKETS, write_by_app
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.records import read_rates, read_samples
+from drainsift.sources.stages import fingerprint
 from drainsift.workspace import checkpoint
 
 # Where a rate can come from, the most trusted origin first.
@@ -51,30 +52,32 @@ def merge_rate_archive(
 ) -> DataFrame:
     """Merge the rates of pairs and samples into the table "rates", which the first run starts as a copy of the archive.
 
-    One rate is kept per device and interval. Rates without a device or times go to the table "quarantine".
+    One rate is kept per device and interval. Rates without a device or times go to the table "quarantine". A later run
+    reads the archive only if it is another one or has changed.
     """
     # The derived rates are computed once, although the merge and the quarantine both read them.
     candidates = {
         "pairs": checkpoint(derive_from_pairs(spark, pairs, registrations)),
         "samples": checkpoint(derive_from_samples(spark, samples, registrations)),
     }
-    if not BatchTable(spark, f"{output}/rates").batches:
+    name = f"merge-{fingerprint(spark, [archive])}"
+    if not any(batch.startswith(name) for batch in BatchTable(spark, f"{output}/rates").batches):
         candidates["archive"] = read_rates(spark, archive)
-    return merge_rates(spark, candidates, output)
+    return merge_rates(spark, candidates, output, name)
 
 
-def merge_rates(spark: SparkSession, candidates: dict[str, DataFrame], output: str) -> DataFrame:
+def merge_rates(spark: SparkSession, candidates: dict[str, DataFrame], output: str, name: str = "merge") -> DataFrame:
     """Merge rates, given by origin, into the tables at ``output``. Only the weeks that they end in are rewritten."""
     tagged = [rates.withColumn("origin", F.lit(origin)) for origin, rates in candidates.items()]
     rates = functools.reduce(DataFrame.unionByName, tagged)
     is_placed = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in _INTERVAL))
 
     quarantine = BatchTable(spark, f"{output}/quarantine")
-    quarantine.merge(f"merge-{len(quarantine.batches)}", rates.where(~is_placed), lambda both: both.distinct())
+    quarantine.merge(f"{name}-{len(quarantine.batches)}", rates.where(~is_placed), lambda both: both.distinct())
 
     merged = BatchTable(spark, f"{output}/rates", "end_week")
     placed = rates.where(is_placed).withColumn("end_week", week_of(F.col("s2.sample_time")))
-    merged.merge(f"merge-{len(merged.batches)}", placed, _winners)
+    merged.merge(f"{name}-{len(merged.batches)}", placed, _winners)
     return merged.read()
 
 

@@ -1,52 +1,66 @@
 """Keeping a table of rates current while samples arrive late and out of order."""
 
-import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drainsift.functions.times import day_of, midnight, week_of
+from drainsift.functions.times import week_of
 from drainsift.operators.lookup import narrowed_to
 from drainsift.operators.pairing import rates_of_pairs, registered_pairs
 from drainsift.operators.records import android_only
+from drainsift.sources.app_store import bucket_of
 from drainsift.sources.batch_table import BatchTable
-from drainsift.sources.records import read_registrations, read_samples
-from drainsift.workspace import checkpoint
+from drainsift.sources.documents import read_json, write_json
+from drainsift.sources.files import Files
+from drainsift.sources.records import read_registrations, read_samples, write_records
+from drainsift.workspace import checkpoint, scratch_path
+
+DEFAULT_DEVICE_BUCKETS = 8
 
 
 class IncrementalRates:
     """The table ``rates`` under ``path``, which after each batch holds the rates of all samples received so far.
 
     A new sample changes only the pairs that it is part of, so what is needed are its two neighbours. They lie in its
-    own week, or they are their device's first or last sample of some other week. The table ``samples`` is divided by
-    week and the much smaller ``week_ends`` holds those first and last samples, so a batch reads the weeks that it
-    touches and not the whole history, however long a device has been silent.
+    own week, or they are their device's first or last sample of some other week, which the small table ``week_ends``
+    holds. All tables are divided into *cells*, one per week and bucket of devices. A batch reads the samples of its own
+    cells and the week ends of its own buckets, and rewrites only the cells in which it withdraws a rate.
+
+    The first run fixes the number of ``buckets``; choose it so that a cell is about one file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, registrations: DataFrame):
-        self.rates = BatchTable(spark, f"{path}/rates", "end_day")
-        self._samples = BatchTable(spark, f"{path}/samples", "sample_week", spread_by="sample_id")
-        self._week_ends = BatchTable(spark, f"{path}/week_ends", "sample_week")
+    def __init__(self, spark: SparkSession, path: str, registrations: DataFrame, buckets: int = DEFAULT_DEVICE_BUCKETS):
+        self.rates = BatchTable(spark, f"{path}/rates", "cell")
+        self._samples = BatchTable(spark, f"{path}/samples", "cell")
+        self._week_ends = BatchTable(spark, f"{path}/week_ends", "cell")
         self._registrations = registrations
+        if not Files(spark, path).exists(layout := f"{path}/buckets.json"):
+            write_json(spark, layout, buckets)
+        self._buckets = read_json(spark, layout)
 
     def apply(self, batch: str, uploads: DataFrame) -> None:
         """Insert, update and delete rates for a batch of samples. A batch that was applied before changes nothing."""
         self._catch_up()
-        columns = {"batch": F.lit(batch), "sample_week": week_of(F.col("sample_time"))}
+        columns = {"batch": F.lit(batch), "cell": self._cell(F.col("uuid"), F.col("sample_time"))}
         self._samples.append(batch, android_only(uploads).withColumns(columns))
         self._catch_up()
 
+    def _cell(self, uuid: Column, time: Column) -> Column:
+        return F.unix_date(week_of(time)).cast("long") * self._buckets + bucket_of(uuid, self._buckets)
+
     def _catch_up(self) -> None:
         """Bring the rates up to the stored samples, which are one batch ahead at most, also after a stop."""
         for batch in set(self._samples.batches) - set(self.rates.batches):
-            arrived, weeks = self._samples.read_batch(batch), self._samples.partitions_of_batch(batch)
-            context, end_candidates = self._samples.read(weeks), arrived
+            arrived, cells = self._samples.read_batch(batch), self._samples.partitions_of_batch(batch)
+            context, end_candidates = self._samples.read(cells), arrived
             if self._week_ends.batches:
-                context = context.unionByName(self._week_ends.read(self._week_ends.partitions - weeks))
-                end_candidates = arrived.unionByName(self._week_ends.read(weeks))
-            self._week_ends.append(batch, _week_ends(end_candidates), dropping=weeks)
+                buckets = {int(cell) % self._buckets for cell in cells}
+                other_weeks = {cell for cell in self._week_ends.partitions - cells if int(cell) % self._buckets in buckets}
+                context = context.unionByName(self._week_ends.read(other_weeks))
+                end_candidates = arrived.unionByName(self._week_ends.read(cells))
+            self._week_ends.append(batch, _week_ends(end_candidates), dropping=cells)
             context, registrations = narrowed_to(arrived.select("uuid"), context, self._registrations)
-            self._upsert(batch, _changed_pairs(batch, context, registrations))
+            pairs = _changed_pairs(batch, context, registrations)
+            self._upsert(batch, pairs.withColumn("cell", self._cell(F.col("s2.uuid"), F.col("s2.sample_time"))))
 
     def _upsert(self, batch: str, pairs: DataFrame) -> None:
         """Withdraw the rates that end where a changed pair ends, and add the rates of those pairs."""
@@ -59,26 +73,32 @@ class IncrementalRates:
         self.rates.append(batch, rates, dropping=outdated)
 
 
-def incremental_rates(spark: SparkSession, samples: str, registrations: str, output: str) -> DataFrame:
+def incremental_rates(
+    spark: SparkSession, samples: str, registrations: str, output: str, buckets: int = DEFAULT_DEVICE_BUCKETS
+) -> DataFrame:
     """Apply the samples to the table "rates" one week of arrival at a time, skipping the weeks already done.
 
-    A batch is named by its week and size, so a week that has grown since the last run is applied again.
+    A batch is named by its week and size, so a week that has grown since the last run is applied again. The samples
+    are scanned twice however many weeks there are: to count them, and to set the pending weeks aside one by one.
     """
-    uploads, received = read_samples(spark, samples), F.col("received_at")
-    table = IncrementalRates(spark, output, read_registrations(spark, registrations))
-    weeks = sorted(uploads.groupBy(week_of(received)).count().collect())
-    for monday, size in weeks:
-        start, end = (midnight(day.isoformat()) for day in (monday, monday + datetime.timedelta(weeks=1)))
-        table.apply(f"{monday}-with-{size}", uploads.where((received >= start) & (received < end)))
+    uploads = read_samples(spark, samples).withColumn("week", week_of(F.col("received_at")))
+    table = IncrementalRates(spark, output, read_registrations(spark, registrations), buckets)
+    batches = {monday: f"{monday}-with-{size}" for monday, size in sorted(uploads.groupBy("week").count().collect())}
+    if pending := [monday for monday, batch in batches.items() if batch not in table.rates.batches]:
+        folder = scratch_path(spark, "arrivals")
+        weeks = write_records(android_only(uploads).where(F.col("week").isin(pending)), folder, ["week"])
+        for monday in pending:
+            table.apply(batches[monday], weeks.where(F.col("week") == monday).drop("week"))
+        Files(spark, folder).discard(folder)
     if not table.rates.batches:
-        table.apply("empty", uploads)
+        table.apply("empty", uploads.drop("week"))
     return table.rates.read()
 
 
 def _changed_pairs(batch: str, context: DataFrame, registrations: DataFrame) -> DataFrame:
     """The pairs with a sample of the batch. Other pairs of the context may span samples that it lacks."""
     first, second = F.col("s1"), F.col("s2")
-    bookkeeping = ["received_at", "batch", "sample_week"]
+    bookkeeping = ["received_at", "batch", "cell"]
     return checkpoint(
         registered_pairs(context, registrations)
         .where((first["batch"] == batch) | (second["batch"] == batch))
@@ -87,7 +107,6 @@ def _changed_pairs(batch: str, context: DataFrame, registrations: DataFrame) ->
                 "s1": first.dropFields(*bookkeeping),
                 "s2": second.dropFields(*bookkeeping),
                 "batch_week": week_of(F.greatest(first["received_at"], second["received_at"])),
-                "end_day": day_of(second["sample_time"]),
             }
         )
     )
@@ -97,4 +116,4 @@ def _week_ends(samples: DataFrame) -> DataFrame:
     """Each device's first and last sample of each week."""
     sample, order = F.struct("*"), F.struct("sample_time", "sample_id")
     ends = F.array_distinct(F.array(F.min_by(sample, order), F.max_by(sample, order)))
-    return samples.groupBy("uuid", "sample_week").agg(ends.alias("ends")).select(F.inline("ends"))
+    return samples.groupBy("uuid", "cell").agg(ends.alias("ends")).select(F.inline("ends"))

@@ -15,12 +15,12 @@ from drainsift.operators.records import app_cohorts, recent
 from drainsift.operators.rules import ranked
 from drainsift.operators.usage import app_counts
 from drainsift.plans.rates import android_samples, derive_from_samples
-from drainsift.plans.text import load_text_samples
-from drainsift.sources.app_store import DEFAULT_BUCKETS, write_by_app
-from drainsift.sources.batch_table import BatchTable
+from drainsift.plans.text import staged_text_samples
+from drainsift.sources.app_store import DEFAULT_BUCKETS, is_app_store, read_by_app, write_by_app
 from drainsift.sources.documents import load_cuts, save_cuts
 from drainsift.sources.records import read_rates, write_records
 from drainsift.sources.reports import write_rule_report
+from drainsift.sources.stages import fingerprint, stage
 
 REPORT_FILE = "report.json"
 
@@ -35,16 +35,22 @@ def mine_app_rules(
     excluded: str = "",
     rank_error: float | None = None,
     extra_features: Sequence[Feature] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Write report.json: the conditions that predict the drain quartile while an app runs, without redundant rules.
 
-    Features named in the comma-separated exclusion list are left out. Cuts are exact unless a rank error is given.
+    The rates are a table of rates, or the output of app_cohort_store, of which only the app's bucket is read. Features
+    named in the comma-separated exclusion list are left out. Cuts are exact unless a rank error is given. Rules are
+    mined in so many partitions, by default the shuffle partitions.
     """
     if app is None:
         raise ValueError("an app name is required")
     features = STANDARD_FEATURES.extended(extra_features).excluding(excluded)
-    cohort = Cohort.of_app(read_rates(spark, rates), app, features, rank_error=rank_error)
-    return report_rules(cohort, Thresholds(min_support, min_confidence), output, app)
+    if is_app_store(spark, rates):
+        cohort = Cohort(read_by_app(spark, rates, app), features, rank_error=rank_error)
+    else:
+        cohort = Cohort.of_app(read_rates(spark, rates), app, features, rank_error=rank_error)
+    return report_rules(cohort, Thresholds(min_support, min_confidence), output, app, partitions=partitions)
 
 
 def mine_text_rules(
@@ -57,18 +63,28 @@ def mine_text_rules(
     separator: str = ";",
     strict: bool = False,
     source_format: str = "text",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Load delimited text and write report.json with all its drain rules, redundant ones included."""
+    """Load delimited text and write report.json with all its drain rules, redundant ones included.
+
+    A second run into the same folder reuses the loaded samples if the text is the same, and replaces the report.
+    """
     thresholds = Thresholds(min_support, min_confidence)
-    samples = load_text_samples(spark, lines, output, separator, strict, source_format)
-    return report_rules(Cohort(samples, STANDARD_FEATURES.excluding(excluded)), thresholds, output, pruned=False)
+    samples = staged_text_samples(spark, lines, output, separator, strict, source_format)
+    cohort = Cohort(samples, STANDARD_FEATURES.excluding(excluded))
+    return report_rules(cohort, thresholds, output, pruned=False, partitions=partitions)
 
 
 def report_rules(
-    cohort: Cohort, thresholds: Thresholds, output: str, app: str | None = None, pruned: bool = True
+    cohort: Cohort,
+    thresholds: Thresholds,
+    output: str,
+    app: str | None = None,
+    pruned: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Mine ``cohort``, write its report into the folder ``output``, and return the rules with their ``place``."""
-    rules = ranked(cohort.rules(thresholds) if pruned else cohort.qualifying_rules(thresholds))
+    rules = ranked((cohort.rules if pruned else cohort.qualifying_rules)(thresholds, partitions))
     parameters = {
         "applicationName": app,
         "minSupport": float(thresholds.min_support),
@@ -92,13 +108,11 @@ def samples_to_rule_report(
 ) -> DataFrame:
     """Go from raw samples through the tables "rates" and "recent" to one app's report.json.
 
-    A table counts only once it is complete, so a second run reuses the finished stages and redoes the others.
+    A second run reuses the tables that are complete and were made from the same inputs, and redoes the others.
     """
-    rates, recent_slice = BatchTable(spark, f"{output}/rates"), BatchTable(spark, f"{output}/recent")
-    if not rates.batches:
-        rates.replace("derived", derive_from_samples(spark, samples, registrations))
-    if recent_slice.batches[-1:] != [f"after-{cutoff}"]:
-        recent_slice.replace(f"after-{cutoff}", recent(rates.read(), cutoff))
+    inputs = fingerprint(spark, [samples, registrations])
+    rates = stage(spark, f"{output}/rates", inputs, lambda: derive_from_samples(spark, samples, registrations))
+    stage(spark, f"{output}/recent", f"{inputs}-after-{cutoff}", lambda: recent(rates, cutoff))
     return mine_app_rules(spark, f"{output}/recent", output, app, min_support, min_confidence, excluded)
 
 
@@ -123,7 +137,7 @@ def mine_rules_per_app(
 def approx_cuts_per_app(
     spark: SparkSession, rates: str, output: str, rank_error: float = DEFAULT_RANK_ERROR, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Fit every app's cuts in one pass, within a relative rank error, and store them for lookup by app."""
+    """Fit every app's cuts in one run, within a relative rank error, and store them for lookup by app."""
     records = app_cohorts(read_rates(spark, rates))
     return write_by_app(approximate_cuts(records, STANDARD_FEATURES.binned, ["app"], rank_error), output, buckets)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from drainsift.operators.records import flatten, running
 from drainsift.sources import delimited
 from drainsift.sources.records import read_rates, write_records
+from drainsift.sources.stages import fingerprint, stage
 
 
 def load_text_samples(
@@ -28,6 +29,23 @@ def load_text_samples(
     return write_records(delimited.good_lines(parsed), f"{output}/samples")
 
 
+def staged_text_samples(
+    spark: SparkSession, lines: str, output: str, separator: str, strict: bool, source_format: str
+) -> DataFrame:
+    """Like :func:`load_text_samples`, but as stages that are only loaded again if the text or its format changed."""
+    parsed = delimited.parse_lines(delimited.read_lines(spark, lines, source_format), separator)
+    text = fingerprint(spark, [lines], separator, strict, source_format)
+
+    def set_aside() -> DataFrame:
+        if strict:
+            delimited.require_all_good(parsed)
+            return delimited.bad_lines(parsed).limit(0)
+        return delimited.bad_lines(parsed).hint("rebalance")
+
+    stage(spark, f"{output}/quarantine", text, set_aside)
+    return stage(spark, f"{output}/samples", text, lambda: delimited.good_lines(parsed))
+
+
 def export_flat_samples(spark: SparkSession, rates: str, output: str, app: str, separator: str = ";") -> DataFrame:
     """Write one app's finite rates as delimited "lines", and keep those the format cannot hold in "set_aside"."""
     flat = flatten(running(read_rates(spark, rates), app)).where(F.abs("rate") < float("inf"))

@@ -7,7 +7,7 @@ from drainsift.sources.records import read_rates
 from drainsift.sources.reports import read_counts_json, write_counts_json, write_counts_tsv
 
 COUNTS_FILE = "app_counts.json"
-STATS_FILE = "app_stats.tsv"
+STATS_FOLDER = "app_stats"
 
 
 def app_counts_report(spark: SparkSession, rates: str, output: str) -> DataFrame:
@@ -18,7 +18,7 @@ def app_counts_report(spark: SparkSession, rates: str, output: str) -> DataFrame
 
 
 def app_stats_report(spark: SparkSession, rates: str, output: str) -> DataFrame:
-    """Write app_stats.tsv, names and counts by descending name, into the output folder, replacing an earlier one."""
+    """Write names and counts by descending name as the ordered files app_stats/part-*.tsv, replacing earlier ones."""
     counts = by_descending_name(app_counts(read_rates(spark, rates)))
-    write_counts_tsv(counts, f"{output}/{STATS_FILE}")
+    write_counts_tsv(counts, f"{output}/{STATS_FOLDER}")
     return counts

@@ -49,8 +49,8 @@ SORT_APP_COUNTS_SQL = f"SELECT *, row_number() OVER (ORDER BY app DESC) AS place
 
 def sink_app_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app counts as read back from tab-separated lines."""
-    path = scratch_path(spark, "counts") + "/counts.tsv"
-    reports.write_counts_tsv(app_counts(spark, data_dir).orderBy(F.desc("app")), path)
+    path = scratch_path(spark, "counts")
+    reports.write_counts_tsv(app_counts(spark, data_dir).orderBy(F.desc("app")), path, escaped=True)
     return reports.read_counts_tsv(spark, path)
 
 

@@ -85,7 +85,7 @@ STREAM_HOURLY_DRAIN_SQL = sql.statement(
 def stream_current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's current model and system version."""
     source, output = Tables(spark, data_dir).registrations_path, scratch_path(spark, "devices")
-    return summaries.stream_current_registrations(spark, source, output).drop("device_bucket")
+    return summaries.stream_current_registrations(spark, source, output)
 
 
 STREAM_CURRENT_REGISTRATIONS_SQL = """

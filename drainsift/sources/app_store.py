@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from drainsift.sources.documents import read_json, write_json
+from drainsift.sources.files import Files
 
 DEFAULT_BUCKETS = 16
 
@@ -28,6 +29,11 @@ def write_by_app(rows: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) ->
     return read_by_app(rows.sparkSession, path)
 
 
+def is_app_store(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`write_by_app` made what lies at ``path``."""
+    return Files(spark, path).exists(f"{path}/_layout.json")
+
+
 def read_by_app(spark: SparkSession, path: str, app: str | None = None) -> DataFrame:
     """The stored rows of exactly ``app``, or all rows if none is named."""
     layout = read_json(spark, f"{path}/_layout.json")

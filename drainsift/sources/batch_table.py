@@ -1,14 +1,16 @@
 """A Parquet table that jobs change one named batch at a time, atomically and at most once.
 
 Overwriting Parquet partitions in place loses data when a job stops half way, and a replayed append doubles it. So
-every write goes to new folders, and a small log entry, written last, says which folders make up the table::
+every write goes to new folders, and a small log entry, written last, says which folders come and go::
 
     data/<partition column>=<value>/write_id=<unique>/part-*.parquet
     _log/<number>-<batch>.json
 
-There must be one writer at a time. A writer that finds the log changed behind its back fails.
+Now and then an entry lists all live folders, the more rarely the more there are, so the log grows only in proportion
+to the batches. There must be one writer at a time. A writer that finds the log changed behind its back fails.
 """
 
+import functools
 import json
 import uuid
 from collections.abc import Callable, Iterable
@@ -22,6 +24,7 @@ from drainsift.workspace import checkpoint
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITERS_PER_PARTITION = 8
+_LISTED_FOLDERS_PER_ENTRY = 16
 
 
 class BatchTable:
@@ -35,8 +38,12 @@ class BatchTable:
         entries = self._files.find(f"{path}/_log", "*.json")
         self.batches = [entry.removesuffix(".json").split("-", 1)[1] for entry in entries]
         self._state = {"partition_by": partition_by, "schema": None, "folders": {}}
+        changes = []
+        while entries and "folders" not in (entry := self._entry(len(entries) - 1 - len(changes))):
+            changes.append(entry)
         if entries:
-            self._state = self._entry(len(entries) - 1)
+            self._state = functools.reduce(self._changed, reversed(changes), entry)
+        self._entries_since_listing = len(changes)
         self._written_here: set[str] = set()
 
     @property
@@ -94,6 +101,21 @@ class BatchTable:
             rows = rows.unionByName(self.read(touched))
         self._commit(batch, combine(rows), touched)
 
+    def accumulate(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], fan_in: int) -> None:
+        """Add mergeable ``rows`` to a table whose partitions are tiers; ``combine`` of all rows is its content.
+
+        A batch is appended to tier 0. Once a tier would have ``fan_in`` writes, they are combined into one of the next
+        tier. So a row is rewritten logarithmically often, and a reader combines logarithmically many writes.
+        """
+        if fan_in < 2:
+            raise ValueError("at least two writes must be combined at a time")
+        full = []
+        while len(self._folders([str(len(full))])) >= fan_in - 1:
+            full.append(str(len(full)))
+        tier = self._state["partition_by"]
+        rows = rows.unionByName(self.read(full).drop(tier)) if full else rows
+        self.append(batch, combine(rows).withColumn(tier, F.lit(len(full))), dropping=full)
+
     def compact(self, partitions: Iterable[str]) -> None:
         """Rewrite partitions that many small batches have fragmented. Their rows stay the same."""
         partitions = set(partitions)
@@ -107,6 +129,13 @@ class BatchTable:
     def _entry(self, number: int) -> dict:
         return json.loads(self._files.read_text(f"{self.path}/_log/{number:010d}-{self.batches[number]}.json"))
 
+    def _changed(self, state: dict, entry: dict) -> dict:
+        dropped = set(entry["dropped"])
+        folders = {value: list(own) for value, own in state["folders"].items() if value not in dropped}
+        for folder in entry["written"]:
+            folders.setdefault(self._partition_of(folder), []).append(folder)
+        return {"partition_by": state["partition_by"], "schema": entry["schema"], "folders": folders}
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["schema"]).toNullable()
         paths = [f"{self.path}/data/{folder}" for folder in sorted(folders)]
@@ -115,8 +144,9 @@ class BatchTable:
             reader = reader.option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).selectExpr(*schema.names)
 
-    def _partition_of(self, folder: str) -> str:
-        return folder.split("/")[0].split("=")[1] if self._state["partition_by"] else ""
+    @staticmethod
+    def _partition_of(folder: str) -> str:
+        return folder.rpartition("/")[0].partition("=")[2]
 
     def _folders(self, partitions: Iterable[str]) -> set[str]:
         return {folder for partition in partitions for folder in self._state["folders"].get(partition, ())}
@@ -140,14 +170,16 @@ class BatchTable:
         writer.mode("append").parquet(f"{self.path}/data")
 
         written = self._find_written(write_id)
-        folders = {value: list(own) for value, own in self._state["folders"].items() if value not in dropped}
-        for folder in written:
-            folders.setdefault(self._partition_of(folder), []).append(folder)
-        state = {**self._state, "schema": rows.schema.jsonValue(), "folders": folders, "written": written}
+        entry = {"schema": rows.schema.jsonValue(), "written": written, "dropped": sorted(dropped)}
+        state = self._changed(self._state, entry)
+        self._entries_since_listing += 1
+        live = sum(map(len, state["folders"].values()))
+        if not self.batches or self._entries_since_listing * _LISTED_FOLDERS_PER_ENTRY >= live:
+            entry, self._entries_since_listing = entry | state, 0
         number = f"{len(self.batches):010d}"
         if self._files.find(f"{self.path}/_log", f"{number}-*.json"):
             raise RuntimeError(f"another job has changed the table at {self.path}")
-        self._files.write_text(f"{self.path}/_log/{number}-{batch}.json", json.dumps(state))
+        self._files.write_text(f"{self.path}/_log/{number}-{batch}.json", json.dumps(entry))
 
         # What this object wrote goes once two versions in a row have done without it, which spares running readers.
         previous, self._state = self._folders(self.partitions), state

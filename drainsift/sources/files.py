@@ -1,10 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import contextlib
+import itertools
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,19 @@ class Files:
         """Whether ``path`` is a single file."""
         return self._system.isFile(self._path(path))
 
+    def state(self, pattern: str) -> list[tuple[int, int, int]]:
+        """The files, bytes and time of last change of each file or folder that a path or glob pattern names."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        summaries = [(self._system.getContentSummary(status.getPath()), status) for status in found]
+        return [(held.getFileCount(), held.getLength(), status.getModificationTime()) for held, status in summaries]
+
+    def parquet_columns(self, uri: str) -> list[str]:
+        """The top-level columns of one Parquet file, from its footer and without running a job."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._path(self._jvm.java.net.URI(uri)), self._settings)
+        with contextlib.closing(parquet.ParquetFileReader.open(source)) as reader:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+
     def make_folder(self, path: str) -> None:
         """Create a folder unless it exists."""
         self._system.mkdirs(self._path(path))
@@ -48,8 +62,7 @@ class Files:
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, whole or not at all. Fails if it exists."""
         with self._staging(posixpath.dirname(path)) as folder:
-            with contextlib.closing(self._system.create(self._path(f"{folder}/draft"))) as stream:
-                stream.write(text.encode())
+            self._join([], f"{folder}/draft", text)
             self._move(f"{folder}/draft", path, replace=False)
 
     def write_document(self, path: str, lines: DataFrame, head: str = "", separator: str = "", tail: str = "") -> None:
@@ -61,26 +74,44 @@ class Files:
         """
         with self._staging(posixpath.dirname(path)) as folder:
             lines.select(F.concat(F.lit(separator), lines[0])).write.text(f"{folder}/parts", compression="none")
-            parts = sorted(self.find(f"{folder}/parts", "part-*"), key=lambda name: int(name.split("-")[1]))
-            with contextlib.closing(self._system.create(self._path(f"{folder}/draft"))) as document:
-                document.write(head.encode())
-                surplus = len(separator.encode())
-                for part in parts:
-                    with contextlib.closing(self._system.open(self._path(f"{folder}/parts/{part}"))) as stream:
-                        surplus -= len(stream.readNBytes(surplus))
-                        self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, document, _BUFFER_BYTES)
-                document.write(tail.encode())
+            self._join(self._parts(f"{folder}/parts", "part-*"), f"{folder}/draft", head, len(separator.encode()), tail)
             self._move(f"{folder}/draft", path, replace=True)
 
     def write_documents(self, folder: str, lines: DataFrame, suffix: str) -> None:
-        """Write one file per ``document`` number from its ``line`` texts by ``line_no``. Each file appears whole."""
+        """Write one file per ``document`` number from its ``line`` texts by ``line_no``. Each file appears whole.
+
+        Tasks sort and write even ranges of all lines. A document that several of them share is joined afterwards.
+        """
         with self._staging(folder) as staging:
-            in_order = lines.repartition("document").sortWithinPartitions("document", "line_no")
-            writer = in_order.select("document", "line").write.partitionBy("document").option("maxRecordsPerFile", 0)
-            writer.text(staging, compression="none")
-            for part in self.find(staging, "document=*/part-*"):
-                number = posixpath.dirname(part).removeprefix("document=")
-                self._move(f"{staging}/{part}", f"{folder}/{number}{suffix}", replace=True)
+            in_order = lines.repartitionByRange("document", "line_no").sortWithinPartitions("document", "line_no")
+            in_order.select("document", "line").write.partitionBy("document").text(staging, compression="none")
+            for document, group in itertools.groupby(self._parts(staging, "document=*/part-*"), posixpath.dirname):
+                whole, *others = group
+                if others:
+                    self._join([whole, *others], whole := f"{document}/draft")
+                self._move(whole, f"{folder}/{document.rpartition('=')[2]}{suffix}", replace=True)
+
+    def write_parts(self, folder: str, lines: DataFrame, suffix: str) -> None:
+        """Have tasks write the one text column of ``lines`` as files that, by name, hold the lines in their order.
+
+        The files are only renamed here. They replace the parts of an earlier call, of which any surplus is emptied. The
+        file ``_STATE`` says "replacing" during those renames and "complete" afterwards.
+        """
+        with self._staging(folder) as staging:
+
+            def put(name: str, text: str) -> None:
+                self._join([], f"{staging}/draft", text)
+                self._move(f"{staging}/draft", f"{folder}/{name}", replace=True)
+
+            lines.write.text(f"{staging}/parts", compression="none")
+            written = self._parts(f"{staging}/parts", "part-*")
+            parts = {f"part-{number:08d}{suffix}": part for number, part in enumerate(written)}
+            put("_STATE", "replacing")
+            for name, part in parts.items():
+                self._move(part, f"{folder}/{name}", replace=True)
+            for name in self.find(folder, f"part-{'[0-9]' * 8}{suffix}") - parts.keys():
+                put(name, "")
+            put("_STATE", "complete")
 
     def discard(self, own_folder: str) -> None:
         """Remove a uniquely named folder that the caller created in this run."""
@@ -95,6 +126,21 @@ class Files:
         finally:
             self.discard(folder)
 
+    def _parts(self, folder: str, pattern: str) -> list[str]:
+        """The files that Spark's tasks wrote, by folder and then in the order of the tasks."""
+        parts = [posixpath.split(f"{folder}/{part}") for part in self.find(folder, pattern)]
+        return [posixpath.join(*part) for part in sorted(parts, key=lambda part: (part[0], int(part[1].split("-")[1])))]
+
+    def _join(self, parts: Iterable[str], path: str, head: str = "", skipped: int = 0, tail: str = "") -> None:
+        """Stream ``parts``, without their first ``skipped`` bytes, into a new file between ``head`` and ``tail``."""
+        with contextlib.closing(self._system.create(self._path(path))) as document:
+            document.write(head.encode())
+            for part in parts:
+                with contextlib.closing(self._system.open(self._path(part))) as stream:
+                    skipped -= len(stream.readNBytes(skipped))
+                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, document, _BUFFER_BYTES)
+            document.write(tail.encode())
+
     def _move(self, source: str, target: str, replace: bool) -> None:
         source_path, target_path = (self._system.makeQualified(self._path(path)) for path in (source, target))
         if not self._system.exists(target_path):

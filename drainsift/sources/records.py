@@ -1,6 +1,7 @@
 """Reading and writing stored records. Schemas are always given, never inferred."""
 
 import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,19 @@ from drainsift.sources.files import Files, escape_glob
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The records in a Parquet file or folder, or in a table that an incremental job keeps."""
+    """The records in a Parquet file or folder, or in a table that an incremental job keeps.
+
+    Spark would read a missing column as null, and a wrong table would give empty results. So one file is checked.
+    """
     table = BatchTable(spark, path)
-    return table.read().select(*schema.names) if table.batches else spark.read.schema(schema).parquet(path)
+    if table.batches:
+        return table.read().select(*schema.names)
+    records = spark.read.schema(schema).parquet(path)
+    if len(files := records._jdf.inputFiles()):
+        present = {*Files(spark, path).parquet_columns(files[0]), *re.findall(r"/([^/=]+)=", files[0])}
+        if missing := [name for name in schema.names if name not in map(str.lower, present)]:
+            raise ValueError(f"the table at {path} lacks the columns {', '.join(missing)}")
+    return records
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:

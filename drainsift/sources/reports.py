@@ -67,21 +67,28 @@ def read_counts_json(spark: SparkSession, path: str) -> DataFrame:
     return counts.selectExpr("from_json(concat('[', app, ']'), 'array<string>')[0] AS app", "records")
 
 
-def write_counts_tsv(ordered_counts: DataFrame, path: str) -> None:
-    """Write headerless lines of ``app``, a tab and ``records``, in the given order. Names are not escaped."""
-    lines = ordered_counts.select(F.concat_ws("\t", "app", F.col("records").cast("string")))
-    Files(ordered_counts.sparkSession, path).write_document(path, lines)
+def write_counts_tsv(ordered_counts: DataFrame, folder: str, escaped: bool = False) -> None:
+    """Write headerless entries of ``app``, a tab, ``records`` and a line feed, in the given order, as ordered parts.
 
+    Names are verbatim, so one with a line feed spans lines. If ``escaped``, "%" and the line feed are written as "%25"
+    and "%0A", and each entry is one line.
+    """
+    name = F.expr(r"replace(replace(app, '%', '%25'), '\n', '%0A')") if escaped else F.col("app")
+    lines = ordered_counts.select(F.concat_ws("\t", name, F.col("records").cast("string")))
+    Files(ordered_counts.sparkSession, folder).write_parts(folder, lines, ".tsv")
 
-def read_counts_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of :func:`write_counts_tsv`. The count follows the last tab; a name with a line feed cannot be read."""
-    return _name_and_count(spark.read.text(path, lineSep="\n"), "\t")
+
+def read_counts_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries that :func:`write_counts_tsv` wrote ``escaped``. The count follows the last tab."""
+    counts = _name_and_count(spark.read.text(folder, lineSep="\n"), "\t")
+    return counts.withColumn("app", F.expr(r"replace(replace(app, '%0A', '\n'), '%25', '%')"))
 
 
 def _name_and_count(lines: DataFrame, separator: str) -> DataFrame:
     count = F.substring_index("value", separator, -1)
     app = F.left("value", F.length("value") - F.length(count) - 1)
-    return lines.select(app.alias("app"), count.try_cast("long").alias("records"))
+    records = F.coalesce(count.try_cast("long"), F.raise_error(F.concat(F.lit("a line without a count: "), "value")))
+    return lines.select(app.alias("app"), records.alias("records"))
 
 
 def _rules_head(columns: list[str]) -> Column:

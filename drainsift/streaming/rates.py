@@ -11,7 +11,7 @@ from drainsift.operators.lookup import narrowed_to
 from drainsift.operators.pairing import rates_of_pairs
 from drainsift.operators.records import android_only, recent
 from drainsift.operators.registrations import attach_registration
-from drainsift.plans.incremental import IncrementalRates
+from drainsift.plans.incremental import DEFAULT_DEVICE_BUCKETS, IncrementalRates
 from drainsift.sources import schemas
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.records import read_registrations
@@ -33,10 +33,15 @@ def stream_sample_ingest(spark: SparkSession, samples: str, output: str, pace: P
 
 
 def stream_samples_to_rates(
-    spark: SparkSession, samples: str, registrations: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    samples: str,
+    registrations: str,
+    output: str,
+    buckets: int = DEFAULT_DEVICE_BUCKETS,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the table "rates" current as samples arrive in any order; a late one replaces the rate that it splits."""
-    table = IncrementalRates(spark, output, read_registrations(spark, registrations))
+    table = IncrementalRates(spark, output, read_registrations(spark, registrations), buckets)
     return run_stream(spark, samples, schemas.UPLOAD, table.apply, table.rates, pace)
 
 

@@ -1,6 +1,8 @@
-"""Streams that keep summary tables. Each batch is aggregated on its own and then merged into the stored rows."""
+"""Streams that keep summary tables. Each batch is aggregated on its own and then combined with the stored rows.
 
-from collections.abc import Callable
+Any batch has apps and devices from all over their tables, so those tables take each batch's rows as they are, fold them
+together now and then, and combine the rest on reading. A batch thus costs what it brings, not what the table holds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,30 +13,31 @@ from drainsift.functions.times import hour_of, week_of
 from drainsift.operators.records import flatten, per_app
 from drainsift.operators.registrations import latest_per_device, placeable
 from drainsift.sources import schemas
-from drainsift.sources.app_store import DEFAULT_BUCKETS, bucket_of
 from drainsift.sources.batch_table import BatchTable
 from drainsift.streaming.runner import Pace, run_stream
 
+DEFAULT_FAN_IN = 8
+
 
 def stream_app_counts(
-    spark: SparkSession, rates: str, output: str, buckets: int = DEFAULT_BUCKETS, pace: Pace = Pace()
+    spark: SparkSession, rates: str, output: str, fan_in: int = DEFAULT_FAN_IN, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep a table of each app's records and its first and last sighting."""
-    table = BatchTable(spark, output, "app_bucket")
-
-    def combine(counts: DataFrame) -> DataFrame:
-        merged = counts.groupBy("app").agg(
-            F.sum("records").alias("records"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-        return merged.withColumn("app_bucket", bucket_of(F.col("app"), buckets))
+    """Keep a table of each app's records and its first and last sighting. Read it with read_app_counts."""
+    table = BatchTable(spark, output, "tier", spread_by="app")
 
     def sightings(records: DataFrame) -> DataFrame:
         seen = F.col("s2.sample_time")
         return per_app(records, F.lit(1).alias("records"), seen.alias("first_seen"), seen.alias("last_seen"))
 
-    return run_stream(spark, rates, schemas.RATE, _merging(table, combine), table, pace, sightings)
+    def add(batch: str, rows: DataFrame) -> None:
+        table.accumulate(batch, rows, _summed_counts, fan_in)
+
+    return _summed_counts(run_stream(spark, rates, schemas.RATE, add, table, pace, sightings))
+
+
+def read_app_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The table of :func:`stream_app_counts` as of its latest batch."""
+    return _summed_counts(BatchTable(spark, path).read())
 
 
 def stream_hourly_drain(spark: SparkSession, rates: str, output: str, pace: Pace = Pace()) -> DataFrame:
@@ -49,6 +52,9 @@ def stream_hourly_drain(spark: SparkSession, rates: str, output: str, pace: Pace
             {"mean_rate": F.col("rate_sum") / F.col("records"), "week_start": week_of(F.col("hour_start"))}
         )
 
+    def merge(batch: str, rows: DataFrame) -> None:
+        table.merge(batch, combine(rows), combine)
+
     def drains(records: DataFrame) -> DataFrame:
         usable = flatten(records).where(is_plausible(F.col("rate")) & F.col("end_time").isNotNull())
         return usable.select(
@@ -59,23 +65,35 @@ def stream_hourly_drain(spark: SparkSession, rates: str, output: str, pace: Pace
             F.col("rate").alias("max_rate"),
         )
 
-    return run_stream(spark, rates, schemas.RATE, _merging(table, combine), table, pace, drains)
+    return run_stream(spark, rates, schemas.RATE, merge, table, pace, drains)
 
 
 def stream_current_registrations(
-    spark: SparkSession, registrations: str, output: str, buckets: int = DEFAULT_BUCKETS, pace: Pace = Pace()
+    spark: SparkSession, registrations: str, output: str, fan_in: int = DEFAULT_FAN_IN, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep a table of each device's newest registration; an older one that arrives late never replaces it."""
-    table = BatchTable(spark, output, "device_bucket")
+    """Keep a table of each device's newest registration; an older one that arrives late never replaces it.
 
-    def combine(devices: DataFrame) -> DataFrame:
-        return latest_per_device(devices).withColumn("device_bucket", bucket_of(F.col("uuid"), buckets))
+    Read it with read_current_registrations.
+    """
+    table = BatchTable(spark, output, "tier", spread_by="uuid")
 
     def candidates(records: DataFrame) -> DataFrame:
         return placeable(records).withColumn("first_reg_time", F.col("reg_time"))
 
-    return run_stream(spark, registrations, schemas.REGISTRATION, _merging(table, combine), table, pace, candidates)
+    def upsert(batch: str, rows: DataFrame) -> None:
+        table.accumulate(batch, rows, latest_per_device, fan_in)
+
+    return latest_per_device(run_stream(spark, registrations, schemas.REGISTRATION, upsert, table, pace, candidates))
+
+
+def read_current_registrations(spark: SparkSession, path: str) -> DataFrame:
+    """The table of :func:`stream_current_registrations` as of its latest batch."""
+    return latest_per_device(BatchTable(spark, path).read())
 
 
-def _merging(table: BatchTable, combine: Callable[[DataFrame], DataFrame]) -> Callable[[str, DataFrame], None]:
-    return lambda batch, rows: table.merge(batch, combine(rows), combine)
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("app").agg(
+        F.sum("records").alias("records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )

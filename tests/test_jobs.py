@@ -60,7 +60,7 @@ def test_count_reports_keep_names_and_replace_only_their_own_file(spark, tmp_pat
     counts = {name: 1 if name else 2 for name in names}
     assert strict_json(tmp_path / "app_counts.json") == dict(members.collect()) == counts
     lines = [f"{name}\t{counts[name]}\n" for name in sorted(names, reverse=True)]
-    assert (tmp_path / "app_stats.tsv").read_text() == "".join(lines)
+    assert "".join(part.read_text() for part in sorted(tmp_path.glob("app_stats/part-*"))) == "".join(lines)
     assert (tmp_path / "old.parquet").exists()
 
 
@@ -121,8 +121,43 @@ def test_the_chain_reuses_finished_stages(spark, tables, tmp_path):
 
     with stopping_before("recent/_log"), pytest.raises(Stop):
         chain(tables.samples_path, "resumed")
-    resumed = chain(str(tmp_path / "no longer needed"), "resumed")
+    resumed = chain(tables.samples_path, "resumed")
+    assert len(BatchTable(spark, str(tmp_path / "resumed/rates")).batches) == 1
     assert resumed["rules"] and resumed == chain(tables.samples_path, "straight")
+    assert chain(write(tmp_path / "other.parquet", [sample(1)], schemas.UPLOAD), "resumed")["rules"] == []
+
+
+def test_text_is_mined_again_from_the_same_load_until_it_changes(spark, tmp_path):
+    def mined(support):
+        mining.mine_text_rules(spark, str(tmp_path / "lines.txt"), str(tmp_path / "out"), support, 0.5, "cpu,temp,screen")
+        return len(strict_json(tmp_path / "out/report.json")["rules"]), BatchTable(spark, str(tmp_path / "out/samples"))
+
+    (tmp_path / "lines.txt").write_text("0.1;1;1;9;4;9;lte;wifi;-9;9\n0.2;1;500;9;5;9;edge;mobile;-5;99\n")
+    (many, _), (none, samples) = mined(0.5), mined(1.0)
+    assert many and not none and len(samples.batches) == 1
+    (tmp_path / "lines.txt").write_text("0.1;1;1;9;4;9;lte;wifi;-9;9\n")
+    assert mined(1.0)[0] == 2**6 - 1
+
+
+def test_the_cohort_store_can_be_mined_and_a_wrong_table_cannot(spark, tables, tmp_path):
+    def mined(source):
+        mining.mine_app_rules(spark, source, str(tmp_path), APP, 0.05, 0.5)
+        return strict_json(tmp_path / "report.json")
+
+    archive.app_cohort_store(spark, tables.rates_path, str(tmp_path / "store"), RECENT_CUTOFF, buckets=2)
+    rates.recent_rates(spark, tables.rates_path, str(tmp_path / "recent"), RECENT_CUTOFF)
+    report = mined(str(tmp_path / "store"))
+    assert report["rules"] and report == mined(str(tmp_path / "recent"))
+    with pytest.raises(ValueError, match="lacks the columns rate_id, s1, s2, rate"):
+        mined(tables.samples_path)
+
+
+def test_another_archive_is_merged_in(spark, tmp_path):
+    others = {"pairs": schemas.PAIR, "samples": schemas.UPLOAD, "registrations": schemas.REGISTRATION}
+    empty = [write(tmp_path / f"{name}.parquet", [], schema) for name, schema in others.items()]
+    for number in (1, 2):
+        source = write(tmp_path / f"{number}.parquet", [rate(number, 0.1, time=at(number))], schemas.RATE)
+        assert archive.merge_rate_archive(spark, source, *empty, str(tmp_path / "merged")).count() == number
 
 
 def test_stores_by_app_give_what_mining_that_app_gives(spark, tables, tmp_path):
@@ -177,3 +212,16 @@ def test_weekly_batches_resume_after_a_stop_and_take_up_a_week_that_grew(spark,
     batches = BatchTable(spark, str(tmp_path / "rates")).batches
     assert run() == [(1, 2), (2, 3), (3, 4), (4, 6)]
     assert BatchTable(spark, str(tmp_path / "rates")).batches == batches
+
+
+def test_a_late_sample_reads_and_rewrites_a_small_part_of_the_state(spark, tables, tmp_path, monkeypatch):
+    table = incremental.IncrementalRates(spark, str(tmp_path), tables.registrations())
+    uploads = [sample(n, f"device {n % 40}", at(n // 40 * 86400), level=100 - n / 40) for n in range(40 * 28)]
+    table.apply("history", frame(spark, uploads, schemas.UPLOAD))
+    before, rates_before = set(tmp_path.rglob("*.parquet")), table.rates.read().count()
+
+    read, scan = set(), BatchTable._scan
+    monkeypatch.setattr(BatchTable, "_scan", lambda self, folders: read.update(folders) or scan(self, folders))
+    table.apply("late", frame(spark, [sample(9999, "device 3", at(10.5 * 86400))], schemas.UPLOAD))
+    assert len(before) == 3 * 4 * 8 and len(set(tmp_path.rglob("*.parquet")) - before) == 3 and len(read) == 7
+    assert table.rates.read().count() == rates_before + 1

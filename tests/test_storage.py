@@ -13,6 +13,7 @@ from drainsift.sources.app_store import read_by_app, write_by_app
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.documents import load_cuts, save_cuts
 from drainsift.sources.files import Files
+from drainsift.sources.reports import read_counts_tsv, write_counts_tsv
 from drainsift.workspace import CHECKPOINT_SETTING, scratch_path, shared_folder
 from tests.comparison import assert_same_rows
 from tests.failures import Stop, stopping_before
@@ -56,6 +57,25 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, tmp_path):
     assert_same_rows(table.read().collect(), [(MONDAY, number) for number in range(3)])
 
 
+def test_accumulating_rewrites_a_large_first_batch_rarely(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "tier")
+    table.accumulate("large", days(spark, *[(MONDAY + datetime.timedelta(n), 1) for n in range(500)]), summed, 3)
+    written = []
+    for number in range(10):
+        table.accumulate(f"small-{number}", days(spark, (MONDAY, 1)), summed, 3)
+        written.append(table.read_batch(f"small-{number}").count())
+    assert written == [1, 500, 1, 1, 1, 1, 1, 500, 1, 1]
+    assert summed(table.read()).where("n > 1").collect() == [(MONDAY, 11)]
+
+
+def test_most_log_entries_hold_only_their_change(spark, tmp_path):
+    BatchTable(spark, str(tmp_path), "n").append("many", days(spark, *[(MONDAY, n) for n in range(50)]))
+    for number in range(5):
+        BatchTable(spark, str(tmp_path)).append(f"few-{number}", days(spark, (TUESDAY, 0)), dropping=[str(number + 1)])
+    assert sum("folders" in json.loads(entry.read_text()) for entry in tmp_path.glob("_log/*.json")) == 2
+    assert sorted(row.n for row in BatchTable(spark, str(tmp_path)).read().collect()) == [0] * 6 + [*range(6, 50)]
+
+
 def test_an_unfinished_write_is_invisible(spark, tmp_path):
     BatchTable(spark, str(tmp_path)).append("one", days(spark, (MONDAY, 1)))
     with stopping_before("two.json"), pytest.raises(Stop):
@@ -115,6 +135,29 @@ def test_a_document_joins_its_parts_in_order(spark, tmp_path):
     assert not list(tmp_path.glob("_staging*"))
 
 
+def test_a_long_document_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lines = session.range(300).selectExpr("int(id > 3) AS document", "-id AS line_no", "string(id) AS line")
+    Files(session, str(tmp_path)).write_documents(str(tmp_path), lines, ".txt")
+    assert (tmp_path / "0.txt").read_text().split() == list("3210")
+    assert (tmp_path / "1.txt").read_text().split() == [str(number) for number in range(299, 3, -1)]
+
+
+def test_parts_keep_their_order_and_replace_earlier_ones(spark, tmp_path):
+    for size, tasks in [(300, 12), (7, 2)]:
+        Files(spark, str(tmp_path)).write_parts(str(tmp_path), spark.range(0, size, 1, tasks).selectExpr("string(id)"), "")
+        parts = [part.read_text() for part in sorted(tmp_path.glob("part-*"))]
+        assert sum(map(bool, parts)) == tasks and "".join(parts).split() == [str(number) for number in range(size)]
+        assert (tmp_path / "_STATE").read_text() == "complete"
+
+
+def test_escaped_counts_come_back_as_they_were(spark, tmp_path):
+    counts = [(name, number) for number, name in enumerate([*ODD_NAMES, "a\nb", "x\t1\ny", "\r", "%0A", "%250A"])]
+    write_counts_tsv(frame(spark, counts, "app string, records long"), str(tmp_path), escaped=True)
+    assert_same_rows(read_counts_tsv(spark, str(tmp_path)).collect(), counts)
+
+
 def test_a_document_never_replaces_a_folder(spark, tmp_path):
     kept = tmp_path / "report/kept.txt"
     kept.parent.mkdir()
