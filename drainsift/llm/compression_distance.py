@@ -61,9 +61,9 @@ class DictionaryPair:
     toxic: bytes
     ordinary: bytes
 
-    def savings(self, texts: NormalTexts) -> tuple[np.ndarray, np.ndarray]:
+    def savings(self, texts: NormalTexts, forms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """For each window with telling words, its text's number and the bytes that the toxic dictionary saves."""
-        owner, reduced = windows(texts, telling_words(word_forms(texts), self.vocabulary))
+        owner, reduced = windows(texts, telling_words(forms, self.vocabulary))
         return owner, _compressed_sizes(self.ordinary, reduced) - _compressed_sizes(self.toxic, reduced)
 
 

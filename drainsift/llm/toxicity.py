@@ -2,11 +2,12 @@
 
 import dataclasses
 import functools
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from drainsift.llm.arrays import KeyTable, owners, run_offsets
@@ -25,10 +26,10 @@ from drainsift.llm.texts import NormalTexts, chunked, strings, text_function, va
 _FOLDS = 3
 _MODELS = range(_FOLDS + 1)
 # A form is telling if toxic documents have it so many times as often, with so large a log-likelihood ratio statistic.
-_MIN_LIFT = 20
-_MIN_EVIDENCE = 16
+# One sure word can decide a text, while suspect words must be many, so each tier has a pair of dictionaries of its own.
+_TIERS = ((20, 16), (4, 8))
 _VOCABULARY_FORMS = 200_000
-_TRAINING_WINDOWS = 20_000
+_TRAINING_WINDOWS = 5_000
 _TRAINING_WINDOW_BYTES = 1024
 _MARGINS = (0, 1, 2, 3, 4, 6)
 _RIDGE = 0.1
@@ -41,9 +42,9 @@ class ToxicityModel:
     The score is a logistic function, with these ``weights``, of their average over the text and of the worst window.
     """
 
-    dictionaries: DictionaryPair
+    dictionaries: Sequence[DictionaryPair]
     margin: int
-    weights: tuple[float, float, float]
+    weights: tuple[float, ...]
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """The estimated probability that each text is toxic."""
@@ -61,9 +62,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
     Labels other than 0 and 1, null ids and labels without a document are ignored. Equal texts count once, as toxic if
     any of them is. Without toxic examples no text gets a high score.
     """
-    known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").groupBy("doc_id").agg(
-        F.max(F.col("toxic").cast("int")).alias("toxic")
-    )
+    usable = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    known = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = [known.where(f"toxic = {toxic}").orderBy(F.xxhash64("doc_id")).limit(sample_rows) for toxic in (0, 1)]
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     sample = texts.groupBy(valid_text()).agg(F.max("toxic").alias("toxic"))
@@ -73,7 +73,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
     measured = sample.mapInArrow(functools.partial(_held_out_evidence, pairs), "toxic int, evidence array<double>")
     rows = sorted(measured.collect())
     toxic = np.array([row.toxic for row in rows], np.float64)
-    evidence = np.array([row.evidence for row in rows]).reshape(len(rows), len(_MARGINS), 3)
+    evidence = np.array([row.evidence for row in rows]).reshape(len(rows), len(_MARGINS), 1 + 2 * len(_TIERS))
     _, weights, margin = min((*_calibrate(evidence[:, at], toxic), margin) for at, margin in enumerate(_MARGINS))
     return ToxicityModel(pairs[-1], margin, weights)
 
@@ -94,8 +94,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
-def _vocabularies(sample: DataFrame) -> list[KeyTable]:
-    """The telling forms for each model, by the numbers of toxic and ordinary documents that have them."""
+def _vocabularies(sample: DataFrame) -> list[list[KeyTable]]:
+    """The telling forms of each model and tier, by the numbers of toxic and ordinary documents that have them."""
     sizes = np.zeros((len(_MODELS), 2))
     for fold, toxic, count in sample.groupBy("fold", "toxic").count().collect():
         sizes[fold, toxic] = count
@@ -103,31 +103,40 @@ def _vocabularies(sample: DataFrame) -> list[KeyTable]:
     counts = sample.mapInArrow(functools.partial(_count_forms, cells), f"form long, {' int, '.join(cells)} int")
     counts = counts.groupBy("form").agg(*(F.sum(cell).alias(cell) for cell in cells))
 
-    def evidence(model: int) -> str:
-        all_ordinary, all_toxic = sizes.sum(axis=0) - sizes[model] + 1
-        folds = [fold for fold in range(_FOLDS) if fold != model]
-        ordinary, toxic = (f"({' + '.join(f'{name}{fold}' for fold in folds)})" for name in ("ordinary", "toxic"))
-        rate = f"(({toxic} + {ordinary}) / {all_toxic + all_ordinary}D)"
-        terms = f"{toxic} * ln({toxic} / {all_toxic}D / {rate}) + {ordinary} * nvl(ln({ordinary} / {all_ordinary}D / {rate}), 0)"
-        return f"if({toxic} / {all_toxic}D > {_MIN_LIFT} * {ordinary} / {all_ordinary}D, 2 * ({terms}), 0)"
+    def figures(model: int) -> Column:
+        totals = (sizes.sum(axis=0) - sizes[model] + 1).tolist()
+        having = [sum(F.col(cells[2 * fold + toxic]) for fold in range(_FOLDS) if fold != model) for toxic in (0, 1)]
+        rates, overall = [count / total for count, total in zip(having, totals)], sum(having) / sum(totals)
+        terms = [F.when(count > 0, count * F.ln(rate / overall)).otherwise(0) for count, rate in zip(having, rates)]
+        return F.struct(F.lit(model), *rates, 2 * sum(terms))
 
-    tested = counts.selectExpr("form", f"posexplode(array({', '.join(map(evidence, _MODELS))})) AS (model, evidence)")
-    telling = tested.where(f"evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "form", "model")
-    rows = telling.limit(_VOCABULARY_FORMS).collect()
-    forms = ([row.form for row in rows if row.model == model] for model in _MODELS)
-    return [KeyTable(np.array(own, np.int64).view(np.uint64)) for own in forms]
+    tested = counts.select("form", F.inline(F.array(*map(figures, _MODELS))))
+    tiers = [f"toxic > {lift} * ordinary AND evidence >= {evidence}" for lift, evidence in _TIERS]
+    telling = tested.toDF("form", "model", "ordinary", "toxic", "evidence").where(" OR ".join(tiers))
+    strongest = telling.orderBy(F.desc("evidence"), "form", "model").limit(_VOCABULARY_FORMS)
+    forms, models, *within = (column.to_numpy() for column in strongest.selectExpr("form", "model", *tiers).toArrow())
+    return [[KeyTable(forms[tier & (models == model)].view(np.uint64)) for tier in within] for model in _MODELS]
 
 
-def _dictionary_pairs(sample: DataFrame, vocabularies: list[KeyTable]) -> list[DictionaryPair]:
-    def trained(toxic: int) -> list[bytes]:
-        cut = functools.partial(_training_windows, vocabularies if toxic else None)
-        found = sample.where(f"toxic = {toxic}").mapInArrow(cut, "models int, window binary")
-        found = found.where(F.length("window") <= _TRAINING_WINDOW_BYTES)
-        rows = (found.distinct() if toxic else found).orderBy(F.xxhash64("window"), "models")
-        rows = rows.limit(_TRAINING_WINDOWS if toxic else _TRAINING_WINDOWS // len(_MODELS)).collect()
-        return [train_dictionary([bytes(row.window) for row in rows if row.models >> model & 1]) for model in _MODELS]
+def _dictionary_pairs(sample: DataFrame, vocabularies: list[list[KeyTable]]) -> list[list[DictionaryPair]]:
+    """Train each model's dictionaries on a fixed number of windows of the folds that it may see."""
 
-    return [DictionaryPair(*parts) for parts in zip(vocabularies, trained(1), trained(0))]
+    def drawn(toxic: int, reductions: list[KeyTable]) -> list[Row]:
+        cut = functools.partial(_training_windows, reductions)
+        found = sample.where(f"toxic = {toxic}").mapInArrow(cut, "reduction long, fold long, window binary")
+        short = found.where(F.length("window") <= _TRAINING_WINDOW_BYTES)
+        ordered = (short.distinct() if reductions else short).orderBy(F.xxhash64("window"), "reduction", "fold")
+        return ordered.limit(_TRAINING_WINDOWS * max(len(reductions), 1)).collect()
+
+    def trained(rows: list[Row], reduction: int, model: int) -> bytes:
+        return train_dictionary([bytes(window) for own, fold, window in rows if own == reduction and fold != model])
+
+    reduced, whole = drawn(1, list(itertools.chain(*vocabularies))), drawn(0, [])
+    pairs = []
+    for model, tiers in enumerate(vocabularies):
+        ordinary, numbered = trained(whole, 0, model), enumerate(tiers, model * len(tiers))
+        pairs.append([DictionaryPair(tier, trained(reduced, number, model), ordinary) for number, tier in numbered])
+    return pairs
 
 
 def _count_forms(cells: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,21 +151,21 @@ def _count_forms(cells: list[str], batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch([forms.view(np.int64), *counts.reshape(len(cells), -1)], ["form", *cells])
 
 
-def _training_windows(vocabularies: list[KeyTable] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows, reduced by each model's vocabulary or else whole, with a bit for each model that may learn from them."""
+def _training_windows(reductions: list[KeyTable], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows as reduced to each of some vocabularies, or whole if there are none."""
     for chunk in chunked(batches):
         texts = NormalTexts(strings(chunk["text"]))
-        choices = {(1 << len(_MODELS)) - 1: np.arange(texts.first_words[-1])}
-        if vocabularies:
-            forms = word_forms(texts)
-            choices = {1 << model: telling_words(forms, vocabularies[model]) for model in _MODELS}
-        for models, words in choices.items():
+        forms = word_forms(texts) if reductions else []
+        choices = [telling_words(forms, vocabulary) for vocabulary in reductions] or [np.arange(texts.first_words[-1])]
+        for number, words in enumerate(choices):
             owner, found = windows(texts, words)
-            allowed = (models & ~(1 << chunk["fold"].to_numpy()[owner])).astype(np.int32)
-            yield pa.record_batch({"models": allowed, "window": pa.array(found, pa.binary())}).filter(allowed > 0)
+            columns = [np.full(len(owner), number), chunk["fold"].take(owner), pa.array(found, pa.binary())]
+            yield pa.record_batch(columns, ["reduction", "fold", "window"])
 
 
-def _held_out_evidence(pairs: list[DictionaryPair], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _held_out_evidence(
+    pairs: list[list[DictionaryPair]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunked(batches, 1 << 20):
         for fold in np.unique(folds := chunk["fold"].to_numpy()):
             own = chunk.filter(folds == fold)
@@ -164,16 +173,17 @@ def _held_out_evidence(pairs: list[DictionaryPair], batches: Iterator[pa.RecordB
             yield pa.record_batch({"toxic": own["toxic"], "evidence": evidence.tolist()})
 
 
-def _evidence(pair: DictionaryPair, texts: NormalTexts, margins: Sequence[int]) -> list[np.ndarray]:
-    """For each margin a row per text: 1, and the logarithms of the mean and of the largest saving beyond it."""
-    owner, savings = pair.savings(texts)
-    tables = []
-    for margin in margins:
-        excess, worst = np.maximum(savings - margin, 0), np.zeros(len(texts), np.int64)
-        np.maximum.at(worst, owner, excess)
-        mean = np.bincount(owner, excess, len(texts)) / (np.diff(texts.first_words) / WINDOW_WORDS + 1)
-        tables.append(np.column_stack([np.ones(len(texts)), np.log1p(mean), np.log1p(worst)]))
-    return tables
+def _evidence(pairs: Sequence[DictionaryPair], texts: NormalTexts, margins: Sequence[int]) -> list[np.ndarray]:
+    """For each margin a row per text: 1, and for each pair the logarithms of the mean and largest saving beyond it."""
+    forms, tables = word_forms(texts), [[np.ones(len(texts))] for _ in margins]
+    for pair in pairs:
+        owner, savings = pair.savings(texts, forms)
+        for margin, columns in zip(margins, tables):
+            excess, worst = np.maximum(savings - margin, 0), np.zeros(len(texts), np.int64)
+            np.maximum.at(worst, owner, excess)
+            mean = np.bincount(owner, excess, len(texts)) / (np.diff(texts.first_words) / WINDOW_WORDS + 1)
+            columns += [np.log1p(mean), np.log1p(worst)]
+    return [np.column_stack(columns) for columns in tables]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -197,5 +207,7 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, tuple[fl
             weights = min((weights - step / 4**damping for damping in range(3)), key=loss)
         return weights
 
-    fits = [newton(evidence * used) for used in ([1, 1, 1], [1, 1, 0], [1, 0, 1], [1, 0, 0])]
-    return min((float(loss(weights)), tuple(weights.tolist())) for weights in fits if weights[1:].min() >= 0)
+    used = np.ones(evidence.shape[1])
+    while (weights := newton(evidence * used))[1:].min() < 0:
+        used[1 + weights[1:].argmin()] = 0
+    return float(loss(weights)), tuple(weights.tolist())
