@@ -43,7 +43,7 @@ class DrainModel:
     def fit(cls, training: DataFrame) -> "DrainModel":
         """Fit the cuts on all flat ``training`` records, and the factors on those with a positive rate."""
         cohort = Cohort(training, _FEATURES)
-        examples = cohort.labelled.where(F.col("rate") > 0).select(_terms().alias("terms"), F.log("rate").alias("label"))
+        examples = cohort.labelled.where("rate > 0").select(_terms().alias("terms"), F.log("rate").alias("label"))
         if examples.isEmpty():
             warnings.warn("no training record has a positive rate", stacklevel=2)
             return cls(cohort.cuts, None)

@@ -1,5 +1,6 @@
 """Ridge regression on sets of terms, with a weight for every term however many there are."""
 
+import functools
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -72,10 +73,7 @@ def fit_ridge(examples: DataFrame, penalty: float, min_records: int = 1, block_t
         for block in blocks:
             state, fit = _fit_block(state, block, penalty / size, _STEP_TOLERANCE / sweep**4)
             fits.append(fit)
-        weights = fits[0].weights
-        for fit in fits[1:]:
-            weights = weights.union(fit.weights)
-        weights = checkpoint(terms.join(weights, "number"))
+        weights = checkpoint(terms.join(functools.reduce(DataFrame.union, [fit.weights for fit in fits]), "number"))
         if _has_settled(state, weights, penalty):
             return RidgeFit(weights.select("term", "records", "weight"), sum(fit.intercept for fit in fits))
     raise RuntimeError(f"the weights did not settle within {_SWEEPS} sweeps")
@@ -86,9 +84,8 @@ def _fit_block(state: DataFrame, block: range, penalty: float, tolerance: float)
     fitted = f"fitted{block.start}"
     own = f"transform(filter(numbers, n -> n >= {block.start} AND n < {block.stop}), n -> n - {block.start})"
     # JSON is the one way in which built-in functions can make a sparse vector.
-    spelled = F.expr(f"to_json(struct(struct(0 AS type, {len(block)} AS size, {own} AS indices, "
-                     f"array_repeat(1D, size({own})) AS values) AS vector))")
-    features = F.from_json(spelled, StructType().add("vector", VectorUDT()))["vector"]
+    vector = f"struct(0 AS type, {len(block)} AS size, {own} AS indices, array_repeat(1D, size({own})) AS values)"
+    features = F.from_json(F.expr(f"to_json(struct({vector} AS x))"), StructType().add("x", VectorUDT()))["x"]
     rows = checkpoint(state.withColumns({"label": F.col("residual") + F.col(fitted), "features": features}))
     regression = LinearRegression(
         solver="l-bfgs",

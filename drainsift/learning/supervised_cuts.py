@@ -121,7 +121,7 @@ def _inner_edges(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
 
 def _histograms(records: DataFrame, grids: dict[str, np.ndarray], counts: list[str]) -> dict[str, _Histogram]:
     """The bars that are not empty between each feature's right-closed edges, in one pass."""
-    cases = [f"WHEN '{name}' THEN CAST(split('{_spelled(grid)}', ' ') AS ARRAY<DOUBLE>)" for name, grid in grids.items()]
+    cases = [f"WHEN '{name}' THEN {_long_array(grid)}" for name, grid in grids.items()]
     values = records.unpivot(counts, list(grids), "feature", "value").where("value IS NOT NULL")
     values = values.selectExpr("*", f"CASE feature {' '.join(cases)} END AS grid")
     bars = (
@@ -134,6 +134,6 @@ def _histograms(records: DataFrame, grids: dict[str, np.ndarray], counts: list[s
     return {name: _Histogram(table[:, 0], table[:, 1], table[:, 2:]) for name, table in tables.items()}
 
 
-def _spelled(grid: np.ndarray) -> str:
-    """Thousands of numbers as one text, which Spark parses far faster than as many literals."""
-    return " ".join(map(repr, grid.tolist()))
+def _long_array(grid: np.ndarray) -> str:
+    """SQL for thousands of numbers, as one text, which Spark parses far faster than as many literals."""
+    return f"CAST(split('{' '.join(map(repr, grid.tolist()))}', ' ') AS ARRAY<DOUBLE>)"

@@ -80,7 +80,7 @@ def _sightings(rates: DataFrame, weight: str | None = None) -> DataFrame:
 
 
 def _twins(sightings: DataFrame, min_records: int) -> tuple[DataFrame, DataFrame]:
-    """Each common enough ``app`` with a 128-bit digest of its ``lists``, and per digest the first name and the count."""
+    """Each common enough ``app`` with a 128-bit digest of its ``lists``, and each digest's first name and count."""
     digest = F.expr("concat_ws(' ', bit_xor(xxhash64(1, list_id)), bit_xor(xxhash64(2, list_id))) AS lists")
     names = sightings.groupBy("app").agg(digest, F.sum("records").alias("n"))
     names = checkpoint(names.where(F.col("n") >= min_records))

@@ -62,7 +62,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
         counted = frame.withColumn("_key", key).join(F.broadcast(spark.createDataFrame(hot)), "_key", "left")
         return counted.fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_key", "_salts")
 
-    # Rows may be equal, so only their numbers can part them. Stored once, they keep those numbers when tasks are redone.
+    # Rows may be equal, so only their numbers can part them. Stored once, they keep them when tasks are redone.
     dealt = checkpoint(salted(rows, F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_salts")))
     return dealt.join(salted(table, F.expr("explode(sequence(0, _salts - 1))")), [*on, "_salt"], how).drop("_salt")
 

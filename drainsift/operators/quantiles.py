@@ -54,7 +54,9 @@ def approximate_cuts(
     return _sketched_cuts(records, features, rank_error)
 
 
-def reweighted_cuts(records: DataFrame, features: Sequence[NumericFeature], weights: Sequence[str], name: str) -> DataFrame:
+def reweighted_cuts(
+    records: DataFrame, features: Sequence[NumericFeature], weights: Sequence[str], name: str
+) -> DataFrame:
     """:func:`exact_cuts` under each of the columns ``weights``, which column ``name`` numbers from 1.
 
     The weights are summed side by side, so only the counts are repeated for each of them, not the records.
@@ -69,7 +71,8 @@ def reweighted_cuts(records: DataFrame, features: Sequence[NumericFeature], weig
 
     bucket = _leading_bits("value", _LEADING_BITS)
     buckets = values.groupBy("feature", F.expr(bucket)).agg(F.expr("array(min(value), max(value)) AS ends"), *sums)
-    ends = one_by_one(buckets, "ends").selectExpr(name, "feature", "stack(2, ends[0], _weight, ends[1], 0L) AS (value, _weight)")
+    as_values = "stack(2, ends[0], _weight, ends[1], 0L) AS (value, _weight)"
+    ends = one_by_one(buckets, "ends").selectExpr(name, "feature", as_values)
     ranges = as_constant(_first_ranges(ends, [name, "feature"], features, bucket))
     wanted = ranges.selectExpr("feature", f"{_leading_bits('low', _LEADING_BITS)} AS bucket")
     inside = values.withColumn("bucket", F.expr(bucket)).join(F.broadcast(wanted), wanted.columns, "left_semi")

@@ -54,8 +54,8 @@ class IncrementalRates:
             context, end_candidates = self._samples.read(cells), arrived
             if self._week_ends.batches:
                 buckets = {int(cell) % self._buckets for cell in cells}
-                other_weeks = {cell for cell in self._week_ends.partitions - cells if int(cell) % self._buckets in buckets}
-                context = context.unionByName(self._week_ends.read(other_weeks))
+                all_weeks = {cell for cell in self._week_ends.partitions if int(cell) % self._buckets in buckets}
+                context = context.unionByName(self._week_ends.read(all_weeks - cells))
                 end_candidates = arrived.unionByName(self._week_ends.read(cells))
             self._week_ends.append(batch, _week_ends(end_candidates), dropping=cells)
             context, registrations = narrowed_to(arrived.select("uuid"), context, self._registrations)

@@ -129,7 +129,7 @@ def test_the_chain_reuses_finished_stages(spark, tables, tmp_path):
 
 def test_text_is_mined_again_from_the_same_load_until_it_changes(spark, tmp_path):
     def mined(support):
-        mining.mine_text_rules(spark, str(tmp_path / "lines.txt"), str(tmp_path / "out"), support, 0.5, "cpu,temp,screen")
+        mining.mine_text_rules(spark, f"{tmp_path}/lines.txt", f"{tmp_path}/out", support, 0.5, "cpu,temp,screen")
         return len(strict_json(tmp_path / "out/report.json")["rules"]), BatchTable(spark, str(tmp_path / "out/samples"))
 
     (tmp_path / "lines.txt").write_text("0.1;1;1;9;4;9;lte;wifi;-9;9\n0.2;1;500;9;5;9;edge;mobile;-5;99\n")

@@ -146,7 +146,8 @@ def test_a_long_document_is_written_by_several_tasks(spark, tmp_path):
 
 def test_parts_keep_their_order_and_replace_earlier_ones(spark, tmp_path):
     for size, tasks in [(300, 12), (7, 2)]:
-        Files(spark, str(tmp_path)).write_parts(str(tmp_path), spark.range(0, size, 1, tasks).selectExpr("string(id)"), "")
+        lines = spark.range(size, numPartitions=tasks).selectExpr("string(id)")
+        Files(spark, str(tmp_path)).write_parts(str(tmp_path), lines, ".txt")
         parts = [part.read_text() for part in sorted(tmp_path.glob("part-*"))]
         assert sum(map(bool, parts)) == tasks and "".join(parts).split() == [str(number) for number in range(size)]
         assert (tmp_path / "_STATE").read_text() == "complete"

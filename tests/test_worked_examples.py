@@ -74,7 +74,11 @@ OF_EIGHT_RATES = {
         ("mobileNetType", 8, 0.0),
         *[(feature, 0, 0.0) for feature in UNREAD],
     ],
-    "condition_drain_summary": [(ANY, 8, 0.004, 0.25, 0.25), (WIFI, 5, 0.003, 0.0, 0.4), (MOBILE, 3, 0.007, 2 / 3, 0.0)],
+    "condition_drain_summary": [
+        (ANY, 8, 0.004, 0.25, 0.25),
+        (WIFI, 5, 0.003, 0.0, 0.4),
+        (MOBILE, 3, 0.007, 2 / 3, 0.0),
+    ],
     "frequent_app_sets": [
         ("app.chat,game", 2, 2, 1.0),
         ("app.chat,maps", 2, 2, 1.0),
@@ -109,7 +113,8 @@ def test_an_upgrade_opens_a_period_and_splits_the_drain(spark, tmp_path):
     rates = [rate(number, value, time=at(day * DAY)) for number, (day, value) in enumerate(days.items())]
     folder = folder_with(tmp_path, registrations=registrations, drain_rates=rates)
     assert_same_rows(QUERIES["os_change_drain"](spark, folder).collect(), [("1", "2", 1, 0.2, 0.6)])
-    periods = [(at(0), at(20 * DAY), 1, "m", "1"), (at(20 * DAY), at(90 * DAY), 4, "m", "2"), (at(90 * DAY), None, 5, "m", "3")]
+    second, third = at(20 * DAY), at(90 * DAY)
+    periods = [(START, second, 1, "m", "1"), (second, third, 4, "m", "2"), (third, None, 5, "m", "3")]
     assert_same_rows(QUERIES["registration_history"](spark, folder).collect(), [("device", *row) for row in periods])
 
 
