@@ -107,7 +107,7 @@ class DualTreeSearch:
                 pending.extend((queries.first_child[node] + child, cover) for child in range(queries.children[node]))
 
     def _descend(self, node: int, group: slice, cover: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Open the data nodes that are wider than the query node, dropping those that cannot help any of its queries."""
+        """Open the data nodes that are wider than the query node, but drop those that help none of its queries."""
         queries, data = self._queries, self._data
         centre, reach = queries.centre[node], queries.radius[node]
         narrow, narrow_bounds = [], []

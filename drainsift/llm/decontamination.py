@@ -37,7 +37,7 @@ class LeakRule:
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), name: str = "leaks") -> DataFrame:
-    """Add to all documents the list of leaked passages of the ``benchmark`` (``item_id``, ``text``), as column ``name``.
+    """Add to all documents the leaked passages of the ``benchmark`` (``item_id``, ``text``), as list column ``name``.
 
     Each entry has the ``item_id``, the number of the ``passage`` in it, the fewest ``edits`` with which it occurs, and
     the character of the document before which that occurrence has its ``end``. No occurrence within the budget is

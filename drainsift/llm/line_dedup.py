@@ -57,7 +57,8 @@ def remove_repeated_lines(
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """:func:`remove_repeated_lines` with only the documents' own columns, and without those that it leaves blank."""
     others = unused_name()
-    cut = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(others)), **options)
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(others))
+    cut = remove_repeated_lines(packed, **options)
     columns = [F.col("text") if name == "text" else F.col(others)[name].alias(name) for name in docs.columns]
     return cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(*columns)
 

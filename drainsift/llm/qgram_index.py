@@ -47,7 +47,7 @@ class PassageIndex:
         self._hits = ((passage << _DIAGONAL_BITS) + self._reach - place)[order]
 
     def search(self, texts: Sequence[str]) -> np.ndarray:
-        """Rows of text number, passage number, fewest edits, and where the first such occurrence ends, in that order."""
+        """Sorted rows of text number, passage number, fewest edits, and where the first such occurrence ends."""
         if not len(self.item):
             return np.zeros((0, 4), np.int64)
         normal, gap = NormalTexts(texts), int(self._budgets.max()) + 1

@@ -78,7 +78,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"), F.unhex(F.sha2(data, 256)).alias("digest")
     )
     placed = assign_shards(docs, SHARDS, group=F.col("digest"), size=F.col("size"), order=F.col("doc_id"))
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

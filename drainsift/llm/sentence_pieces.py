@@ -203,8 +203,9 @@ class _Merger:
         start_of_ending, agenda = list(range(size)), []
 
         def offer(left: int, right: int) -> None:
-            if (piece := model.merged_one(symbols[left], symbols[right])) >= 0:
-                heapq.heappush(agenda, (model.priorities.item(piece), left, right, symbols[left], symbols[right], piece))
+            pair = symbols[left], symbols[right]
+            if (piece := model.merged_one(*pair)) >= 0:
+                heapq.heappush(agenda, (model.priorities.item(piece), left, right, *pair, piece))
 
         for place in range(1, size):
             offer(place - 1, place)

@@ -99,7 +99,8 @@ def close_groups(prints: DataFrame, distance: int, length_ratio: float, bucket_r
         whole = rows.join(overfull, "bucket", "left_semi").selectExpr("~bucket", "node", "length")
         rows = rows.join(overfull, "bucket", "left_anti")
     search = functools.partial(_search_buckets, masks, distance, length_ratio)
-    groups = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "group long, node long, length int")
+    buckets = rows.repartition("bucket").sortWithinPartitions("bucket")
+    groups = buckets.mapInArrow(search, "group long, node long, length int")
     return (groups if whole is None else groups.union(whole)).distinct()
 
 
@@ -116,7 +117,7 @@ def _search_buckets(
             grouped = np.flatnonzero(np.bincount(roots)[roots] > 1)
             smallest = nodes.copy()
             np.minimum.at(smallest, roots[grouped], nodes[grouped])
-            yield pa.record_batch({"group": smallest[roots[grouped]], "node": nodes[grouped], "length": lengths[grouped]})
+            yield pa.record_batch({"group": smallest[roots], "node": nodes, "length": lengths}).take(grouped)
 
 
 def _close_pairs(prints: np.ndarray, lengths: np.ndarray, mask: int, distance: int, ratio: float) -> np.ndarray:

@@ -23,7 +23,7 @@ from drainsift.session import cluster_tasks
 
 _SAMPLES_PER_BUCKET = 16
 _WAVE_BUCKETS = 1 << 17
-_SPANS = "array<struct<start: int, end: int>>"
+_RESULT = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
 
 
 def remove_repeated_passages(
@@ -50,15 +50,16 @@ def remove_repeated_passages(
     splitters = _splitters(texts, length, bucket_suffixes)
     found = [stored(_repeats(texts, wave), "repeats") for wave in _waves(splitters, length, waves)]
     spans = functools.reduce(DataFrame.union, found).repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY)
-    rows = attach(docs, spans.agg(F.collect_list("span").alias("spans")), "found").select("doc_id", "text", "found.spans")
-    return rows.mapInArrow(_cut_out, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary")
+    rows = attach(docs, spans.agg(F.collect_list("span").alias("spans")), "found")
+    return rows.select("doc_id", "text", "found.spans").mapInArrow(_cut_out, _RESULT)
 
 
 def _splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
     """Every so many of an even sample of all suffixes, in order: the ``number`` from 0 and the sort ``key``."""
     stride = max(bucket_suffixes // _SAMPLES_PER_BUCKET, 1)
     first, last = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(stride)) + 1, F.length("text") - length + 1
-    leading = F.transform(F.sequence(first, last, F.lit(stride)), lambda at: F.substring("text", at.cast("int"), length))
+    places = F.sequence(first, last, F.lit(stride))
+    leading = F.transform(places, lambda place: F.substring("text", place.cast("int"), length))
     sample = texts.where(first <= last).select("document", F.explode(leading).alias("leading"))
     keys = stored(sample.mapInArrow(functools.partial(_keys_of, length), "key binary"), "suffix-sample")
     chosen = number_rows(keys, ["key"], "place").where(f"place % {_SAMPLES_PER_BUCKET} = 0")
@@ -66,7 +67,7 @@ def _splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> DataFrame
 
 
 def _waves(splitters: DataFrame, length: int, waves: int) -> Iterator[Wave]:
-    """Even shares of the buckets. Only the splitters of one wave, which are bounded in number, are fetched at a time."""
+    """Even shares of the buckets. Only one wave's splitters, which are bounded in number, are fetched at a time."""
     buckets = splitters.count() + 1
     waves = min(max(waves, math.ceil(buckets / _WAVE_BUCKETS)), buckets)
     for start, end in itertools.pairwise(buckets * wave // waves for wave in range(waves + 1)):

@@ -50,7 +50,7 @@ class Wave(NamedTuple):
             offsets, keys = offsets_of([len(text) for text in texts]), np.zeros(len(texts), RUN)
             keys["document"], keys["version"] = chunk["document"].to_numpy(), chunk["version"].to_numpy()
             for start in range(0, offsets[-1] - self.length + 1, _SLICE_BYTES):
-                held.append(self._route(data, offsets, keys, *self._runs(data, offsets, start)))
+                held.append(self._route(data, offsets, keys, start))
                 count += len(held[-1][0])
                 if count >= _PACKED_RUNS:
                     yield self._pack(*map(np.concatenate, zip(*held)))
@@ -85,8 +85,9 @@ class Wave(NamedTuple):
         bounds = np.flatnonzero(fresh)
         return start + bounds[:-1], np.diff(bounds), start + anchors[bounds[:-1]].astype(np.int64)
 
-    def _route(self, data, offsets, keys, firsts, counts, anchors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bucket, record and padded text of the runs of this wave. A splitter's anchor is routed suffix by suffix."""
+    def _route(self, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+        """The bucket, record and padded text of the runs of this wave. Runs at a splitter are taken apart."""
+        firsts, counts, anchors = self._runs(data, offsets, start)
         leads, lead = self.splitters[:, :8].copy().view(">u8").ravel(), eight_bytes(data).view(">u8")[anchors]
         low = leads[0] if self.buckets.start else 0
         high = leads[-1] if self.buckets.stop <= len(leads) else (1 << 64) - 1

@@ -48,6 +48,7 @@ def multikey_quicksort(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray)
     words, random = eight_bytes(data).view(">u8"), np.random.default_rng(0)
     order, opens_run = np.empty(len(starts), np.int64), np.zeros(len(starts) + 1, bool)
     items, keys = np.arange(len(starts)), sizes.astype(np.uint64)
+    # Per open partition: its members, its place in the result, and the leading bytes that are known to be equal.
     counts, places, known = np.array([len(starts)]), np.array([0]), np.array([-8])
     while len(items):
         firsts = offsets_of(counts)[:-1]
@@ -56,8 +57,8 @@ def multikey_quicksort(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray)
         below, equal, above = (np.diff(np.searchsorted(part, firsts), append=len(part)) for part in parts)
         moved = np.concatenate(parts)
         items, keys = items.take(moved), keys.take(moved)
-        counts, places = np.concatenate([below, equal, above]), np.concatenate([places, places + below, places + below + equal])
-        known = np.concatenate([known, known + 8, known])
+        counts, known = np.concatenate([below, equal, above]), np.concatenate([known, known + 8, known])
+        places = np.concatenate([places, places + below, places + below + equal])
 
         middle = slice(len(parts[0]), len(parts[0]) + len(parts[1]))
         depths = np.minimum(np.repeat(known[len(below) : 2 * len(below)], equal), sizes.take(items[middle]) - 8)

@@ -17,14 +17,16 @@ def page(rng, article_tag):
     paragraphs = [prose(rng, rng.randint(8, 60)) for _ in range(rng.randint(2, 6))]
     links = "".join(f'<li><a href="/{number}">{prose(rng, 2)}</a></li>' for number in range(rng.randint(3, 9)))
     body = f"<h1>{paragraphs[0]}</h1>" + "".join(f"<p>{paragraph}</p>\n" for paragraph in paragraphs[1:])
-    top, bottom = f"<div><ul>{links}</ul></div><div>{prose(rng, 5)}</div>", f"<div>{prose(rng, 4)}</div><ul>{links}</ul>"
+    top = f"<div><ul>{links}</ul></div><div>{prose(rng, 5)}</div>"
+    bottom = f"<div>{prose(rng, 4)}</div><ul>{links}</ul>"
     return f"<html><body>{top}<div><{article_tag}>{body}</{article_tag}></div>{bottom}", " ".join(paragraphs)
 
 
 @pytest.fixture(scope="module")
 def weights(spark):
     rng = random.Random(1)
-    return fit_weights(spark.createDataFrame([(number, "", page(rng, "article")[0]) for number in range(300)], PAGES), 200)
+    rows = [(number, "", page(rng, "article")[0]) for number in range(300)]
+    return fit_weights(spark.createDataFrame(rows, PAGES), sample_pages=200)
 
 
 @given(st.lists(st.integers(-5, 5), max_size=20))
@@ -49,8 +51,8 @@ def test_learned_weights_carry_over_to_pages_without_marks(weights):
         ('<article><h1>A</h1><div class="ad-slot"><p>buy it</p></div><form>name</form><p>B</p></article>', "A B"),
         ("<header><h1>Site</h1></header><ARTICLE><header><h1>A</h1></header>b c<footer>no</footer></ARTICLE>", "A b c"),
         ("<article><p>Short.</p></article><div id=comments><article>" + "long talk " * 99, "Short."),
-        ('<div class="cookieNotice">' + "we bake " * 50 + '</div><div class="post"><p>A</p><ul><li>B</ul></div>', "A B"),
-        ("<main><p>see <a href=x>this</a></p><table><tr><td>1<td>2</table><p hidden>no<p>end</main>", "see this 1 2 end"),
+        ("<div id=cookieNotice>" + "we bake " * 50 + '</div><div class="post"><p>A</p><ul><li>B</ul></div>', "A B"),
+        ("<main><p>see <a href=x>this</a><table><tr><td>1<td>2</table><p hidden>no<p>end</main>", "see this 1 2 end"),
         ('<form><div class="has-sidebar"><h1>A</h1><p>b c d</p><aside>no</aside></div></form>', "A b c d"),
         ("<nav>only a menu</nav><article></article><footer>and this</footer>", ""),
         ("no markup &#" + "9" * 5000 + "; at all <b", "no markup � at all"),
@@ -60,7 +62,9 @@ def test_hand_worked_pages(weights, html, text):
     assert main_text(html, weights) == main_text(html, TokenWeights()) == text
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</div>", "<nav>x", "<article>", "&"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</div>", "<nav>x", "<article>", "&"]
+)
 def test_endless_broken_markup_is_read_in_one_pass(weights, piece):
     assert main_text("<p>start</p>" + piece * 20_000, weights).startswith("start")
 

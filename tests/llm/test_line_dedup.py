@@ -66,7 +66,8 @@ def test_one_line_of_each_connected_group_stays(spark, limits):
     lines = [(normal(line), simhash(line)) for text in texts for line in text]
 
     def linked(one, other):
-        return (one[1] ^ other[1]).bit_count() <= 6 and edits(one[0], other[0]) <= 0.01 * max(len(one[0]), len(other[0]))
+        budget = 0.01 * max(len(one[0]), len(other[0]))
+        return (one[1] ^ other[1]).bit_count() <= 6 and edits(one[0], other[0]) <= budget
 
     first = first_connected(lines, linked)
     assert len(set(first)) < len(set(lines)) - 10

@@ -52,6 +52,7 @@ def test_slack_is_shared_so_that_no_shard_stays_empty(spark):
 def test_odd_rows_and_columns(spark):
     rows = [(1, None, 5), (None, None, None), (2, 7, -3), (2, 7, -3), (3, 8, 10**12)]
     placed = place(with_clashing_columns(spark.createDataFrame(rows, ROWS), "shard", "tie"), 5)
-    assert [(row.id, row.shard, row.slot) for row in placed] == [(None, 0, 0), (1, 0, 1), (2, 1, 0), (2, 1, 1), (3, 2, 0)]
+    expected = [(None, 0, 0), (1, 0, 1), (2, 1, 0), (2, 1, 1), (3, 2, 0)]
+    assert [(row.id, row.shard, row.slot) for row in placed] == expected
     assert {(row["offset"], row["a.b"]) for row in placed} == {("mine", "mine")}
     assert place(spark.createDataFrame([], ROWS), 3) == []

@@ -10,7 +10,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from drainsift.llm import substring_dedup
-from drainsift.llm.frames import document_key
 from drainsift.llm.substring_dedup import remove_repeated_passages
 from drainsift.llm.suffix_sort import multikey_quicksort
 from tests.llm.corpus import DOCS, prose, with_clashing_columns, with_typos
@@ -60,8 +59,7 @@ def test_exactly_the_bytes_of_earlier_strings_go(spark, length, bucket_suffixes)
 
 
 def test_a_passage_of_all_documents_is_spread_over_buckets(spark):
-    rows = [(number, "x" * 60) for number in range(3000)]
-    texts = spark.createDataFrame(rows, DOCS).select(*document_key(), "text").selectExpr("document", "version", "binary(text) AS text")
+    texts = spark.range(3000).selectExpr("id AS document", "0 AS version", "binary(repeat('x', 60)) AS text")
     [wave] = substring_dedup._waves(substring_dedup._splitters(texts, 50, 1600), 50, 1)
     parcels = pa.Table.from_batches(wave.deal(texts.toArrow().to_batches())).to_pylist()
     sizes = [wave.unpack(0, [row["parcel"]])[0]["suffixes"].sum() for row in parcels]
@@ -71,9 +69,10 @@ def test_a_passage_of_all_documents_is_spread_over_buckets(spark):
 def test_odd_rows_and_columns(spark):
     rng = random.Random(2)
     one, other, long = prose(rng, 30), prose(rng, 30), prose(rng, 50_000)
-    rows = [(1, None), (2, ""), (3, one * 2), (3, one * 2), (3, one + other), (None, one), (4, one[:30]), (5, one[30:70])]
-    rows += [(6, long), (2**63 - 1, with_typos(rng, long, 50) + other), (-(2**63), other)]
-    assert_as_brute_force(with_clashing_columns(spark.createDataFrame(rows, DOCS), "spans"), rows, bucket_suffixes=50_000)
+    rows = [(1, None), (2, ""), (3, one * 2), (3, one * 2), (3, one + other), (None, one), (4, one[:30])]
+    rows += [(5, one[30:70]), (6, long), (2**63 - 1, with_typos(rng, long, 50) + other), (-(2**63), other)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), "spans")
+    assert_as_brute_force(docs, rows, bucket_suffixes=50_000)
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -83,7 +83,8 @@ def test_encoding_and_decoding_odd_rows(spark):
     encoded = encode(docs, path)
     found = encoded.collect()
     assert shuffles(encoded) == 0 and all(row.lossless and row.n_tokens == len(row.token_ids) for row in found)
-    assert found[3] == found[-3] and sorted(encode(docs.repartition(3), path).collect(), key=repr) == sorted(found, key=repr)
+    assert found[3] == found[-3]
+    assert sorted(encode(docs.repartition(3), path).collect(), key=repr) == sorted(found, key=repr)
     assert decode(encoded, path).collect() == [(doc_id, text or "") for doc_id, text in rows]
     assert decode(encode(spark.createDataFrame([], DOCS), path), path).collect() == []
 

@@ -16,7 +16,7 @@ VECTORS = "vec_id long, vector array<long>"
 
 def by_brute_force(queries, vectors, k):
     for query_id, query in queries:
-        scored = [(-sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scored = [(-sum(map(math.prod, zip(query, vector))), other) for other, vector in vectors if other != query_id]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1))
 
 
