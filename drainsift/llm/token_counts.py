@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,7 +22,7 @@ _PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+)(?P<marks>[.,;:!?]*)$"
 _PROBE = "The Zebra's café,  naïvely\nUNCOUNTABLE?! Привет. x2 <|endoftext|>\t(tokenisations); Done."
 _CHUNK_BYTES = 4 << 20
 _PENDING_TOKENS = 1 << 20
-_COMMON_TOKEN_BYTES = 32
+_KEY_BYTES = 32
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, common_tokens: int = 1 << 18) -> DataFrame:
@@ -31,8 +32,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_tokens: int = 1 <<
     tokenizer must ignore case and white space and split words from punctuation; any other is refused.
 
     A first pass lists the corpus's distinct pre-tokens and counts the pieces of each. A second joins those counts to
-    every document's pre-token frequencies. The ``common_tokens`` most frequent short pre-tokens are sent to all tasks
-    and joined in place, so only rare ones are shuffled. Long ones are dealt out by document as well.
+    every document's pre-token frequencies. Up to ``common_tokens`` of the most frequent pre-tokens, as keys of
+    bounded length, are sent to all tasks and joined in place. So only rare ones are shuffled, and none of them is hot.
 
     Null and empty texts have no bytes and no tokens. Texts of any length are counted whole. Rows with null or repeated
     ids are each counted on their own, an empty table gives no rows, and other columns are ignored.
@@ -42,40 +43,30 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_tokens: int = 1 <<
     totals = texts.select("text").mapInArrow(_corpus_frequencies, "token string, frequency long")
     distinct = totals.repartition(cluster_tasks(docs.sparkSession), "token").groupBy("token").sum("frequency")
     counted = distinct.toDF("token", "frequency").mapInArrow(
-        functools.partial(_with_pieces, definition), "token string, frequency long, pieces long"
+        functools.partial(_with_pieces, definition), "key string, frequency long, pieces long"
     )
     vocabulary = stored(counted, "pre-tokens")
 
     partial_counts = texts.mapInArrow(
         functools.partial(_document_frequencies, _commonest(vocabulary, common_tokens)),
-        "doc_id long, n_bytes long, common_pieces long, rare array<struct<token: string, times: int>>",
+        "doc_id long, n_bytes long, common_pieces long, rare array<struct<key: string, times: int>>",
     )
     documents = stored(partial_counts.withColumn("row", F.monotonically_increasing_id()), "pre-token-frequencies")
-    rare_pieces = _sum_pieces(documents.select("row", F.inline("rare")), vocabulary)
+    rare = documents.select("row", F.inline("rare")).join(vocabulary.hint("shuffle_hash"), "key")
+    rare_pieces = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("rare_pieces"))
     n_tokens = F.col("common_pieces") + F.coalesce("rare_pieces", F.lit(0))
     return documents.join(rare_pieces, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short pre-tokens with their pieces, chosen from a histogram of the frequencies."""
-    short = vocabulary.where(F.octet_length("token") <= _COMMON_TOKEN_BYTES)
+    """The ``key`` and ``pieces`` of at most ``limit`` pre-tokens, chosen from a histogram of the frequencies."""
     level = F.floor(8 * F.log2("frequency"))
-    for value, count in sorted(short.groupBy(level).count().collect(), reverse=True):
+    for value, count in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
         limit -= count
         if limit < 0:
-            short = short.where(level > value)
+            vocabulary = vocabulary.where(level > value)
             break
-    return short.select("token", "pieces").toArrow()
-
-
-def _sum_pieces(frequencies: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The ``rare_pieces`` of each ``row``. A long pre-token may be frequent, so its rows are salted."""
-    salts = F.when(F.octet_length("token") > _COMMON_TOKEN_BYTES, 16).otherwise(1)
-    key = F.when(salts > 1, F.concat(F.lit(" "), F.md5("token"))).otherwise(F.col("token")).alias("key")
-    asked = frequencies.select("row", "times", key, F.pmod(F.hash("row"), salts).alias("salt"))
-    known = vocabulary.select(key, "pieces", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
-    joined = asked.join(known.hint("shuffle_hash"), ["key", "salt"])
-    return joined.groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("rare_pieces"))
+    return vocabulary.select("key", "pieces").toArrow()
 
 
 def _checked_definition(path: str) -> str:
@@ -107,6 +98,13 @@ def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return tokens.dictionary, np.append(head_of[word], mark_of[word[marked]]), np.append(text, text[marked])
 
 
+def _keys(tokens: pa.Array) -> pa.Array:
+    """Short pre-tokens as they are, and long ones as a space, which no pre-token has, and a 128-bit digest."""
+    is_long = pc.greater(pc.binary_length(tokens), _KEY_BYTES)
+    digests = [f" {xxhash.xxh3_128_hexdigest(token.encode())}" for token in tokens.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(tokens, is_long, pa.array(digests, tokens.type))
+
+
 def _corpus_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         total = pa.concat_tables(tables).group_by("token", use_threads=False).aggregate([("frequency", "sum")])
@@ -130,7 +128,8 @@ def _with_pieces(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator
     for chunk in chunked(batches, by="token"):
         tokenizer = tokenizer or Tokenizer.from_str(definition)
         encodings = tokenizer.encode_batch_fast(chunk["token"].to_pylist(), add_special_tokens=False)
-        yield chunk.append_column("pieces", pa.array(map(len, encodings), pa.int64()))
+        pieces = pa.array(map(len, encodings), pa.int64())
+        yield pa.record_batch({"key": _keys(chunk["token"]), "frequency": chunk["frequency"], "pieces": pieces})
 
 
 def _document_frequencies(common: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,9 +140,10 @@ def _document_frequencies(common: pa.Table, batches: Iterator[pa.RecordBatch]) -
         pairs = np.sort(texts << 32 | numbers)
         runs = run_offsets(pairs)
         (text, token), times = np.divmod(pairs[runs[:-1]], 1 << 32), np.diff(runs).astype(np.int32)
-        found = pc.index_in(tokens, common["token"]).fill_null(-1).to_numpy()[token]
+        keys = _keys(tokens)
+        found = pc.index_in(keys, common["key"]).fill_null(-1).to_numpy()[token]
         rare = np.flatnonzero(found < 0)
-        entries = pa.StructArray.from_arrays([tokens.take(token[rare]), times[rare]], ["token", "times"])
+        entries = pa.StructArray.from_arrays([keys.take(token[rare]), times[rare]], ["key", "times"])
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
