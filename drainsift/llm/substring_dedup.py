@@ -50,7 +50,7 @@ def remove_repeated_passages(
     splitters = _splitters(texts, length, bucket_suffixes)
     found = [stored(_repeats(texts, wave), "repeats") for wave in _waves(splitters, length, waves)]
     spans = functools.reduce(DataFrame.union, found).repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY)
-    rows = attach(docs, spans.agg(F.collect_list("span").alias("spans")), "found")
+    rows = attach(docs, spans.agg(F.collect_set("span").alias("spans")), "found")
     return rows.select("doc_id", "text", "found.spans").mapInArrow(_cut_out, _RESULT)
 
 
@@ -81,7 +81,7 @@ def _repeats(texts: DataFrame, wave: Wave) -> DataFrame:
     """The ``span`` of each stretch of repeated suffixes in the wave's buckets, with start and end in one number."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return wave.deal(chunked(batches, 1 << 20))
+        return wave.deal(chunked(_without_repeats(batches), 1 << 20))
 
     def sort(parcels: pa.Table) -> pa.Table:
         runs, data = wave.unpack(parcels["bucket"][0].as_py(), parcels["parcel"].to_pylist())
@@ -97,6 +97,16 @@ def _repeats(texts: DataFrame, wave: Wave) -> DataFrame:
     return buckets.applyInArrow(sort, "document long, version int, span long")
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows with each document once. No splitter could part the suffixes of rows equal in id and text."""
+    seen = set()
+    for batch in batches:
+        rows = {key: row for row, key in enumerate(zip(*(batch[name].to_pylist() for name in DOCUMENT_KEY)))}
+        fresh = [row for key, row in rows.items() if key not in seen]
+        seen.update(rows)
+        yield batch if len(fresh) == len(batch) else batch.take(pa.array(fresh, pa.int64()))
+
+
 def _keys_of(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         data = np.frombuffer(b"".join(batch["leading"].to_pylist()), np.uint8)
