@@ -35,7 +35,7 @@ class TokenWeights:
     """
 
     counts: Mapping[Feature, tuple[int, int]] = dataclasses.field(default_factory=dict)
-    tag_cost: float = 4.0
+    tag_cost: float = 6.0
 
     def scores(self, tokens: Sequence[Token], features: Sequence[Feature]) -> list[float]:
         """The score of each token: positive for words and negative for tags."""

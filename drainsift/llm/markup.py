@@ -44,6 +44,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Names like "has-sidebar" or "tag-social" tell what an element goes with, and ones like "x7ad3f" are generated.
+_NO_HINT = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)-\S*+|(?<![^\W_])[a-z]*+\d++[a-z][^\W_]*+", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HEADER, _NOT_CONTENT = -1, -2
@@ -88,6 +90,8 @@ class Page:
         self._words = [0, *itertools.accumulate(token.count * (token.kind == WORDS) for token in self.tokens)]
         self.furniture, marked = self._sort_out()
         self.content = self._main_ranges(marked)
+        if self.content:
+            self.content[0] = self._with_headline(self.content[0])
 
     def _add_text(self, source: str) -> None:
         if source:
@@ -156,6 +160,13 @@ class Page:
                 return [range(start, end) for start, end, _ in outermost]
         return []
 
+    def _with_headline(self, content: range) -> range:
+        """Extend content that has no headline back to one that precedes it with no other words between."""
+        tags = [place for place, token in enumerate(self.tokens[: content.stop]) if token.kind == "h1"]
+        if len(tags) < 2 or tags[-1] >= content.start or self._words[tags[-1]] < self._words[content.start]:
+            return content
+        return content if any(tags[-2] + 1 in part for part in self.furniture) else range(tags[-2], content.stop)
+
 
 def _unescape_numbers(source: str) -> str:
     """Decode character references, including decimal ones with more digits than Python converts."""
@@ -172,7 +183,7 @@ def _rank(name: str, attributes: str) -> int:
         if attribute == "hidden" or attribute == "style" and _INVISIBLE.search(value):
             return _NOT_CONTENT
         if attribute in ("class", "id", "role", "itemprop") and name != "main":
-            words.update(part.lower() for part in _NAME_PART.findall(value))
+            words.update(part.lower() for part in _NAME_PART.findall(_NO_HINT.sub(" ", value)))
     hints = words & _FURNITURE_WORDS
     if hints or name in _FURNITURE_TAGS:
         return _HEADER if hints == {"header"} else _NOT_CONTENT

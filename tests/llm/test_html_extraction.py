@@ -53,7 +53,9 @@ def test_learned_weights_carry_over_to_pages_without_marks(weights):
         ("<article><p>Short.</p></article><div id=comments><article>" + "long talk " * 99, "Short."),
         ("<div id=cookieNotice>" + "we bake " * 50 + '</div><div class="post"><p>A</p><ul><li>B</ul></div>', "A B"),
         ("<main><p>see <a href=x>this</a><table><tr><td>1<td>2</table><p hidden>no<p>end</main>", "see this 1 2 end"),
-        ('<form><div class="has-sidebar"><h1>A</h1><p>b c d</p><aside>no</aside></div></form>', "A b c d"),
+        ('<form><div class="sidebar-layout"><h1>A</h1><p>b c d</p><aside>no</aside></div></form>', "A b c d"),
+        ('<h1>A</h1><div><div class="entry tag-social"><p class="x7ad3f">b</p><p id="ad2">no</p></div></div>', "A b"),
+        ("<header><h1>Site</h1></header><article>a b</article>", "a b"),
         ("<nav>only a menu</nav><article></article><footer>and this</footer>", ""),
         ("no markup &#" + "9" * 5000 + "; at all <b", "no markup � at all"),
     ],
