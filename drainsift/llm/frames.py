@@ -2,7 +2,8 @@
 
 import contextlib
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from drainsift.llm.texts import valid_text
 from drainsift.operators.lookup import narrowed_to
 from drainsift.session import cluster_tasks
+from drainsift.sources.files import Files
 from drainsift.workspace import scratch_path
 
 DOCUMENT_KEY = ["document", "version"]
@@ -20,6 +22,8 @@ _ROWS_PER_SALT = 64
 _SALTS_PER_TASK = 4
 _HOT_KEYS_PER_TASK = 8
 
+_passing_tables: ContextVar[list[str]] = ContextVar("passing_tables")
+
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once, as a table in the shared folder, and read it from there.
@@ -30,9 +34,23 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     with _releasing_shuffles(spark):
         frame.write.parquet(path, compression="zstd")
+    _passing_tables.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stored_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``compute`` returns, then remove the tables that it has stored on the way."""
+    token = _passing_tables.set(paths := [])
+    try:
+        frame = compute()
+    finally:
+        _passing_tables.reset(token)
+    result = stored(frame, purpose)
+    for path in paths:
+        Files(frame.sparkSession, path).discard(path)
+    return result
+
+
 @contextlib.contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of a statement when it ends, not at some later garbage collection."""

@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 
 from drainsift.llm.arrays import owners, ranges
 from drainsift.llm.edit_distance import within_edits
-from drainsift.llm.frames import DOCUMENT_KEY, attach, document_key, salted_join, stored, unused_name, with_texts
-from drainsift.llm.linking import CELL_MEMBERS, link_groups
+from drainsift.llm.frames import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    salted_join,
+    stored,
+    stored_result,
+    unused_name,
+    with_texts,
+)
+from drainsift.llm.linking import CELL_MEMBERS, Comparer, link_groups
 from drainsift.llm.simhash import BUCKET_ROWS, close_groups, fingerprints
 from drainsift.llm.texts import NormalTexts, chunked, strings, valid_text
 
@@ -39,6 +48,23 @@ def remove_repeated_lines(
     """
     if not (0 < similarity <= 1 and 0 <= distance < 32):
         raise ValueError("similarity must be above 0 and at most 1, and distance from 0 to 31")
+    find = functools.partial(_repeated_places, docs, similarity, distance, cell_members, bucket_rows)
+    return _without_lines(docs, stored_result(find, "removed-lines"))
+
+
+def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
+    """:func:`remove_repeated_lines` with only the documents' own columns, and without those that it leaves blank."""
+    others = unused_name()
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(others))
+    cut = remove_repeated_lines(packed, **options)
+    columns = [F.col("text") if name == "text" else F.col(others)[name].alias(name) for name in docs.columns]
+    return cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(*columns)
+
+
+def _repeated_places(
+    docs: DataFrame, similarity: float, distance: int, cell_members: int, bucket_rows: int
+) -> DataFrame:
+    """The document and ``line_no`` of every line that is not the first of its group."""
     texts = docs.select(*document_key(), valid_text())
     schema = "document long, version int, line_no int, digest long, simhash long, length int"
     occurrences = stored(texts.mapInArrow(_fingerprint_lines, schema), "line-occurrences")
@@ -51,19 +77,12 @@ def remove_repeated_lines(
     copies = salted_join(occurrences, copied, _LINE_KEY, "copies", _PLACE).where(F.struct(*_PLACE) != F.col("first"))
     members = stored(close_groups(lines, distance, similarity, bucket_rows), "line-candidates")
     variants = _later_variants(docs, lines, members, functools.partial(_comparer, similarity, distance), cell_members)
-    return _without_lines(docs, stored(copies.select(*_PLACE).union(variants), "removed-lines"))
+    return copies.select(*_PLACE).union(variants)
 
 
-def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
-    """:func:`remove_repeated_lines` with only the documents' own columns, and without those that it leaves blank."""
-    others = unused_name()
-    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(others))
-    cut = remove_repeated_lines(packed, **options)
-    columns = [F.col("text") if name == "text" else F.col(others)[name].alias(name) for name in docs.columns]
-    return cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(*columns)
-
-
-def _later_variants(docs: DataFrame, lines: DataFrame, members: DataFrame, comparer, cell_members: int) -> DataFrame:
+def _later_variants(
+    docs: DataFrame, lines: DataFrame, members: DataFrame, comparer: Comparer, cell_members: int
+) -> DataFrame:
     """The first occurrence of each distinct line that is connected to an earlier one."""
     candidates = lines.join(members.select("node").distinct().hint("shuffle_hash"), "node")
     candidates = stored(candidates.select("node", "simhash", "first.*"), "candidate-lines")

@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from drainsift.llm.arrays import run_offsets, unite
 from drainsift.llm.frames import salted_join, stored
 from drainsift.operators.components import connected_components
+from drainsift.session import spread
 
 # Given the rows of some cells, returns a test of which of the rows `others` are linked to the row `pivot`.
 Comparer = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 
 CELL_MEMBERS = 256
 
+_ALL, _OUTSIDER, _FACED = range(3)
+_SEATS_AT_ONCE = 1 << 12
 _MEMBER_CHARS = 1 << 14
 _PIECE_BYTES = 1 << 20
 _TASK_EDGES = 1 << 20
@@ -41,14 +44,19 @@ def link_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer, cel
     loads = members.groupBy("group").agg(F.sum("weight").alias("load"))
     large = stored(loads.where(F.col("load") > cell_members), "large-groups")
     if large.isEmpty():
-        return _components(_links(_seats(members, F.col("group")), payloads, comparer))
+        return _components(_links(_seated(members, payloads, F.col("group")), comparer))
 
     sized = salted_join(members, large, ["group"], "load", ["node"], "left")
-    cells = F.ceil(F.coalesce("load", F.lit(1)) * 2 / cell_members)
+    cells = F.ceil(F.coalesce("load", F.lit(1)) * 2 / max(cell_members, 2))
     two_cells = F.array_distinct(F.array(*(F.xxhash64("group", _part(deal, cells)) for deal in (1, 2))))
-    first_links = _links(_seats(sized, F.explode(two_cells)), payloads, comparer)
-    components = _components(first_links)
-    missed = _links(_seats_for_outsiders(members, large, components, cell_members), payloads, comparer)
+    components = _components(_links(_seated(sized, payloads, F.explode(two_cells)), comparer))
+
+    crowded = sized.where("load IS NOT NULL").join(components, "node", "left")
+    crowded = stored(crowded.selectExpr("group", "node", "weight", "coalesce(component, node) AS label"), "crowds")
+    divided = stored(_divided_groups(crowded, cell_members), "divided-groups")
+    if divided.isEmpty():
+        return components
+    missed = _links(_facing_outsiders(salted_join(crowded, divided, ["group"], "load", ["node"]), payloads), comparer)
     return components if missed.isEmpty() else _components(components.union(missed))
 
 
@@ -73,37 +81,45 @@ def _part(deal: int, parts: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(deal), "node"), parts)
 
 
-def _seats(members: DataFrame, cell: Column) -> DataFrame:
+def _seated(members: DataFrame, payloads: DataFrame, cell: Column) -> DataFrame:
     """Seat members in cells in which each is to be compared with all others."""
-    return members.select(cell.alias("cell"), "node", F.col("node").alias("label"), F.lit(0).alias("side"))
+    seats = members.select(cell.alias("cell"), F.lit(_ALL).alias("side"), F.col("node").alias("label"), "node")
+    return payloads.join(seats.hint("shuffle_hash"), "node")
 
 
-def _seats_for_outsiders(members: DataFrame, large: DataFrame, components: DataFrame, cell_members: int) -> DataFrame:
-    """Cells in which each part of a large group's outsiders (side 1) faces each part of all its members (side 2)."""
-    crowded = salted_join(members, large, ["group"], "load", ["node"]).join(components, "node", "left")
-    crowded = stored(crowded.selectExpr("group", "node", "weight", "coalesce(component, node) AS label"), "crowds")
+def _divided_groups(crowded: DataFrame, cell_members: int) -> DataFrame:
+    """The groups with members outside their ``main`` label, and the parts that those and that all members make."""
     weights = crowded.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     groups = weights.groupBy("group").agg(
         F.max_by("label", "weight").alias("main"),
         F.sum("weight").alias("load"),
-        (F.sum("weight") - F.max("weight")).alias("outside"),
+        F.ceil(F.sum("weight") / cell_members).alias("member_parts"),
+        F.ceil((F.sum("weight") - F.max("weight")) / cell_members).alias("outsider_parts"),
     )
-    rows = salted_join(crowded, stored(groups.where("outside > 0"), "divided-groups"), ["group"], "load", ["node"])
-    outsider_parts, member_parts = (F.ceil(F.col(name) / cell_members) for name in ("outside", "load"))
+    return groups.where("outsider_parts > 0")
 
-    def seats(side: int, parts: Column, cell: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(0), parts - 1), lambda part: F.struct(cell(part), F.lit(side)))
 
-    as_outsider = seats(1, member_parts, lambda part: F.xxhash64("group", _part(3, outsider_parts), part))
-    as_member = seats(2, outsider_parts, lambda part: F.xxhash64("group", part, _part(4, member_parts)))
-    places = F.when(F.col("label") == F.col("main"), as_member).otherwise(F.concat(as_member, as_outsider))
-    return rows.select(F.inline(places).alias("cell", "side"), "node", "label")
+def _facing_outsiders(members: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Seat members in cells in which each part of their group's outsiders faces each part of the whole group.
 
-
-def _links(seats: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:
+    An outsider may need very many seats, so its copies are made in two steps, with a shuffle between.
+    """
+    sides = F.when(F.col("label") == F.col("main"), F.lit([_FACED])).otherwise(F.lit([_OUTSIDER, _FACED]))
+    is_outsider = F.col("side") == _OUTSIDER
+    last = F.when(is_outsider, F.col("member_parts")).otherwise(F.col("outsider_parts")) - 1
+    shares = members.withColumn("side", F.explode(sides))
+    shares = shares.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_SEATS_AT_ONCE))))
+    loaded = spread(payloads.join(shares.hint("shuffle_hash"), "node"), "node", "start")
+    end = F.least(F.col("start") + _SEATS_AT_ONCE - 1, last)
+    seats = loaded.withColumn("faced", F.explode(F.sequence("start", end)))
+    as_outsider = F.xxhash64("group", _part(3, F.col("outsider_parts")), "faced")
+    as_member = F.xxhash64("group", "faced", _part(4, F.col("member_parts")))
+    cell = F.when(is_outsider, as_outsider).otherwise(as_member)
+    return seats.select(cell.alias("cell"), "side", "label", *payloads.columns)
+
+
+def _links(seated: DataFrame, comparer: Comparer) -> DataFrame:
     """Edges between labels that span what the comparisons within each cell connect."""
-    by_node = seats.groupBy("node").agg(F.collect_list(F.struct("cell", "side", "label")).alias("seats"))
-    seated = payloads.join(by_node.hint("shuffle_hash"), "node").select(F.inline("seats"), *payloads.columns)
     cells = seated.repartition("cell").sortWithinPartitions("cell", "side", "node")
     return stored(cells.mapInArrow(functools.partial(_link_cells, comparer), "one long, other long"), "links")
 
@@ -113,9 +129,9 @@ def _link_cells(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterat
         linked, sides, before = comparer(rows), rows["side"].to_numpy(), rows["label"].to_numpy()
         after = before.copy()
         for start, end in itertools.pairwise(run_offsets(rows["cell"].to_numpy()).tolist()):
-            labels, facing = after[start:end], int(np.searchsorted(sides[start:end], 2))
+            labels, facing = after[start:end], int(np.searchsorted(sides[start:end], _FACED))
             for pivot in range(facing):
-                first = facing if sides[start + pivot] else pivot + 1
+                first = pivot + 1 if sides[start + pivot] == _ALL else facing
                 others = first + np.flatnonzero(labels[first:] != labels[pivot])
                 if len(others) and (found := linked(start + pivot, start + others)).any():
                     labels[np.isin(labels, labels[others[found]])] = labels[pivot]

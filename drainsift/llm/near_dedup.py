@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from drainsift.llm.arrays import offsets_of
 from drainsift.llm.bag_minhash import Bags, band_keys, signatures
-from drainsift.llm.frames import DOCUMENT_KEY, attach, document_key, salted_join, stored, unused_name, with_texts
+from drainsift.llm.frames import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    salted_join,
+    stored,
+    stored_result,
+    unused_name,
+    with_texts,
+)
 from drainsift.llm.linking import CELL_MEMBERS, link_groups
 from drainsift.llm.texts import NormalTexts, chunked, strings, valid_text
 
@@ -45,15 +54,19 @@ def near_duplicate_classes(
     equals empty. Texts of any length count whole. A null id comes last, and a class of null ids alone gets the largest
     64-bit id. Rows equal in id and text get equal results. An empty table gives no rows; other columns are ignored.
     """
-    return _classes(docs, resemblance, cell_members).select("doc_id", "class_id", "class_size", "kept")
+    columns = ["doc_id", "class_id", "class_size", "kept"]
+    return stored_result(lambda: _classes(docs, resemblance, cell_members).select(*columns), "near-duplicates")
 
 
 def drop_near_duplicates(
     docs: DataFrame, resemblance: Resemblance = Resemblance(), cell_members: int = CELL_MEMBERS
 ) -> DataFrame:
     """The one kept row of each of the :func:`near_duplicate_classes`, even if it is repeated, with all its columns."""
-    kept = _classes(docs, resemblance, cell_members).where("kept").groupBy(*DOCUMENT_KEY).count()
-    kept, facts = stored(kept, "kept-documents"), unused_name()
+
+    def count_kept_rows() -> DataFrame:
+        return _classes(docs, resemblance, cell_members).where("kept").groupBy(*DOCUMENT_KEY).count()
+
+    kept, facts = stored_result(count_kept_rows, "kept-documents"), unused_name()
     rows = attach(docs, kept, facts)
     single, repeated = (rows.where(f"{facts}.count {test}") for test in ("= 1", "> 1"))
     if kept.where("count > 1").isEmpty():

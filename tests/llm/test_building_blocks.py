@@ -1,6 +1,8 @@
 """The array helpers, the normal form of texts, salted joins and the linking of candidate groups."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from drainsift.llm import linking
 from drainsift.llm.arrays import KeyTable, mix, mix_one, unite
-from drainsift.llm.frames import salted_join, stored
+from drainsift.llm.frames import salted_join, stored, stored_result
 from drainsift.llm.linking import link_groups, whole_runs
 from drainsift.llm.texts import NormalTexts
 from tests.llm.corpus import first_connected, normal
@@ -61,8 +64,20 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     assert max(task[2] for task in tasks) < 3_000
 
 
+def test_the_tables_on_the_way_to_a_result_are_removed(spark):
+    earlier, passing = stored(spark.range(3), "test"), []
+
+    def compute():
+        passing.append(stored_result(lambda: stored(earlier, "test"), "test"))
+        return passing[0]
+
+    assert stored_result(compute, "test").count() == earlier.count() == 3
+    assert not Path(urlparse(passing[0].inputFiles()[0]).path).exists()
+
+
 @pytest.mark.parametrize("cell_members", [4, 1000])
-def test_linking_finds_every_link_however_groups_are_cut(spark, cell_members):
+def test_linking_finds_every_link_however_groups_are_cut(spark, monkeypatch, cell_members):
+    monkeypatch.setattr(linking, "_SEATS_AT_ONCE", 5)
     rng = random.Random(1)
     values = [rng.randrange(400) for _ in range(150)]
     groups = [{rng.randrange(3), rng.randrange(30)} for _ in values]
