@@ -3,12 +3,14 @@
 Every stage takes the documents that the one before kept, and all but the last return their columns.
 """
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainsift.llm import sentence_pieces
 from drainsift.llm.decontamination import drop_contaminated
-from drainsift.llm.frames import stored
+from drainsift.llm.frames import stored_result
 from drainsift.llm.line_dedup import drop_repeated_lines
 from drainsift.llm.near_dedup import drop_near_duplicates
 from drainsift.llm.queries import PIECE_MODEL, TOXIC_FROM, read_table, tokenizer_path, toxicity_model
@@ -56,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_result(functools.partial(stage, spark, docs, sf_dir), name)
     return docs
