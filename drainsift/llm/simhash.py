@@ -12,58 +12,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drainsift.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_offsets, unite
+from drainsift.llm.arrays import mix, portions, run_offsets, unite
 from drainsift.llm.frames import stored
 from drainsift.llm.linking import whole_runs
-from drainsift.llm.texts import NormalTexts
+from drainsift.llm.texts import SPACE, NormalTexts
 from drainsift.operators.lookup import broadcast_if_small
 
 BUCKET_ROWS = 1 << 21
 
-_GRAM = 5
-_GRAM_BITS = 40
-_LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
-_BYTE_COUNT = 255
+_FIRST_IDEOGRAPH = 0x2E80
+_SHORT_WORD = 3
+_WORD_BITS = 40
+_WORDS_AT_ONCE = 1 << 11
+# These turn 64 random bits into two floats of either sign, from 2 up to 2**17 for short words and 2**33 for others.
+_SCALES, _LEAST_SCALE = np.array([0x87FFFFFF87FFFFFF, 0x8FFFFFFF8FFFFFFF], np.uint64), 0x4000000040000000
+_PLANES = mix(np.arange(1, 33, dtype=np.uint64)) | 1
 _TABLE_SHIFT = 48
 _SUB_BUCKET_ROWS = 64
 _CROWD = 128
 
 
 def fingerprints(texts: NormalTexts) -> np.ndarray:
-    """The 64-bit SimHash of the distinct character 5-grams of each text; a shorter text is its own gram.
+    """The 64-bit SimHash of each text: every bit is the sign of a sum of random weights of its distinct words.
 
-    Repeats count once, or else all long texts of one language would get the fingerprint of its commonest grams.
+    The weights are heavy-tailed, not just 1 or -1 (compare Li, Samorodnitsky and Hopcroft, "Sign Cauchy Projections",
+    2013), so that a few changed words flip far fewer bits. Short words other than numbers weigh less, because they
+    would make all texts of a language look alike. An ideograph is a word of its own.
     """
-    starts, ends = texts.offsets[:-1], texts.offsets[1:]
-    padded = np.append(texts.chars, np.zeros(_GRAM, np.uint64))
-    grams = np.zeros(len(texts.chars), np.uint64)
-    for place in range(_GRAM):
-        grams += padded[place : place + len(grams)]
-        grams *= GOLDEN
-    # Grams that reach into the next text become repeats of their own text's first one.
-    first = np.zeros(len(texts), np.uint64)
-    for place in range(_GRAM):
-        first = (first + padded[starts + place] * (starts + place < ends)) * GOLDEN
-    overhang = np.minimum(ends - starts, _GRAM - 1)
-    grams[ranges(ends - overhang, overhang)] = np.repeat(first, overhang)
-
-    numbers = np.arange(len(texts) + 1, dtype=np.uint64) << _GRAM_BITS
-    keys = np.repeat(numbers[:-1], ends - starts) | grams >> 64 - _GRAM_BITS
-    keys.sort()
+    bounds = np.append(0, np.flatnonzero((texts.chars == SPACE) | (texts.chars >= _FIRST_IDEOGRAPH)) + 1)
+    initials = texts.chars.take(bounds[:-1])
+    is_heavy = (np.diff(bounds) > _SHORT_WORD + 1) | (initials <= ord("9")) | (initials >= _FIRST_IDEOGRAPH)
+    numbers = np.arange(len(texts) + 1, dtype=np.uint64) << _WORD_BITS
+    keys = np.repeat(numbers[:-1], np.diff(np.searchsorted(bounds, texts.offsets)))
+    keys = np.sort(keys | texts.hashes(bounds[:-1], bounds[1:]) >> 65 - _WORD_BITS << 1 | is_heavy)
     keys = keys.take(run_offsets(keys)[:-1])
-    return _majority_bits(mix(keys & (1 << _GRAM_BITS) - 1), np.searchsorted(keys, numbers))
-
-
-def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bits that are set in most hashes of each range. Eight bits are counted at once, one in each byte."""
-    counts = np.diff(offsets)
-    pieces = -(-counts // _BYTE_COUNT)
-    piece_starts = np.repeat(offsets[:-1], pieces) + _BYTE_COUNT * ranges(0, pieces)
-    sums = [np.add.reduceat(hashes >> shift & _LOW_BIT_OF_EACH_BYTE, piece_starts) for shift in range(8)]
-    votes = np.zeros((len(piece_starts) + 1, 64), np.int64)
-    np.cumsum(np.column_stack(sums).view(np.uint8), axis=0, out=votes[1:], dtype=np.int64)
-    majority = 2 * np.diff(votes[offsets_of(pieces)], axis=0) > counts[:, None]
-    return np.packbits(majority, axis=1).view(np.int64).ravel()
+    words, scales = mix(keys & (1 << _WORD_BITS) - 1), _SCALES.take(keys.view(np.int64) & 1)
+    offsets = np.searchsorted(keys, numbers)
+
+    sums, filled = np.zeros((len(texts), 64), np.float32), np.flatnonzero(np.diff(offsets))
+    for start, end in portions(np.diff(offsets)[filled], _WORDS_AT_ONCE):
+        own = filled[start:end]
+        span = slice(offsets[own[0]], offsets[own[-1] + 1])
+        weights = (words[span, None] * _PLANES & scales[span, None] | _LEAST_SCALE).view(np.float32)
+        sums[own] = np.add.reduceat(weights, offsets[own] - span.start)
+    return np.packbits(sums > 0, axis=1).view(np.int64).ravel()
 
 
 def block_masks(bits: list[int], distance: int, buckets: float) -> list[int]:

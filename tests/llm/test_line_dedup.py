@@ -1,5 +1,6 @@
 """Fuzzy line removal against comparing all pairs of lines."""
 
+import itertools
 import random
 
 import numpy as np
@@ -11,7 +12,16 @@ from drainsift.llm.edit_distance import levenshtein, within_edits
 from drainsift.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from drainsift.llm.simhash import block_masks, close_groups, fingerprints
 from drainsift.llm.texts import NormalTexts
-from tests.llm.corpus import DOCS, edits, first_connected, normal, prose, with_clashing_columns, with_typos
+from tests.llm.corpus import (
+    DOCS,
+    edits,
+    first_connected,
+    normal,
+    prose,
+    with_clashing_columns,
+    with_other_words,
+    with_typos,
+)
 
 
 def simhash(text):
@@ -45,6 +55,14 @@ def test_a_fingerprint_does_not_depend_on_its_neighbours():
     assert fingerprints(NormalTexts(texts)).view(np.uint64).tolist() == list(map(simhash, texts))
 
 
+def test_a_changed_word_flips_few_bits_and_another_line_half():
+    rng = random.Random(7)
+    lines = [prose(rng, 40) for _ in range(300)]
+    changed = [(simhash(line) ^ simhash(with_other_words(rng, line, 1))).bit_count() for line in lines]
+    unrelated = [(simhash(one) ^ simhash(other)).bit_count() for one, other in itertools.pairwise(lines)]
+    assert np.mean(np.array(changed) <= 6) > 0.9 and min(unrelated) > 15 and np.mean(unrelated) > 30
+
+
 def test_close_fingerprints_share_a_group_even_in_a_crowd(spark):
     rng = random.Random(4)
     centres = [rng.getrandbits(62) for _ in range(60)]
