@@ -21,15 +21,16 @@ _CHUNK_BYTES = 1 << 20
 class LeakRule:
     """What counts as a leak. Texts are compared by their words in lower case, so layout and punctuation are free.
 
-    Items are cut into even passages of at least ``passage_chars`` characters, so that a long excerpt is enough. A
-    passage has leaked if it occurs with at most ``edit_rate`` edits per character. Items below ``min_chars`` characters
-    are too common to prove anything. ``index_bytes`` bounds the benchmark text that is sent to the tasks at a time.
+    Items are covered by overlapping passages of ``passage_chars`` characters, one of which lies in any excerpt that is
+    a third longer. A passage has leaked if it occurs with at most ``edit_rate`` edits per character. A shorter item is
+    one passage, and one below ``min_chars`` characters is too common to prove anything. ``index_bytes`` bounds the
+    benchmark text that is sent to the tasks at a time.
     """
 
     edit_rate: float = 0.1
-    passage_chars: int = 100
+    passage_chars: int = 80
     min_chars: int = 24
-    index_bytes: int = 2 << 20
+    index_bytes: int = 1 << 20
 
     def __post_init__(self):
         if not 0 <= self.edit_rate <= 0.25:

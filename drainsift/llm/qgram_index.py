@@ -13,6 +13,7 @@ from drainsift.llm.texts import NormalTexts
 
 _LONGEST_GRAM = 8
 _STRIP = 8
+_OVERLAP = 3
 _PLACES_AT_ONCE = 1 << 16
 _HITS_AT_ONCE = 1 << 18
 _REGIONS_AT_ONCE = 1 << 11
@@ -20,7 +21,7 @@ _DIAGONAL_BITS = 36
 
 
 class PassageIndex:
-    """The q-grams of items that are cut into even passages of at least ``passage_chars`` characters.
+    """The q-grams of items that are covered about threefold by passages of ``passage_chars`` characters.
 
     A shorter item is one passage, and one below ``min_chars`` none. A passage may occur with ``edit_rate`` edits per
     character, rounded down and never so many that no q-gram need be left. Items and texts are compared in normal form.
@@ -30,10 +31,12 @@ class PassageIndex:
         normal = NormalTexts(items)
         self._q = q = int(min(_LONGEST_GRAM, 0.8 / edit_rate)) if edit_rate else _LONGEST_GRAM
         sizes = np.diff(normal.offsets) - 1
-        parts = np.where(sizes >= max(min_chars, q), np.maximum(sizes // max(passage_chars, q), 1), 0)
+        beyond = np.maximum(sizes - max(passage_chars, q), 0)
+        steps = -(-beyond * _OVERLAP // max(passage_chars, q))
+        parts = np.where(sizes >= max(min_chars, q), steps + 1, 0)
         self.item, self.part = owners(parts), ranges(0, parts)
-        starts, ends = ((self.part + step) * sizes[self.item] // parts[self.item] for step in (0, 1))
-        self._chars, self._starts, self._lengths = normal.chars, normal.offsets[self.item] + starts, ends - starts
+        self._chars, self._lengths = normal.chars, (sizes - beyond)[self.item]
+        self._starts = normal.offsets[self.item] + self.part * beyond[self.item] // np.maximum(steps[self.item], 1)
         self._budgets = np.minimum((self._lengths * edit_rate + 1e-9).astype(np.int64), self._lengths // q - 1)
         self._needed = self._lengths + 1 - q * (self._budgets + 1)
         self._reach = int((self._lengths + self._budgets).max(initial=0))

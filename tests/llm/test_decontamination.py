@@ -30,7 +30,7 @@ def test_no_occurrence_within_the_budget_is_missed(monkeypatch, edit_rate, at_on
         for item in range(len(items))
     }
     expected = [[*pair, cost] for pair, cost in distances.items() if cost <= edit_rate * len(normal(items[pair[1]]))]
-    assert PassageIndex(items, edit_rate, 100, 24).search(texts)[:, :3].tolist() == expected
+    assert PassageIndex(items, edit_rate, 200, 24).search(texts)[:, :3].tolist() == expected
 
 
 def test_an_excerpt_of_a_long_item_is_found_and_located():
@@ -42,6 +42,12 @@ def test_an_excerpt_of_a_long_item_is_found_and_located():
     assert set(found[:, 0]) == {1} and found[-1].tolist() == [1, len(index.item) - 1, 0, len(text)]
 
 
+def test_every_excerpt_a_third_longer_than_a_passage_is_found():
+    item = prose(random.Random(4), 60).replace(" ", "")
+    excerpts = [item[start : start + 107] for start in range(len(item) - 106)]
+    assert set(PassageIndex([item], 0.0, 80, 24).search(excerpts)[:, 0]) == set(range(len(excerpts)))
+
+
 @pytest.mark.parametrize("index_bytes", [200, 1 << 20])
 def test_odd_rows_and_columns(spark, index_bytes):
     rng = random.Random(3)
@@ -52,7 +58,7 @@ def test_odd_rows_and_columns(spark, index_bytes):
     rule = LeakRule(index_bytes=index_bytes)
     marked = mark_leaks(docs, with_clashing_columns(benchmark), rule)
     assert marked.columns == docs.columns
-    assert marked.select("doc_id", "leaks.item_id").orderBy("doc_id").collect() == [
+    assert marked.selectExpr("doc_id", "array_distinct(leaks.item_id)").orderBy("doc_id").collect() == [
         (None, [None, 1]),
         (1, []),
         (2, []),
