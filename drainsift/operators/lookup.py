@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from drainsift.session import broadcast_bytes, cluster_tasks, fits_one_task, task_rows
+from drainsift.session import broadcast_bytes, fair_share, fits_one_task
 from drainsift.workspace import checkpoint
 
-_HOT_KEYS_PER_TASK = 8
+_HOT_SHARES = 4
 
 
 class LookupTable:
@@ -46,15 +46,14 @@ class LookupTable:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """A shuffle join that first counts the keys of ``rows`` and deals the rows of the commonest out over many tasks.
+    """A shuffle join that first counts the keys of ``rows`` and deals the rows of the hot ones out over many tasks.
 
-    A fixed number of keys per task is enough: any other key has a small part of one task's rows.
+    A key is hot with more than half the rows of an average task, so their number follows the tasks, not the data.
     """
     spark, key = rows.sparkSession, F.xxhash64(*on)
-    share, tasks = max(task_rows(spark) // _HOT_KEYS_PER_TASK, 1), cluster_tasks(spark)
-    counts = rows.groupBy(key.alias("_key")).count().where(F.col("count") > share)
-    hottest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS_PER_TASK * tasks)
-    hot = hottest.selectExpr("_key", f"least(ceil(count / {share}), {_HOT_KEYS_PER_TASK * tasks}) AS _salts").toArrow()
+    counts = checkpoint(rows.groupBy(key.alias("_key")).count())
+    share = fair_share(spark, counts.agg(F.sum("count")).first()[0] or 0)
+    hot = counts.selectExpr("_key", f"ceil(count / {share}) AS _salts").where(f"_salts > {_HOT_SHARES}").toArrow()
     if not len(hot):
         return rows.join(table, on, how)
 
