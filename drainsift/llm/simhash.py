@@ -105,14 +105,17 @@ def _search_buckets(
             prints, mask, roots = prints.view(np.uint64), masks[buckets[0] >> _TABLE_SHIFT], np.arange(end - start)
             other_bits = [bit for bit in range(64) if not mask >> bit & 1]
             for finer in block_masks(other_bits, distance, np.diff(run_offsets(buckets)).max() / _SUB_BUCKET_ROWS):
-                roots = unite(roots, *_close_pairs(prints, lengths, mask | finer, distance, length_ratio))
+                for pairs in _close_pairs(prints, lengths, mask | finer, distance, length_ratio):
+                    roots = unite(roots, *pairs)
             grouped = np.flatnonzero(np.bincount(roots)[roots] > 1)
             smallest = nodes.copy()
             np.minimum.at(smallest, roots[grouped], nodes[grouped])
             yield pa.record_batch({"group": smallest[roots], "node": nodes, "length": lengths}).take(grouped)
 
 
-def _close_pairs(prints: np.ndarray, lengths: np.ndarray, mask: int, distance: int, ratio: float) -> np.ndarray:
+def _close_pairs(
+    prints: np.ndarray, lengths: np.ndarray, mask: int, distance: int, ratio: float
+) -> Iterator[np.ndarray]:
     """Pairs that connect all close rows that are equal under ``mask``. A crowd is chained together unchecked."""
     keys = mix(prints & mask) << 32 | lengths.astype(np.uint64)
     order = np.argsort(keys)
@@ -124,6 +127,9 @@ def _close_pairs(prints: np.ndarray, lengths: np.ndarray, mask: int, distance: i
     while len(rows := rows[reach.take(rows) >= step]):
         close = rows[np.bitwise_count(prints.take(rows) ^ prints.take(rows + step)) <= distance]
         if len(close):
+            if sum(part.shape[1] for part in pairs) > len(keys):
+                yield order[np.hstack(pairs)]
+                pairs = []
             pairs.append(np.stack([close, close + step]))
         step += 1
-    return order[np.hstack(pairs)]
+    yield order[np.hstack(pairs)]
