@@ -18,7 +18,6 @@ from drainsift.llm.texts import NormalTexts, from_code_points
 WINDOW_WORDS = 64
 
 _STEM_CHARS = (5, 6, 7)
-_DICTIONARY_BYTES = 1 << 14
 _LEVEL = 3
 # A block that does not shrink is stored as it is, which would hide small savings. This ending always shrinks.
 _ENDING = bytes(40)
@@ -45,12 +44,12 @@ def windows(texts: NormalTexts, words: np.ndarray) -> tuple[np.ndarray, list[byt
     return text[runs[:-1]], [f" {joined[start:end]}".encode() for start, end in bounds]
 
 
-def train_dictionary(samples: list[bytes]) -> bytes:
-    """A dictionary for texts like these. Samples that are too few for the trainer are their own dictionary."""
+def train_dictionary(samples: list[bytes], size: int) -> bytes:
+    """A dictionary of up to ``size`` bytes. Samples that are too few for the trainer are their own dictionary."""
     try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=32, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=32, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
-        return b"".join([b" " * 8, *samples])[-_DICTIONARY_BYTES:]
+        return b"".join([b" " * 8, *samples])[-size:]
 
 
 @dataclasses.dataclass(frozen=True)

@@ -28,9 +28,8 @@ _MODELS = range(_FOLDS + 1)
 # A form is telling if toxic documents have it so many times as often, with so large a log-likelihood ratio statistic.
 # One sure word can decide a text, while suspect words must be many, so each tier has a pair of dictionaries of its own.
 _TIERS = ((20, 16), (4, 8))
-_VOCABULARY_FORMS = 200_000
-_TRAINING_WINDOWS = 5_000
-_TRAINING_WINDOW_BYTES = 1024
+_MOST_FORMS = 1 << 22
+_SAMPLE_BYTES = 1024
 _MARGINS = (0, 1, 2, 3, 4, 6)
 _RIDGE = 0.1
 
@@ -52,12 +51,18 @@ class ToxicityModel:
         return _logistic(evidence @ self.weights)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 20_000,
+    sample_windows: int = 5_000,
+    dictionary_bytes: int = 1 << 14,
+) -> ToxicityModel:
     """Train on at most ``sample_rows`` ids of each class of ``labels`` (``doc_id``, ``toxic``), drawn by a hash.
 
-    Spark finds the telling words of the sample. One dictionary is trained on the telling words of toxic windows and one
-    on ordinary windows; only a fixed number of those is gathered. The margin and weights are fitted on texts that the
-    dictionaries measuring them have not seen.
+    Spark finds all telling words of the sample. Dictionaries of ``dictionary_bytes`` are trained on the telling words
+    of toxic windows and on ordinary windows, each on about ``sample_windows`` of them. The margin and weights are
+    fitted on texts that the dictionaries measuring them have not seen.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored. Equal texts count once, as toxic if
     any of them is. Without toxic examples no text gets a high score.
@@ -69,7 +74,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
     sample = texts.groupBy(valid_text()).agg(F.max("toxic").alias("toxic"))
     sample = stored(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))), "toxicity-sample")
 
-    pairs = _dictionary_pairs(sample, _vocabularies(sample))
+    pairs = _dictionary_pairs(sample, _vocabularies(sample), sample_windows, dictionary_bytes)
     measured = sample.mapInArrow(functools.partial(_held_out_evidence, pairs), "toxic int, evidence array<double>")
     rows = sorted(measured.collect())
     toxic = np.array([row.toxic for row in rows], np.float64)
@@ -113,23 +118,26 @@ def _vocabularies(sample: DataFrame) -> list[list[KeyTable]]:
     tested = counts.select("form", F.inline(F.array(*map(figures, _MODELS))))
     tiers = [f"toxic > {lift} * ordinary AND evidence >= {evidence}" for lift, evidence in _TIERS]
     telling = tested.toDF("form", "model", "ordinary", "toxic", "evidence").where(" OR ".join(tiers))
-    strongest = telling.orderBy(F.desc("evidence"), "form", "model").limit(_VOCABULARY_FORMS)
-    forms, models, *within = (column.to_numpy() for column in strongest.selectExpr("form", "model", *tiers).toArrow())
+    found = telling.selectExpr("form", "model", *tiers).limit(_MOST_FORMS + 1).toArrow()
+    if len(found) > _MOST_FORMS:
+        raise ValueError("the sample has too many telling words to send to the tasks; lower sample_rows")
+    forms, models, *within = (column.to_numpy() for column in found)
     return [[KeyTable(forms[tier & (models == model)].view(np.uint64)) for tier in within] for model in _MODELS]
 
 
-def _dictionary_pairs(sample: DataFrame, vocabularies: list[list[KeyTable]]) -> list[list[DictionaryPair]]:
-    """Train each model's dictionaries on a fixed number of windows of the folds that it may see."""
+def _dictionary_pairs(
+    sample: DataFrame, vocabularies: list[list[KeyTable]], sample_windows: int, size: int
+) -> list[list[DictionaryPair]]:
+    """Train each model's dictionaries on a hashed sample of the windows of the folds that it may see."""
 
     def drawn(toxic: int, reductions: list[KeyTable]) -> list[Row]:
         cut = functools.partial(_training_windows, reductions)
         found = sample.where(f"toxic = {toxic}").mapInArrow(cut, "reduction long, fold long, window binary")
-        short = found.where(F.length("window") <= _TRAINING_WINDOW_BYTES)
-        ordered = (short.distinct() if reductions else short).orderBy(F.xxhash64("window"), "reduction", "fold")
-        return ordered.limit(_TRAINING_WINDOWS * max(len(reductions), 1)).collect()
+        ordered = (found.distinct() if reductions else found).orderBy(F.xxhash64("window"), "reduction", "fold")
+        return ordered.limit(sample_windows * max(len(reductions), 1)).collect()
 
     def trained(rows: list[Row], reduction: int, model: int) -> bytes:
-        return train_dictionary([bytes(window) for own, fold, window in rows if own == reduction and fold != model])
+        return train_dictionary([bytes(text) for own, fold, text in rows if own == reduction and fold != model], size)
 
     reduced, whole = drawn(1, list(itertools.chain(*vocabularies))), drawn(0, [])
     pairs = []
@@ -152,14 +160,16 @@ def _count_forms(cells: list[str], batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _training_windows(reductions: list[KeyTable], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows as reduced to each of some vocabularies, or whole if there are none."""
+    """The windows as reduced to each of some vocabularies, or whole if there are none. Long ones come in parts."""
     for chunk in chunked(batches):
         texts = NormalTexts(strings(chunk["text"]))
         forms = word_forms(texts) if reductions else []
         choices = [telling_words(forms, vocabulary) for vocabulary in reductions] or [np.arange(texts.first_words[-1])]
         for number, words in enumerate(choices):
             owner, found = windows(texts, words)
-            columns = [np.full(len(owner), number), chunk["fold"].take(owner), pa.array(found, pa.binary())]
+            parts = [text[at : at + _SAMPLE_BYTES] for text in found for at in range(0, len(text), _SAMPLE_BYTES)]
+            owner = np.repeat(owner, np.array([-(-len(text) // _SAMPLE_BYTES) for text in found], np.int64))
+            columns = [np.full(len(owner), number), chunk["fold"].take(owner), pa.array(parts, pa.binary())]
             yield pa.record_batch(columns, ["reduction", "fold", "window"])
 
 
