@@ -1,34 +1,54 @@
-"""Whether two strings are within a number of single-character insertions, deletions and substitutions."""
+"""Whether strings are within a number of single-character insertions, deletions and substitutions of another."""
+
+from collections.abc import Sequence
 
 import numpy as np
 
+from drainsift.llm.arrays import offsets_of
 from drainsift.llm.texts import code_points
 
 _PROBE = 16
 _DIRECT = 48
+_LONG = 256
+_FEW = 8
+
+
+def within_edits(one: str, others: Sequence[str], budgets: np.ndarray) -> np.ndarray:
+    """Whether each Levenshtein distance is within its budget. Near copies take about linear time at any length."""
+    within = np.array([abs(len(one) - len(other)) for other in others]) <= budgets
+    doubtful = np.flatnonzero(within).tolist()
+    if len(one) > _LONG or len(doubtful) < _FEW:
+        doubtful = [at for at in doubtful if _upper_bound(one, others[at]) > budgets[at]]
+    if doubtful:
+        within[doubtful] = levenshtein(one, [others[at] for at in doubtful]) <= budgets[doubtful]
+    return within
+
+
+def levenshtein(one: str, others: Sequence[str]) -> np.ndarray:
+    """The exact distances, by Myers' bit-parallel algorithm (1999).
 
+    All ``others`` lie side by side in one wide integer, each followed by a bit that stops carries.
+    """
+    codes, offsets = code_points(" ".join([*others, ""])), offsets_of([len(other) + 1 for other in others])
+    inside = np.ones(len(codes), bool)
+    inside[offsets[1:] - 1] = False
 
-def within_edits(one: str, other: str, budget: int) -> bool:
-    """Whether the Levenshtein distance is at most ``budget``. Near copies take about linear time at any length."""
-    if abs(len(one) - len(other)) > budget:
-        return False
-    return _upper_bound(one, other) <= budget or levenshtein(one, other) <= budget
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
 
+    def counted(bits: int) -> np.ndarray:
+        data = np.frombuffer(bits.to_bytes(len(codes) // 8 + 1, "little"), np.uint8)
+        return np.add.reduceat(np.unpackbits(data, bitorder="little"), offsets[:-1], dtype=np.int64)
 
-def levenshtein(one: str, other: str) -> int:
-    """The exact distance, by Myers' bit-parallel algorithm (1999) on integers of any width."""
-    other, one = sorted(_differing_parts(one, other), key=len)
-    if not other:
-        return len(one)
-    codes, full = code_points(one), (1 << len(one)) - 1
-    places = {c: int.from_bytes(np.packbits(codes == ord(c), bitorder="little"), "little") for c in set(other)}
+    full, firsts = packed(inside), packed(np.roll(~inside, 1))
+    places = {character: packed(codes == ord(character)) & full for character in set(one)}
     rising, falling = full, 0
-    for character in other:
+    for character in one:
         matches = places[character] | falling
         unchanged = ((matches & rising) + rising ^ rising) | matches
-        up = (falling | ~(unchanged | rising)) << 1 | 1
+        up = (falling | ~(unchanged | rising)) << 1 | firsts
         rising, falling = ((rising & unchanged) << 1 | ~(unchanged | up)) & full, up & unchanged & full
-    return len(other) + rising.bit_count() - falling.bit_count()
+    return len(one) + counted(rising) - counted(falling)
 
 
 def _differing_parts(one: str, other: str) -> tuple[str, str]:

@@ -129,15 +129,14 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _comparer(similarity: float, distance: int, rows: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
-    line = functools.cache(NormalTexts(strings(rows["text"])).text)
-    prints = rows["simhash"].to_numpy().view(np.uint64)
-
-    def similar(one: str, other: str) -> bool:
-        return within_edits(one, other, int((1 - similarity) * max(len(one), len(other)) + 1e-9))
+    lines, prints = NormalTexts(strings(rows["text"])), rows["simhash"].to_numpy().view(np.uint64)
+    line, lengths = functools.cache(lines.text), np.diff(lines.offsets) - 1
 
     def linked(pivot: int, others: np.ndarray) -> np.ndarray:
         close = np.bitwise_count(prints[others] ^ prints[pivot]) <= distance
-        close[close] = [similar(line(pivot), line(other)) for other in others[close].tolist()]
+        if len(others := others[close]):
+            budgets = np.floor((1 - similarity) * np.maximum(lengths[pivot], lengths[others]) + 1e-9)
+            close[close] = within_edits(line(pivot), [line(other) for other in others.tolist()], budgets)
         return close
 
     return linked

@@ -28,10 +28,10 @@ def simhash(text):
     return int(fingerprints(NormalTexts([text])).view(np.uint64)[0])
 
 
-@given(st.text("abé", max_size=90), st.text("abé", max_size=90))
+@given(st.text("a é", max_size=90), st.lists(st.text("a é", max_size=90), min_size=1, max_size=4))
 @settings(deadline=None)
-def test_the_bit_parallel_distance_is_exact(one, other):
-    assert levenshtein(one, other) == edits(one, other)
+def test_the_bit_parallel_distance_is_exact(one, others):
+    assert levenshtein(one, others).tolist() == [edits(one, other) for other in others]
 
 
 def test_the_budget_is_met_exactly_at_the_distance():
@@ -40,7 +40,7 @@ def test_the_budget_is_met_exactly_at_the_distance():
         one = prose(rng, 40)
         other = with_typos(rng, one, typos)
         distance = edits(one, other)
-        assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+        assert within_edits(one, [other] * 2, np.array([distance, distance - 1])).tolist() == [True, False]
 
 
 @given(st.sets(st.integers(0, 63), max_size=6), st.sampled_from([1, 1e4, 1e6]))
