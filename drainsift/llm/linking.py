@@ -139,7 +139,7 @@ def _link_cells(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    """Contract each task's share of the edges into stars, which leaves the distributed rounds little to do."""
+    """Contract each task's share of the edges into stars, which leaves the distributed steps little to do."""
     shares = edges.toDF("one", "other").repartition(max(math.ceil(edges.count() / _TASK_EDGES), 1))
     stars = stored(shares.mapInArrow(_contract, "one long, other long"), "stars")
     return stored(connected_components(stars), "components")

@@ -25,6 +25,8 @@ from drainsift.llm.frames import (
 from drainsift.llm.linking import CELL_MEMBERS, link_groups
 from drainsift.llm.texts import NormalTexts, chunked, strings, valid_text
 
+_CROWD_CELLS = 4
+
 
 @dataclasses.dataclass(frozen=True)
 class Resemblance:
@@ -77,12 +79,13 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, resemblance: Resemblance, cell_members: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), *document_key(), valid_text())
-    schema = "doc_id long, document long, version int, digest binary, length long, bands array<long>"
+    schema = "doc_id long, document long, version int, digest binary, length long, shingles long, bands array<long>"
     signed = stored(texts.mapInArrow(functools.partial(_sign, resemblance), schema), "signatures")
     distinct = signed.groupBy("digest").agg(
         F.min(F.struct(*DOCUMENT_KEY)).alias("first"),
         F.count("*").alias("copies"),
         F.max("length").alias("length"),
+        F.max("shingles").alias("shingles"),
         F.first("bands").alias("bands"),
     )
     bags = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "bags")
@@ -90,6 +93,7 @@ def _classes(docs: DataFrame, resemblance: Resemblance, cell_members: int) -> Da
     members = stored(_candidate_groups(bags), "near-candidates")
     wanted = stored(bags.join(members, "node", "left_semi").select("node", "first.*"), "candidate-documents")
     payloads = stored(with_texts(wanted, docs).select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+    members = _without_loners(members, payloads, resemblance, cell_members)
     components = link_groups(members, payloads, functools.partial(_comparer, resemblance), cell_members)
 
     placed = bags.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -107,10 +111,44 @@ def _candidate_groups(bags: DataFrame) -> DataFrame:
 
     Similar texts share many bands, most of them with the same smallest node, so each text lands in few groups.
     """
-    rows = bags.select("node", "length", F.explode("bands").alias("band"))
+    rows = bags.select("node", "length", "shingles", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("nodes")).where("nodes > 1")
     members = salted_join(rows, stored(shared, "shared-bands"), ["band"], "nodes", ["node"])
-    return members.select("group", "node", "length").distinct()
+    return members.select("group", "node", "length", "shingles").distinct()
+
+
+def _without_loners(members: DataFrame, payloads: DataFrame, resemblance: Resemblance, cell_members: int) -> DataFrame:
+    """Take out of large groups the texts that provably have no link in them, such as the fillings of one template.
+
+    A text can only share the shingles that are not its *own* among all large groups. A partner adds to their union at
+    least its own shingles, and at least those that it has beyond the shareable ones.
+    """
+    large = stored(members.groupBy("group").count().where(f"count > {_CROWD_CELLS * cell_members}"), "crowded-bands")
+    if large.isEmpty():
+        return members
+    crowd = salted_join(members, large, ["group"], "count", ["node"]).drop("count")
+    texts = payloads.join(crowd, "node", "left_semi")
+    shingles = texts.mapInArrow(functools.partial(_shingles, resemblance), "shingle long, node long, weight long")
+    holders = shingles.groupBy("shingle").agg(F.count("*"), F.max("node"), F.max("weight"))
+    own = holders.toDF("shingle", "chunks", "node", "weight").where("chunks = 1 AND node IS NOT NULL")
+    crowd = crowd.join(own.groupBy("node").agg(F.sum("weight").alias("own")), "node", "left")
+    crowd = stored(crowd.fillna(0, ["own"]), "crowd")
+    least = crowd.groupBy("group").agg(F.min("own"), F.min("shingles"), F.count("*"))
+    least = stored(least.toDF("group", "fewest_own", "fewest", "count"), "crowd-minima")
+    shareable = F.col("shingles") - F.col("own")
+    at_most = shareable / (F.col("shingles") + F.greatest("fewest_own", F.col("fewest") - shareable))
+    loners = salted_join(crowd, least, ["group"], "count", ["node"]).where(at_most < resemblance.similarity)
+    return stored(members.join(loners, ["group", "node"], "left_anti"), "near-candidates")
+
+
+def _shingles(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a chunk once, with its weight and its node, which is null if several have it."""
+    for chunk in chunked(batches):
+        bags = Bags.of_shingles(NormalTexts(strings(chunk["text"])), resemblance.shingle_words)
+        shingles, first, holders = np.unique(bags.elements.view(np.int64), return_index=True, return_counts=True)
+        nodes = np.repeat(chunk["node"].to_numpy(), np.diff(bags.offsets))
+        holder = pa.array(nodes[first], mask=holders > 1)
+        yield pa.record_batch({"shingle": shingles, "node": holder, "weight": bags.weights[first]})
 
 
 def _sign(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +164,8 @@ def _sign(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterat
             for chars, text in zip(np.split(texts.chars, texts.offsets[1:-1]), raw)
         ]
         bands = pa.ListArray.from_arrays(offsets_of(has_words * resemblance.bands), keys)
-        columns = {"digest": digests, "length": [len(text) for text in raw], "bands": bands}
+        shingles = np.diff(offsets_of(bags.weights)[bags.offsets])
+        columns = {"digest": digests, "length": [len(text) for text in raw], "shingles": shingles, "bands": bands}
         yield pa.record_batch({name: chunk[name] for name in ("doc_id", *DOCUMENT_KEY)} | columns)
 
 

@@ -84,7 +84,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity score and verdict of every document, and whether it was held out of training."""
+    """The toxicity score and predicted label of every document, and whether it was held out of training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
