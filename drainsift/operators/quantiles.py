@@ -182,7 +182,7 @@ def _first_ranges(values: DataFrame, keys: Sequence[str], features: Sequence[Num
 
 
 def _narrowed(values: DataFrame, by: Sequence[str], ranges: DataFrame, rank_error: float) -> DataFrame:
-    """Narrow each range to one value or to the allowed error. Only the first round looks at all records."""
+    """Narrow each range to one value or to the allowed error. Only the first pass looks at all records."""
     keys = [*by, "feature"]
     target = [*keys, "cut_no"]
     limit = task_rows(values.sparkSession)

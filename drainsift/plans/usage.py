@@ -18,7 +18,7 @@ def app_counts_report(spark: SparkSession, rates: str, output: str) -> DataFrame
 
 
 def app_stats_report(spark: SparkSession, rates: str, output: str) -> DataFrame:
-    """Write names and counts by descending name as the ordered files app_stats/part-*.tsv, replacing earlier ones."""
+    """Write names and counts by descending name as the files that app_stats/MANIFEST lists from now on."""
     counts = by_descending_name(app_counts(read_rates(spark, rates)))
     write_counts_tsv(counts, f"{output}/{STATS_FOLDER}")
     return counts

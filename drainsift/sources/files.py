@@ -10,6 +10,8 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MANIFEST = "MANIFEST"
+
 _BUFFER_BYTES = 1 << 16
 
 
@@ -59,11 +61,11 @@ class Files:
         with contextlib.closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file, whole or not at all. Fails if it exists."""
+    def write_text(self, path: str, text: str, replace: bool = False) -> None:
+        """Create a small file, whole or not at all. Fails if it exists, unless it is to be replaced."""
         with self._staging(posixpath.dirname(path)) as folder:
             self._join([], f"{folder}/draft", text)
-            self._move(f"{folder}/draft", path, replace=False)
+            self._move(f"{folder}/draft", path, replace)
 
     def write_document(self, path: str, lines: DataFrame, head: str = "", separator: str = "", tail: str = "") -> None:
         """Write the one text column of ``lines``, in its order, as a single file that replaces an earlier one.
@@ -91,27 +93,20 @@ class Files:
                     self._join([whole, *others], whole := f"{document}/draft")
                 self._move(whole, f"{folder}/{document.rpartition('=')[2]}{suffix}", replace=True)
 
-    def write_parts(self, folder: str, lines: DataFrame, suffix: str) -> None:
-        """Have tasks write the one text column of ``lines`` as files that, by name, hold the lines in their order.
+    def write_parts(self, folder: str, lines: DataFrame) -> None:
+        """Have tasks write the one text column of ``lines``, and list their files in order in the folder's manifest.
 
-        The files are only renamed here. They replace the parts of an earlier call, of which any surplus is emptied. The
-        file ``_STATE`` says "replacing" during those renames and "complete" afterwards.
+        Replacing the manifest swaps an earlier output for the new one in a single step. The earlier files stay for
+        those who are still reading them.
         """
-        with self._staging(folder) as staging:
-
-            def put(name: str, text: str) -> None:
-                self._join([], f"{staging}/draft", text)
-                self._move(f"{staging}/draft", f"{folder}/{name}", replace=True)
-
-            lines.write.text(f"{staging}/parts", compression="none")
-            written = self._parts(f"{staging}/parts", "part-*")
-            parts = {f"part-{number:08d}{suffix}": part for number, part in enumerate(written)}
-            put("_STATE", "replacing")
-            for name, part in parts.items():
-                self._move(part, f"{folder}/{name}", replace=True)
-            for name in self.find(folder, f"part-{'[0-9]' * 8}{suffix}") - parts.keys():
-                put(name, "")
-            put("_STATE", "complete")
+        own = f"parts-{uuid.uuid4().hex}"
+        lines.write.text(f"{folder}/{own}", compression="none")
+        names = [f"{own}/{posixpath.basename(part)}\n" for part in self._parts(f"{folder}/{own}", "part-*")]
+        self.write_text(f"{folder}/{MANIFEST}", "".join(names), replace=True)
+
+    def listed_parts(self, folder: str) -> list[str]:
+        """The paths of the latest files from :meth:`write_parts`, in order."""
+        return [f"{folder}/{name}" for name in self.read_text(f"{folder}/{MANIFEST}").split()]
 
     def discard(self, own_folder: str) -> None:
         """Remove a uniquely named folder that the caller created in this run."""

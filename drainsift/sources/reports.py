@@ -6,7 +6,7 @@ Every rule or app is rendered by Spark as a line of its own, so no report is eve
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drainsift.sources.files import Files
+from drainsift.sources.files import Files, escape_glob
 
 _RULE = "antecedents array<string>, consequents array<string>, confidence double"
 _RULES_TAIL = "]}"
@@ -75,12 +75,13 @@ def write_counts_tsv(ordered_counts: DataFrame, folder: str, escaped: bool = Fal
     """
     name = F.expr(r"replace(replace(app, '%', '%25'), '\n', '%0A')") if escaped else F.col("app")
     lines = ordered_counts.select(F.concat_ws("\t", name, F.col("records").cast("string")))
-    Files(ordered_counts.sparkSession, folder).write_parts(folder, lines, ".tsv")
+    Files(ordered_counts.sparkSession, folder).write_parts(folder, lines)
 
 
 def read_counts_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that :func:`write_counts_tsv` wrote ``escaped``. The count follows the last tab."""
-    counts = _name_and_count(spark.read.text(folder, lineSep="\n"), "\t")
+    parts = [escape_glob(part) for part in Files(spark, folder).listed_parts(folder)]
+    counts = _name_and_count(spark.read.text(parts, lineSep="\n"), "\t")
     return counts.withColumn("app", F.expr(r"replace(replace(app, '%0A', '\n'), '%25', '%')"))
 
 

@@ -60,7 +60,8 @@ def test_count_reports_keep_names_and_replace_only_their_own_file(spark, tmp_pat
     counts = {name: 1 if name else 2 for name in names}
     assert strict_json(tmp_path / "app_counts.json") == dict(members.collect()) == counts
     lines = [f"{name}\t{counts[name]}\n" for name in sorted(names, reverse=True)]
-    assert "".join(part.read_text() for part in sorted(tmp_path.glob("app_stats/part-*"))) == "".join(lines)
+    parts = (tmp_path / "app_stats/MANIFEST").read_text().split()
+    assert "".join((tmp_path / "app_stats" / part).read_text() for part in parts) == "".join(lines)
     assert (tmp_path / "old.parquet").exists()
 
 

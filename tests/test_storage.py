@@ -145,12 +145,11 @@ def test_a_long_document_is_written_by_several_tasks(spark, tmp_path):
 
 
 def test_parts_keep_their_order_and_replace_earlier_ones(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
     for size, tasks in [(300, 12), (7, 2)]:
-        lines = spark.range(size, numPartitions=tasks).selectExpr("string(id)")
-        Files(spark, str(tmp_path)).write_parts(str(tmp_path), lines, ".txt")
-        parts = [part.read_text() for part in sorted(tmp_path.glob("part-*"))]
-        assert sum(map(bool, parts)) == tasks and "".join(parts).split() == [str(number) for number in range(size)]
-        assert (tmp_path / "_STATE").read_text() == "complete"
+        files.write_parts(str(tmp_path), spark.range(size, numPartitions=tasks).selectExpr("string(id)"))
+        parts = [Path(part).read_text() for part in files.listed_parts(str(tmp_path))]
+        assert len(parts) == tasks and "".join(parts).split() == [str(number) for number in range(size)]
 
 
 def test_escaped_counts_come_back_as_they_were(spark, tmp_path):
