@@ -198,23 +198,24 @@ class _Merger:
             offer(word.take(preceded), self._start_of_ending.take(at - 1), at)
 
     def _by_heap(self, start: int, size: int, key: int) -> None:
-        """The same steps for one long word, in time ``size * log(size)``."""
+        """The same steps for one long word, in time ``size * log(size)``. An entry packs priority, place and piece."""
         model, symbols = self._model, self._symbols[start : start + size].tolist()
-        start_of_ending, agenda = list(range(size)), []
+        start_of_ending, offers, agenda = list(range(size)), [-1] * size, []
 
         def offer(left: int, right: int) -> None:
-            pair = symbols[left], symbols[right]
-            if (piece := model.merged_one(*pair)) >= 0:
-                heapq.heappush(agenda, (model.priorities.item(piece), left, right, *pair, piece))
+            offers[left] = piece = model.merged_one(symbols[left], symbols[right])
+            if piece >= 0:
+                heapq.heappush(agenda, model.priorities.item(piece) * size + left << _PIECE_BITS | piece)
 
         for place in range(1, size):
             offer(place - 1, place)
         while agenda:
-            _, left, right, one, other, piece = heapq.heappop(agenda)
-            outdated = symbols[left] != one or symbols[right] != other
-            if outdated or mix_one(key + (start + left << _PIECE_BITS | piece)) >> 32 < self._skip_below:
+            rest, piece = divmod(heapq.heappop(agenda), 1 << _PIECE_BITS)
+            left = rest % size
+            if offers[left] != piece or mix_one(key + (start + left << _PIECE_BITS | piece)) >> 32 < self._skip_below:
                 continue
-            symbols[left], symbols[right] = piece, _ABSORBED
+            right = left + model.lengths.item(symbols[left])
+            symbols[left], symbols[right], offers[right] = piece, _ABSORBED, -1
             end = left + model.lengths.item(piece)
             start_of_ending[end - 1] = left
             if end < size:
