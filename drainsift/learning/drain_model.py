@@ -16,6 +16,7 @@ from drainsift.sources.files import Files
 
 _CONDITION_BINS = 8
 _PENALTY = 10.0
+_TOLERANCE = 1e-3
 
 _FEATURES = FeatureSet(
     RATE,
@@ -47,7 +48,7 @@ class DrainModel:
         if examples.isEmpty():
             warnings.warn("no training record has a positive rate", stacklevel=2)
             return cls(cohort.cuts, None)
-        return cls(cohort.cuts, fit_ridge(examples, _PENALTY))
+        return cls(cohort.cuts, fit_ridge(examples, _PENALTY, tolerance=_TOLERANCE))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DrainModel":

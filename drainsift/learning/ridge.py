@@ -18,8 +18,6 @@ BLOCK_TERMS = 1 << 20
 
 _SWEEPS = 60
 _STEPS_PER_BLOCK = 2000
-_STEP_TOLERANCE = 1e-8
-_GAIN_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -38,13 +36,15 @@ class RidgeFit:
         return numbered.join(sums, "_record", "left").withColumn(name, fitted).drop("_record", "_sum")
 
 
-def fit_ridge(examples: DataFrame, penalty: float, min_records: int = 1, block_terms: int = BLOCK_TERMS) -> RidgeFit:
+def fit_ridge(
+    examples: DataFrame, penalty: float, min_records: int = 1, block_terms: int = BLOCK_TERMS, tolerance: float = 1e-6
+) -> RidgeFit:
     """Minimise the squared errors of ``label`` plus ``penalty`` times the squared weights of the distinct ``terms``.
 
     Names stay in tables. Terms are numbered from the commonest down and fitted by block coordinate descent: Spark's
     L-BFGS fits ``block_terms`` weights at a time to what the others leave unexplained, so no vector grows with the
-    data. The sweeps end when the gradient over all terms promises less than a millionth of the loss, and fail if that
-    never happens.
+    data. The sweeps end when the gradient over all terms promises less than ``tolerance`` of the loss, and fail if
+    that never happens.
     """
     sets = examples.groupBy(F.sort_array("terms").alias("terms")).agg(
         F.count("*").alias("records"), F.avg("label").alias("label"), F.var_pop("label").alias("variance")
@@ -71,10 +71,10 @@ def fit_ridge(examples: DataFrame, penalty: float, min_records: int = 1, block_t
     for sweep in range(1, _SWEEPS + 1):
         fits = []
         for block in blocks:
-            state, fit = _fit_block(state, block, penalty / size, _STEP_TOLERANCE / sweep**4)
+            state, fit = _fit_block(state, block, penalty / size, tolerance / (100 * sweep**4))
             fits.append(fit)
         weights = checkpoint(terms.join(functools.reduce(DataFrame.union, [fit.weights for fit in fits]), "number"))
-        if _has_settled(state, weights, penalty):
+        if _possible_gain(state, weights, penalty) <= tolerance:
             return RidgeFit(weights.select("term", "records", "weight"), sum(fit.intercept for fit in fits))
     raise RuntimeError(f"the weights did not settle within {_SWEEPS} sweeps")
 
@@ -109,11 +109,11 @@ def _deviation(rows: DataFrame) -> float:
     return rows.agg(F.sqrt(F.sum(records * (F.col("label") - mean) ** 2) / freedom)).first()[0]
 
 
-def _has_settled(state: DataFrame, weights: DataFrame, penalty: float) -> bool:
-    """Whether the gains of moving each weight on its own add up to a negligible part of the loss."""
+def _possible_gain(state: DataFrame, weights: DataFrame, penalty: float) -> float:
+    """The summed gains of moving each weight on its own to its best value, as a share of the loss."""
     pulls = state.selectExpr("explode(numbers) AS number", "records * residual AS pull").groupBy("number").sum("pull")
     gradient = F.col("sum(pull)") - penalty * F.col("weight")
     sums = [F.sum(gradient**2 / (F.col("records") + penalty)), F.sum(F.col("weight") ** 2)]
     gain, squares = weights.join(pulls, "number").agg(*sums).first()
     errors = state.selectExpr("sum(records * (residual * residual + variance))").first()[0]
-    return gain <= _GAIN_TOLERANCE * (errors + penalty * squares)
+    return gain / (errors + penalty * squares)
