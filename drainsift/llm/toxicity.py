@@ -3,6 +3,7 @@
 import dataclasses
 import functools
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -62,7 +63,7 @@ def fit_toxicity(
 
     Spark finds all telling words of the sample. Dictionaries of ``dictionary_bytes`` are trained on the telling words
     of toxic windows and on ordinary windows, each on about ``sample_windows`` of them. The margin and weights are
-    fitted on texts that the dictionaries measuring them have not seen.
+    fitted on texts that the dictionaries measuring them have not seen, and corrected for the classes' true shares.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored. Equal texts count once, as toxic if
     any of them is. Without toxic examples no text gets a high score.
@@ -80,7 +81,9 @@ def fit_toxicity(
     toxic = np.array([row.toxic for row in rows], np.float64)
     evidence = np.array([row.evidence for row in rows]).reshape(len(rows), len(_MARGINS), 1 + 2 * len(_TIERS))
     _, weights, margin = min((*_calibrate(evidence[:, at], toxic), margin) for at, margin in enumerate(_MARGINS))
-    return ToxicityModel(pairs[-1], margin, weights)
+    thinning = {label: max(count / sample_rows, 1) for label, count in known.groupBy("toxic").count().collect()}
+    prior_shift = math.log(thinning.get(1, 1) / thinning.get(0, 1))
+    return ToxicityModel(pairs[-1], margin, (weights[0] + prior_shift, *weights[1:]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:

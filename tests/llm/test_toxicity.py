@@ -51,6 +51,11 @@ def test_odd_rows_and_columns(spark, model):
     assert kept.select("doc_id", "score").collect() == [(1, "mine"), (2, "mine"), (4, "mine")] and shuffles(kept) == 0
 
 
+def test_scores_follow_the_true_share_of_toxic_texts_not_that_of_the_sample(spark):
+    rows = spark.range(1000).selectExpr("id AS doc_id", "md5(string(id)) AS text", "int(id < 100) AS toxic")
+    assert fit_toxicity(rows, rows, sample_rows=50).scores(["anything"]) == pytest.approx([0.1], abs=0.01)
+
+
 @pytest.mark.parametrize("rows, labels", [([], []), ([(1, "some words")], [(1, 0)])])
 def test_without_toxic_examples_nothing_is_rejected(spark, rows, labels):
     docs = spark.createDataFrame(rows, DOCS)
