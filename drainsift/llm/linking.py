@@ -28,17 +28,27 @@ CELL_MEMBERS = 256
 
 _ALL, _OUTSIDER, _FACED = range(3)
 _SEATS_AT_ONCE = 1 << 12
+_FEW_PARTS = 4
 _MEMBER_CHARS = 1 << 14
 _PIECE_BYTES = 1 << 20
 _TASK_EDGES = 1 << 20
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer, cell_members: int) -> DataFrame:
+def link_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    comparer: Comparer,
+    cell_members: int,
+    loners: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Each linked ``node`` with the smallest node of its ``component``.
 
     ``members`` has distinct rows of ``group``, ``node`` and the ``length`` of its text, and ``payloads`` one row per
     ``node`` with what the ``comparer`` needs; both should be stored. Two nodes are linked if they share a group and the
     comparer says so. A cell takes about ``cell_members`` nodes, or fewer if their texts are long.
+
+    If groups have very many outsiders, ``loners`` gets their members and returns those that it can prove to have no
+    link in their group, which are then spared the comparisons.
     """
     members = members.select("group", "node", (F.floor(F.col("length") / _MEMBER_CHARS) + 1).alias("weight"))
     loads = members.groupBy("group").agg(F.sum("weight").alias("load"))
@@ -54,6 +64,10 @@ def link_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer, cel
     crowded = sized.where("load IS NOT NULL").join(components, "node", "left")
     crowded = stored(crowded.selectExpr("group", "node", "weight", "coalesce(component, node) AS label"), "crowds")
     divided = stored(_divided_groups(crowded, cell_members), "divided-groups")
+    if loners and not (scattered := divided.where(f"outsider_parts > {_FEW_PARTS}")).isEmpty():
+        unlinked = loners(salted_join(crowded, scattered, ["group"], "load", ["node"]).select("group", "node"))
+        crowded = stored(crowded.join(unlinked, ["group", "node"], "left_anti"), "crowds")
+        divided = stored(_divided_groups(crowded, cell_members), "divided-groups")
     if divided.isEmpty():
         return components
     missed = _links(_facing_outsiders(salted_join(crowded, divided, ["group"], "load", ["node"]), payloads), comparer)

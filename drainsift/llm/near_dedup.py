@@ -25,8 +25,6 @@ from drainsift.llm.frames import (
 from drainsift.llm.linking import CELL_MEMBERS, link_groups
 from drainsift.llm.texts import NormalTexts, chunked, strings, valid_text
 
-_CROWD_CELLS = 4
-
 
 @dataclasses.dataclass(frozen=True)
 class Resemblance:
@@ -91,10 +89,10 @@ def _classes(docs: DataFrame, resemblance: Resemblance, cell_members: int) -> Da
     bags = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "bags")
 
     members = stored(_candidate_groups(bags), "near-candidates")
-    wanted = stored(bags.join(members, "node", "left_semi").select("node", "first.*"), "candidate-documents")
-    payloads = stored(with_texts(wanted, docs).select("node", "text").dropDuplicates(["node"]), "candidate-texts")
-    members = _without_loners(members, payloads, resemblance, cell_members)
-    components = link_groups(members, payloads, functools.partial(_comparer, resemblance), cell_members)
+    wanted = stored(bags.join(members, "node", "left_semi").select("node", "shingles", "first.*"), "candidates")
+    payloads = stored(with_texts(wanted, docs).drop(*DOCUMENT_KEY).dropDuplicates(["node"]), "candidate-texts")
+    comparer, loners = functools.partial(_comparer, resemblance), functools.partial(_loners, resemblance, payloads)
+    components = link_groups(members, payloads, comparer, cell_members, loners)
 
     placed = bags.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     leaders = placed.groupBy("component").agg(
@@ -111,34 +109,29 @@ def _candidate_groups(bags: DataFrame) -> DataFrame:
 
     Similar texts share many bands, most of them with the same smallest node, so each text lands in few groups.
     """
-    rows = bags.select("node", "length", "shingles", F.explode("bands").alias("band"))
+    rows = bags.select("node", "length", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("nodes")).where("nodes > 1")
     members = salted_join(rows, stored(shared, "shared-bands"), ["band"], "nodes", ["node"])
-    return members.select("group", "node", "length", "shingles").distinct()
+    return members.select("group", "node", "length").distinct()
 
 
-def _without_loners(members: DataFrame, payloads: DataFrame, resemblance: Resemblance, cell_members: int) -> DataFrame:
-    """Take out of large groups the texts that provably have no link in them, such as the fillings of one template.
+def _loners(resemblance: Resemblance, payloads: DataFrame, crowd: DataFrame) -> DataFrame:
+    """The members of some groups that provably have no link in them, such as the fillings of one template.
 
-    A text can only share the shingles that are not its *own* among all large groups. A partner adds to their union at
+    A text can only share the shingles that are not its *own* among all these groups. A partner adds to their union at
     least its own shingles, and at least those that it has beyond the shareable ones.
     """
-    large = stored(members.groupBy("group").count().where(f"count > {_CROWD_CELLS * cell_members}"), "crowded-bands")
-    if large.isEmpty():
-        return members
-    crowd = salted_join(members, large, ["group"], "count", ["node"]).drop("count")
     texts = payloads.join(crowd, "node", "left_semi")
     shingles = texts.mapInArrow(functools.partial(_shingles, resemblance), "shingle long, node long, weight long")
     holders = shingles.groupBy("shingle").agg(F.count("*"), F.max("node"), F.max("weight"))
     own = holders.toDF("shingle", "chunks", "node", "weight").where("chunks = 1 AND node IS NOT NULL")
     crowd = crowd.join(own.groupBy("node").agg(F.sum("weight").alias("own")), "node", "left")
-    crowd = stored(crowd.fillna(0, ["own"]), "crowd")
+    crowd = stored(crowd.fillna(0, ["own"]).join(payloads.drop("text"), "node"), "own-shingles")
     least = crowd.groupBy("group").agg(F.min("own"), F.min("shingles"), F.count("*"))
     least = stored(least.toDF("group", "fewest_own", "fewest", "count"), "crowd-minima")
     shareable = F.col("shingles") - F.col("own")
     at_most = shareable / (F.col("shingles") + F.greatest("fewest_own", F.col("fewest") - shareable))
-    loners = salted_join(crowd, least, ["group"], "count", ["node"]).where(at_most < resemblance.similarity)
-    return stored(members.join(loners, ["group", "node"], "left_anti"), "near-candidates")
+    return salted_join(crowd, least, ["group"], "count", ["node"]).where(at_most < resemblance.similarity)
 
 
 def _shingles(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
