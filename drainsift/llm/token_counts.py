@@ -20,7 +20,8 @@ from drainsift.session import cluster_tasks
 # A word of Latin-1 or basic Cyrillic letters, on which all Unicode versions agree, and the punctuation after it.
 _PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+)(?P<marks>[.,;:!?]*)$"
 _PROBE = "The Zebra's café,  naïvely\nUNCOUNTABLE?! Привет. x2 <|endoftext|>\t(tokenisations); Done."
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
+_ENCODED_BYTES = 1 << 14
 _PENDING_TOKENS = 1 << 20
 _KEY_BYTES = 32
 
@@ -125,7 +126,7 @@ def _corpus_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _with_pieces(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = None
-    for chunk in chunked(batches, by="token"):
+    for chunk in chunked(batches, _ENCODED_BYTES, by="token"):
         tokenizer = tokenizer or Tokenizer.from_str(definition)
         encodings = tokenizer.encode_batch_fast(chunk["token"].to_pylist(), add_special_tokens=False)
         pieces = pa.array(map(len, encodings), pa.int64())
