@@ -22,7 +22,7 @@ class Files:
         self._jvm = spark.sparkContext._jvm
         self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
@@ -41,10 +41,9 @@ class Files:
 
     def parquet_columns(self, uri: str) -> list[str]:
         """The top-level columns of one Parquet file, from its footer and without running a job."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        source = parquet.util.HadoopInputFile.fromPath(self._path(self._jvm.java.net.URI(uri)), self._settings)
-        with contextlib.closing(parquet.ParquetFileReader.open(source)) as reader:
-            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._settings, self._path(getattr(self._jvm, "java.net.URI")(uri)))
+        return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
 
     def make_folder(self, path: str) -> None:
         """Create a folder unless it exists."""
@@ -128,12 +127,13 @@ class Files:
 
     def _join(self, parts: Iterable[str], path: str, head: str = "", skipped: int = 0, tail: str = "") -> None:
         """Stream ``parts``, without their first ``skipped`` bytes, into a new file between ``head`` and ``tail``."""
+        copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
         with contextlib.closing(self._system.create(self._path(path))) as document:
             document.write(head.encode())
             for part in parts:
                 with contextlib.closing(self._system.open(self._path(part))) as stream:
                     skipped -= len(stream.readNBytes(skipped))
-                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, document, _BUFFER_BYTES)
+                    copy(stream, document, _BUFFER_BYTES)
             document.write(tail.encode())
 
     def _move(self, source: str, target: str, replace: bool) -> None:
