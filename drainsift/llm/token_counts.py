@@ -1,7 +1,6 @@
 """Count the tokens of every document by tokenizing each distinct pre-token once."""
 
 import functools
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,16 +9,13 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from drainsift.llm.arrays import owners, run_offsets
+from drainsift.llm.arrays import run_offsets
 from drainsift.llm.frames import stored
+from drainsift.llm.pre_tokens import Splitter, TokenizerFile
 from drainsift.llm.texts import chunked, valid_text
 from drainsift.session import cluster_tasks
 
-# A word of Latin-1 or basic Cyrillic letters, on which all Unicode versions agree, and the punctuation after it.
-_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+)(?P<marks>[.,;:!?]*)$"
-_PROBE = "The Zebra's café,  naïvely\nUNCOUNTABLE?! Привет. x2 <|endoftext|>\t(tokenisations); Done."
 _CHUNK_BYTES = 1 << 20
 _ENCODED_BYTES = 1 << 14
 _PENDING_TOKENS = 1 << 20
@@ -29,8 +25,8 @@ _KEY_BYTES = 32
 def count_tokens(docs: DataFrame, tokenizer_path: str, common_tokens: int = 1 << 18) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens``. No token ids are kept.
 
-    The counts are those of the ``tokenizers`` library without added special tokens, truncation or padding. The
-    tokenizer must ignore case and white space and split words from punctuation; any other is refused.
+    The counts are those of ``sentencepiece`` for a ``.model`` file, and otherwise those of ``tokenizers``, without
+    added special tokens, truncation or padding. A tokenizer whose tokens span the words of a trial text is refused.
 
     A first pass lists the corpus's distinct pre-tokens and counts the pieces of each. A second joins those counts to
     every document's pre-token frequencies. Up to ``common_tokens`` of the most frequent pre-tokens, as keys of
@@ -39,17 +35,20 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_tokens: int = 1 <<
     Null and empty texts have no bytes and no tokens. Texts of any length are counted whole. Rows with null or repeated
     ids are each counted on their own, an empty table gives no rows, and other columns are ignored.
     """
-    definition = _checked_definition(tokenizer_path)
+    tokenizer = TokenizerFile(tokenizer_path)
+    split = tokenizer.splitter()
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
-    totals = texts.select("text").mapInArrow(_corpus_frequencies, "token string, frequency long")
+    totals = texts.select("text").mapInArrow(
+        functools.partial(_corpus_frequencies, split), "token string, frequency long"
+    )
     distinct = totals.repartition(cluster_tasks(docs.sparkSession), "token").groupBy("token").sum("frequency")
     counted = distinct.toDF("token", "frequency").mapInArrow(
-        functools.partial(_with_pieces, definition), "key string, frequency long, pieces long"
+        functools.partial(_with_pieces, tokenizer), "key string, frequency long, pieces long"
     )
     vocabulary = stored(counted, "pre-tokens")
 
     partial_counts = texts.mapInArrow(
-        functools.partial(_document_frequencies, _commonest(vocabulary, common_tokens)),
+        functools.partial(_document_frequencies, split, _commonest(vocabulary, common_tokens)),
         "doc_id long, n_bytes long, common_pieces long, rare array<struct<key: string, times: int>>",
     )
     documents = stored(partial_counts.withColumn("row", F.monotonically_increasing_id()), "pre-token-frequencies")
@@ -70,35 +69,6 @@ def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
     return vocabulary.select("key", "pieces").toArrow()
 
 
-def _checked_definition(path: str) -> str:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokens, numbers, _ = _pre_tokens(pa.array([_PROBE]))
-    apart = [tokenizer.encode(token, add_special_tokens=False).ids for token in tokens.take(numbers).to_pylist()]
-    if sorted(sum(apart, [])) != sorted(tokenizer.encode(_PROBE, add_special_tokens=False).ids):
-        raise ValueError(f"{path} does not ignore case and white space, so its words cannot be counted one by one")
-    return tokenizer.to_str()
-
-
-def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct pre-tokens, and for each occurrence the number of its pre-token and that of its text.
-
-    Plain words are split here. Any other run between white space stays whole, for the tokenizer to split when it
-    counts the pieces.
-    """
-    words = pc.ascii_split_whitespace(texts.fill_null(""))
-    coded = pc.dictionary_encode(words.flatten())
-    plain = pc.extract_regex(coded.dictionary, _PLAIN_WORD)
-    heads = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "letters")), coded.dictionary)
-    marks = pc.struct_field(plain, "marks").fill_null("")
-    tokens = pc.dictionary_encode(pa.concat_arrays([heads, marks]))
-    head_of, mark_of = tokens.indices.to_numpy().reshape(2, -1)
-    word, text = coded.indices.to_numpy(), owners(words.value_lengths().to_numpy())
-    marked = np.flatnonzero(pc.binary_length(marks).to_numpy()[word])
-    return tokens.dictionary, np.append(head_of[word], mark_of[word[marked]]), np.append(text, text[marked])
-
-
 def _keys(tokens: pa.Array) -> pa.Array:
     """Short pre-tokens as they are, and long ones as a space, which no pre-token has, and a 128-bit digest."""
     is_long = pc.greater(pc.binary_length(tokens), _KEY_BYTES)
@@ -106,14 +76,14 @@ def _keys(tokens: pa.Array) -> pa.Array:
     return pc.replace_with_mask(tokens, is_long, pa.array(digests, tokens.type))
 
 
-def _corpus_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _corpus_frequencies(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         total = pa.concat_tables(tables).group_by("token", use_threads=False).aggregate([("frequency", "sum")])
         return total.rename_columns({"frequency_sum": "frequency"}).to_batches(1 << 16)
 
     pending = []
     for chunk in chunked(batches, _CHUNK_BYTES):
-        tokens, numbers, _ = _pre_tokens(chunk["text"])
+        tokens, numbers, _ = split(chunk["text"])
         frequencies = np.bincount(numbers, minlength=len(tokens))
         pending.append(pa.table({"token": tokens, "frequency": frequencies}).filter(frequencies > 0))
         if sum(map(len, pending)) >= _PENDING_TOKENS:
@@ -123,21 +93,21 @@ def _corpus_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from summed(pending)
 
 
-def _with_pieces(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = None
+def _with_pieces(tokenizer: TokenizerFile, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encode = None
     for chunk in chunked(batches, _ENCODED_BYTES, by="token"):
-        tokenizer = tokenizer or Tokenizer.from_str(definition)
-        encodings = tokenizer.encode_batch_fast(chunk["token"].to_pylist(), add_special_tokens=False)
-        pieces = pa.array(map(len, encodings), pa.int64())
+        encode = encode or tokenizer.encoder()
+        pieces = pa.array(map(len, encode(chunk["token"].to_pylist())), pa.int64())
         yield pa.record_batch({"key": _keys(chunk["token"]), "frequency": chunk["frequency"], "pieces": pieces})
 
 
-def _document_frequencies(common: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_frequencies(
+    split: Splitter, common: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per document, the pieces of its ``common`` pre-tokens and the frequencies of the others."""
     pieces = np.append(common["pieces"].to_numpy(), 0)
     for chunk in chunked(batches, _CHUNK_BYTES):
-        tokens, numbers, texts = _pre_tokens(chunk["text"])
+        tokens, numbers, texts = split(chunk["text"])
         pairs = np.sort(texts << 32 | numbers)
         runs = run_offsets(pairs)
         (text, token), times = np.divmod(pairs[runs[:-1]], 1 << 32), np.diff(runs).astype(np.int32)

@@ -1,5 +1,6 @@
 """Piece encoding and token counts against the tokenizers' own libraries."""
 
+import functools
 import random
 
 import numpy as np
@@ -8,14 +9,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from drainsift.llm import sentence_pieces
+from drainsift.llm.pre_tokens import TokenizerFile
 from drainsift.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
 from drainsift.llm.sentence_pieces import PieceModel, decode, encode
 from drainsift.llm.token_counts import count_tokens
 from tests.llm.corpus import DOCS, prose, shuffles, with_clashing_columns
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+TOKENIZERS = [WORD_TOKENIZER, BYTE_TOKENIZER, PIECE_MODEL]
 ODD_TEXTS = [
     "",
     " ",
@@ -94,24 +98,50 @@ def test_decoding_bad_ids(spark):
     assert decode(rows, tokenizer_path(PIECE_MODEL)).collect() == [(1, ""), (2, "�" * 4)]
 
 
-@pytest.mark.parametrize("common_tokens", [0, 100, 1 << 18])
-def test_token_counts_are_the_librarys(spark, common_tokens):
-    rows, path = odd_rows(), tokenizer_path(WORD_TOKENIZER)
-    tokenizer = Tokenizer.from_file(path)
-    expected = [
-        (doc_id, len((text or "").encode()), len(tokenizer.encode(text or "", add_special_tokens=False)))
-        for doc_id, text in rows
-    ]
+@functools.cache
+def library_encoder(name):
+    if name == PIECE_MODEL:
+        return SentencePieceProcessor(model_file=tokenizer_path(name)).encode
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_pre_tokens_encode_to_the_tokens_of_their_text(name):
+    tokenizer = TokenizerFile(tokenizer_path(name))
+    split, encode_parts = tokenizer.splitter(), tokenizer.encoder()
+    parts = st.sampled_from([*"  \n\t\x1c\x85\xa0\u1680\u2003\u3000▁aé日.1🙂", "'s", " the", "<|endoftext|>", "<s>"])
+
+    @given(st.lists(st.text() | st.lists(parts).map("".join), min_size=1, max_size=5))
+    @settings(deadline=None, max_examples=300)
+    def check(texts):
+        found = split(pa.array(texts))
+        for number, text in enumerate(texts):
+            own = found.distinct.take(found.numbers[found.texts == number]).to_pylist()
+            assert sorted(sum(encode_parts(own), [])) == sorted(library_encoder(name)(text))
+
+    check()
+
+
+@pytest.mark.parametrize(
+    "name, common_tokens", [(WORD_TOKENIZER, 0), (WORD_TOKENIZER, 1 << 18), *((name, 100) for name in TOKENIZERS)]
+)
+def test_token_counts_are_the_librarys(spark, name, common_tokens):
+    rows, path, encode_text = odd_rows(), tokenizer_path(name), library_encoder(name)
+    expected = [(doc_id, len((text or "").encode()), len(encode_text(text or ""))) for doc_id, text in rows]
     found = count_tokens(with_clashing_columns(spark.createDataFrame(rows, DOCS), "token"), path, common_tokens)
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_counting_tables_without_words(spark):
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, PIECE_MODEL])
+def test_counting_tables_without_words(spark, name):
     for rows in ([], [(1, None)]):
-        found = count_tokens(spark.createDataFrame(rows, DOCS), tokenizer_path(WORD_TOKENIZER))
+        found = count_tokens(spark.createDataFrame(rows, DOCS), tokenizer_path(name))
         assert found.collect() == [(1, 0, 0)] * len(rows)
 
 
-def test_a_tokenizer_that_keeps_spaces_is_refused(spark):
+def test_a_tokenizer_that_merges_across_spaces_is_refused(spark, tmp_path):
+    path = str(tmp_path / "phrases.json")
+    Tokenizer(models.BPE({"f": 0, " ": 1, "t": 2, "f ": 3, "f t": 4}, [("f", " "), ("f ", "t")])).save(path)
     with pytest.raises(ValueError, match="white space"):
-        count_tokens(spark.createDataFrame([], DOCS), tokenizer_path("byte_bpe_50k.json"))
+        count_tokens(spark.createDataFrame([], DOCS), path)
