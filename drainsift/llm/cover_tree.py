@@ -54,8 +54,9 @@ class CoverTree(NamedTuple):
         return cls(labels[order], points[order], radius, np.argsort(order)[centre], start, size, *np.array(families).T)
 
     def to_bytes(self) -> bytes:
-        """The tree as a value for a binary column."""
-        np.savez(buffer := io.BytesIO(), **self._asdict())
+        """The tree as a value for a binary column, with its points in the narrowest type that holds them."""
+        narrowest = np.min_scalar_type(min(self.points.min(initial=0), -1 - self.points.max(initial=0)))
+        np.savez(buffer := io.BytesIO(), **self._replace(points=self.points.astype(narrowest))._asdict())
         return buffer.getvalue()
 
     @classmethod
@@ -83,17 +84,18 @@ class DualTreeSearch:
     """Finds for each point of ``queries`` the ``k`` points of ``data`` with another id and the largest inner products.
 
     ``scores`` and ``ids`` have a row for each query, best first and ties by id, filled up with :data:`NO_SCORE`.
-    ``scored`` counts the pairs of points that could not be pruned.
+    ``scored`` counts the pairs of points that could not be pruned. A search can go on from an ``earlier`` one of the
+    same queries in other data, whose results then prune from the start.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, earlier: "DualTreeSearch | None" = None):
         self._queries, self._data, self._k = queries, data, k
         self._query_points, self._data_points = queries.points.astype(np.float64), data.points.astype(np.float64)
         self._query_norms = np.linalg.norm(self._query_points, axis=1)
         self._data_norms = np.linalg.norm(self._data_points, axis=1)
-        self._kth_at_least = np.full(len(queries.points), NO_SCORE)
-        self.scores = np.full((len(queries.points), k), NO_SCORE)
-        self.ids = np.zeros_like(self.scores)
+        self.scores = earlier.scores.copy() if earlier else np.full((len(queries.points), k), NO_SCORE)
+        self.ids = earlier.ids.copy() if earlier else np.zeros_like(self.scores)
+        self._kth_at_least = self.scores[:, -1].copy()
         self.scored = 0
 
         pending = [(0, np.zeros(1, np.int64))]

@@ -3,18 +3,28 @@
 import functools
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from drainsift.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from drainsift.llm.frames import stored
 from drainsift.operators.ranking import number_rows
-from drainsift.session import cluster_tasks
+from drainsift.session import cluster_tasks, spread
 from drainsift.workspace import checkpoint
 
+_TILES_PER_TASK = 4
+
+
+class Extent(NamedTuple):
+    """How many ``trees`` one side of a search has, and the bytes of the ``largest``."""
+
+    trees: int
+    largest: int
+
 
 def quantised(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of each component; null if the vector is null or has a null or non-finite component."""
@@ -23,12 +33,15 @@ def quantised(vector: Column, scale: int) -> Column:
     return F.when(finite, F.transform(doubles, lambda x: F.floor(x * scale)))
 
 
-def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 8192, strip_bytes: int = 1 << 26
+) -> DataFrame:
     """For each query the ``k`` vectors of another id with the largest inner product, or all if there are fewer.
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. The result has ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``; ties go to the smaller id. Both sides are indexed once, in blocks of about ``block_rows`` rows. Every
-    pair of blocks is searched on its own, so neither side has to fit anywhere, and yields ``k`` rows per query.
+    and ``score``; ties go to the smaller id. Both sides are indexed once, in blocks of about ``block_rows`` rows. The
+    trees are dealt into strips of up to about ``strip_bytes``. Every pair of strips is searched on its own, so neither
+    side has to fit anywhere, and yields ``k`` rows per query; what one tree has given prunes the next.
 
     Rows with a null id, vector or component take no part. A shorter vector counts as filled up with zeros, and a score
     beyond 64 bits as the nearest that fits. Repeated vectors are ranked one after the other. A repeated query is
@@ -39,30 +52,53 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
         raise ValueError("k must be at least 1")
     asked = stored(_usable(queries).distinct().withColumn("variant", F.xxhash64("vector")), "search-queries")
     query_blocks = max(math.ceil(asked.count() / block_rows), 1)
-    query_trees = (
-        asked.withColumn("query_block", F.pmod(F.xxhash64("vec_id", "variant"), F.lit(query_blocks)) + 1)
-        .groupBy("query_block")
-        .applyInArrow(_query_tree, "query_block long, tree binary")
+    query_trees = checkpoint(
+        asked.withColumn("block", F.pmod(F.xxhash64("vec_id", "variant"), F.lit(query_blocks)))
+        .groupBy("block")
+        .applyInArrow(_query_tree, "block long, tree binary")
     )
     indexed = _usable(vectors).mapInArrow(functools.partial(_data_trees, block_rows), "tree binary")
     indexed = checkpoint(indexed.withColumn("name", F.monotonically_increasing_id()))
-    numbers = number_rows(indexed.select("name"), ["name"], "data_block")
-    data_trees = indexed.join(numbers.hint("shuffle_hash"), "name").drop("name")
+    numbers = number_rows(indexed.select("name"), ["name"], "block")
+    data_trees = indexed.join(numbers.hint("shuffle_hash"), "name")
+    tasks = cluster_tasks(vectors.sparkSession)
+    query_strips, data_strips = strip_counts(_extent(query_trees), _extent(indexed), strip_bytes, tasks)
 
-    def tiles(trees: DataFrame, other_side: str, blocks: int):
-        repeated = trees.withColumn(other_side, F.explode(F.sequence(F.lit(1), F.lit(max(blocks, 1)).cast("long"))))
-        tile = ["query_block", "data_block"]
-        return repeated.repartition(cluster_tasks(trees.sparkSession), *tile).groupBy(*tile)
+    def tiles(trees: DataFrame, own: str, own_strips: int, other: str, other_strips: int) -> GroupedData:
+        faced = F.explode(F.sequence(F.lit(0), F.lit(other_strips - 1)))
+        dealt = trees.select("tree", (F.col("block") % own_strips).cast("int").alias(own), faced.alias(other))
+        tile = F.col("query_strip").cast("long") * data_strips + F.col("data_strip")
+        return spread(dealt.select(tile.alias("tile"), "tree"), "tile").groupBy("tile")
 
     def search(query_side: pa.Table, data_side: pa.Table) -> pa.Table:
         return _search_tile(query_side, data_side, k)
 
-    pairs = tiles(query_trees, "data_block", numbers.count()).cogroup(tiles(data_trees, "query_block", query_blocks))
-    found = pairs.applyInArrow(search, "query_id long, variant long, vec_id long, score long")
+    query_tiles = tiles(query_trees, "query_strip", query_strips, "data_strip", data_strips)
+    data_tiles = tiles(data_trees, "data_strip", data_strips, "query_strip", query_strips)
+    found = query_tiles.cogroup(data_tiles).applyInArrow(search, "query_id long, variant long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def strip_counts(queries: Extent, data: Extent, strip_bytes: int, tasks: int) -> tuple[int, int]:
+    """The strips of each side: enough to bound their bytes and to give every task a few pairs.
+
+    Each side is shuffled once per strip of the other, which costs least when all strips are equally large.
+    """
+
+    def strips(side: Extent, wanted: float) -> int:
+        return max(math.ceil(side.trees / max(strip_bytes // side.largest, 1)), min(math.ceil(wanted), side.trees))
+
+    tiles = _TILES_PER_TASK * tasks
+    query_strips = strips(queries, math.sqrt(tiles * math.prod(queries) / math.prod(data)))
+    return query_strips, strips(data, tiles / query_strips)
+
+
+def _extent(trees: DataFrame) -> Extent:
+    count, largest = trees.agg(F.count("*"), F.max(F.length("tree"))).first()
+    return Extent(count or 1, largest or 1)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
@@ -77,7 +113,7 @@ def _tree(rows: pa.Table, *labels: str) -> bytes:
 
 
 def _query_tree(rows: pa.Table) -> pa.Table:
-    return pa.table({"query_block": rows["query_block"][:1], "tree": [_tree(rows, "vec_id", "variant")]})
+    return pa.table({"block": rows["block"][:1], "tree": [_tree(rows, "vec_id", "variant")]})
 
 
 def _data_trees(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,13 +130,18 @@ def _data_trees(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _search_tile(query_side: pa.Table, data_side: pa.Table, k: int) -> pa.Table:
-    found = np.zeros((4, 0), np.int64)
-    if len(query_side) and len(data_side):
-        trees = [CoverTree.from_bytes(side["tree"][0].as_py()) for side in (query_side, data_side)]
+    found = [np.zeros((4, 0), np.int64)]
+    if data := [CoverTree.from_bytes(tree.as_py()) for tree in data_side["tree"]]:
+        found += [_best_rows(CoverTree.from_bytes(tree.as_py()), data, k) for tree in query_side["tree"]]
+    return pa.table(list(np.hstack(found)), ["query_id", "variant", "vec_id", "score"])
+
+
+def _best_rows(queries: CoverTree, data: list[CoverTree], k: int) -> np.ndarray:
+    search = None
+    for tree in data:
         # Components that one side lacks add nothing to a score, and dropping them only shrinks distances.
-        shared = min(tree.points.shape[1] for tree in trees)
-        queries, data = (tree._replace(points=tree.points[:, :shared]) for tree in trees)
-        search = DualTreeSearch(queries, data, k)
-        query, place = np.nonzero(search.scores != NO_SCORE)
-        found = [*queries.labels[query].T, search.ids[query, place], search.scores[query, place]]
-    return pa.table(list(found), ["query_id", "variant", "vec_id", "score"])
+        shared = min(queries.points.shape[1], tree.points.shape[1])
+        sides = [side._replace(points=side.points[:, :shared]) for side in (queries, tree)]
+        search = DualTreeSearch(*sides, k, earlier=search)
+    query, place = np.nonzero(search.scores != NO_SCORE)
+    return np.stack([*queries.labels[query].T, search.ids[query, place], search.scores[query, place]])

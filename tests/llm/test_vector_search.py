@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from drainsift.llm.cover_tree import CoverTree, DualTreeSearch
-from drainsift.llm.vector_search import quantised, top_inner_products
+from drainsift.llm.vector_search import Extent, quantised, strip_counts, top_inner_products
 from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id long, vector array<long>"
@@ -49,11 +49,33 @@ def test_the_search_is_exact_and_prunes_where_the_data_allow(dimensions, spread,
     assert search.scored < scored_share * scores.size
 
 
-@pytest.mark.parametrize("block_rows", [25, 8192])
-def test_blocks_give_the_same_as_all_pairs(spark, block_rows):
+def test_a_search_that_goes_on_from_another_is_exact_and_prunes_more():
+    points, ids = clustered(4000, 4, 10), np.arange(4000)[:, None]
+    points[2000:] //= 4
+    queries = CoverTree.build(ids[:200], points[:200], leaf_points=8)
+    first, second = (CoverTree.build(ids[half], points[half]) for half in (slice(2000), slice(2000, None)))
+    search = DualTreeSearch(queries, second, 5, earlier=DualTreeSearch(queries, first, 5))
+    assert np.array_equal(search.ids, DualTreeSearch(queries, CoverTree.build(ids, points), 5).ids)
+    assert search.scored < DualTreeSearch(queries, second, 5).scored / 2
+
+
+@pytest.mark.parametrize("extreme, width", [(127, 1), (-128, 1), (128, 2), (-(2**15) - 1, 4), (2**63 - 1, 8)])
+def test_stored_points_are_narrow_and_unchanged(extreme, width):
+    tree = CoverTree.from_bytes(CoverTree.build(np.array([[1]]), np.array([[0, extreme]])).to_bytes())
+    assert tree.points.tolist() == [[0, extreme]] and tree.points.itemsize == width
+
+
+def test_strips_are_bounded_and_as_few_as_the_tasks_allow():
+    assert strip_counts(Extent(256, 2**20), Extent(12_800, 2**20), 2**26, tasks=6) == (4, 200)
+    assert strip_counts(Extent(256, 2**20), Extent(12_800, 2**20), 2**26, tasks=5000) == (20, 1000)
+    assert strip_counts(Extent(2, 2**27), Extent(3, 2**27), 2**26, tasks=5000) == (2, 3)
+
+
+@pytest.mark.parametrize("limits", [{}, {"block_rows": 5}, {"block_rows": 25, "strip_bytes": 1}])
+def test_blocks_give_the_same_as_all_pairs(spark, limits):
     rows = list(enumerate((clustered(300, 3, 60) // 60).tolist()))
     vectors = spark.createDataFrame(rows, VECTORS)
-    found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, 5, block_rows)
+    found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, 5, **limits)
     assert sorted(found.collect()) == list(by_brute_force(rows[::5], rows, 5))
 
 
