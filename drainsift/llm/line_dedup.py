@@ -21,9 +21,11 @@ from drainsift.llm.frames import (
     with_texts,
 )
 from drainsift.llm.linking import CELL_MEMBERS, Comparer, link_groups
-from drainsift.llm.simhash import BUCKET_ROWS, close_groups, fingerprints
+from drainsift.llm.simhash import BUCKET_ROWS, close_groups, fingerprints, trigram_fingerprints
 from drainsift.llm.texts import NormalTexts, chunked, strings, valid_text
 
+SHORT_LINE_CHARS = 128
+
 _LINE_KEY = ["digest", "simhash"]
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 
@@ -40,7 +42,8 @@ def remove_repeated_lines(
     Lines end at line feeds and are compared by their words in lower case. Two are linked if their SimHashes differ in
     at most ``distance`` of 64 bits and their edit similarity, one minus the Levenshtein distance over the greater
     length, is at least ``similarity``. Of each connected group, only the first line of the smallest ``doc_id`` stays,
-    unchanged. Equal lines are counted before any shuffle and compared once.
+    unchanged. Every line has a SimHash of its words. Lines of up to :data:`SHORT_LINE_CHARS` characters have a second
+    one, of their trigrams, and either may link them. Equal lines are counted before any shuffle and compared once.
 
     Lines without words always stay. Null and empty texts stay as they are and have no lines; a text that loses all its
     lines becomes empty. Lines of any length are compared whole. A null id comes last, and rows equal in id and text
@@ -66,16 +69,20 @@ def _repeated_places(
 ) -> DataFrame:
     """The document and ``line_no`` of every line that is not the first of its group."""
     texts = docs.select(*document_key(), valid_text())
-    schema = "document long, version int, line_no int, digest long, simhash long, length int"
+    schema = "document long, version int, line_no int, digest long, simhash long, spelling long, length int"
     occurrences = stored(texts.mapInArrow(_fingerprint_lines, schema), "line-occurrences")
     distinct = occurrences.groupBy(*_LINE_KEY).agg(
-        F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"), F.max("length").alias("length")
+        F.min(F.struct(*_PLACE)).alias("first"),
+        F.count("*").alias("copies"),
+        F.max("length").alias("length"),
+        F.max("spelling").alias("spelling"),
     )
     lines = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "lines")
 
     copied = lines.where("copies > 1").select(*_LINE_KEY, "first", "copies")
     copies = salted_join(occurrences, copied, _LINE_KEY, "copies", _PLACE).where(F.struct(*_PLACE) != F.col("first"))
-    members = stored(close_groups(lines, distance, similarity, bucket_rows), "line-candidates")
+    prints = lines.selectExpr("node", "stack(2, simhash, spelling) AS simhash", "length").where("simhash IS NOT NULL")
+    members = stored(close_groups(prints, distance, similarity, bucket_rows), "line-candidates")
     variants = _later_variants(docs, lines, members, functools.partial(_comparer, similarity, distance), cell_members)
     return copies.select(*_PLACE).union(variants)
 
@@ -85,10 +92,11 @@ def _later_variants(
 ) -> DataFrame:
     """The first occurrence of each distinct line that is connected to an earlier one."""
     candidates = lines.join(members.select("node").distinct().hint("shuffle_hash"), "node")
-    candidates = stored(candidates.select("node", "simhash", "first.*"), "candidate-lines")
-    wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "simhash", "line_no")).alias("asks"))
+    prints = F.array("simhash", F.coalesce("spelling", "simhash")).alias("prints")
+    candidates = stored(candidates.select("node", prints, "first.*"), "candidate-lines")
+    wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "prints", "line_no")).alias("asks"))
     split = with_texts(wanted, docs).select(F.split("text", "\n").alias("lines"), "asks")
-    payloads = split.select("lines", F.inline("asks")).selectExpr("node", "simhash", "lines[line_no] AS text")
+    payloads = split.select("lines", F.inline("asks")).selectExpr("node", "prints", "lines[line_no] AS text")
     components = link_groups(members, stored(payloads.dropDuplicates(["node"]), "line-texts"), comparer, cell_members)
     linked = candidates.join(components, "node")
     earliest = linked.groupBy("component").agg(F.min_by("node", F.struct(*_PLACE)).alias("node"))
@@ -123,17 +131,19 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             "line_no": ranges(0, counts).astype(np.int32),
             "digest": lines.hashes(lines.offsets[:-1], lines.offsets[1:]).view(np.int64),
             "simhash": fingerprints(lines),
+            "spelling": trigram_fingerprints(lines, SHORT_LINE_CHARS),
             "length": np.diff(lines.offsets).astype(np.int32) - 1,
         }
         yield pa.record_batch(columns).filter(columns["length"] > 0)
 
 
 def _comparer(similarity: float, distance: int, rows: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
-    lines, prints = NormalTexts(strings(rows["text"])), rows["simhash"].to_numpy().view(np.uint64)
+    lines = NormalTexts(strings(rows["text"]))
+    prints = rows["prints"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 2)
     line, lengths = functools.cache(lines.text), np.diff(lines.offsets) - 1
 
     def linked(pivot: int, others: np.ndarray) -> np.ndarray:
-        close = np.bitwise_count(prints[others] ^ prints[pivot]) <= distance
+        close = np.bitwise_count(prints[others] ^ prints[pivot]).min(axis=1) <= distance
         if len(others := others[close]):
             budgets = np.floor((1 - similarity) * np.maximum(lengths[pivot], lengths[others]) + 1e-9)
             close[close] = within_edits(line(pivot), [line(other) for other in others.tolist()], budgets)

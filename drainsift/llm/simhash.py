@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drainsift.llm.arrays import mix, portions, run_offsets, unite
+from drainsift.llm.arrays import mix, portions, ranges, run_offsets, unite
 from drainsift.llm.frames import stored
 from drainsift.llm.linking import whole_runs
 from drainsift.llm.texts import SPACE, NormalTexts
@@ -22,8 +22,9 @@ BUCKET_ROWS = 1 << 21
 
 _FIRST_IDEOGRAPH = 0x2E80
 _SHORT_WORD = 3
-_WORD_BITS = 40
-_WORDS_AT_ONCE = 1 << 11
+_GRAM_CHARS = 3
+_VOTER_BITS = 40
+_VOTERS_AT_ONCE = 1 << 11
 # These turn 64 random bits into two floats of either sign, from 2 up to 2**17 for short words and 2**33 for others.
 _SCALES, _LEAST_SCALE = np.array([0x87FFFFFF87FFFFFF, 0x8FFFFFFF8FFFFFFF], np.uint64), 0x4000000040000000
 _PLANES = mix(np.arange(1, 33, dtype=np.uint64)) | 1
@@ -42,20 +43,41 @@ def fingerprints(texts: NormalTexts) -> np.ndarray:
     bounds = np.append(0, np.flatnonzero((texts.chars == SPACE) | (texts.chars >= _FIRST_IDEOGRAPH)) + 1)
     initials = texts.chars.take(bounds[:-1])
     is_heavy = (np.diff(bounds) > _SHORT_WORD + 1) | (initials <= ord("9")) | (initials >= _FIRST_IDEOGRAPH)
-    numbers = np.arange(len(texts) + 1, dtype=np.uint64) << _WORD_BITS
-    keys = np.repeat(numbers[:-1], np.diff(np.searchsorted(bounds, texts.offsets)))
-    keys = np.sort(keys | texts.hashes(bounds[:-1], bounds[1:]) >> 65 - _WORD_BITS << 1 | is_heavy)
+    counts = np.diff(np.searchsorted(bounds, texts.offsets))
+    return _voted_bits(texts.hashes(bounds[:-1], bounds[1:]), is_heavy, counts)
+
+
+def trigram_fingerprints(texts: NormalTexts, longest: int) -> pa.Array:
+    """The SimHash of the character trigrams of each text of up to ``longest`` characters, and null for the others.
+
+    One changed digit alters a large share of a short text's words, but only three of its trigrams. Long texts have too
+    many trigrams in common to be told apart by them.
+    """
+    lengths = np.maximum(np.diff(texts.offsets) - 1, 0)
+    counts = np.where(lengths <= longest, lengths, 0)
+    starts = ranges(texts.offsets[:-1], counts)
+    grams = texts.hashes(starts, np.minimum(starts + _GRAM_CHARS, np.repeat(texts.offsets[1:], counts)))
+    return pa.array(_voted_bits(grams, np.ones(len(grams), bool), counts), mask=lengths > longest)
+
+
+def _voted_bits(hashes: np.ndarray, is_heavy: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each text, the signs of the summed weights of its distinct hashes. ``counts`` has the hashes per text."""
+    numbers = np.arange(len(counts) + 1, dtype=np.uint64) << _VOTER_BITS
+    keys = np.sort(np.repeat(numbers[:-1], counts) | hashes >> 65 - _VOTER_BITS << 1 | is_heavy)
     keys = keys.take(run_offsets(keys)[:-1])
-    words, scales = mix(keys & (1 << _WORD_BITS) - 1), _SCALES.take(keys.view(np.int64) & 1)
+    voters, scales = mix(keys & (1 << _VOTER_BITS) - 1), _SCALES.take(keys.view(np.int64) & 1)
     offsets = np.searchsorted(keys, numbers)
 
-    sums, filled = np.zeros((len(texts), 64), np.float32), np.flatnonzero(np.diff(offsets))
-    for start, end in portions(np.diff(offsets)[filled], _WORDS_AT_ONCE):
+    # The two floats of a plane are summed as the parts of one complex number, so every loop runs along the voters.
+    sums, filled = np.zeros((len(counts), len(_PLANES)), np.complex64), np.flatnonzero(np.diff(offsets))
+    for start, end in portions(np.diff(offsets)[filled], _VOTERS_AT_ONCE):
         own = filled[start:end]
         span = slice(offsets[own[0]], offsets[own[-1] + 1])
-        weights = (words[span, None] * _PLANES & scales[span, None] | _LEAST_SCALE).view(np.float32)
-        sums[own] = np.add.reduceat(weights, offsets[own] - span.start)
-    return np.packbits(sums > 0, axis=1).view(np.int64).ravel()
+        weights = _PLANES[:, None] * voters[span]
+        weights &= scales[span]
+        weights |= _LEAST_SCALE
+        sums[own] = np.add.reduceat(weights.view(np.complex64), offsets[own] - span.start, axis=1).T
+    return np.packbits(sums.view(np.float32) > 0, axis=1).view(np.int64).ravel()
 
 
 def block_masks(bits: list[int], distance: int, buckets: float) -> list[int]:
@@ -77,6 +99,7 @@ def close_groups(prints: DataFrame, distance: int, length_ratio: float, bucket_r
     Nodes are close if their ``simhash`` differs in at most ``distance`` bits, and the smaller ``length`` is at least
     ``length_ratio`` of the larger. Equal blocks bring them into one bucket, where the pigeonhole principle is applied
     again to the other bits. A bucket of more than ``bucket_rows`` rows is never gathered, but becomes a group as it is.
+    A node with several fingerprints has a row for each.
     """
     masks = block_masks(list(range(64)), distance, 8 * prints.count() / bucket_rows)
     names = [

@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from drainsift.llm.edit_distance import levenshtein, within_edits
-from drainsift.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
-from drainsift.llm.simhash import block_masks, close_groups, fingerprints
+from drainsift.llm.line_dedup import SHORT_LINE_CHARS, drop_repeated_lines, remove_repeated_lines
+from drainsift.llm.simhash import block_masks, close_groups, fingerprints, trigram_fingerprints
 from drainsift.llm.texts import NormalTexts
 from tests.llm.corpus import (
     DOCS,
@@ -28,6 +28,11 @@ def simhash(text):
     return int(fingerprints(NormalTexts([text])).view(np.uint64)[0])
 
 
+def spelling(text):
+    [value] = trigram_fingerprints(NormalTexts([text]), SHORT_LINE_CHARS).to_pylist()
+    return None if value is None else value % 2**64
+
+
 @given(st.text("a é", max_size=90), st.lists(st.text("a é", max_size=90), min_size=1, max_size=4))
 @settings(deadline=None)
 def test_the_bit_parallel_distance_is_exact(one, others):
@@ -53,6 +58,8 @@ def test_some_mask_avoids_all_differing_bits(differing, buckets):
 def test_a_fingerprint_does_not_depend_on_its_neighbours():
     texts = ["", "a", "ab cd", "?", prose(random.Random(3), 500), "abcd", ""]
     assert fingerprints(NormalTexts(texts)).view(np.uint64).tolist() == list(map(simhash, texts))
+    together = trigram_fingerprints(NormalTexts(texts), SHORT_LINE_CHARS).view("uint64").to_pylist()
+    assert together == list(map(spelling, texts)) and together.count(None) == 1
 
 
 def test_a_changed_word_flips_few_bits_and_another_line_half():
@@ -81,11 +88,12 @@ def test_one_line_of_each_connected_group_stays(spark, limits):
     rng = random.Random(5)
     stock = [prose(rng, rng.randint(3, 30)) for _ in range(25)] + [prose(rng, 30)] * 15
     texts = [[with_typos(rng, rng.choice(stock), rng.choice([0, 1, 1, 2, 9])) for _ in range(5)] for _ in range(40)]
-    lines = [(normal(line), simhash(line)) for text in texts for line in text]
+    lines = [(normal(line), simhash(line), spelling(line)) for text in texts for line in text]
 
     def linked(one, other):
         budget = 0.01 * max(len(one[0]), len(other[0]))
-        return (one[1] ^ other[1]).bit_count() <= 6 and edits(one[0], other[0]) <= budget
+        flipped = [(left ^ right).bit_count() for left, right in zip(one[1:], other[1:]) if None not in (left, right)]
+        return min(flipped) <= 6 and edits(one[0], other[0]) <= budget
 
     first = first_connected(lines, linked)
     assert len(set(first)) < len(set(lines)) - 10
@@ -95,6 +103,18 @@ def test_one_line_of_each_connected_group_stays(spark, limits):
     assert sorted(found.collect()) == [(number, "\n".join(own), 5, 5 - len(own)) for number, own in enumerate(kept)]
 
 
+def test_short_notices_that_differ_in_a_digit_are_removed(spark):
+    rng = random.Random(8)
+    notices = [f"Updated 202{{}} by {prose(rng, 7)}" for _ in range(200)]
+    rows = [(year, "\n".join(notice.format(year) for notice in notices)) for year in (1, 2)]
+    first, second = sorted(remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect())
+    by_words, by_trigrams = (
+        {notice for notice in notices if (kind(notice.format(1)) ^ kind(notice.format(2))).bit_count() <= 6}
+        for kind in (simhash, spelling)
+    )
+    assert first.n_removed == 0 and second.n_removed == len(by_words | by_trigrams) > 2 * len(by_words)
+
+
 def test_odd_rows_and_columns(spark):
     rng = random.Random(6)
     long = prose(rng, 150_000)
