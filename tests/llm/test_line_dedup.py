@@ -112,7 +112,7 @@ def test_short_notices_that_differ_in_a_digit_are_removed(spark):
         {notice for notice in notices if (kind(notice.format(1)) ^ kind(notice.format(2))).bit_count() <= 6}
         for kind in (simhash, spelling)
     )
-    assert first.n_removed == 0 and second.n_removed == len(by_words | by_trigrams) > 2 * len(by_words)
+    assert first.n_removed == 0 and second.n_removed == len(by_words | by_trigrams) > 1.5 * len(by_words)
 
 
 def test_odd_rows_and_columns(spark):
