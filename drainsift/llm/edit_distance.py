@@ -19,7 +19,10 @@ def within_edits(one: str, others: Sequence[str], budgets: np.ndarray) -> np.nda
     doubtful = np.flatnonzero(within).tolist()
     if len(one) > _LONG or len(doubtful) < _FEW:
         doubtful = [at for at in doubtful if _upper_bound(one, others[at]) > budgets[at]]
-    if doubtful:
+    if len(doubtful) == 1:
+        left, right = _differing_parts(one, others[doubtful[0]])
+        within[doubtful] = levenshtein(left, [right]) <= budgets[doubtful]
+    elif doubtful:
         within[doubtful] = levenshtein(one, [others[at] for at in doubtful]) <= budgets[doubtful]
     return within
 
@@ -53,14 +56,17 @@ def levenshtein(one: str, others: Sequence[str]) -> np.ndarray:
 
 def _differing_parts(one: str, other: str) -> tuple[str, str]:
     """Both strings without their common start and end."""
-    left, right, size = code_points(one), code_points(other), min(len(one), len(other))
-    start = _equal_run(left[:size], right[:size])
-    end = _equal_run(left[::-1][: size - start], right[::-1][: size - start])
+    size = min(len(one), len(other))
+    start = _equal_run(one[:size], other[:size], "big")
+    rest = size - start
+    end = _equal_run(one[len(one) - rest :], other[len(other) - rest :], "little")
     return one[start : len(one) - end], other[start : len(other) - end]
 
 
-def _equal_run(left: np.ndarray, right: np.ndarray) -> int:
-    return int(differs.argmax()) if (differs := left != right).any() else len(left)
+def _equal_run(left: str, right: str, order: str) -> int:
+    """How many characters two strings of one length share at their start (``big``) or their end (``little``)."""
+    differing = int.from_bytes(left.encode("utf-32-le"), order) ^ int.from_bytes(right.encode("utf-32-le"), order)
+    return len(left) - (differing.bit_length() + 31) // 32
 
 
 def _upper_bound(one: str, other: str) -> int:

@@ -148,7 +148,8 @@ def _link_cells(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterat
                 first = pivot + 1 if sides[start + pivot] == _ALL else facing
                 others = first + np.flatnonzero(labels[first:] != labels[pivot])
                 if len(others) and (found := linked(start + pivot, start + others)).any():
-                    labels[np.isin(labels, labels[others[found]])] = labels[pivot]
+                    joined = labels[others[found]]
+                    labels[labels == joined if len(joined) == 1 else np.isin(labels, joined)] = labels[pivot]
         yield pa.record_batch({"one": before[before != after], "other": after[before != after]})
 
 

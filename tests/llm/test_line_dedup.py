@@ -39,6 +39,15 @@ def test_the_bit_parallel_distance_is_exact(one, others):
     assert levenshtein(one, others).tolist() == [edits(one, other) for other in others]
 
 
+@given(st.lists(st.text("a é🙂", max_size=30), min_size=4, max_size=4))
+@settings(deadline=None)
+def test_a_shared_start_and_end_cost_no_edits(parts):
+    start, end, *middles = parts
+    one, other = (start + middle + end for middle in middles)
+    distance = edits(one, other)
+    assert [within_edits(one, [other], np.array([budget]))[0] for budget in (distance, distance - 1)] == [True, False]
+
+
 def test_the_budget_is_met_exactly_at_the_distance():
     rng = random.Random(2)
     for typos in range(1, 40, 3):
