@@ -31,6 +31,7 @@ _PLANES = mix(np.arange(1, 33, dtype=np.uint64)) | 1
 _TABLE_SHIFT = 48
 _SUB_BUCKET_ROWS = 64
 _CROWD = 128
+_MEMBER = np.dtype([("node", "<i8"), ("simhash", "<i8"), ("length", "<i4")])
 
 
 def fingerprints(texts: NormalTexts) -> np.ndarray:
@@ -106,26 +107,44 @@ def close_groups(prints: DataFrame, distance: int, length_ratio: float, bucket_r
         f"{table << _TABLE_SHIFT}L | shiftrightunsigned(xxhash64(simhash & {signed}L), {64 - _TABLE_SHIFT})"
         for table, signed in enumerate(np.array(masks, np.uint64).view(np.int64))
     ]
-    rows = prints.selectExpr(f"stack({len(names)}, {', '.join(names)}) AS bucket", "node", "simhash", "length")
+    rows = prints.selectExpr(f"stack({len(names)}, {', '.join(names)}) AS bucket", "node", "length")
     overfull = stored(rows.groupBy("bucket").count().where(F.col("count") > bucket_rows).drop("count"), "buckets")
-    whole = None
+    placed = prints.selectExpr(f"array({', '.join(names)}) AS buckets", *_MEMBER.names)
+    packs, whole = placed.mapInArrow(_pack_buckets, "bucket long, members binary"), None
     if not overfull.isEmpty():
         overfull = broadcast_if_small(overfull)
         whole = rows.join(overfull, "bucket", "left_semi").selectExpr("~bucket", "node", "length")
-        rows = rows.join(overfull, "bucket", "left_anti")
+        packs = packs.join(overfull, "bucket", "left_anti")
     search = functools.partial(_search_buckets, masks, distance, length_ratio)
-    buckets = rows.repartition("bucket").sortWithinPartitions("bucket")
+    buckets = packs.repartition("bucket").sortWithinPartitions("bucket")
     groups = buckets.mapInArrow(search, "group long, node long, length int")
     return (groups if whole is None else groups.union(whole)).distinct()
 
 
+def _pack_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members that a batch gives each bucket, as one value: a shuffle pays for rows more than for bytes."""
+    for batch in filter(len, batches):
+        members, buckets = np.empty(len(batch), _MEMBER), batch["buckets"].flatten().to_numpy()
+        for name in _MEMBER.names:
+            members[name] = batch[name].to_numpy()
+        order = np.argsort(buckets)
+        runs = run_offsets(buckets.take(order))
+        offsets, data = (runs * _MEMBER.itemsize).astype(np.int32), members.take(order // (len(buckets) // len(batch)))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.view(np.uint8))]
+        packed = pa.Array.from_buffers(pa.binary(), len(runs) - 1, buffers)
+        yield pa.record_batch({"bucket": buckets[order[runs[:-1]]], "members": packed})
+
+
 def _search_buckets(
     masks: list[int], distance: int, length_ratio: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for piece in whole_runs(batches, "bucket"):
         for start, end in itertools.pairwise(run_offsets(piece["bucket"].to_numpy() >> _TABLE_SHIFT)):
-            buckets, nodes, prints, lengths = (column.to_numpy() for column in piece[start:end].columns)
-            prints, mask, roots = prints.view(np.uint64), masks[buckets[0] >> _TABLE_SHIFT], np.arange(end - start)
+            packs = piece["members"][start:end].to_numpy()
+            members = np.frombuffer(b"".join(packs), _MEMBER)
+            buckets = piece["bucket"][start:end].to_numpy().repeat([len(pack) // _MEMBER.itemsize for pack in packs])
+            nodes, prints, lengths = (members[name].copy() for name in _MEMBER.names)
+            prints, mask, roots = prints.view(np.uint64), masks[buckets[0] >> _TABLE_SHIFT], np.arange(len(members))
             other_bits = [bit for bit in range(64) if not mask >> bit & 1]
             for finer in block_masks(other_bits, distance, np.diff(run_offsets(buckets)).max() / _SUB_BUCKET_ROWS):
                 for pairs in _close_pairs(prints, lengths, mask | finer, distance, length_ratio):
