@@ -20,6 +20,7 @@ from drainsift.llm.frames import (
     unused_name,
     with_texts,
 )
+from drainsift.llm.gram_sketch import edit_budgets, similar_groups
 from drainsift.llm.linking import CELL_MEMBERS, Comparer, link_groups
 from drainsift.llm.simhash import BUCKET_ROWS, close_groups, fingerprints, trigram_fingerprints
 from drainsift.llm.texts import NormalTexts, chunked, strings, valid_text
@@ -28,6 +29,7 @@ SHORT_LINE_CHARS = 128
 
 _LINE_KEY = ["digest", "simhash"]
 _PLACE = [*DOCUMENT_KEY, "line_no"]
+_PAIR_BINS = 256
 
 
 def remove_repeated_lines(
@@ -39,11 +41,14 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """All documents with ``text`` reduced to the lines that stay, and their ``n_lines`` and ``n_removed`` lines.
 
-    Lines end at line feeds and are compared by their words in lower case. Two are linked if their SimHashes differ in
-    at most ``distance`` of 64 bits and their edit similarity, one minus the Levenshtein distance over the greater
-    length, is at least ``similarity``. Of each connected group, only the first line of the smallest ``doc_id`` stays,
-    unchanged. Every line has a SimHash of its words. Lines of up to :data:`SHORT_LINE_CHARS` characters have a second
-    one, of their trigrams, and either may link them. Equal lines are counted before any shuffle and compared once.
+    Lines end at line feeds and are compared by their words in lower case. Two are linked if their edit similarity, one
+    minus the Levenshtein distance over the greater length, is at least ``similarity``. Of each connected group, only
+    the first line of the smallest ``doc_id`` stays, unchanged. Equal lines are counted before any shuffle and compared
+    once.
+
+    Candidates are the lines whose SimHashes, of words or up to :data:`SHORT_LINE_CHARS` characters also of trigrams,
+    differ in at most ``distance`` of 64 bits, and the lines of any length whose sketches of character grams are as
+    alike as the ``similarity`` suggests. Every link is verified, but a few pairs near the threshold may never meet.
 
     Lines without words always stay. Null and empty texts stay as they are and have no lines; a text that loses all its
     lines becomes empty. Lines of any length are compared whole. A null id comes last, and rows equal in id and text
@@ -82,8 +87,9 @@ def _repeated_places(
     copied = lines.where("copies > 1").select(*_LINE_KEY, "first", "copies")
     copies = salted_join(occurrences, copied, _LINE_KEY, "copies", _PLACE).where(F.struct(*_PLACE) != F.col("first"))
     prints = lines.selectExpr("node", "stack(2, simhash, spelling) AS simhash", "length").where("simhash IS NOT NULL")
-    members = stored(close_groups(prints, distance, similarity, bucket_rows), "line-candidates")
-    variants = _later_variants(docs, lines, members, functools.partial(_comparer, similarity, distance), cell_members)
+    alike = similar_groups(_line_texts(docs, lines.select("node", "first.*")), similarity, bucket_rows)
+    members = stored(close_groups(prints, distance, similarity, bucket_rows).union(alike).distinct(), "line-candidates")
+    variants = _later_variants(docs, lines, members, functools.partial(_comparer, similarity), cell_members)
     return copies.select(*_PLACE).union(variants)
 
 
@@ -92,17 +98,21 @@ def _later_variants(
 ) -> DataFrame:
     """The first occurrence of each distinct line that is connected to an earlier one."""
     candidates = lines.join(members.select("node").distinct().hint("shuffle_hash"), "node")
-    prints = F.array("simhash", F.coalesce("spelling", "simhash")).alias("prints")
-    candidates = stored(candidates.select("node", prints, "first.*"), "candidate-lines")
-    wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "prints", "line_no")).alias("asks"))
-    split = with_texts(wanted, docs).select(F.split("text", "\n").alias("lines"), "asks")
-    payloads = split.select("lines", F.inline("asks")).selectExpr("node", "prints", "lines[line_no] AS text")
-    components = link_groups(members, stored(payloads.dropDuplicates(["node"]), "line-texts"), comparer, cell_members)
+    candidates = stored(candidates.select("node", "first.*"), "candidate-lines")
+    payloads = stored(_line_texts(docs, candidates).dropDuplicates(["node"]), "line-texts")
+    components = link_groups(members, payloads, comparer, cell_members)
     linked = candidates.join(components, "node")
     earliest = linked.groupBy("component").agg(F.min_by("node", F.struct(*_PLACE)).alias("node"))
     return linked.join(earliest.select("node"), "node", "left_anti").select(*_PLACE)
 
 
+def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``node`` and ``text`` of the lines at ``places``. A repeated document repeats them."""
+    wanted = places.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_no")).alias("asks"))
+    split = with_texts(wanted, docs).select(F.split("text", "\n").alias("lines"), "asks")
+    return split.select("lines", F.inline("asks")).selectExpr("node", "lines[line_no] AS text")
+
+
 def _without_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Cut the lines at ``places`` out of their texts, by joining the stretches between them."""
     facts, lines = unused_name(), unused_name()
@@ -137,16 +147,18 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch(columns).filter(columns["length"] > 0)
 
 
-def _comparer(similarity: float, distance: int, rows: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+def _comparer(similarity: float, rows: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
     lines = NormalTexts(strings(rows["text"]))
-    prints = rows["prints"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 2)
     line, lengths = functools.cache(lines.text), np.diff(lines.offsets) - 1
+    bins = owners(lengths + 1) * _PAIR_BINS + (np.roll(lines.chars, 1) * 37 + lines.chars & _PAIR_BINS - 1)
+    pairs = np.bincount(bins, minlength=len(lines) * _PAIR_BINS).astype(np.int32).reshape(-1, _PAIR_BINS)
 
     def linked(pivot: int, others: np.ndarray) -> np.ndarray:
-        close = np.bitwise_count(prints[others] ^ prints[pivot]).min(axis=1) <= distance
+        budgets = edit_budgets(similarity, lengths[pivot], lengths[others])
+        # An edit takes away at most two pairs of neighbouring characters and adds at most two.
+        close = np.abs(pairs[others] - pairs[pivot]).sum(axis=1) <= 4 * budgets
         if len(others := others[close]):
-            budgets = np.floor((1 - similarity) * np.maximum(lengths[pivot], lengths[others]) + 1e-9)
-            close[close] = within_edits(line(pivot), [line(other) for other in others.tolist()], budgets)
+            close[close] = within_edits(line(pivot), [line(other) for other in others.tolist()], budgets[close])
         return close
 
     return linked

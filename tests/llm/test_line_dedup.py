@@ -97,12 +97,11 @@ def test_one_line_of_each_connected_group_stays(spark, limits):
     rng = random.Random(5)
     stock = [prose(rng, rng.randint(3, 30)) for _ in range(25)] + [prose(rng, 30)] * 15
     texts = [[with_typos(rng, rng.choice(stock), rng.choice([0, 1, 1, 2, 9])) for _ in range(5)] for _ in range(40)]
-    lines = [(normal(line), simhash(line), spelling(line)) for text in texts for line in text]
+    lines = [normal(line) for text in texts for line in text]
 
     def linked(one, other):
-        budget = 0.01 * max(len(one[0]), len(other[0]))
-        flipped = [(left ^ right).bit_count() for left, right in zip(one[1:], other[1:]) if None not in (left, right)]
-        return min(flipped) <= 6 and edits(one[0], other[0]) <= budget
+        budget = 0.01 * max(len(one), len(other))
+        return abs(len(one) - len(other)) <= budget and edits(one, other) <= budget
 
     first = first_connected(lines, linked)
     assert len(set(first)) < len(set(lines)) - 10
@@ -117,11 +116,15 @@ def test_short_notices_that_differ_in_a_digit_are_removed(spark):
     notices = [f"Updated 202{{}} by {prose(rng, 7)}" for _ in range(200)]
     rows = [(year, "\n".join(notice.format(year) for notice in notices)) for year in (1, 2)]
     first, second = sorted(remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect())
-    by_words, by_trigrams = (
-        {notice for notice in notices if (kind(notice.format(1)) ^ kind(notice.format(2))).bit_count() <= 6}
-        for kind in (simhash, spelling)
-    )
-    assert first.n_removed == 0 and second.n_removed == len(by_words | by_trigrams) > 1.5 * len(by_words)
+    assert first.n_removed == 0 and second.n_removed == len(notices)
+
+
+def test_lines_of_any_length_with_scattered_typos_are_removed(spark):
+    rng = random.Random(9)
+    lines = [prose(rng, words) for words in (4, 6, 10, 20, 50, 170, 700) for _ in range(20)]
+    copies = [with_typos(rng, line, len(line) // 10) for line in lines]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(copies))], DOCS)
+    assert [row.n_removed for row in sorted(remove_repeated_lines(docs).collect())] == [0, len(lines)]
 
 
 def test_odd_rows_and_columns(spark):
