@@ -16,9 +16,11 @@ from drainsift.llm.frames import stored
 from drainsift.llm.markup import BLANK, FURNITURE, INLINE_TAGS, LINK_WORDS, PARAGRAPH_TAGS, WORDS, Page, Token
 from drainsift.llm.texts import chunked, strings, valid_text
 
-# Where a token stands: inside or outside what its page marks as content, or, on a page that marks none, next to
-# running text or away from it.
-_INSIDE, _OUTSIDE, _BESIDE_TEXT, _APART = "inside", "outside", "beside text", "apart"
+# Where a token stands: next to running text or away from it.
+_BESIDE_TEXT, _APART = "beside text", "apart"
+_TABLE_TAGS = frozenset("table tbody td tfoot th thead tr".split())
+# A page's own marks only hint that text belongs together: they waive the cost of at most so many tags.
+_WAIVED_TAGS = 8
 _TAG_COSTS = (1.0, 2.0, 3.0, 4.0, 6.0, 8.0)
 _PRIOR_TOKENS = 20
 _DOUBT = 1e-4
@@ -43,9 +45,7 @@ class TokenWeights:
         return [token.count * weights[feature] for token, feature in zip(tokens, features)]
 
     def _weight(self, kind: str, setting: str) -> float:
-        if setting in (_INSIDE, _OUTSIDE):
-            prior = float(setting == _INSIDE)
-        elif kind in (WORDS, FURNITURE) or kind in PARAGRAPH_TAGS:
+        if kind in (WORDS, FURNITURE) or kind in PARAGRAPH_TAGS or kind in _TABLE_TAGS:
             prior = 0.98 if setting == _BESIDE_TEXT else 0.8
         else:
             prior = 0.98 if setting == _BESIDE_TEXT and kind in INLINE_TAGS else 0.2
@@ -58,8 +58,8 @@ def fit_weights(pages: DataFrame, sample_pages: int = 10_000) -> TokenWeights:
     """Learn the weights from the labelled pages within a hashed sample of about ``sample_pages`` pages.
 
     A page is labelled if it marks its main text, for example with ``<article>``; so many pages label themselves, and
-    others can be labelled by adding that element. Each is counted as it is and once more as if it had no marks, which
-    gives the weights for pages that lack them. The cost of tags is the one that then gets the fewest words wrong.
+    others can be labelled by adding that element. The marks are only labels: tokens are counted by their kind and by
+    whether they stand next to text. The cost of tags is the one that then gets the fewest words wrong.
     Only counts, one row per kind of token and setting, are gathered.
     """
     share = min(sample_pages / max(pages.count(), 1), 1.0)
@@ -78,7 +78,8 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
     Words score and tags cost, and one scan finds the run of tokens with the highest sum, the first of equal ones.
     What a page marks as a menu, advert, form, comment or the like counts as one tag and gives no text, even in the
-    middle of the article. Character references are decoded, and white space and the ends of blocks become one space.
+    middle of the article. Words score alike inside and outside what a page marks as content; such marks only waive the
+    cost of a few tags. Character references are decoded, and white space and the ends of blocks become one space.
 
     Null or empty HTML, and a page without words, give an empty text. Pages of any length are read whole, and broken
     markup as far as it goes. Null ids and repeated rows pass through, an empty table gives no rows, and other columns
@@ -95,8 +96,8 @@ def main_text(source: str, weights: TokenWeights) -> str:
     for part in page.furniture:
         tokens[part.start - 1] = tokens[part.start - 1]._replace(kind=FURNITURE)
         tokens[part.start : part.stop] = [Token(BLANK, "", 0)] * len(part)
-    features = _marked_features(tokens, page.content) if page.content else _unmarked_features(tokens)
-    best = best_run(weights.scores(tokens, features))
+    scores = weights.scores(tokens, _features(tokens))
+    best = best_run(_with_waiver(scores, page.content, _WAIVED_TAGS * weights.tag_cost))
     return " ".join("".join(token.text for token in tokens[best.start : best.stop]).split())
 
 
@@ -119,11 +120,16 @@ def _within(parts: Iterable[range], size: int) -> list[bool]:
     return flags
 
 
-def _marked_features(tokens: Sequence[Token], content: Sequence[range]) -> list[Feature]:
-    return [(token.kind, _INSIDE if at else _OUTSIDE) for token, at in zip(tokens, _within(content, len(tokens)))]
+def _with_waiver(scores: list[float], parts: Sequence[range], waiver: float) -> list[float]:
+    """Lower the costs within ``parts`` in proportion, by at most ``waiver`` in all."""
+    scores, tags = list(scores), [at for part in parts for at in part if scores[at] < 0]
+    cost = -sum(scores[at] for at in tags)
+    for at in tags:
+        scores[at] *= max(1 - waiver / cost, 0)
+    return scores
 
 
-def _unmarked_features(tokens: Sequence[Token]) -> list[Feature]:
+def _features(tokens: Sequence[Token]) -> list[Feature]:
     text = [False, *(token.kind == WORDS for token in tokens), False]
     return [(token.kind, _BESIDE_TEXT if any(text[at : at + 3]) else _APART) for at, token in enumerate(tokens)]
 
@@ -139,10 +145,9 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Page, list[bo
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     content, total = collections.Counter(), collections.Counter()
     for page, labels in _labelled(batches):
-        for features in (_marked_features(page.tokens, page.content), _unmarked_features(page.tokens)):
-            for token, feature, label in zip(page.tokens, features, labels):
-                content[feature] += token.count * label
-                total[feature] += token.count
+        for token, feature, label in zip(page.tokens, _features(page.tokens), labels):
+            content[feature] += token.count * label
+            total[feature] += token.count
     if total:
         columns = [*zip(*total), [content[feature] for feature in total], list(total.values())]
         yield pa.record_batch(dict(zip(["kind", "setting", "content", "total"], columns)))
@@ -151,7 +156,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _count_errors(weights: TokenWeights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     errors = collections.Counter()
     for page, labels in _labelled(batches):
-        scores = weights.scores(page.tokens, _unmarked_features(page.tokens))
+        scores = weights.scores(page.tokens, _features(page.tokens))
         words = [(at, token.count) for at, token in enumerate(page.tokens) if token.kind in (WORDS, LINK_WORDS)]
         for cost in _TAG_COSTS:
             best = best_run(score if score > 0 else score * cost / weights.tag_cost for score in scores)

@@ -35,6 +35,7 @@ _FURNITURE_WORDS = frozenset(
 # The words by which pages mark their main text, the more specific ones ranking higher.
 _CONTENT_RANKS = {"content": 1, "main": 1, "article": 2, "articlebody": 2, "entry": 2, "post": 2, "story": 2}
 _ARTICLE_RANK = 3
+_TEASER_SHARE = 0.1
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -146,16 +147,16 @@ class Page:
         return furniture, marked
 
     def _main_ranges(self, marked: list[_Element]) -> list[range]:
-        """The largest article, or else the outermost elements with the most specific mark that holds much text."""
-        articles = [element for element in marked if element.rank == _ARTICLE_RANK]
-        if articles:
-            return [range(*max(articles, key=self._word_count)[:2])]
+        """The outermost elements with the most specific mark that holds much text, without teasers among articles."""
         words = self._words[-1] - sum(self._words[part.stop] - self._words[part.start] for part in self.furniture)
-        for rank in range(_ARTICLE_RANK - 1, 0, -1):
+        for rank in range(_ARTICLE_RANK, 0, -1):
             outermost = []
             for element in marked:
                 if element.rank == rank and (not outermost or element.start > outermost[-1].end):
                     outermost.append(element)
+            if rank == _ARTICLE_RANK:
+                most = max(map(self._word_count, outermost), default=0)
+                outermost = [element for element in outermost if self._word_count(element) > _TEASER_SHARE * most]
             if 3 * sum(map(self._word_count, outermost)) > words:
                 return [range(start, end) for start, end, _ in outermost]
         return []

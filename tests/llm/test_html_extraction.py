@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from drainsift.llm.html_extraction import TokenWeights, best_run, extract_main_text, fit_weights, main_text
+from drainsift.llm.markup import Page
 from tests.llm.corpus import prose, shuffles, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -43,6 +44,28 @@ def test_learned_weights_carry_over_to_pages_without_marks(weights):
     assert any(main_text(html, TokenWeights(tag_cost=1)) != text for html, text in pages)
 
 
+def test_a_teaser_is_neither_the_main_text_nor_its_label(weights):
+    story = prose(random.Random(4), 500)
+    html = f"<main><h1>T</h1><p>{story}</p></main><div><article>read this other story too</article></div>"
+    assert main_text(html, weights) == f"T {story}"
+    assert Page(html).content == [range(1, 7)]
+
+
+def test_all_articles_of_a_page_and_their_unmarked_sequel_are_kept(weights):
+    rng = random.Random(5)
+    parts = [prose(rng, words) for words in (200, 300, 150)]
+    html = "<article><p>{}</p></article><article><p>{}</p></article><p>{}</p>".format(*parts)
+    assert main_text(html, weights) == " ".join(parts)
+
+
+def test_learned_scores_decide_within_a_marked_article(weights):
+    story = prose(random.Random(6), 100)
+    html = f"<article><p>{story}</p><ul>{'<li><a href=x>more</a></li>' * 20}</ul><p>back to top</p></article>"
+    lists_are_content = TokenWeights({(kind, "apart"): (10_000, 10_000) for kind in ("ul", "li", "a")})
+    assert main_text(html, weights) == story
+    assert main_text(html, lists_are_content) == f"{story} {'more ' * 20}back to top"
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
