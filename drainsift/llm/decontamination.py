@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drainsift.llm.arrays import owners, run_offsets
 from drainsift.llm.frames import DOCUMENT_KEY, attach, document_key, stored, unused_name
 from drainsift.llm.qgram_index import PassageIndex
 from drainsift.llm.texts import strings, text_function, valid_text
@@ -21,14 +22,14 @@ _CHUNK_BYTES = 1 << 20
 class LeakRule:
     """What counts as a leak. Texts are compared by their words in lower case, so layout and punctuation are free.
 
-    Items are covered by overlapping passages of ``passage_chars`` characters, one of which lies in any excerpt that is
-    a third longer. A passage has leaked if it occurs with at most ``edit_rate`` edits per character. A shorter item is
-    one passage, and one below ``min_chars`` characters is too common to prove anything. ``index_bytes`` bounds the
-    benchmark text that is sent to the tasks at a time.
+    Any ``passage_chars`` consecutive characters of an item are a passage; the default fits into 13 short words. A
+    passage has leaked if it occurs with at most ``edit_rate`` edits per character. A shorter item is one passage, and
+    one below ``min_chars`` characters is too common to prove anything. ``index_bytes`` bounds the benchmark text that
+    is sent to the tasks at a time.
     """
 
     edit_rate: float = 0.1
-    passage_chars: int = 80
+    passage_chars: int = 50
     min_chars: int = 24
     index_bytes: int = 1 << 20
 
@@ -40,9 +41,10 @@ class LeakRule:
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), name: str = "leaks") -> DataFrame:
     """Add to all documents the leaked passages of the ``benchmark`` (``item_id``, ``text``), as list column ``name``.
 
-    Each entry has the ``item_id``, the number of the ``passage`` in it, the fewest ``edits`` with which it occurs, and
-    the character of the document before which that occurrence has its ``end``. No occurrence within the budget is
-    missed. A benchmark that fits one index takes one scan and no shuffle; a larger one takes a scan per part.
+    Leaked passages that overlap in their item give one entry, for the first of those with the fewest ``edits``. It has
+    the ``item_id``, the offset of the ``passage`` in the item's normal form, and the character of the document before
+    which the occurrence has its ``end``. No occurrence within the budget is missed. A benchmark that fits one index
+    takes one scan and no shuffle; a larger one takes a scan per part.
 
     Null and empty texts, on either side, have no leaks, and texts of any length are searched whole. Repeated items
     count once, repeated documents get equal lists, and null ids pass through. An empty benchmark gives empty lists, and
@@ -55,7 +57,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         own = own.where("text <> ''").distinct().toArrow().combine_chunks()
         index = PassageIndex(strings(own["text"]), rule.edit_rate, rule.passage_chars, rule.min_chars)
-        return text_function(functools.partial(_search, index, own["item_id"].combine_chunks()), _LEAKS, _CHUNK_BYTES)
+        search = functools.partial(_search, index, own["item_id"].combine_chunks(), rule.passage_chars)
+        return text_function(search, _LEAKS, _CHUNK_BYTES)
 
     if parts == 1:
         return docs.withColumn(name, F.sort_array(leaks_of(0)))
@@ -72,8 +75,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return mark_leaks(docs, benchmark, rule, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
-def _search(index: PassageIndex, item_ids: pa.Array, texts: list[str]) -> pa.Array:
-    text, passage, edits, end = index.search(texts).T
+def _search(index: PassageIndex, item_ids: pa.Array, passage_chars: int, texts: list[str]) -> pa.Array:
+    found = index.search(texts)
+    text, passage, edits, _ = found.T
+    stretches = run_offsets(text, index.item[passage], np.cumsum(np.diff(passage, prepend=0) >= passage_chars))
+    text, passage, edits, end = found[np.lexsort((edits, owners(np.diff(stretches))))[stretches[:-1]]].T
     columns = [item_ids.take(index.item[passage]), index.part[passage], edits, end]
     entries = pa.StructArray.from_arrays(columns, ["item_id", "passage", "edits", "end"])
     return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), entries)

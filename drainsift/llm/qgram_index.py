@@ -4,7 +4,8 @@ A passage of ``m`` characters that occurs with ``k`` edits shares at least ``m +
 text, all on ``k + 1`` neighbouring diagonals (Jokinen and Ukkonen, 1991; Rasmussen, Stoye and Myers, 2006).
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -13,15 +14,13 @@ from drainsift.llm.texts import NormalTexts
 
 _LONGEST_GRAM = 8
 _STRIP = 8
-_OVERLAP = 3
 _PLACES_AT_ONCE = 1 << 16
 _HITS_AT_ONCE = 1 << 18
 _REGIONS_AT_ONCE = 1 << 11
-_DIAGONAL_BITS = 36
 
 
 class PassageIndex:
-    """The q-grams of items that are covered about threefold by passages of ``passage_chars`` characters.
+    """The q-grams of items, in which a passage of ``passage_chars`` characters starts at every offset.
 
     A shorter item is one passage, and one below ``min_chars`` none. A passage may occur with ``edit_rate`` edits per
     character, rounded down and never so many that no q-gram need be left. Items and texts are compared in normal form.
@@ -29,25 +28,29 @@ class PassageIndex:
 
     def __init__(self, items: Sequence[str], edit_rate: float, passage_chars: int, min_chars: int):
         normal = NormalTexts(items)
-        self._q = q = int(min(_LONGEST_GRAM, 0.8 / edit_rate)) if edit_rate else _LONGEST_GRAM
+        longest = int(min(_LONGEST_GRAM, 0.8 / edit_rate)) if edit_rate else _LONGEST_GRAM
+        # A whole passage keeps at least q of its q-grams, so that one shared word does not pass the filter.
+        self._q = q = max(min(longest, (passage_chars + 1) // (int(passage_chars * edit_rate + 1e-9) + 2)), 1)
         sizes = np.diff(normal.offsets) - 1
-        beyond = np.maximum(sizes - max(passage_chars, q), 0)
-        steps = -(-beyond * _OVERLAP // max(passage_chars, q))
-        parts = np.where(sizes >= max(min_chars, q), steps + 1, 0)
-        self.item, self.part = owners(parts), ranges(0, parts)
-        self._chars, self._lengths = normal.chars, (sizes - beyond)[self.item]
-        self._starts = normal.offsets[self.item] + self.part * beyond[self.item] // np.maximum(steps[self.item], 1)
+        indexed = np.flatnonzero(sizes >= max(min_chars, q))
+        self._chars, self._starts, self._sizes = normal.chars, normal.offsets[indexed], sizes[indexed]
+        self._lengths = np.minimum(self._sizes, max(passage_chars, q))
+        parts = self._sizes - self._lengths + 1
+        self.item, self.part, self._first_passage = indexed.repeat(parts), ranges(0, parts), offsets_of(parts)
         self._budgets = np.minimum((self._lengths * edit_rate + 1e-9).astype(np.int64), self._lengths // q - 1)
         self._needed = self._lengths + 1 - q * (self._budgets + 1)
         self._reach = int((self._lengths + self._budgets).max(initial=0))
+        self._span = _PLACES_AT_ONCE + self._reach
+        self._place_bits = self._span.bit_length()
+        self._diagonal_bits = (int(self._sizes.max(initial=0)) + 2 * self._span + _STRIP).bit_length()
 
-        passage, place = owners(self._lengths - q + 1), ranges(0, self._lengths - q + 1)
-        grams = self._grams(normal.chars)[self._starts[passage] + place]
+        item, place = owners(self._sizes - q + 1), ranges(0, self._sizes - q + 1)
+        grams = self._grams(normal.chars)[self._starts[item] + place]
         order = np.argsort(grams)
         runs = run_offsets(grams[order])
         self._table, self._first_hit, self._hit_counts = KeyTable(grams[order[runs[:-1]]]), runs[:-1], np.diff(runs)
-        # Adding a place in the text to one of these gives the passage and its diagonal as one sortable number.
-        self._hits = ((passage << _DIAGONAL_BITS) + self._reach - place)[order]
+        # A hit is its item, its diagonal and its place in the text as one sortable number. These are for place 0.
+        self._hits = ((item << self._diagonal_bits) + self._sizes[item] - place << self._place_bits)[order]
 
     def search(self, texts: Sequence[str]) -> np.ndarray:
         """Sorted rows of text number, passage number, fewest edits, and where the first such occurrence ends."""
@@ -56,9 +59,10 @@ class PassageIndex:
         normal, gap = NormalTexts(texts), int(self._budgets.max()) + 1
         # No occurrence can afford to bridge the gap between two texts.
         chars = np.insert(normal.chars, np.repeat(normal.offsets, gap), 0)
-        regions = np.unique(np.concatenate([self._regions(chars, at) for at in range(0, len(chars), _PLACES_AT_ONCE)]))
-        shares = np.split(regions, range(_REGIONS_AT_ONCE, len(regions), _REGIONS_AT_ONCE))
-        passage, edits, last = np.hstack([self._align(chars, share) for share in shares])
+        starts = range(0, len(chars), self._span - self._reach)
+        shares = (share for start in starts for share in self._regions(chars, start))
+        aligned = [np.zeros((3, 0), np.int64), *(self._align(chars, *share) for share in shares)]
+        passage, edits, last = np.hstack(aligned)
 
         text = np.searchsorted(offsets_of(np.diff(normal.offsets) + gap) + gap, last, "right") - 1
         last = np.minimum(last - (text + 1) * gap, normal.offsets[text + 1] - 2)
@@ -71,37 +75,63 @@ class PassageIndex:
         folded = np.append((chars ^ chars >> 8).astype(np.uint8), np.zeros(_LONGEST_GRAM - 1, np.uint8))
         return eight_bytes(folded) & (1 << 8 * self._q) - 1
 
-    def _regions(self, chars: np.ndarray, start: int) -> np.ndarray:
-        """The strips of diagonals where a band begins that has enough hits, for occurrences that start near here."""
-        found = self._table.find(self._grams(chars[start : start + _PLACES_AT_ONCE + self._reach]))
+    def _regions(self, chars: np.ndarray, start: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Shares of the passages that may occur near here: item, offset, and a strip of places where they may begin."""
+        found = self._table.find(self._grams(chars[start : start + self._span]))
         places = np.flatnonzero(found >= 0)
-        grams, fewest, regions = found.take(places), int(self._needed.min()), [places[:0]]
+        grams = found.take(places)
         for low, high in portions(self._hit_counts.take(grams), _HITS_AT_ONCE):
             high = np.searchsorted(places, places[high - 1] + self._reach)
             counts = self._hit_counts.take(grams[low:high])
             hits = self._hits.take(ranges(self._first_hit.take(grams[low:high]), counts))
-            hits += np.repeat(start + places[low:high], counts)
+            hits += np.repeat(places[low:high] << self._place_bits | places[low:high], counts)
             hits.sort()
-            ahead = hits[fewest - 1 :]
-            dense = np.flatnonzero(ahead - hits[: len(ahead)] <= self._budgets.max())
-            passage = hits[dense] >> _DIAGONAL_BITS
-            last = dense + self._needed[passage] - 1
-            enough = (last < len(hits)) & (hits.take(last, mode="clip") - hits[dense] <= self._budgets[passage])
-            regions.append(np.unique(hits[dense[enough]] // _STRIP * _STRIP))
-        return np.concatenate(regions)
-
-    def _align(self, chars: np.ndarray, regions: np.ndarray) -> np.ndarray:
+            strips, firsts, counts = self._windows(hits, self._strips(hits))
+            for share in itertools.starmap(slice, portions(counts, _REGIONS_AT_ONCE)):
+                item, diagonal = np.divmod(strips[share].repeat(counts[share]), 1 << self._diagonal_bits)
+                offset = ranges(firsts[share], counts[share])
+                yield item, offset, start + diagonal - self._sizes[item] + offset
+
+    def _strips(self, hits: np.ndarray) -> np.ndarray:
+        """The strips of diagonals where a band begins that has enough hits along its whole item."""
+        diagonals = hits >> self._place_bits
+        ahead = diagonals[self._needed.min() - 1 :]
+        dense = np.flatnonzero(ahead - diagonals[: len(ahead)] <= self._budgets.max())
+        item = diagonals[dense] >> self._diagonal_bits
+        last = dense + self._needed[item] - 1
+        enough = (last < len(hits)) & (diagonals.take(last, mode="clip") - diagonals[dense] <= self._budgets[item])
+        return np.unique(diagonals[dense[enough]] // _STRIP * _STRIP)
+
+    def _windows(self, hits: np.ndarray, strips: np.ndarray) -> np.ndarray:
+        """Slide a passage along the bands of each strip, and find the runs of offsets at which it has enough hits.
+
+        Returns the strip, the first offset and the number of offsets of each run, as three rows.
+        """
+        low, high = np.searchsorted(hits, np.stack([strips, strips + _STRIP + self._budgets.max()]) << self._place_bits)
+        diagonal, place = np.divmod(hits.take(ranges(low, high - low)), 1 << self._place_bits)
+        item, diagonal = np.divmod(diagonal, 1 << self._diagonal_bits)
+        keys = np.unique(owners(high - low) << 32 | place - diagonal + self._sizes[item])
+        strip, place = strips[keys >> 32], keys & (1 << 32) - 1
+        item = strip >> self._diagonal_bits
+        last = np.arange(len(keys)) + self._needed[item] - 1
+        slack = self._lengths[item] - self._q - (keys.take(last, mode="clip") - keys)
+        # An offset belongs to the first hit in its passage, so it is listed once.
+        first = np.maximum(place - np.minimum(slack, np.diff(keys, prepend=-1) - 1), 0)
+        counts = np.minimum(place, self._sizes[item] - self._lengths[item]) - first + 1
+        return np.stack([strip, first, counts])[:, (last < len(keys)) & (counts > 0)]
+
+    def _align(self, chars: np.ndarray, item: np.ndarray, offset: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Align passages within the bands of all regions at once, row by row, dropping those over their budget.
 
         Returns the passage, the edits and the last place of each region's best occurrence, as three rows.
         """
-        passage, margin = regions >> _DIAGONAL_BITS, int(self._budgets.max())
-        lowest = (regions & (1 << _DIAGONAL_BITS) - 1) - self._reach - margin
+        passage, margin = self._first_passage[item] + offset, int(self._budgets.max())
+        lowest = begin - margin
         band = np.arange(_STRIP + 2 * margin, dtype=np.int32)
         text = chars.take(lowest[:, None] + np.arange(self._reach + len(band)), mode="clip")
-        pattern = self._chars.take(self._starts[passage, None] + np.arange(self._reach), mode="clip")
-        costs, found, row = np.zeros((len(regions), len(band)), np.int32), [np.zeros((3, 0), np.int64)], 0
-        live, lengths, budgets = np.arange(len(regions)), self._lengths[passage], self._budgets[passage]
+        pattern = self._chars.take((self._starts[item] + offset)[:, None] + np.arange(self._reach), mode="clip")
+        costs, found, row = np.zeros((len(item), len(band)), np.int32), [np.zeros((3, 0), np.int64)], 0
+        live, lengths, budgets = np.arange(len(item)), self._lengths[item], self._budgets[item]
         while len(live):
             steps = costs + (text[live, row : row + len(band)] != pattern[live, row, None])
             np.minimum(steps[:, :-1], costs[:, 1:] + 1, out=steps[:, :-1])

@@ -48,6 +48,30 @@ def test_every_excerpt_a_third_longer_than_a_passage_is_found():
     assert set(PassageIndex([item], 0.0, 80, 24).search(excerpts)[:, 0]) == set(range(len(excerpts)))
 
 
+@pytest.mark.parametrize("at_once", [50, 1 << 16])
+def test_a_passage_is_found_at_every_offset(monkeypatch, at_once):
+    monkeypatch.setattr(qgram_index, "_PLACES_AT_ONCE", at_once)
+    monkeypatch.setattr(qgram_index, "_HITS_AT_ONCE", at_once)
+    rng = random.Random(5)
+    items = [prose(rng, 20), normal("la " * 25), prose(rng, 15)]
+    passages = [item[start : start + 50] for item in items for start in range(len(item) - 49)]
+    texts = [with_typos(rng, item[rng.randrange(20) :][:62], typos) for item in items for typos in (0, 3, 5, 7, 9)]
+    distances = (
+        [number, part, edits(passage, normal(text) + " ", anywhere=True)]
+        for number, text in enumerate(texts)
+        for part, passage in enumerate(passages)
+    )
+    assert PassageIndex(items, 0.1, 50, 24).search(texts)[:, :3].tolist() == [row for row in distances if row[2] <= 5]
+
+
+def test_any_thirteen_words_of_an_item_are_one_leak(spark):
+    words = prose(random.Random(6), 80).split()
+    excerpts = [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    docs = spark.createDataFrame(list(enumerate([*excerpts, f"{excerpts[0]} {excerpts[-1]}"])), DOCS)
+    marked = mark_leaks(docs, spark.createDataFrame([(1, " ".join(words))], ITEMS))
+    assert [len(row.leaks) for row in sorted(marked.collect())] == [1] * len(excerpts) + [2]
+
+
 @pytest.mark.parametrize("index_bytes", [200, 1 << 20])
 def test_odd_rows_and_columns(spark, index_bytes):
     rng = random.Random(3)
