@@ -1,5 +1,6 @@
 """Fuzzy line removal against comparing all pairs of lines."""
 
+import collections
 import itertools
 import random
 
@@ -8,10 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from drainsift.llm.edit_distance import levenshtein, within_edits
+from drainsift.llm import gram_sketch
+from drainsift.llm.arrays import offsets_of
+from drainsift.llm.edit_distance import levenshtein, pairs_within_edits, within_edits
 from drainsift.llm.line_dedup import SHORT_LINE_CHARS, drop_repeated_lines, remove_repeated_lines
 from drainsift.llm.simhash import block_masks, close_groups, fingerprints, trigram_fingerprints
-from drainsift.llm.texts import NormalTexts
+from drainsift.llm.texts import NormalTexts, code_points
 from tests.llm.corpus import (
     DOCS,
     edits,
@@ -57,6 +60,43 @@ def test_the_budget_is_met_exactly_at_the_distance():
         assert within_edits(one, [other] * 2, np.array([distance, distance - 1])).tolist() == [True, False]
 
 
+def test_pairs_in_bulk_meet_their_budgets_exactly_at_the_distance():
+    rng = random.Random(10)
+    lines = [prose(rng, words) for words in (4, 5, 10, 30, 200) for _ in range(4)]
+    pairs = [(line, with_typos(rng, line, len(line) // share)) for line in lines for share in (3, 7, 30)]
+    pairs += [(line, line[9:] + line[:4]) for line in lines] + [*itertools.pairwise(lines), ("", ""), ("é🙂", "")]
+    texts = [text for pair in pairs for text in pair]
+    offsets = offsets_of(list(map(len, texts)))
+    laid_out = code_points("".join(texts)), offsets[:-1].reshape(-1, 2).T, np.diff(offsets).reshape(-1, 2).T
+    distances = np.array([levenshtein(one, [other])[0] for one, other in pairs])
+    assert pairs_within_edits(*laid_out, distances).all() and not pairs_within_edits(*laid_out, distances - 1).any()
+
+
+def gram_groups(spark, lines):
+    texts, groups = spark.createDataFrame(enumerate(lines), "node long, text string"), collections.defaultdict(set)
+    for group, node, _ in gram_sketch.similar_groups(texts, 0.85, 10_000).distinct().collect():
+        groups[group].add(node)
+    return groups
+
+
+def test_lines_that_only_share_a_phrase_are_not_chained_into_a_group(spark):
+    rng = random.Random(11)
+    phrase = prose(rng, 7)
+    groups = gram_groups(spark, [f"{prose(rng, 14)} {phrase}" for _ in range(250)])
+    assert sum(map(len, groups.values())) < 10
+
+
+def test_a_crowd_and_its_fringe_meet_in_any_number_of_waves(spark, monkeypatch):
+    rng = random.Random(12)
+    line = prose(rng, 25)
+    lines = [line, *(with_typos(rng, line, typos) for typos in [1] * 900 + [len(line) // 9] * 50)]
+    lines += [prose(rng, 25) for _ in range(50)]
+    groups = gram_groups(spark, lines)
+    assert groups[0] == set(range(951))
+    monkeypatch.setattr(gram_sketch, "_TEXTS_PER_WAVE", 400)
+    assert gram_groups(spark, lines) == groups
+
+
 @given(st.sets(st.integers(0, 63), max_size=6), st.sampled_from([1, 1e4, 1e6]))
 @settings(deadline=None)
 def test_some_mask_avoids_all_differing_bits(differing, buckets):
