@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainsift.functions.times import week_of
-from drainsift.operators.lookup import narrowed_to
+from drainsift.operators.lookup import is_broadcastable, narrowed_to
 from drainsift.operators.pairing import rates_of_pairs, registered_pairs
 from drainsift.operators.records import android_only
+from drainsift.session import OPEN_FILES, fits_one_task, task_rows, unsorted_writes
 from drainsift.sources.app_store import bucket_of
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.documents import read_json, write_json
 from drainsift.sources.files import Files
-from drainsift.sources.records import read_registrations, read_samples, write_records
-from drainsift.workspace import checkpoint, scratch_path
+from drainsift.sources.records import read_registrations, read_samples, set_aside
 
 DEFAULT_DEVICE_BUCKETS = 8
 
@@ -23,7 +23,8 @@ class IncrementalRates:
     A new sample changes only the pairs that it is part of, so what is needed are its two neighbours. They lie in its
     own week, or they are their device's first or last sample of some other week, which the small table ``week_ends``
     holds. All tables are divided into *cells*, one per week and bucket of devices. A batch reads the samples of its own
-    cells and the week ends of its own buckets, and rewrites only the cells in which it withdraws a rate.
+    cells and the week ends of its own buckets, and rewrites only the cells in which it withdraws a rate. Of a cell's
+    earlier samples it pairs only those of the devices that it adds to there, and rates that stay are not shuffled.
 
     The first run fixes the number of ``buckets``; choose it so that a cell is about one file.
     """
@@ -41,7 +42,10 @@ class IncrementalRates:
         """Insert, update and delete rates for a batch of samples. A batch that was applied before changes nothing."""
         self._catch_up()
         columns = {"batch": F.lit(batch), "cell": self._cell(F.col("uuid"), F.col("sample_time"))}
-        self._samples.append(batch, android_only(uploads).withColumns(columns))
+        if batch not in self._samples.batches:
+            samples = _arranged(self._samples, android_only(uploads).withColumns(columns))
+            with unsorted_writes(samples.sparkSession):
+                self._samples.append(batch, samples, arranged=True)
         self._catch_up()
 
     def _cell(self, uuid: Column, time: Column) -> Column:
@@ -51,26 +55,34 @@ class IncrementalRates:
         """Bring the rates up to the stored samples, which are one batch ahead at most, also after a stop."""
         for batch in set(self._samples.batches) - set(self.rates.batches):
             arrived, cells = self._samples.read_batch(batch), self._samples.partitions_of_batch(batch)
-            context, end_candidates = self._samples.read(cells), arrived
+            context, end_candidates = arrived, arrived
             if self._week_ends.batches:
                 buckets = {int(cell) % self._buckets for cell in cells}
                 all_weeks = {cell for cell in self._week_ends.partitions if int(cell) % self._buckets in buckets}
-                context = context.unionByName(self._week_ends.read(all_weeks - cells))
-                end_candidates = arrived.unionByName(self._week_ends.read(cells))
+                context = context.unionByName(self._week_ends.read(all_weeks))
+                if begun := cells & all_weeks:
+                    earlier = self._samples.read(begun).where(F.col("batch") != batch)
+                    context = context.unionByName(*narrowed_to(_within(arrived, begun).select("uuid", "cell"), earlier))
+                    end_candidates = arrived.unionByName(self._week_ends.read(begun))
             self._week_ends.append(batch, _week_ends(end_candidates), dropping=cells)
             context, registrations = narrowed_to(arrived.select("uuid"), context, self._registrations)
-            pairs = _changed_pairs(batch, context, registrations)
-            self._upsert(batch, pairs.withColumn("cell", self._cell(F.col("s2.uuid"), F.col("s2.sample_time"))))
+            cell = self._cell(F.col("s2.uuid"), F.col("s2.sample_time"))
+            with set_aside(_changed_pairs(batch, context, registrations).withColumn("cell", cell), "pairs") as pairs:
+                self._upsert(batch, pairs)
 
     def _upsert(self, batch: str, pairs: DataFrame) -> None:
         """Withdraw the rates that end where a changed pair ends, and add the rates of those pairs."""
-        rates, outdated = rates_of_pairs(pairs), set()
-        if self.rates.partitions:
-            ends = pairs.select(F.col("pair_id").alias("rate_id"))
-            nearby = self.rates.read(self.rates.partitions_of(pairs))
-            outdated = self.rates.partitions_of(nearby.join(ends, "rate_id", "left_semi"))
+        rates, outdated, arranged = rates_of_pairs(pairs), set(), False
+        if nearby := self.rates.partitions and self.rates.partitions & self.rates.partitions_of(pairs):
+            ends = _within(pairs, nearby).select(F.col("pair_id").alias("rate_id"))
+            stored = self.rates.read(nearby)
+            # Small cells are worth a shuffle, which leaves each as one file.
+            if arranged := not fits_one_task(stored) and is_broadcastable(ends):
+                rates, ends = _arranged(self.rates, rates), F.broadcast(ends)
+            outdated = self.rates.partitions_of(stored.join(ends, "rate_id", "left_semi"))
             rates = rates.unionByName(self.rates.read(outdated).join(ends, "rate_id", "left_anti"))
-        self.rates.append(batch, rates, dropping=outdated)
+        with unsorted_writes(pairs.sparkSession):
+            self.rates.append(batch, rates, dropping=outdated, arranged=arranged)
 
 
 def incremental_rates(
@@ -85,21 +97,33 @@ def incremental_rates(
     table = IncrementalRates(spark, output, read_registrations(spark, registrations), buckets)
     batches = {monday: f"{monday}-with-{size}" for monday, size in sorted(uploads.groupBy("week").count().collect())}
     if pending := [monday for monday, batch in batches.items() if batch not in table.rates.batches]:
-        folder = scratch_path(spark, "arrivals")
-        weeks = write_records(android_only(uploads).where(F.col("week").isin(pending)), folder, ["week"])
-        for monday in pending:
-            table.apply(batches[monday], weeks.where(F.col("week") == monday).drop("week"))
-        Files(spark, folder).discard(folder)
+        with set_aside(android_only(uploads).where(F.col("week").isin(pending)), "arrivals", ["week"]) as weeks:
+            for monday in pending:
+                table.apply(batches[monday], weeks.where(F.col("week") == monday).drop("week"))
     if not table.rates.batches:
         table.apply("empty", uploads.drop("week"))
     return table.rates.read()
 
 
+def _arranged(table: BatchTable, rows: DataFrame) -> DataFrame:
+    """Gather the rows of small cells. A few large cells get files of a fair size from every task, without a shuffle."""
+    if fits_one_task(rows):
+        return table.balanced(rows)
+    sizes = rows.groupBy("cell").count().dropna().where(F.col("count") * OPEN_FILES > task_rows(rows.sparkSession))
+    large = [row.cell for row in sizes.orderBy(F.desc("count")).limit(OPEN_FILES - 1).collect()]
+    is_large = F.col("cell").isNotNull() & F.col("cell").isin(large)
+    return rows.where(is_large).unionByName(table.balanced(rows.where(~is_large))) if large else table.balanced(rows)
+
+
+def _within(rows: DataFrame, cells: set[str]) -> DataFrame:
+    return rows.where(F.col("cell").isin(sorted(map(int, cells))))
+
+
 def _changed_pairs(batch: str, context: DataFrame, registrations: DataFrame) -> DataFrame:
     """The pairs with a sample of the batch. Other pairs of the context may span samples that it lacks."""
     first, second = F.col("s1"), F.col("s2")
     bookkeeping = ["received_at", "batch", "cell"]
-    return checkpoint(
+    return (
         registered_pairs(context, registrations)
         .where((first["batch"] == batch) | (second["batch"] == batch))
         .withColumns(

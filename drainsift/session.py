@@ -1,17 +1,20 @@
 """Session start-up and the settings that size the library's tasks and broadcasts."""
 
+import contextlib
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.drainsift.taskRows"
 BROADCAST_BYTES_SETTING = "spark.drainsift.broadcastBytes"
+OPEN_FILES = 16
 
 _DEFAULT_TASK_ROWS = 100_000
 _DEFAULT_BROADCAST_BYTES = 32 << 20
 _STORED_ROW_BYTES = 64
 _SHARES_PER_TASK = 8
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
@@ -66,6 +69,17 @@ def fanned_out(frame: DataFrame) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if fits_one_task(frame) else frame
 
 
+@contextlib.contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to several partitions at once. Otherwise it sorts its rows first, and a whole split spills."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, int(before) or OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def fits_one_task(frame: DataFrame) -> bool:
     """Whether all that ``frame`` reads is too little to split, going by file sizes and so without running a job.
 

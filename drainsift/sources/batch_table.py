@@ -72,10 +72,13 @@ class BatchTable:
         value = F.coalesce(F.col(self._state["partition_by"]).cast("string"), F.lit(_NULL_PARTITION))
         return {row[0] for row in rows.select(value).distinct().collect()}
 
-    def append(self, batch: str, rows: DataFrame, dropping: Iterable[str] = ()) -> None:
-        """Add ``rows``, and in the same step drop what the ``dropping`` partitions held before."""
+    def append(self, batch: str, rows: DataFrame, dropping: Iterable[str] = (), arranged: bool = False) -> None:
+        """Add ``rows``, and in the same step drop what the ``dropping`` partitions held before.
+
+        Rows that are ``arranged`` already, so that each task has those of few partitions, are not shuffled again.
+        """
         if batch not in self.batches:
-            self._commit(batch, rows, set(dropping))
+            self._commit(batch, rows, set(dropping), arranged)
 
     def append_unseen(self, batch: str, rows: DataFrame, key: str) -> None:
         """Add the distinct ``rows`` whose ``key`` is new. Rows with one key must be equal in all columns."""
@@ -90,8 +93,13 @@ class BatchTable:
         """Make ``rows`` the whole content. That is safe to repeat, so an earlier batch of that name is no obstacle."""
         self._commit(batch, rows, self.partitions)
 
-    def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``rows`` fall into as ``combine`` of their stored and new rows."""
+    def merge(
+        self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], arranged: bool = False
+    ) -> None:
+        """Rewrite the partitions that ``rows`` fall into as ``combine`` of their stored and new rows.
+
+        ``arranged`` says of the result of ``combine`` what it says of the rows of :meth:`append`.
+        """
         if batch in self.batches:
             return
         touched = set()
@@ -99,7 +107,7 @@ class BatchTable:
             rows = checkpoint(rows)
             touched = self.partitions_of(rows)
             rows = rows.unionByName(self.read(touched))
-        self._commit(batch, combine(rows), touched)
+        self._commit(batch, combine(rows), touched, arranged)
 
     def accumulate(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], fan_in: int) -> None:
         """Add mergeable ``rows`` to a table whose partitions are tiers; ``combine`` of all rows is its content.
@@ -155,7 +163,7 @@ class BatchTable:
         level = "*=*/" if self._state["partition_by"] else ""
         return self._files.find(f"{self.path}/data", f"{level}write_id={write_id}")
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def balanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives each partition files of a good size and splits one that is much larger than the others."""
         column = self._state["partition_by"]
         if not column:
@@ -163,10 +171,11 @@ class BatchTable:
         writer = F.expr(f"pmod(xxhash64({self._spread_by or column}), {_WRITERS_PER_PARTITION})")
         return rows.withColumn("_writer", writer).hint("rebalance", column, "_writer").drop("_writer")
 
-    def _commit(self, batch: str, rows: DataFrame, dropped: set[str]) -> None:
+    def _commit(self, batch: str, rows: DataFrame, dropped: set[str], arranged: bool = False) -> None:
         columns = [column for column in [self._state["partition_by"]] if column]
         write_id = f"w{uuid.uuid4().hex}"
-        writer = self._balanced(rows).withColumn("write_id", F.lit(write_id)).write.partitionBy(*columns, "write_id")
+        placed = rows if arranged else self.balanced(rows)
+        writer = placed.withColumn("write_id", F.lit(write_id)).write.partitionBy(*columns, "write_id")
         writer.mode("append").parquet(f"{self.path}/data")
 
         written = self._find_written(write_id)

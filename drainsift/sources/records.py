@@ -1,15 +1,18 @@
 """Reading and writing stored records. Schemas are always given, never inferred."""
 
+import contextlib
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from drainsift.session import unsorted_writes
 from drainsift.sources import schemas
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.files import Files, escape_glob
+from drainsift.workspace import scratch_path
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -55,6 +58,22 @@ def write_records(records: DataFrame, path: str, partition_by: Sequence[str] = (
     return records.sparkSession.read.schema(records.schema).parquet(path).select(*records.columns)
 
 
+@contextlib.contextmanager
+def set_aside(records: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``records`` computed once, without a shuffle, into a new shared folder that is removed when the block ends.
+
+    Unlike a checkpoint, the copy is compressed and can be read by column.
+    """
+    spark = records.sparkSession
+    folder = scratch_path(spark, purpose)
+    try:
+        with unsorted_writes(spark):
+            records.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
+        yield spark.read.schema(records.schema).parquet(folder).select(*records.columns)
+    finally:
+        Files(spark, folder).discard(folder)
+
+
 def stream_records(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream."""
     if Files(spark, path).is_file(path):

@@ -226,3 +226,18 @@ def test_a_late_sample_reads_and_rewrites_a_small_part_of_the_state(spark, table
     table.apply("late", frame(spark, [sample(9999, "device 3", at(10.5 * 86400))], schemas.UPLOAD))
     assert len(before) == 3 * 4 * 8 and len(set(tmp_path.rglob("*.parquet")) - before) == 3 and len(read) == 7
     assert table.rates.read().count() == rates_before + 1
+
+
+def test_late_samples_shuffle_neither_other_devices_nor_the_rates_that_stay(strained, tmp_path, monkeypatch):
+    table = incremental.IncrementalRates(strained, str(tmp_path), frame(strained, [], schemas.REGISTRATION), buckets=1)
+    table.apply("first", frame(strained, [sample(n, f"device {n % 4}", at(n)) for n in range(200)], schemas.UPLOAD))
+
+    sizes, pair, balance = [], incremental.registered_pairs, BatchTable.balanced
+    monkeypatch.setattr(incremental, "registered_pairs", lambda *both: sizes.append(both[0].count()) or pair(*both))
+    monkeypatch.setattr(BatchTable, "balanced", lambda self, rows: sizes.append(rows.count()) or balance(self, rows))
+    uploads = [sample(300, "device 0", at(42)), *(sample(400 + n, f"device {n}", at(WEEK)) for n in range(4))]
+    table.apply("second", frame(strained, uploads, schemas.UPLOAD))
+    expected = [(n, n + 4) for n in range(196) if n != 40] + [(196 + n, 400 + n) for n in range(4)]
+    stored = table.rates.read().select("s1.sample_id", "s2.sample_id")
+    assert_same_rows(stored.collect(), [*expected, (40, 300), (300, 44)])
+    assert max(sizes) == len(uploads) + 50 + 2 * 4
