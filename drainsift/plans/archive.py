@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from drainsift.functions.times import day_of, week_of
 from drainsift.operators.records import flatten, per_app, recent
 from drainsift.plans.rates import derive_from_pairs, derive_from_samples
+from drainsift.session import cluster_tasks, task_rows
 from drainsift.sources import schemas
 from drainsift.sources.app_store import DEFAULT_BUCKETS, write_by_app
 from drainsift.sources.batch_table import BatchTable
-from drainsift.sources.records import read_rates, read_samples
+from drainsift.sources.records import read_rates, read_samples, set_aside
 from drainsift.sources.stages import fingerprint
-from drainsift.workspace import checkpoint
 
 # Where a rate can come from, the most trusted origin first.
 ORIGINS = ["archive", "pairs", "samples"]
 
 _INTERVAL = ["s2.uuid", "s1.sample_time", "s2.sample_time"]
+_ORDER = ["end_week", *_INTERVAL]
+_DRAWS_PER_TASK = 40
+_CROWDS_PER_TASK = 8
 
 
 def compact_samples(spark: SparkSession, samples: str, output: str) -> DataFrame:
@@ -55,15 +58,16 @@ def merge_rate_archive(
     One rate is kept per device and interval. Rates without a device or times go to the table "quarantine". A later run
     reads the archive only if it is another one or has changed.
     """
-    # The derived rates are computed once, although the merge and the quarantine both read them.
-    candidates = {
-        "pairs": checkpoint(derive_from_pairs(spark, pairs, registrations)),
-        "samples": checkpoint(derive_from_samples(spark, samples, registrations)),
-    }
     name = f"merge-{fingerprint(spark, [archive])}"
-    if not any(batch.startswith(name) for batch in BatchTable(spark, f"{output}/rates").batches):
-        candidates["archive"] = read_rates(spark, archive)
-    return merge_rates(spark, candidates, output, name)
+    # The derived rates are computed once, although the merge and the quarantine both read them.
+    with (
+        set_aside(derive_from_pairs(spark, pairs, registrations), "pair-rates") as of_pairs,
+        set_aside(derive_from_samples(spark, samples, registrations), "sample-rates") as of_samples,
+    ):
+        candidates = {"pairs": of_pairs, "samples": of_samples}
+        if not any(batch.startswith(name) for batch in BatchTable(spark, f"{output}/rates").batches):
+            candidates["archive"] = read_rates(spark, archive)
+        return merge_rates(spark, candidates, output, name)
 
 
 def merge_rates(spark: SparkSession, candidates: dict[str, DataFrame], output: str, name: str = "merge") -> DataFrame:
@@ -77,11 +81,35 @@ def merge_rates(spark: SparkSession, candidates: dict[str, DataFrame], output: s
 
     merged = BatchTable(spark, f"{output}/rates", "end_week")
     placed = rates.where(is_placed).withColumn("end_week", week_of(F.col("s2.sample_time")))
-    merged.merge(f"{name}-{len(merged.batches)}", placed, _winners)
+    merged.merge(f"{name}-{len(merged.batches)}", placed, _ordered_winners, arranged=True)
     return merged.read()
 
 
+def _ordered_winners(rates: DataFrame) -> DataFrame:
+    """The winners by week, device and time. One shuffle both brings rivals together and lays out the files.
+
+    Successive rates of a device share a sample, so in this order they also compress well.
+    """
+    spark, count = rates.sparkSession, rates.count()
+    if count <= task_rows(spark):
+        return _winners(rates.repartition("end_week"))
+    tasks = max(count // task_rows(spark), spark.sparkContext.defaultParallelism)
+    return _winners(_without_crowds(rates).repartitionByRange(tasks, *_ORDER))
+
+
+def _without_crowds(rates: DataFrame) -> DataFrame:
+    """Decide the intervals that a sample shows to have enough candidates to burden a task. It changes no result."""
+    spark, key = rates.sparkSession, F.xxhash64(*_INTERVAL)
+    drawn = rates.select(key.alias("key")).sample(min(_DRAWS_PER_TASK / task_rows(spark), 1.0), seed=0)
+    counts = drawn.groupBy("key").count().where(2 * F.col("count") > _DRAWS_PER_TASK)
+    crowds = counts.orderBy(F.desc("count")).limit(_CROWDS_PER_TASK * cluster_tasks(spark)).collect()
+    if not crowds:
+        return rates
+    is_crowded = key.isin([crowd.key for crowd in crowds])
+    # Here the window makes its own shuffle, before which Spark already drops each task's losers.
+    return rates.where(~is_crowded).unionByName(_winners(rates.where(is_crowded)))
+
+
 def _winners(rates: DataFrame) -> DataFrame:
-    # Spark drops the losers before the shuffle too, so an interval with very many candidates burdens no single task.
-    precedence = Window.partitionBy(*_INTERVAL).orderBy(F.array_position(F.lit(ORIGINS), F.col("origin")), "rate_id")
+    precedence = Window.partitionBy(*_ORDER).orderBy(F.array_position(F.lit(ORIGINS), F.col("origin")), "rate_id")
     return rates.withColumn("_place", F.row_number().over(precedence)).where(F.col("_place") == 1).drop("_place")

@@ -3,17 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from drainsift.operators.baskets import count_baskets
 from drainsift.operators.cohort import Cohort
 from drainsift.operators.itemsets import Thresholds
 from drainsift.operators.rules import target_rules
+from drainsift.plans.archive import merge_rates
 from drainsift.plans.rates import derive_from_samples
 from drainsift.queries.catalog import QUERIES
 from drainsift.queries.inputs import APP, Tables
 from drainsift.session import TASK_ROWS_SETTING
 from drainsift.sources import records
 from drainsift.sources.schemas import RATE
+from tests import telemetry
 
 
 @pytest.fixture
@@ -50,6 +53,16 @@ def test_pairing_and_registrations_share_one_shuffle_and_one_sort(spark, small_d
     assert not [step for step in found if "Join" in step]
 
 
+@pytest.mark.parametrize("rivals, shuffles", [(1, 1), (60, 2)])
+def test_merging_shuffles_once_and_thins_out_crowds_first(strained, tmp_path, monkeypatch, plan_of, rivals, shuffles):
+    plans, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, at: plans.append(plan_of(to._df)) or parquet(to, at))
+    rows = [telemetry.rate(n, 0.1, time=telemetry.at(min(n, 49) * 86400)) for n in range(50 + rivals)]
+    merged = merge_rates(strained, {"pairs": telemetry.frame(strained, rows, RATE)}, str(tmp_path))
+    assert sorted(row.rate_id for row in merged.collect()) == list(range(50))
+    assert steps(plans[-1]).count("Exchange") == shuffles
+
+
 def test_the_cube_shuffles_only_in_its_first_step(spark, small_dir, plan_of):
     cohort = Tables(spark, small_dir).app()
     plan = plan_of(target_rules(cohort.baskets, cohort.features, Thresholds())).split("Subqueries")[0]
