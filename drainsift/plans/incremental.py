@@ -7,7 +7,7 @@ from drainsift.functions.times import week_of
 from drainsift.operators.lookup import is_broadcastable, narrowed_to
 from drainsift.operators.pairing import rates_of_pairs, registered_pairs
 from drainsift.operators.records import android_only
-from drainsift.session import OPEN_FILES, fits_one_task, task_rows, unsorted_writes
+from drainsift.session import OPEN_FILES, allow_unsorted_writes, fits_one_task, task_rows
 from drainsift.sources.app_store import bucket_of
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.documents import read_json, write_json
@@ -44,8 +44,8 @@ class IncrementalRates:
         columns = {"batch": F.lit(batch), "cell": self._cell(F.col("uuid"), F.col("sample_time"))}
         if batch not in self._samples.batches:
             samples = _arranged(self._samples, android_only(uploads).withColumns(columns))
-            with unsorted_writes(samples.sparkSession):
-                self._samples.append(batch, samples, arranged=True)
+            allow_unsorted_writes(samples.sparkSession)
+            self._samples.append(batch, samples, arranged=True)
         self._catch_up()
 
     def _cell(self, uuid: Column, time: Column) -> Column:
@@ -81,8 +81,8 @@ class IncrementalRates:
                 rates, ends = _arranged(self.rates, rates), F.broadcast(ends)
             outdated = self.rates.partitions_of(stored.join(ends, "rate_id", "left_semi"))
             rates = rates.unionByName(self.rates.read(outdated).join(ends, "rate_id", "left_anti"))
-        with unsorted_writes(pairs.sparkSession):
-            self.rates.append(batch, rates, dropping=outdated, arranged=arranged)
+        allow_unsorted_writes(pairs.sparkSession)
+        self.rates.append(batch, rates, dropping=outdated, arranged=arranged)
 
 
 def incremental_rates(

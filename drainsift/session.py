@@ -1,8 +1,7 @@
 """Session start-up and the settings that size the library's tasks and broadcasts."""
 
-import contextlib
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,15 +68,13 @@ def fanned_out(frame: DataFrame) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if fits_one_task(frame) else frame
 
 
-@contextlib.contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Let a task write to several partitions at once. Otherwise it sorts its rows first, and a whole split spills."""
-    before = spark.conf.get(_OPEN_FILES_SETTING)
-    spark.conf.set(_OPEN_FILES_SETTING, int(before) or OPEN_FILES)
-    try:
-        yield
-    finally:
-        spark.conf.set(_OPEN_FILES_SETTING, before)
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task write to several partitions at once. Otherwise it sorts its rows first, and a whole split spills.
+
+    The setting stays for the session: taking it back would fail a write that another thread has planned without a sort.
+    """
+    if not int(spark.conf.get(_OPEN_FILES_SETTING)):
+        spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
 
 
 def fits_one_task(frame: DataFrame) -> bool:

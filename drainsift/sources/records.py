@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from drainsift.session import unsorted_writes
+from drainsift.session import allow_unsorted_writes
 from drainsift.sources import schemas
 from drainsift.sources.batch_table import BatchTable
 from drainsift.sources.files import Files, escape_glob
@@ -67,8 +67,8 @@ def set_aside(records: DataFrame, purpose: str, partition_by: Sequence[str] = ()
     spark = records.sparkSession
     folder = scratch_path(spark, purpose)
     try:
-        with unsorted_writes(spark):
-            records.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
+        allow_unsorted_writes(spark)
+        records.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
         yield spark.read.schema(records.schema).parquet(folder).select(*records.columns)
     finally:
         Files(spark, folder).discard(folder)
