@@ -72,6 +72,24 @@ def test_pairs_in_bulk_meet_their_budgets_exactly_at_the_distance():
     assert pairs_within_edits(*laid_out, distances).all() and not pairs_within_edits(*laid_out, distances - 1).any()
 
 
+@given(st.lists(st.text("a é🙂", max_size=30), min_size=4, max_size=4))
+@settings(deadline=None)
+def test_pairs_in_bulk_pay_nothing_for_a_shared_start_and_end(parts):
+    start, end, *middles = parts
+    one, other = (3 * start + middle + 3 * end for middle in middles)
+    starts, lengths = (np.array(both).repeat(2).reshape(2, 2) for both in ([0, len(one)], [len(one), len(other)]))
+    budgets = edits(one, other) - np.arange(2)
+    assert pairs_within_edits(code_points(f"{one}{other} "), starts, lengths, budgets).tolist() == [True, False]
+
+
+def test_exactly_the_repeats_of_a_gram_in_its_zone_are_changed():
+    rng = np.random.default_rng(13)
+    grams = rng.choice(rng.integers(1 << 32, size=900, dtype=np.uint32), 5000)
+    zones, numbered = np.arange(10, dtype=np.uint32).repeat(500), grams.copy()
+    gram_sketch._number_repeats(numbered, zones)
+    assert len(set(zip(zones, numbered))) == len(grams) and set(zip(zones, grams)) < set(zip(zones, numbered))
+
+
 def gram_groups(spark, lines):
     texts, groups = spark.createDataFrame(enumerate(lines), "node long, text string"), collections.defaultdict(set)
     for group, node, _ in gram_sketch.similar_groups(texts, 0.85, 10_000).distinct().collect():
@@ -97,6 +115,43 @@ def test_a_crowd_and_its_fringe_meet_in_any_number_of_waves(spark, monkeypatch):
     assert gram_groups(spark, lines) == groups
 
 
+@pytest.mark.parametrize("partitions", [8, 500])
+def test_the_gram_search_shuffles_fewer_rows_than_it_has_lines(spark, monkeypatch, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rng, shuffled, search = random.Random(14), spark.sparkContext.accumulator(0), gram_sketch._search_buckets
+    lines = [prose(rng, words) for words in (8, 25, 60) for _ in range(1000)]
+    copies = [with_typos(rng, line, 1) for line in lines]
+
+    def counting_search(similarity, batches):
+        batches = list(batches)
+        shuffled.add(sum(map(len, batches)))
+        return search(similarity, batches)
+
+    monkeypatch.setattr(gram_sketch, "_search_buckets", counting_search)
+    groups = gram_groups(session, lines + copies)
+    assert groups == {number: {number, len(lines) + number} for number in range(len(lines))}
+    assert 0 < shuffled.value < len(lines)
+
+
+def test_a_bucket_that_is_only_overfull_across_tasks_is_not_gathered(spark, monkeypatch):
+    rng, search = random.Random(15), gram_sketch._search_buckets
+    lines = [prose(rng, 25)] * 60 + [prose(rng, 25) for _ in range(20)]
+
+    def bounded_search(similarity, batches):
+        batches = list(batches)
+        buckets = np.frombuffer(b"".join(pack for batch in batches for pack in batch["buckets"].to_pylist()), np.int64)
+        assert np.unique(buckets, return_counts=True)[1].max(initial=0) <= 50
+        return search(similarity, batches)
+
+    monkeypatch.setattr(gram_sketch, "_search_buckets", bounded_search)
+    texts = spark.createDataFrame(enumerate(lines), "node long, text string").repartition(4)
+    groups = collections.defaultdict(set)
+    for group, node, _ in gram_sketch.similar_groups(texts, 0.85, 50).collect():
+        groups[group].add(node)
+    assert set(range(60)) in groups.values()
+
+
 @given(st.sets(st.integers(0, 63), max_size=6), st.sampled_from([1, 1e4, 1e6]))
 @settings(deadline=None)
 def test_some_mask_avoids_all_differing_bits(differing, buckets):
