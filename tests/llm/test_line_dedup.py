@@ -5,11 +5,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from drainsift.llm import gram_sketch
+from drainsift.llm import edit_distance, gram_sketch, line_dedup
 from drainsift.llm.arrays import offsets_of
 from drainsift.llm.edit_distance import levenshtein, pairs_within_edits, within_edits
 from drainsift.llm.line_dedup import SHORT_LINE_CHARS, drop_repeated_lines, remove_repeated_lines
@@ -82,6 +83,34 @@ def test_pairs_in_bulk_pay_nothing_for_a_shared_start_and_end(parts):
     assert pairs_within_edits(code_points(f"{one}{other} "), starts, lengths, budgets).tolist() == [True, False]
 
 
+def test_a_single_long_pair_meets_its_budget_exactly_at_the_distance():
+    rng = random.Random(16)
+    one = prose(rng, 1000)
+    # The damaged copies are made up for this test.
+    for other in (with_typos(rng, one, len(one) // 7), one[400:] + "é🙂" * 50, with_other_words(rng, one, 300)):
+        [distance] = levenshtein(one, [other])
+        assert [within_edits(one, [other], np.array([distance - less]))[0] for less in (0, 1)] == [True, False]
+
+
+def test_unrelated_long_lines_are_given_up_without_their_whole_distance(monkeypatch):
+    rng = random.Random(17)
+    one, other = (prose(rng, 2000)[:6000] for _ in range(2))
+    monkeypatch.setattr(edit_distance, "levenshtein", lambda *_: pytest.fail("the whole distance was computed"))
+    assert within_edits(one, [other], np.array([900])).tolist() == [False]
+
+
+def test_equal_lines_of_a_batch_are_fingerprinted_once(monkeypatch):
+    counts = []
+    monkeypatch.setattr(line_dedup, "fingerprints", lambda lines: counts.append(len(lines)) or fingerprints(lines))
+    texts = [f"Menu\n\nStory {number}\nAll rights reserved" for number in range(50)]
+    batch = pa.record_batch({"document": range(50), "version": [0] * 50, "text": texts})
+    found = pa.Table.from_batches(line_dedup._fingerprint_lines([batch])).to_pylist()
+    lines = [(number, *place) for number, text in enumerate(texts) for place in enumerate(text.split("\n"))]
+    expected = [(number, at, simhash(line)) for number, at, line in lines if line]
+    assert [(row["document"], row["line_no"], row["simhash"] % 2**64) for row in found] == expected
+    assert sum(counts) == 53
+
+
 def test_exactly_the_repeats_of_a_gram_in_its_zone_are_changed():
     rng = np.random.default_rng(13)
     grams = rng.choice(rng.integers(1 << 32, size=900, dtype=np.uint32), 5000)
@@ -134,6 +163,18 @@ def test_the_gram_search_shuffles_fewer_rows_than_it_has_lines(spark, monkeypatc
     assert 0 < shuffled.value < len(lines)
 
 
+def test_a_small_gram_search_starts_one_task_per_core(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 50)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rng, tasks, search = random.Random(18), spark.sparkContext.accumulator(0), gram_sketch._search_buckets
+    lines = [prose(rng, 25) for _ in range(1000)]
+    monkeypatch.setattr(gram_sketch, "_search_buckets", lambda *arguments: tasks.add(1) or search(*arguments))
+    groups = gram_groups(session, lines + [with_typos(rng, line, 1) for line in lines])
+    assert groups == {number: {number, len(lines) + number} for number in range(len(lines))}
+    assert 0 < tasks.value <= spark.sparkContext.defaultParallelism
+
+
 def test_a_bucket_that_is_only_overfull_across_tasks_is_not_gathered(spark, monkeypatch):
     rng, search = random.Random(15), gram_sketch._search_buckets
     lines = [prose(rng, 25)] * 60 + [prose(rng, 25) for _ in range(20)]
